@@ -1,0 +1,89 @@
+"""State that the streams on the trade feed keep in date folders."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from coinstrata.operators.ticks import each_tick_once, valid_ticks
+from coinstrata.sources.dated import DatedDataset
+from coinstrata.streaming.runner import BatchJob
+
+_LEDGER_SCHEMA = (
+    "tick_id bigint, asset_id string, traded_at timestamp_ntz, price double, quantity double"
+)
+
+
+def batch_dataset(job: BatchJob, part: str, columns: str) -> DatedDataset:
+    """A dataset to which every batch adds a folder of its own for each trade date."""
+    return job.dataset(part, f"{columns}, trade_date date, batch_id bigint", "trade_date", "batch_id")
+
+
+def filed_under(rows: DataFrame, time: str, batch_id: int) -> DataFrame:
+    """Add the folder columns of a ``batch_dataset``."""
+    return rows.withColumns({"trade_date": F.col(time).cast("date"), "batch_id": F.lit(batch_id)})
+
+
+class TickLedger:
+    """The valid ticks that a job has counted, so that a repeat is recognised however late it is."""
+
+    def __init__(self, job: BatchJob):
+        self._ticks = batch_dataset(job, "ledger", _LEDGER_SCHEMA)
+
+    def admit(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[date]]:
+        """Record and return the ticks that no earlier batch had, and the batch's trade dates.
+
+        A repeat has its original's date and id, so the search skips all other dates and, by the
+        files' statistics, all ids outside the batch's range.
+        """
+        valid, tick_id = valid_ticks(batch), F.col("tick_id")
+        dates, least_id, greatest_id = valid.agg(
+            F.collect_set(F.col("traded_at").cast("date")), F.min(tick_id), F.max(tick_id)
+        ).first()
+        earlier = self._ticks.read(dates).where(F.col("batch_id") < batch_id)
+        seen = earlier.where(tick_id.between(least_id, greatest_id))
+        ticks = each_tick_once(valid, "asset_id", "traded_at", "price", "quantity")
+        self._ticks.write(filed_under(ticks.join(seen, "tick_id", "left_anti"), "traded_at", batch_id))
+        return self._ticks.read(dates).where(F.col("batch_id") == batch_id), sorted(dates)
+
+
+class DailySheets:
+    """For each trade date, one row per key known by then: a running value and the day's findings.
+
+    The running value lets a revision start from the sheet before it instead of from the whole
+    history. And since every known key is on every sheet, a withdrawn finding is overwritten even
+    if it was the only one of its day.
+    """
+
+    def __init__(self, job: BatchJob, keys: Sequence[str], running: str, finding: str):
+        self._keys = list(keys)
+        columns = [f"{key} string" for key in keys]
+        columns += [running, f"findings array<struct<{finding}>>", "trade_date date"]
+        self._sheets = job.dataset("sheets", ", ".join(columns), "trade_date")
+
+    def before(self, day: date) -> DataFrame:
+        """The keys and running values on the last sheet before ``day``."""
+        earlier = [stored for stored in self._sheets.dates() if stored < day]
+        return self._sheets.read(earlier[-1:]).drop("findings", "trade_date")
+
+    def revise(self, active_days: DataFrame, dates: list[date]) -> None:
+        """Replace the sheets of ``dates``, given a row for each day on which a key was active."""
+        own_date, next_date = F.col("_own_date"), F.col("_next_date")
+        in_order = Window.partitionBy(*self._keys).orderBy(own_date)
+        covered = F.filter(
+            F.lit(dates), lambda day: (day >= own_date) & F.coalesce(day < next_date, F.lit(True))
+        )
+        self._sheets.write(
+            active_days.withColumnRenamed("trade_date", "_own_date")
+            .withColumn("_next_date", F.lead(own_date).over(in_order))
+            .withColumn("trade_date", F.explode(covered))
+            .withColumn("findings", F.when(F.col("trade_date") == own_date, F.col("findings")))
+            .drop(own_date, next_date)
+        )
+
+    def findings(self) -> DataFrame:
+        """All current findings with their keys."""
+        return self._sheets.read().select(*self._keys, F.inline("findings"))
