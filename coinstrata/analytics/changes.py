@@ -131,8 +131,12 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = one_row_per_asset(cleaned_history(spark, data_dir), "market_cap_category").select(
         "id", "fetched_at", F.col("market_cap_category").alias("to_segment")
     )
-    steps = with_previous(split_by_day(sightings, "fetched_at"), ["id"], ["fetched_at"], "to_segment")
-    from_same_start = F.sum("transitions").over(Window.partitionBy("snapshot_month", "from_segment"))
+    steps = with_previous(
+        split_by_day(sightings, "fetched_at"), ["id"], ["fetched_at"], "to_segment"
+    )
+    from_same_start = F.sum("transitions").over(
+        Window.partitionBy("snapshot_month", "from_segment")
+    )
     return (
         steps.where(F.col("previous").isNotNull())
         .groupBy(

@@ -97,7 +97,9 @@ def capped_index_weights(spark: SparkSession, data_dir: str, limit: float = 0.1)
 
 def _weighted_returns(cleaned: DataFrame) -> DataFrame:
     """Daily returns. ``weight`` is the previous day's cap for index members, and otherwise null."""
-    closing_row = F.struct("fetched_at", "current_price", "market_cap", "total_volume", "market_cap_rank")
+    closing_row = F.struct(
+        "fetched_at", "current_price", "market_cap", "total_volume", "market_cap_rank"
+    )
     cap, rank = F.col("last.market_cap"), F.col("last.market_cap_rank")
     closes = (
         cleaned.where(F.col("id").isNotNull())

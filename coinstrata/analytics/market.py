@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.market import segment_order, sentiment
+from coinstrata.functions import market
 from coinstrata.functions.quantiles import quantile_columns
 from coinstrata.functions.times import month_label
 from coinstrata.operators import gold
@@ -21,6 +22,13 @@ from coinstrata.settings import DEFAULT_RUN_TIME
 # A sketch with 2^14 buckets takes 16 KB at most and has a standard error of 0.8%.
 _SKETCH_BUCKET_BITS = 14
 
+_ALL = "all"
+_ROLLUP_LABELS = {
+    "market_cap_category": (*market.SEGMENTS, market.UNRANKED),
+    "price_trend_category": market.PRICE_TRENDS,
+    "liquidity_category": market.LIQUIDITY_BANDS,
+}
+
 
 def mart_history(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
@@ -32,7 +40,7 @@ def mart_history(
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment table of every snapshot, with each segment's place from large to small."""
     segments = gold.build_segments(cleaned_history(spark, data_dir), PER_SNAPSHOT)
-    return segments.withColumn("segment_order", segment_order(F.col("segment")))
+    return segments.withColumn("segment_order", market.segment_order(F.col("segment")))
 
 
 def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +58,7 @@ def segment_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("fetched_at", "market_cap_category")
         .agg(
             F.count("*").alias("count"),
-            sentiment(F.avg("price_change_percentage_24h")).alias("sentiment"),
+            market.sentiment(F.avg("price_change_percentage_24h")).alias("sentiment"),
         )
         .groupBy("fetched_at")
         .agg(
@@ -89,31 +97,60 @@ def top_dominance(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
     return _best_ranked(mart_history(spark, data_dir), count, dominance, "price_trend_category")
 
 
+def _label_bit() -> Column:
+    """One of 48 bits: that of the row's combination of labels, in the order of ``product``."""
+    number = F.lit(0)
+    for name, labels in _ROLLUP_LABELS.items():
+        number = number * len(labels) + F.array_position(F.lit(list(labels)), F.col(name)) - 1
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+
+
+def _rollup_cells() -> Column:
+    """Every cell of the rollup, with the ``bits`` of the label combinations that it sums."""
+    combinations = list(product(*_ROLLUP_LABELS.values()))
+    cells = []
+    for cell in product(*((*labels, _ALL) for labels in _ROLLUP_LABELS.values())):
+        summed = [set(cell) <= {*combination, _ALL} for combination in combinations]
+        bits = sum(is_summed << number for number, is_summed in enumerate(summed))
+        cells.append({**dict(zip(_ROLLUP_LABELS, cell)), "bits": bits})
+    fields = ", ".join(f"{name}: string" for name in _ROLLUP_LABELS)
+    return F.from_json(F.lit(json.dumps(cells)), f"array<struct<{fields}, bits: bigint>>")
+
+
 def trend_liquidity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, assets and mean volatility per day, for every mix of size, trend and liquidity.
 
-    In a subtotal, the columns that are summed over hold ``all``.
+    In a subtotal, the columns that are summed over hold ``all``. A plain cube would shuffle each
+    asset eight times to count it once per cell. Here an asset's day becomes the set of label
+    combinations that it showed, equal sets are counted, and only those counts go to the cells.
     """
-    labels = ("market_cap_category", "price_trend_category", "liquidity_category")
-    # An asset's rows of one day collapse before they are copied into the eight subtotals.
-    per_asset = (
-        gold.with_bands(cleaned_history(spark, data_dir))
-        .groupBy(market_date(), *labels, "id")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("price_volatility_24h").alias("volatility_sum"),
-            F.count("price_volatility_24h").alias("volatility_count"),
-        )
+    is_asset, volatility = F.grouping("id") == 0, F.col("price_volatility_24h")
+    rows = gold.with_bands(cleaned_history(spark, data_dir)).select(
+        market_date(), "id", _label_bit().alias("bit"), volatility
+    )
+    # One pass groups by asset, for the distinct counts, and by combination, for the sums.
+    parts = rows.groupingSets(
+        [("market_date", "id"), ("market_date", "bit")], "market_date", "id", "bit"
+    ).agg(
+        F.bit_or("bit").alias("shown"),
+        (is_asset & F.col("id").isNotNull()).cast("long").alias("assets"),
+        F.when(~is_asset, F.count("*")).alias("records"),
+        F.when(~is_asset, F.sum(volatility)).alias("volatility_sum"),
+        F.when(~is_asset, F.count(volatility)).alias("volatility_count"),
     )
-    subsets = [subset for size in range(len(labels) + 1) for subset in combinations(labels, size)]
+    sums = [
+        F.sum(name).alias(name)
+        for name in ("records", "assets", "volatility_sum", "volatility_count")
+    ]
     return (
-        per_asset.groupingSets([("market_date", *subset) for subset in subsets], "market_date", *labels)
-        .agg(
-            F.sum("records").alias("records"),
-            F.count_distinct("id").alias("assets"),
-            F.try_divide(F.sum("volatility_sum"), F.sum("volatility_count")).alias("avg_volatility"),
-        )
-        .fillna("all", list(labels))
+        parts.groupBy("market_date", "shown")
+        .agg(*sums)
+        .select("*", F.inline(_rollup_cells()))
+        .where(F.col("shown").bitwiseAND(F.col("bits")) != 0)
+        .groupBy("market_date", *_ROLLUP_LABELS)
+        .agg(*sums)
+        .withColumn("avg_volatility", F.try_divide("volatility_sum", "volatility_count"))
+        .drop("volatility_sum", "volatility_count")
     )
 
 

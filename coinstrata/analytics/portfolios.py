@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import finite_or_null, is_positive_finite
+from coinstrata.functions.times import time_literal
 from coinstrata.operators.prices import carry_forward, daily_closes, latest_prices
 from coinstrata.operators.snapshots import newest_fetch_time
 from coinstrata.runtime import materialize
@@ -25,16 +24,16 @@ def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     A holding is valued at its asset's latest close, however old; one without any is only counted.
     """
     raw = read_snapshots(spark, data_dir)
-    newest = newest_fetch_time(raw)
-    last_day = newest.date() if newest else date.min
+    last_day = time_literal(newest_fetch_time(raw)).cast("date")
 
     # Trades are netted by day first, so even the busiest position is one row per day.
     position = ["portfolio_id", "asset_id"]
+    so_far = Window.partitionBy(*position).orderBy("trade_date")
     trades = _each_trade_once(spark, data_dir, "traded_at")
     changes = (
         trades.groupBy(*position, F.col("traded_at").cast("date").alias("trade_date"))
         .agg(F.sum("quantity").alias("change"))
-        .withColumn("held", F.sum("change").over(Window.partitionBy(*position).orderBy("trade_date")))
+        .withColumn("held", F.sum("change").over(so_far))
     )
     holdings = carry_forward(changes, position, "trade_date", last_day)
 
@@ -43,13 +42,14 @@ def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     daily_prices = carry_forward(traded_closes, ["asset_id"], "price_date", last_day)
 
     is_held, close = F.col("held") != 0, F.col("close_price")
+    value = F.col("held").cast("double") * close
     return (
         holdings.join(daily_prices, ["asset_id", "market_date"], "left")
         .groupBy("portfolio_id", "market_date")
         .agg(
             F.count_if(is_held).alias("holdings"),
             F.count_if(is_held & close.isNull()).alias("unpriced_holdings"),
-            F.coalesce(F.sum(F.col("held").cast("double") * close), F.lit(0.0)).alias("market_value"),
+            F.coalesce(F.sum(value), F.lit(0.0)).alias("market_value"),
         )
     )
 

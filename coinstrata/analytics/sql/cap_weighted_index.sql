@@ -4,7 +4,8 @@ WITH days AS (
          sum(before.close_market_cap * (today.close_price / before.close_price - 1))
            / sum(before.close_market_cap) AS index_return
   FROM daily_asset_bars today
-  JOIN daily_asset_bars before ON before.id = today.id AND before.market_date = today.market_date - 1
+  JOIN daily_asset_bars before
+    ON before.id = today.id AND before.market_date = today.market_date - 1
   WHERE before.close_rank <= 50 AND before.close_market_cap > 0
   GROUP BY ALL
 )

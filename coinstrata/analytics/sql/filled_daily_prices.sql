@@ -1,6 +1,7 @@
 -- uses: closes
 WITH days AS (
-  SELECT id, unnest(generate_series(min(market_date), max(market_date), INTERVAL 1 DAY))::DATE AS day
+  SELECT id,
+         unnest(generate_series(min(market_date), max(market_date), INTERVAL 1 DAY))::DATE AS day
   FROM closes GROUP BY id
 )
 SELECT days.id, day AS market_date, close_price, closes.market_date AS price_date,

@@ -3,8 +3,8 @@ WITH trades AS (
   SELECT DISTINCT * FROM portfolio_trades
 ), days AS (
   SELECT portfolio_id,
-         unnest(generate_series(min(traded_at)::DATE, (FROM newest_fetch)::DATE, INTERVAL 1 DAY))::DATE
-           AS day
+    unnest(generate_series(min(traded_at)::DATE, (FROM newest_fetch)::DATE, INTERVAL 1 DAY))::DATE
+      AS day
   FROM trades GROUP BY portfolio_id
 ), positions AS (
   SELECT portfolio_id, day, asset_id, sum(quantity) AS held

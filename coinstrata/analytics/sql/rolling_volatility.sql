@@ -1,7 +1,8 @@
 -- uses: closes, daily_returns
 SELECT id, market_date,
        avg(close_price) OVER last_7 AS avg_close_7d, avg(close_price) OVER last_30 AS avg_close_30d,
-       count(daily_return) OVER last_7 AS returns_7d, count(daily_return) OVER last_30 AS returns_30d,
+       count(daily_return) OVER last_7 AS returns_7d,
+       count(daily_return) OVER last_30 AS returns_30d,
        stddev_samp(daily_return) OVER last_7 AS volatility_7d,
        stddev_samp(daily_return) OVER last_30 AS volatility_30d
 FROM closes

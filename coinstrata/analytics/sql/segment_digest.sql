@@ -2,7 +2,8 @@
 SELECT fetched_at, count(segment) AS segments_count,
        coalesce(sum(crypto_count), 0)::BIGINT AS total_records,
        concat('[', string_agg(
-         printf('{"name":"%s","count":%d,"sentiment":"%s"}', segment, crypto_count, segment_sentiment),
+         printf('{"name":"%s","count":%d,"sentiment":"%s"}',
+                segment, crypto_count, segment_sentiment),
          ',' ORDER BY segment
        ), ']') AS segments_json
 FROM (SELECT DISTINCT fetched_at FROM market_snapshots)

@@ -6,7 +6,8 @@ WITH later AS (
   FROM snapshot_steps step JOIN dedup_quotes quote ON quote.fetched_at = step.previous_fetched_at
 )
 SELECT fetched_at, id, previous_fetched_at,
-  if(earlier.copies IS NULL, 'added', if(later.copies IS NULL, 'removed', 'changed')) AS change_type,
+  if(earlier.copies IS NULL, 'added', if(later.copies IS NULL, 'removed', 'changed'))
+    AS change_type,
   earlier.current_price AS old_price, later.current_price AS new_price,
   earlier.market_cap AS old_market_cap, later.market_cap AS new_market_cap,
   earlier.market_cap_rank AS old_rank, later.market_cap_rank AS new_rank

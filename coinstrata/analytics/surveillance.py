@@ -14,7 +14,10 @@ from coinstrata.sources.tables import read_table
 
 
 def pump_and_dumps(
-    cleaned: DataFrame, min_rise: float = 0.25, min_volume_ratio: float = 4, min_giveback: float = 0.6
+    cleaned: DataFrame,
+    min_rise: float = 0.25,
+    min_volume_ratio: float = 4,
+    min_giveback: float = 0.6,
 ) -> DataFrame:
     """Peaks that rise far above an asset's recent level on heavy volume and soon collapse.
 
@@ -108,7 +111,9 @@ def lone_venue_prices(
     )
 
 
-def _warning(kind: str, at: Column, price: Column, expected: Column, evidence: Column) -> list[Column]:
+def _warning(
+    kind: str, at: Column, price: Column, expected: Column, evidence: Column
+) -> list[Column]:
     return [
         at.alias("observed_at"),
         F.lit(kind).alias("warning_type"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from coinstrata.settings import DEFAULT_RULES, MarketRules
 
 SEGMENTS = ("large_cap", "mid_cap", "small_cap")
 UNRANKED = "unranked"
+PRICE_TRENDS = ("strong_gain", "moderate_gain", "moderate_loss", "strong_loss")
+LIQUIDITY_BANDS = ("high_liquidity", "medium_liquidity", "low_liquidity")
 
 
 def _ratio_or_zero(numerator: Column, divisor: Column) -> Column:
@@ -47,23 +51,26 @@ def segment_order(segment: Column) -> Column:
     return F.array_position(F.lit(list(SEGMENTS)), segment).cast("int")
 
 
+def _band(value: Column, borders: Sequence[float], labels: Sequence[str]) -> Column:
+    """The label of the first of the falling ``borders`` that ``value`` exceeds, else the last one.
+
+    So a border belongs to the band below it, and null to the lowest band.
+    """
+    band = F.when(value > borders[0], labels[0])
+    for border, label in zip(borders[1:], labels[1:]):
+        band = band.when(value > border, label)
+    return band.otherwise(labels[-1])
+
+
 def price_trend(change_pct: Column, rules: MarketRules = DEFAULT_RULES) -> Column:
-    """The band of a 24-hour change. A border belongs to the band below it, null to the lowest."""
-    return (
-        F.when(change_pct > rules.strong_move_pct, "strong_gain")
-        .when(change_pct > 0, "moderate_gain")
-        .when(change_pct > -rules.strong_move_pct, "moderate_loss")
-        .otherwise("strong_loss")
-    )
+    """The band of a 24-hour change. No change is a moderate loss, an unknown one a strong loss."""
+    return _band(change_pct, (rules.strong_move_pct, 0, -rules.strong_move_pct), PRICE_TRENDS)
 
 
 def liquidity_band(ratio: Column, rules: MarketRules = DEFAULT_RULES) -> Column:
-    """The band of a volume ratio. A border belongs to the band below it, null to the lowest."""
-    return (
-        F.when(ratio > rules.high_liquidity_ratio, "high_liquidity")
-        .when(ratio > rules.medium_liquidity_ratio, "medium_liquidity")
-        .otherwise("low_liquidity")
-    )
+    """The band of a volume ratio. An unknown ratio is low."""
+    borders = (rules.high_liquidity_ratio, rules.medium_liquidity_ratio)
+    return _band(ratio, borders, LIQUIDITY_BANDS)
 
 
 def sentiment(mean_change: Column) -> Column:

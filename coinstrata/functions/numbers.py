@@ -8,11 +8,11 @@ from decimal import Decimal, localcontext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast also accepts 'NaN', '1d' and '0x1p3', so text is screened before it is cast.
-_DECIMAL_NUMBER = r"\A[ \t\r\n]*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+[ \t\r\n]*+\z"
+# Spark's cast also accepts 'NaN', '1d' and '0x1p3'. Among texts of just these characters, it
+# accepts exactly the decimal numbers.
+_NUMBER_CHARACTERS = r"\A[-+.0123456789eE \t\r\n]++\z"
 
-# Shortcuts for the usual spellings. Such text is too short to overflow, so one cast decides it.
-_PLAIN_NUMBER = r"\A[-.0123456789]{1,300}+\z"
+# The usual spelling of a rank, which can skip the detour through a double.
 _PLAIN_INTEGER = r"\A[0123456789]{1,9}+\z"
 
 # From here up, the JVM may print a double with more digits than its shortest form has.
@@ -30,16 +30,21 @@ def is_positive_finite(number: Column) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
-    """Treat NaN and the infinities as missing."""
-    return F.when(is_finite(number), number)
+    """Treat NaN and the infinities as missing.
+
+    The remainder by infinity leaves a finite number as it is and makes any other NaN. Unlike a
+    test it names ``number`` once, which keeps generated code small enough for the JVM to compile.
+    """
+    return F.nanvl(number % math.inf, F.lit(None))
+
+
+def _to_double(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER_CHARACTERS), text).try_cast("double")
 
 
 def parse_number(text: Column) -> Column:
     """The value of a finite decimal number such as ``' 12.5'`` or ``'4.1e-7'``, else null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_NUMBER), value).when(
-        text.rlike(_DECIMAL_NUMBER) & is_finite(value), value
-    )
+    return finite_or_null(_to_double(text))
 
 
 def whole_number(number: Column) -> Column:
@@ -49,9 +54,8 @@ def whole_number(number: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """The value of a number such as ``'7'``, ``'10.0'`` or ``'1e2'`` as an integer, else null."""
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("int")).when(
-        text.rlike(_DECIMAL_NUMBER), whole_number(text.try_cast("double"))
-    )
+    plain = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("int"))
+    return plain.otherwise(whole_number(_to_double(text)))
 
 
 def percent_above(value: Column, base: Column) -> Column:
@@ -74,8 +78,8 @@ def to_decimal(number: Column, precision: int, scale: int) -> Column:
     target = f"decimal({precision},{scale})"
     if 10 ** (precision - scale) <= _LONG_DIGITS_FROM:
         return number.try_cast(target)
-    spellings = [F.format_string(f"%.{digits - 1}e", number) for digits in (15, 16, 17)]
-    shortest = F.coalesce(*(F.when(text.try_cast("double") == number, text) for text in spellings))
+    spellings = F.array(*(F.format_string(f"%.{digits - 1}e", number) for digits in (15, 16, 17)))
+    shortest = F.get(F.filter(spellings, lambda text: text.try_cast("double") == number), 0)
     return F.when(F.abs(number) >= _LONG_DIGITS_FROM, shortest.try_cast(target)).otherwise(
         number.try_cast(target)
     )

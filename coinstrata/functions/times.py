@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 _UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?Z\z"
 
 
+def as_utc(time: datetime) -> datetime:
+    """A time as all tables store it: in UTC, without a zone. One without a zone is UTC already."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def utc_now() -> datetime:
-    """The current UTC time without a zone, as all tables store it."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    """The current time."""
+    return as_utc(datetime.now(UTC))
 
 
 def time_literal(time: datetime | None) -> Column:
-    """A constant time. One without a zone is taken to be UTC already."""
-    if time is not None and time.tzinfo is not None:
-        time = time.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+    """A constant time, which ``F.lit`` would read in the machine's own zone."""
+    return F.lit(time and as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
 def parse_utc_time(text: Column) -> Column:

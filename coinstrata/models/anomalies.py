@@ -34,7 +34,7 @@ def _steady_mean(value: Column, most: float, prior: float) -> Column:
 
 
 def score_quotes(raw: DataFrame) -> DataFrame:
-    """Every quote that follows another of its asset, with ``previous_price`` and ``anomaly_score``."""
+    """Every quote after an asset's first, with ``previous_price`` and ``anomaly_score``."""
     pause = seconds_between(F.col("previous.fetched_at"), F.col("fetched_at"))
     moves = materialize(
         with_previous(split_by_day(quotes(raw), "fetched_at"), ["id"], ["fetched_at"], "price")
@@ -63,7 +63,7 @@ def score_quotes(raw: DataFrame) -> DataFrame:
 
 
 def flag_highest(scored: DataFrame, share: float = FLAGGED_SHARE) -> DataFrame:
-    """Add ``flagged`` for exactly the highest-scoring ``share`` of the rows; id and time break ties.
+    """Add ``flagged`` for exactly the top ``share`` of the scores; id and time break ties.
 
     A sketch finds a score that is surely below the border, and only rows above it are ranked.
     """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.models.fitting import clip, feature_vector, settled
 from coinstrata.operators.cleaning import cleaned_history
+from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.medians import aggregate_with_medians
 from coinstrata.runtime import materialize
 
@@ -44,7 +45,9 @@ def with_cluster(profiles: DataFrame, columns: Sequence[str], clusters: int) ->
 
     # k-means draws its first centres by position, so a rerun must find the rows in the same places.
     points = profiles.repartition(math.ceil(rows / _ROWS_PER_TASK), "id").sortWithinPartitions("id")
-    model = KMeans(k=clusters, seed=0, maxIter=50, tol=0.01).fit(points.select(feature_vector(scaled)))
+    model = KMeans(k=clusters, seed=0, maxIter=50, tol=0.01).fit(
+        points.select(feature_vector(scaled))
+    )
     centres = sorted(tuple(map(settled, centre)) for centre in model.clusterCenters())
 
     def squared_distance(centre: Sequence[float]) -> Column:
@@ -62,11 +65,11 @@ def asset_clusters(
 
     Cluster 0 is the calmest. Assets with few rows or without one of the medians are left out.
     """
+    cleaned = cleaned_history(spark, data_dir)
+    established = cleaned.groupBy("id").count().where(F.col("count") >= min_rows).select("id")
     profiles = aggregate_with_medians(
-        cleaned_history(spark, data_dir).where(F.col("id").isNotNull()),
+        cleaned.join(broadcast_if_small(established), "id", "left_semi"),
         ["id"],
         {name: F.col(column) for name, column in PROFILE.items()},
-        F.count("*").alias("rows"),
     )
-    known = profiles.where(F.col("rows") >= min_rows).select("id", *PROFILE).dropna()
-    return with_cluster(materialize(known), list(PROFILE), clusters)
+    return with_cluster(materialize(profiles.dropna()), list(PROFILE), clusters)

@@ -14,10 +14,10 @@ from coinstrata.operators.snapshots import newest_fetch_time
 TEST_DAYS = 10
 
 
-def training_cutoff(raw: DataFrame, test_days: int = TEST_DAYS) -> date:
+def training_cutoff(raw: DataFrame, test_days: int = TEST_DAYS) -> date | None:
     """The last date that a model may learn from; the ``test_days`` after it are held out."""
     newest = newest_fetch_time(raw)
-    return newest.date() - timedelta(days=test_days) if newest else date.min
+    return newest and newest.date() - timedelta(days=test_days)
 
 
 def settled(number: float) -> float:

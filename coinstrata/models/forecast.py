@@ -75,8 +75,8 @@ def _fit(training: DataFrame) -> Column:
     return F.coalesce(-jump * settled(reversal or 0), drift)
 
 
-def forecast_closes(raw: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the closes up to ``cutoff`` and forecast each later one from the days before it."""
+def forecast_closes(raw: DataFrame, cutoff: date | None) -> DataFrame:
+    """Learn from the closes up to ``cutoff`` and forecast each later one from its past."""
     examples = materialize(_examples(raw))
     expected_move = _fit(examples.where(F.col("market_date") <= cutoff))
     return examples.where(F.col("market_date") > cutoff).select(

@@ -53,6 +53,7 @@ def _examples(raw: DataFrame) -> DataFrame:
         return F.log(total / (F.count(size).over(past) + 1))
 
     move, day_range = F.abs("daily_return"), F.col("last.price_volatility_24h") / 100
+    rank = prices.day_before("last.market_cap_rank")
     return (
         prices.with_daily_return(closes)
         .select(
@@ -63,7 +64,7 @@ def _examples(raw: DataFrame) -> DataFrame:
             usual(move, 3).alias("recent_move"),
             usual(day_range, 30).alias("month_range"),
             usual(day_range, 3).alias("recent_range"),
-            F.log(F.greatest(prices.day_before("last.market_cap_rank"), F.lit(1))).alias("log_rank"),
+            F.log(F.greatest(rank, F.lit(1))).alias("log_rank"),
         )
         .where(F.col("strong_move").isNotNull())
     )
@@ -80,7 +81,7 @@ def _fit(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-weighted_sum(FEATURES, model.coefficients, model.intercept)))
 
 
-def score_moves(raw: DataFrame, cutoff: date) -> DataFrame:
+def score_moves(raw: DataFrame, cutoff: date | None) -> DataFrame:
     """Learn from the returns up to ``cutoff`` and score each later one from the days before it."""
     examples = materialize(_examples(raw))
     risk = _fit(examples.where(F.col("market_date") <= cutoff))

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.json_text import json_field, json_integer, json_number, json_string
+from coinstrata.functions.json_text import (
+    is_json,
+    json_field,
+    json_integer,
+    json_number,
+    json_string,
+    parse_json_as,
+)
 from coinstrata.functions.times import day_start, hours, seconds_between
 from coinstrata.operators.medians import aggregate_with_medians
 from coinstrata.operators.ordered import split_evenly, stretches
@@ -21,11 +28,12 @@ SCHEDULED_HOURS = (0, 6, 9, 12, 18)
 
 def run_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each run reports in its JSON metadata. A value of the wrong type is null."""
-    document, file = F.col("document"), F.col("file")
-    files = F.try_variant_get(document, "$.files", "array<variant>")
+    metadata, file = F.col("metadata"), F.col("file")
+    document = parse_json_as(metadata, "files variant, records_count variant")
+    files = F.try_variant_get("document.files", "$", "array<variant>")
     return (
         read_table(spark, data_dir, "run_log")
-        .withColumn("document", F.try_parse_json("metadata"))
+        .withColumn("document", F.when(is_json(metadata), document))
         .select("*", F.posexplode(files).alias("at", "file"))
         .select(
             "run_id",
@@ -35,13 +43,13 @@ def run_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
             json_string(json_field(file, "format")).alias("storage_format"),
             json_string(json_field(file, "path")).alias("file_path"),
             json_number(json_field(file, "size_kb")).alias("size_kb"),
-            json_integer(json_field(document, "records_count")).alias("records_count"),
+            json_integer(F.col("document.records_count")).alias("records_count"),
         )
     )
 
 
 def stage_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and stage: the failure rate, and the records, durations and speed of its successes."""
+    """Per day and stage: the failure rate, and the records, durations and speed of successes."""
     succeeded, failed = F.lower("status") == SUCCESS, F.lower("status") == FAILED
     entries = read_table(spark, data_dir, "run_log").select(
         F.col("run_timestamp").cast("date").alias("run_date"),
@@ -133,7 +141,9 @@ def fetch_schedule_gaps(
     served = materialize(served)
     span = served.agg(F.min("scheduled_at").alias("first"), F.max("scheduled_at").alias("last"))
     days = F.sequence(F.col("first").cast("date"), F.col("last").cast("date"))
-    times_of_day = F.array(*(day_start(F.col("day")) + hours(hour) for hour in set(scheduled_hours)))
+    times_of_day = F.array(
+        *(day_start(F.col("day")) + hours(hour) for hour in set(scheduled_hours))
+    )
     slots = (
         span.withColumn("day", F.explode(days))
         .withColumn("scheduled_at", F.explode(times_of_day))

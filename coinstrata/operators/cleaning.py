@@ -81,7 +81,9 @@ def clean(
             "volume_to_mcap_ratio": market.volume_ratio(F.col("total_volume"), F.col("market_cap")),
             "processed_at": time_literal(run_time),
             # Within one projection this still reads the symbol as it was sent.
-            "record_hash": stable_hash(*(F.col(name) for name in ("id", "symbol") if name in types)),
+            "record_hash": stable_hash(
+                *(F.col(name) for name in ("id", "symbol") if name in types)
+            ),
         }
     )
 

@@ -19,7 +19,9 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least node in its neighbourhood."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return edges.join(onward, "root", "left").select(
+        "node", F.coalesce("least", "root").alias("root")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -40,12 +40,13 @@ def return_series(returns: DataFrame, min_days: int = MIN_COMMON_DAYS) -> DataFr
 
     The two arrays are in date order and no longer than the calendar.
     """
-    entry = F.struct(F.unix_date("market_date").alias("day"), "daily_return")
+    day = F.unix_date("market_date")
+    entry = F.struct(day.alias("days"), F.col("daily_return").alias("returns"))
     return (
         returns.groupBy("id")
         .agg(F.sort_array(F.collect_list(entry)).alias("series"))
         .where(F.size("series") >= min_days)
-        .select("id", F.col("series.day").alias("days"), F.col("series.daily_return").alias("returns"))
+        .select("id", "series.days", "series.returns")
     )
 
 
@@ -136,8 +137,8 @@ def compare_blocks(
 ) -> DataFrame:
     """Call ``compare`` once for every two blocks, and once for each block with itself.
 
-    ``series`` is read twice and should be materialized. Unless ``blocks`` is given, there are enough
-    of them to bound a task's memory and, if the assets suffice, to occupy every core.
+    ``series`` is read twice and should be materialized. Unless ``blocks`` is given, there are
+    enough of them to bound a task's memory and, if the assets suffice, to occupy every core.
     """
     cores = series.sparkSession.sparkContext.defaultParallelism
     if blocks is None:
@@ -164,7 +165,7 @@ def compare_blocks(
 def strong_pairs(
     series: DataFrame, threshold: float, min_days: int = MIN_COMMON_DAYS, blocks: int | None = None
 ) -> DataFrame:
-    """``id_a`` < ``id_b``, ``common_days`` and ``correlation`` of the pairs that reach ``threshold``."""
+    """The pairs that reach ``threshold``: ``id_a`` < ``id_b``, ``common_days``, ``correlation``."""
     columns = pa.schema(
         {"x": pa.string(), "y": pa.string(), "common_days": pa.int64(), "correlation": pa.float64()}
     )

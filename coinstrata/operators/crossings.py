@@ -71,13 +71,17 @@ def first_crossings(ticks: DataFrame, rules: DataFrame, block_bits: int = BLOCK_
             )
             .withColumn("parent", F.shiftright("block", block_bits))
         )
-        reached = candidates.join(blocks, keys).where(_may_trigger("first_at", "last_at", "low", "high"))
+        reached = candidates.join(blocks, keys).where(
+            _may_trigger("first_at", "last_at", "low", "high")
+        )
         candidates = first_rows(reached, ["rule_id"], ["block"], 2)
         candidates = candidates.select(*rules.columns, F.col("block").alias("parent"))
         keys = ["asset_id", "parent"]
 
     leaves = trades.withColumn("parent", F.shiftright("number", block_bits))
-    matches = candidates.join(leaves, keys).where(_may_trigger("traded_at", "traded_at", "price", "price"))
+    matches = candidates.join(leaves, keys).where(
+        _may_trigger("traded_at", "traded_at", "price", "price")
+    )
     return earliest_per_rule(
         matches.select(
             "rule_id",

@@ -19,7 +19,8 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     shuffles as usual, and adaptive execution splits its hot keys.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    row_bytes = 8 * (len(lookup.columns) + 2)
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + row_bytes)).first()[0]
     return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup.hint("merge")
 
 
@@ -47,7 +48,9 @@ def join_as_of(
     hourly_states = (
         states.withColumn("_day", F.explode(days))
         .join(event_days, [key, "_day"], "left_semi")
-        .withColumn("_replaced_at", F.lead(since).over(Window.partitionBy(key, "_day").orderBy(since)))
+        .withColumn(
+            "_replaced_at", F.lead(since).over(Window.partitionBy(key, "_day").orderBy(since))
+        )
         .where(first_hour <= last_hour)
         .withColumn("_hour", F.explode(F.sequence(first_hour, last_hour)))
         .withColumnRenamed(key, "_key")

@@ -41,7 +41,9 @@ def aggregate_with_medians(
 def _clamp_to_middle(
     rows: DataFrame, keys: list[str], columns: list[str], groups: DataFrame
 ) -> DataFrame:
-    sketches = [F.percentile_approx(name, _BRACKET, _SKETCH_ACCURACY).alias(name) for name in columns]
+    sketches = [
+        F.percentile_approx(name, _BRACKET, _SKETCH_ACCURACY).alias(name) for name in columns
+    ]
     brackets = (
         rows.join(groups, keys, "left_semi")
         .groupBy(*keys)

@@ -54,6 +54,7 @@ def with_preceding(
         rows.groupBy(*keys, PIECE)
         .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
         .withColumns(over_earlier(Window.partitionBy(*keys).orderBy(PIECE)))
+        .where(F.greatest(F.lit(False), *map(F.isnotnull, folds)))
         .withColumn("_is_row", F.lit(False))
     )
     # What the earlier pieces add up to leads each piece as one more row.

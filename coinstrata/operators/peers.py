@@ -70,7 +70,7 @@ def _keep_best(found: DataFrame, count: int) -> DataFrame:
 def exact_peers(
     series: DataFrame, count: int, min_days: int = MIN_COMMON_DAYS, blocks: int | None = None
 ) -> DataFrame:
-    """``id``, ``list_position``, ``peer_id`` and ``correlation`` of each asset's true best peers."""
+    """Each asset's true best peers: ``id``, ``list_position``, ``peer_id``, ``correlation``."""
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         of_left, of_right = _Best(len(left), count), _Best(len(right), count)
@@ -149,10 +149,11 @@ class CellIndex:
         return _keep_best(visitors.cogroup(residents).applyInArrow(compare, _FOUND), count)
 
     def cells_needed(self, audited: DataFrame, count: int, recall: float) -> int:
-        """How many of their nearest cells hold the share ``recall`` of the audited assets' peers."""
+        """How many nearest cells hold the share ``recall`` of the audited assets' true peers."""
         true_peers = self.search(audited, self.cells, count)
         homes = self.residents.select(F.col("id").alias("peer_id"), "cell")
-        found = true_peers.join(homes, "peer_id").join(self.visits(audited, self.cells), ["id", "cell"])
+        routes = self.visits(audited, self.cells)
+        found = true_peers.join(homes, "peer_id").join(routes, ["id", "cell"])
         return math.ceil(found.agg(F.percentile("nearness", recall)).first()[0] or 0) + 1
 
 
@@ -162,12 +163,13 @@ def approximate_peers(
     """Like ``exact_peers``, but a few peers may be missed. Reported correlations are exact."""
     index = CellIndex(series, cells, min_days)
     audited = materialize(_sample(series, AUDITED_ASSETS, "audit"))
-    found = materialize(index.search(series, index.cells_needed(audited, count, TARGET_RECALL), count))
+    cells_needed = index.cells_needed(audited, count, TARGET_RECALL)
+    found = materialize(index.search(series, cells_needed, count))
 
     # An asset that came back short searches every cell, so that no list is shorter than it can be.
     served = found.where(F.col("list_position") == count).select("id")
-    short = series.join(served, "id", "left_anti")
-    return found.join(served, "id", "left_semi").unionByName(index.search(short, index.cells, count))
+    completed = index.search(series.join(served, "id", "left_anti"), index.cells, count)
+    return found.join(served, "id", "left_semi").unionByName(completed)
 
 
 def nearest_peers(series: DataFrame, count: int, min_days: int = MIN_COMMON_DAYS) -> DataFrame:

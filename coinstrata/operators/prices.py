@@ -6,8 +6,6 @@ series has one row per date at most, which makes windows over one asset's days s
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -76,15 +74,17 @@ def daily_returns(raw: DataFrame) -> DataFrame:
     return with_daily_return(daily_closes(raw)).where(F.col("daily_return").isNotNull())
 
 
-def carry_forward(rows: DataFrame, keys: list[str], day: str, until: date | None = None) -> DataFrame:
+def carry_forward(
+    rows: DataFrame, keys: list[str], day: str, until: Column | None = None
+) -> DataFrame:
     """Repeat each row of a daily series for every ``market_date`` on which it is the latest.
 
-    A series ends with its last row, or at ``until`` if that is given.
+    A series ends with its last row, or at the date ``until`` if that is given.
     """
     if until is not None:
         rows = rows.where(F.col(day) <= until)
     day_before_next = F.date_sub(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), 1)
-    last_day = F.coalesce(day_before_next, F.col(day) if until is None else F.lit(until))
+    last_day = F.coalesce(day_before_next, day if until is None else until)
     return (
         rows.withColumn("_last_day", last_day)
         .withColumn("market_date", F.explode(F.sequence(day, "_last_day")))

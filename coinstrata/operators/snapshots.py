@@ -44,8 +44,8 @@ def consecutive_snapshots(rows: DataFrame) -> DataFrame:
 def one_row_per_asset(cleaned: DataFrame, *columns: str) -> DataFrame:
     """One row per ``fetched_at`` and non-null ``id``: the winner's ``columns``, and ``copies``.
 
-    ``columns`` are among ``WINNER_ORDER`` and ``market_cap_category``. Rows are compared only as far
-    as those need, and an aggregate picks the winner, so copies collapse before the shuffle.
+    ``columns`` are among ``WINNER_ORDER`` and ``market_cap_category``. Rows are compared only as
+    far as those need, and an aggregate picks the winner, so copies collapse before the shuffle.
     """
     decided_by = ["market_cap_rank" if name == "market_cap_category" else name for name in columns]
     compared = WINNER_ORDER[: max(map(WINNER_ORDER.index, decided_by)) + 1]

@@ -61,7 +61,9 @@ def backfill_history(
 
     sizes = dict(raw.groupBy(month).count().collect())
     markers = {name: f"{path}/snapshot_month={name}/_FINISHED_{sizes[name]}" for name in sizes}
-    pending = [name for name in sorted(sizes) if redo or not filesystem.exists(spark, markers[name])]
+    pending = [
+        name for name in sorted(sizes) if redo or not filesystem.exists(spark, markers[name])
+    ]
     for months in batched(pending, months_per_pass):
         rows = _history_rows(raw.where(month.isin(*months)), run_time, rules)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.functions.times import time_literal, time_stamp
+from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.plans.stages import StageClock, StageResult
 from coinstrata.runtime import materialize
 from coinstrata.schemas import ddl
 from coinstrata.settings import BASE_CURRENCY
@@ -85,7 +87,7 @@ class BronzeStore:
         for name in FORMAT_CHOICES[storage_format]:
             copy = self.copies(name)
             listed = self.manifest().where(F.col("storage_format") == name)
-            pending = landable.join(listed, FETCH_KEY, "left_anti")
+            pending = broadcast_if_small(landable.join(listed, FETCH_KEY, "left_anti"))
             if dates := dates_in(pending, "snapshot_date"):
                 if first_copy is None:
                     wanted = chosen.join(pending, FETCH_KEY, "left_semi")
@@ -146,6 +148,18 @@ def _measure(copy: DatedDataset, snapshots: DataFrame, dates: list[date]) -> Dat
     )
 
 
+def ingest(warehouse: Warehouse, responses: DataFrame, storage_format: str = "both") -> StageResult:
+    """The bronze stage on its own. It counts the records of all fetches that are landed by now."""
+    clock = StageClock("bronze")
+    fetches, landable = BronzeStore(warehouse).land(responses, storage_format), F.col("landable")
+    records, landed, passed_over = fetches.agg(
+        F.sum(F.when(landable, F.col("records"))), F.count_if(landable), F.count_if(~landable)
+    ).first()
+    return clock.succeeded(
+        records or 0, target=warehouse.path("bronze"), snapshots=landed, passed_over=passed_over
+    )
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every complete fetch as JSON and Parquet, and list the copies with counts and sizes."""
     store = BronzeStore(Warehouse.scratch(spark))

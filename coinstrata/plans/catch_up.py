@@ -22,7 +22,7 @@ from coinstrata.operators.snapshots import snapshot_at
 from coinstrata.plans.bronze import BronzeStore
 from coinstrata.plans.gold import publish_mart, publish_segments, publish_summary_view
 from coinstrata.plans.silver import STAGING
-from coinstrata.plans.stages import FAILED, SKIPPED, SUCCESS, StageClock
+from coinstrata.plans.stages import FAILED, SKIPPED, SUCCESS, StageClock, StageResult
 from coinstrata.runtime import no_rows
 from coinstrata.settings import BASE_CURRENCY, DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources import filesystem
@@ -66,19 +66,27 @@ class CatchUp:
         """One entry per run and finished stage. Targets are relative to the warehouse."""
         return read_if_present(self._spark, self._log_path, _LOG_SCHEMA)
 
-    def run(self, responses: DataFrame) -> None:
-        """Do whatever is not logged yet, then publish the newest good output of each stage."""
+    def run(self, responses: DataFrame) -> StageResult:
+        """Do whatever is not logged yet, then publish the newest good output of each stage.
+
+        A run that fails is an entry in the log, not an error. The result counts all entries.
+        """
+        clock = StageClock("catch_up")
         self.land(responses)
         self.clean()
         self.build_marts()
         self.build_segments()
         self.make_current()
+        entries = dict(self.log().groupBy("status").count().collect())
+        return clock.succeeded(sum(entries.values()), target=self._log_path, entries=entries)
 
     def land(self, responses: DataFrame) -> None:
         """Bronze: land the fetches without an entry. An incomplete or empty one fails."""
         clock = StageClock("bronze")
         logged = self._entries("bronze")
         new = responses.where(self._in_currency).join(logged, "fetched_at", "left_anti")
+        if new.isEmpty():
+            return
         fetches = self._bronze.land(new)
         copies = self._bronze.manifest().where(self._in_currency & F.col("is_primary"))
         missing = F.col("missing_pages")
@@ -134,8 +142,12 @@ class CatchUp:
             "mart": lambda rows: publish_mart(self._warehouse, rows),
             "segments": lambda rows: publish_segments(self._warehouse, rows, self._run_time),
         }
-        succeeded = self.log().where((F.col("status") == SUCCESS) & F.col("stage").isin(*publishers))
-        newest = succeeded.groupBy("stage").agg(F.max("fetched_at"), F.max_by("target", "fetched_at"))
+        succeeded = self.log().where(
+            (F.col("status") == SUCCESS) & F.col("stage").isin(*publishers)
+        )
+        newest = succeeded.groupBy("stage").agg(
+            F.max("fetched_at"), F.max_by("target", "fetched_at")
+        )
         for stage, fetched_at, target in newest.collect():
             marker = self._warehouse.path(target, f"{_MADE_CURRENT}_{fetched_at:%Y%m%d_%H%M%S_%f}")
             if not filesystem.exists(self._spark, marker):

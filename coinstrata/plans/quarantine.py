@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,9 @@ from coinstrata.sources.warehouse import Table, Warehouse
 ACCEPTED_VERDICT = "accepted"
 
 # Both outputs are folders of one publication, so one pass writes them and they change together.
-JUDGED = Table("judged_history", "Every cleaned row with its verdict", partition_by=("destination",))
+JUDGED = Table(
+    "judged_history", "Every cleaned row with its verdict", partition_by=("destination",)
+)
 ACCEPTED = Table("accepted_history", "Cleaned rows that meet every constraint of staging")
 QUARANTINE = Table(
     "quarantine",
@@ -39,7 +39,7 @@ def judge_rows(raw: DataFrame, run_time: datetime, rules: MarketRules = DEFAULT_
         .when(F.col("copies").isNotNull(), "repeated_id")
         .when(F.col("symbol").isNull() | F.col("name").isNull(), "missing_required")
         .when(F.col("market_cap_rank") <= 0, "invalid_rank")
-        .when(reduce(operator.or_, bounds_tests(rows).values()), "out_of_bounds")
+        .when(F.exists(F.array(*bounds_tests(rows).values()), lambda test: test), "out_of_bounds")
         .otherwise(ACCEPTED_VERDICT)
     )
     judged = rows.withColumn("verdict", verdict).drop("copies")
@@ -55,10 +55,15 @@ def load_with_quarantine(
     destination = F.when(is_accepted, ACCEPTED.name).otherwise(QUARANTINE.name)
     judged = judge_rows(raw, run_time, rules).withColumn("destination", destination)
     records = warehouse.publish(JUDGED, judged)
+    define_quarantine_views(warehouse)
+    return clock.succeeded(records, targets=[ACCEPTED.name, QUARANTINE.name])
+
+
+def define_quarantine_views(warehouse: Warehouse) -> None:
+    """Give each of the two outputs its own name."""
     for view, hidden in ((ACCEPTED, "destination, raw, verdict"), (QUARANTINE, "destination")):
         rows = f"{warehouse.sql_name(JUDGED)} WHERE destination = '{view.name}'"
         warehouse.define_view(view, f"SELECT * EXCEPT ({hidden}) FROM {rows}")
-    return clock.succeeded(records, targets=[ACCEPTED.name, QUARANTINE.name])
 
 
 def staging_quarantine(

@@ -68,7 +68,9 @@ class RunLog:
         return self.entries().agg(F.max("run_id")).first()[0] or 0
 
     def _append(self, entries: DataFrame) -> None:
-        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(_LOG_SCHEMA)]
+        typed = [
+            F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(_LOG_SCHEMA)
+        ]
         entries.select(typed).write.parquet(self.path, mode="append")
 
     def import_entries(self, entries: DataFrame) -> None:

@@ -37,6 +37,11 @@ class StageResult:
         """The kind and text of the error, if there was one."""
         return self.error and f"{type(self.error).__name__}: {self.error}"
 
+    def as_dict(self) -> dict[str, Any]:
+        """The result as one flat mapping, for printing."""
+        shown = ("stage", "status", "records", "duration_seconds", "finished_at", "error_message")
+        return {**{name: getattr(self, name) for name in shown}, **self.details}
+
 
 class StageClock:
     """Times a stage from its creation, and logs the result that it hands out."""

@@ -27,6 +27,24 @@ UNKEYED_FOLDER = "staging_unkeyed"
 SHOWN_COLUMNS = ("id", "fetched_at", *WINNER_ORDER, "market_cap_category")
 
 
+def _contenders(raw: DataFrame) -> DataFrame:
+    """The rows of each id's last snapshot, with ``first_fetched_at``.
+
+    Only these can win, so the rest is neither cleaned nor shuffled. The lookup needs just the ids
+    that occur in several snapshots, which are few beside the long tail of a full listing.
+    """
+    keyed, fetched_at = raw.where(F.col("id").isNotNull()), F.col("fetched_at")
+    spans = keyed.groupBy("id").agg(
+        F.min(fetched_at).alias("first"), F.max(fetched_at).alias("last")
+    )
+    recurring = broadcast_if_small(spans.where(F.col("first") < F.col("last")))
+    return (
+        keyed.join(recurring, "id", "left")
+        .where(fetched_at == F.coalesce("last", fetched_at))
+        .select(*raw.columns, F.coalesce("first", fetched_at).alias("first_fetched_at"))
+    )
+
+
 def _latest_per_asset(rows: DataFrame) -> DataFrame:
     """The greatest row of each id. All columns take part, so not even a tie depends on order."""
     ranked = ("fetched_at", *WINNER_ORDER)
@@ -57,12 +75,7 @@ def upsert_staging(
     writer = unkeyed.write.option("partitionOverwriteMode", "dynamic").partitionBy("load")
     writer.parquet(warehouse.path(UNKEYED_FOLDER), mode="overwrite")
 
-    # Only rows of an asset's last snapshot can win, so the rest is neither cleaned nor shuffled.
-    sightings = raw.groupBy("id").agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("fetched_at")
-    )
-    contenders = raw.join(broadcast_if_small(sightings), ["id", "fetched_at"])
-    rows = to_staging(clean(contenders, run_time, rules), "fetched_at", "first_fetched_at")
+    rows = to_staging(clean(_contenders(raw), run_time, rules), "fetched_at", "first_fetched_at")
     if warehouse.has(LATEST_ROWS):
         rows = rows.unionByName(warehouse.read(LATEST_ROWS), allowMissingColumns=True)
     records = warehouse.publish(LATEST_ROWS, _latest_per_asset(rows))

@@ -103,5 +103,4 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, exceeds in bounds_tests(cleaned).items()
     ]
-    found = cleaned.select("fetched_at", "id", F.inline(F.array(*findings)))
-    return found.where(F.col("column_name").isNotNull())
+    return cleaned.select("fetched_at", "id", F.inline(F.array_compact(F.array(*findings))))

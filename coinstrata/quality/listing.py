@@ -43,7 +43,9 @@ def source_market_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unusable response, why it failed, and whether other tries saved its page and fetch."""
-    graded = materialize(pages.grade_responses(read_table(spark, data_dir, "api_pages")).drop("body"))
+    graded = materialize(
+        pages.grade_responses(read_table(spark, data_dir, "api_pages")).drop("body")
+    )
     usable = F.col("record_count").isNotNull()
     by_page = graded.groupBy(*PAGE_KEY).agg(F.bool_or(usable).alias("recovered"))
     by_fetch = by_page.groupBy(*FETCH_KEY).agg(F.bool_and("recovered").alias("fetch_complete"))

@@ -1,6 +1,7 @@
 -- uses: chosen_responses, landed_records
 WITH asked AS (
-  SELECT fetched_at, vs_currency, sum(per_page)::BIGINT AS records FROM chosen_responses GROUP BY ALL
+  SELECT fetched_at, vs_currency, sum(per_page)::BIGINT AS records
+  FROM chosen_responses GROUP BY ALL
 ), counted AS (
   SELECT fetched_at, vs_currency, [
       count(*),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.json_text import count_json_objects, parse_json_as
 from coinstrata.functions.numbers import parse_number
+from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.schemas import RECORD_ATTRIBUTES, ddl
 
 FETCH_KEY = ["fetched_at", "vs_currency"]
@@ -80,8 +81,8 @@ def summarize_fetches(chosen: DataFrame) -> DataFrame:
 
 
 def responses_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The full responses that ``chosen`` names."""
-    return pages.join(chosen.select("request_id"), "request_id", "left_semi")
+    """The full responses that ``chosen`` names. While the ids fit, no body is shuffled."""
+    return pages.join(broadcast_if_small(chosen.select("request_id")), "request_id", "left_semi")
 
 
 def _text_records(attributes: Iterable[str]) -> Column:

@@ -76,7 +76,11 @@ def read_raw(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     if not path.endswith(".json"):
         raise ValueError(f"raw files end in .json or .parquet, unlike {path}")
 
-    options = {"mode": "FAILFAST", "multiLine": _holds_arrays(spark, path), **FORMAT_OPTIONS["json"]}
+    options = {
+        "mode": "FAILFAST",
+        "multiLine": _holds_arrays(spark, path),
+        **FORMAT_OPTIONS["json"],
+    }
     if schema is not None:
         return spark.read.load(path, "json", schema, **options)
     fields = [

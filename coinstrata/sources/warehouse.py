@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.runtime import scratch_folder
+from coinstrata.runtime import no_rows, scratch_folder
 from coinstrata.sources import filesystem
 from coinstrata.sources.filesystem import OwnFolder, unique_token
 
@@ -116,6 +116,9 @@ class Warehouse:
         rows.write.partitionBy(*table.partition_by).parquet(folder.location, mode="append")
         stored = self.spark.read.schema(rows.schema).parquet(folder.location)
         count = _audit(table, stored)
+        if not count and table.partition_by:
+            # No partition was written, but readers need one file to learn the columns from.
+            no_rows(self.spark, rows.schema).write.parquet(folder.location, mode="append")
 
         filesystem.touch(self.spark, f"{folder.location}/{_PUBLISHED}")
         self._opened[table.name] = _version(folder.location), stored

@@ -9,7 +9,9 @@ from coinstrata.sources.tables import read_table, stream_table
 from coinstrata.sources.warehouse import Table, Warehouse
 from coinstrata.streaming.runner import BatchJob
 
-ALERTS = Table("price_alerts", "For each triggered rule, the first trade that reached its threshold")
+ALERTS = Table(
+    "price_alerts", "For each triggered rule, the first trade that reached its threshold"
+)
 
 
 class AlertStream(BatchJob):
@@ -31,5 +33,5 @@ class AlertStream(BatchJob):
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks past the alert rules and return the trade that first triggered each."""
     job = AlertStream(Warehouse.scratch(spark), read_table(spark, data_dir, "alert_rules"))
-    job.start(stream_table(spark, data_dir, "exchange_ticks")).awaitTermination()
+    job.run(stream_table(spark, data_dir, "exchange_ticks"))
     return job.warehouse.read(ALERTS)

@@ -56,6 +56,16 @@ class BronzeStream:
             queries.append(start_stream(writer, self.warehouse, store, interval))
         return queries
 
+    def run(self, responses: DataFrame, interval: str | None = None) -> None:
+        """Start both streams and wait until they end. If one fails, the other is stopped."""
+        queries = self.start(responses, interval)
+        try:
+            while not all([query.awaitTermination(1) for query in queries]):
+                continue
+        finally:
+            for query in queries:
+                query.stop()
+
     def records(self) -> DataFrame:
         """The landed records, with all attributes as text."""
         schema = ddl({**pages.LANDED_RECORD_COLUMNS, "snapshot_date": "date"})
@@ -135,11 +145,8 @@ class GoldStream(_CleaningJob):
                 self.models[name].write(rows)
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all responses into bronze, then count what landed and what was rejected per fetch."""
-    bronze = BronzeStream(Warehouse.scratch(spark))
-    for query in bronze.start(stream_table(spark, data_dir, "api_pages")):
-        query.awaitTermination()
+def bronze_overview(bronze: BronzeStream) -> DataFrame:
+    """One row per fetch: what has landed of it, and how many of its responses were rejected."""
     landed = bronze.records().select(*FETCH_KEY, "id")
     rejected = bronze.rejects().select(*FETCH_KEY, "reason")
     return (
@@ -153,12 +160,19 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all responses into bronze, then count what landed and what was rejected per fetch."""
+    bronze = BronzeStream(Warehouse.scratch(spark))
+    bronze.run(stream_table(spark, data_dir, "api_pages"))
+    return bronze_overview(bronze)
+
+
 def stream_staging_upsert(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Stream the raw history into the table of latest rows and return that table."""
     job = StagingStream(Warehouse.scratch(spark), run_time)
-    job.start(stream_table(spark, data_dir, "market_snapshots")).awaitTermination()
+    job.run(stream_table(spark, data_dir, "market_snapshots"))
     return job.warehouse.read(LATEST_ROWS).select(*SHOWN_COLUMNS)
 
 
@@ -192,5 +206,5 @@ def stream_gold_refresh(
 ) -> DataFrame:
     """Stream the raw history through silver and gold, and give an overview of each snapshot."""
     job = GoldStream(Warehouse.scratch(spark), run_time)
-    job.start(stream_table(spark, data_dir, "market_snapshots")).awaitTermination()
+    job.run(stream_table(spark, data_dir, "market_snapshots"))
     return gold_overview(job)

@@ -42,6 +42,10 @@ class BatchJob(ABC):
         writer = stream.writeStream.foreachBatch(self.process)
         return start_stream(writer, self.warehouse, self.name, interval)
 
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """Start the stream and wait until it ends."""
+        self.start(stream, interval).awaitTermination()
+
     def dataset(
         self, part: str, schema: str | StructType, date_column: str, *subfolders: str
     ) -> DatedDataset:

@@ -19,7 +19,9 @@ _LEDGER_SCHEMA = (
 
 def batch_dataset(job: BatchJob, part: str, columns: str) -> DatedDataset:
     """A dataset to which every batch adds a folder of its own for each trade date."""
-    return job.dataset(part, f"{columns}, trade_date date, batch_id bigint", "trade_date", "batch_id")
+    return job.dataset(
+        part, f"{columns}, trade_date date, batch_id bigint", "trade_date", "batch_id"
+    )
 
 
 def filed_under(rows: DataFrame, time: str, batch_id: int) -> DataFrame:
@@ -46,7 +48,9 @@ class TickLedger:
         earlier = self._ticks.read(dates).where(F.col("batch_id") < batch_id)
         seen = earlier.where(tick_id.between(least_id, greatest_id))
         ticks = each_tick_once(valid, "asset_id", "traded_at", "price", "quantity")
-        self._ticks.write(filed_under(ticks.join(seen, "tick_id", "left_anti"), "traded_at", batch_id))
+        self._ticks.write(
+            filed_under(ticks.join(seen, "tick_id", "left_anti"), "traded_at", batch_id)
+        )
         return self._ticks.read(dates).where(F.col("batch_id") == batch_id), sorted(dates)
 
 

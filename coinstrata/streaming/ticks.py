@@ -29,6 +29,7 @@ _CANDLE = (
     "low_price double, close_price double, ticks bigint, total_quantity double, avg_price double, "
     "trade_date date"
 )
+_PARTIAL_HOUR = "asset_id string, hour_start timestamp_ntz, ticks bigint, turnover double"
 
 
 class CandleStream(BatchJob):
@@ -90,9 +91,7 @@ class VolumeSpikeStream(BatchJob):
         super().__init__(warehouse)
         self._factor = factor
         self._ledger = TickLedger(self)
-        self._partials = batch_dataset(
-            self, "partials", "asset_id string, hour_start timestamp_ntz, ticks bigint, turnover double"
-        )
+        self._partials = batch_dataset(self, "partials", _PARTIAL_HOUR)
         self._sheets = DailySheets(
             self,
             keys=["asset_id"],
@@ -132,7 +131,9 @@ class VolumeSpikeStream(BatchJob):
         return (
             partials.groupBy("asset_id", hour_start)
             .agg(F.sum("ticks").alias("ticks"), F.sum(turnover).alias("turnover"))
-            .withColumn("baseline_turnover", F.sum(turnover).over(by_hour.rangeBetween(-24, -1)) / 24)
+            .withColumn(
+                "baseline_turnover", F.sum(turnover).over(by_hour.rangeBetween(-24, -1)) / 24
+            )
             .withColumn("first_hour", F.min(hour_start).over(by_hour))
             .groupBy("asset_id", hour_start.cast("date").alias("trade_date"))
             .agg(F.min("first_hour").alias("first_hour"), F.collect_list(spike).alias("findings"))
@@ -183,7 +184,9 @@ class FeedGapStream(BatchJob):
             self._sheets.before(dates[0]), allowMissingColumns=True
         )
         start, end = F.col("gap_start"), F.col("first_at")
-        gap = F.struct(start, end.alias("gap_end"), seconds_between(start, end).alias("gap_seconds"))
+        gap = F.struct(
+            start, end.alias("gap_end"), seconds_between(start, end).alias("gap_seconds")
+        )
         in_order = Window.partitionBy(*self._FEED).orderBy("last_at")
         self._sheets.revise(
             self._per_hour(spans, "first_at", "last_at")
@@ -204,19 +207,19 @@ class FeedGapStream(BatchJob):
 def stream_tick_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks into five-minute candles and return the candles."""
     job = CandleStream(Warehouse.scratch(spark))
-    job.start(stream_table(spark, data_dir, "exchange_ticks")).awaitTermination()
+    job.run(stream_table(spark, data_dir, "exchange_ticks"))
     return job.candles()
 
 
 def stream_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks and return the hours with over five times the usual turnover."""
     job = VolumeSpikeStream(Warehouse.scratch(spark))
-    job.start(stream_table(spark, data_dir, "exchange_ticks")).awaitTermination()
+    job.run(stream_table(spark, data_dir, "exchange_ticks"))
     return job.spikes()
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks and return each silence of more than an hour for an asset on a venue."""
     job = FeedGapStream(Warehouse.scratch(spark))
-    job.start(stream_table(spark, data_dir, "exchange_ticks")).awaitTermination()
+    job.run(stream_table(spark, data_dir, "exchange_ticks"))
     return job.gaps()
