@@ -1,6 +1,8 @@
 """Comparing what Spark returns with what DuckDB makes of a query's SQL."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,10 @@ def assert_same_table(actual, expected):
 def assert_matches_sql(result, name, data_dir):
     """A DataFrame equals the named statement's result over the tables in ``data_dir``."""
     assert_same_table(result.toArrow(), run_sql(name, data_dir))
+
+
+def physical_plan(rows):
+    """What ``explain`` prints for a DataFrame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
