@@ -9,7 +9,7 @@ from coinstrata.functions.times import day_start, month_label
 from coinstrata.operators.cleaning import clean, cleaned_history
 from coinstrata.operators.gold import PER_SNAPSHOT, build_segments, in_mart
 from coinstrata.operators.joins import broadcast_if_small
-from coinstrata.operators.ordered import split_by_day, stretches, with_previous
+from coinstrata.operators.ordered import split_long_series, stretches, with_previous
 from coinstrata.operators.snapshots import consecutive_snapshots, one_row_per_asset
 from coinstrata.sources.tables import read_snapshots
 
@@ -113,9 +113,9 @@ def mart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's ticker and name as numbered versions, valid until the next one begins."""
-    identity = ["symbol", "name"]
-    named = one_row_per_asset(cleaned_history(spark, data_dir), *identity).dropna(subset=identity)
-    versions = stretches(split_by_day(named, "fetched_at"), ["id"], ["fetched_at"], identity)
+    cleaned, identity = cleaned_history(spark, data_dir), ["symbol", "name"]
+    named = one_row_per_asset(cleaned, *identity).dropna(subset=identity)
+    versions = stretches(split_long_series(named, cleaned), ["id"], ["fetched_at"], identity)
     return versions.select(
         "id",
         F.col("number").cast("int").alias("version_number"),
@@ -128,12 +128,12 @@ def asset_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how often an asset's next sighting finds it in each size category."""
-    sightings = one_row_per_asset(cleaned_history(spark, data_dir), "market_cap_category").select(
+    cleaned = cleaned_history(spark, data_dir)
+    sightings = one_row_per_asset(cleaned, "market_cap_category").select(
         "id", "fetched_at", F.col("market_cap_category").alias("to_segment")
     )
-    steps = with_previous(
-        split_by_day(sightings, "fetched_at"), ["id"], ["fetched_at"], "to_segment"
-    )
+    series = split_long_series(sightings, cleaned)
+    steps = with_previous(series, ["id"], ["fetched_at"], "to_segment")
     from_same_start = F.sum("transitions").over(
         Window.partitionBy("snapshot_month", "from_segment")
     )
@@ -151,9 +151,9 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of snapshots in which a segment stayed bullish, bearish or neutral."""
-    segments = build_segments(cleaned_history(spark, data_dir), PER_SNAPSHOT)
-    pieces = split_by_day(segments, "fetched_at")
-    return stretches(pieces, ["segment"], ["fetched_at"], ["segment_sentiment"]).select(
+    cleaned = cleaned_history(spark, data_dir)
+    series = split_long_series(build_segments(cleaned, PER_SNAPSHOT), cleaned)
+    return stretches(series, ["segment"], ["fetched_at"], ["segment_sentiment"]).select(
         "segment",
         F.col("first.fetched_at").alias("started_at"),
         F.col("last.fetched_at").alias("ended_at"),

@@ -11,7 +11,8 @@ from coinstrata.operators import prices
 from coinstrata.operators.cleaning import cleaned_history
 from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.medians import aggregate_with_medians
-from coinstrata.operators.ordered import first_rows, split_evenly, with_preceding
+from coinstrata.operators.ordered import first_rows, split_evenly, with_preceding, with_totals
+from coinstrata.operators.skew import by_group_size
 from coinstrata.operators.snapshots import one_row_per_asset
 from coinstrata.runtime import materialize
 from coinstrata.settings import DEFAULT_RULES
@@ -20,31 +21,38 @@ from coinstrata.sources.tables import read_snapshots, read_table
 INDEX_BASE_LEVEL = 1000
 
 
-def _positive_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    assets = one_row_per_asset(cleaned_history(spark, data_dir), "market_cap")
-    return assets.where(F.col("market_cap") > 0).drop("copies")
+def _positive_caps(cleaned: DataFrame) -> DataFrame:
+    return one_row_per_asset(cleaned, "market_cap").where(F.col("market_cap") > 0).drop("copies")
+
+
+def _caps_largest_first(cleaned: DataFrame) -> DataFrame:
+    """Each cap with its snapshot's ``total``, and the number and sum of the caps ahead of it."""
+    cap, snapshot = F.col("market_cap"), ["fetched_at"]
+    order = [cap.desc(), "id"]
+    ahead = {"assets_ahead": (F.sum, F.lit(1)), "cap_ahead": (F.sum, cap)}
+
+    def scan(caps: DataFrame) -> DataFrame:
+        totalled = with_totals(caps, snapshot, total=F.sum(cap))
+        return with_preceding(totalled, snapshot, order, **ahead).fillna(0, list(ahead))
+
+    return by_group_size(
+        cleaned,
+        snapshot,
+        ordinary=lambda rows: scan(_positive_caps(rows)),
+        large=lambda rows: scan(split_evenly(_positive_caps(rows), snapshot, order)),
+    )
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: the share of its 1, 10 and 50 largest assets, its Herfindahl-Hirschman index,
     and how few assets make up 90% of it."""
-    caps, cap = materialize(_positive_caps(spark, data_dir)), F.col("market_cap")
-    totals = caps.groupBy("fetched_at").agg(F.sum(cap).alias("total"))
-    largest_first = [cap.desc(), "id"]
-    ranked = with_preceding(
-        split_evenly(caps, ["fetched_at"], largest_first),
-        ["fetched_at"],
-        largest_first,
-        assets_ahead=(F.sum, F.lit(1)),
-        cap_ahead=(F.sum, cap),
-    ).fillna(0, ["assets_ahead", "cap_ahead"])
-    share = cap / F.col("total")
+    share = F.col("market_cap") / F.col("total")
 
     def share_of_largest(count: int) -> Column:
         return 100 * F.sum(F.when(F.col("assets_ahead") < count, share))
 
     return (
-        ranked.join(broadcast_if_small(totals), "fetched_at")
+        _caps_largest_first(cleaned_history(spark, data_dir))
         .groupBy("fetched_at")
         .agg(
             F.count("*").alias("assets"),
@@ -66,7 +74,7 @@ def capped_index_weights(spark: SparkSession, data_dir: str, limit: float = 0.1)
     A snapshot with too few assets to stay under the limit gets equal weights.
     """
     most_capped = math.ceil(1 / limit)
-    caps, cap = materialize(_positive_caps(spark, data_dir)), F.col("market_cap")
+    caps, cap = materialize(_positive_caps(cleaned_history(spark, data_dir))), F.col("market_cap")
     leaders = first_rows(caps, ["fetched_at"], [cap.desc(), "id"], most_capped).drop("market_cap")
 
     # Summed from the small end up, since subtracting a huge cap from the total would lose the rest.

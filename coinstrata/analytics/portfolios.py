@@ -1,4 +1,4 @@
-"""What users' portfolios are worth, and where their profit comes from."""
+"""What users' portfolios are worth, where their profit comes from and what they risk."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import finite_or_null, is_positive_finite
 from coinstrata.functions.times import time_literal
-from coinstrata.operators.prices import carry_forward, daily_closes, latest_prices
+from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.ordered import split_evenly, with_preceding, with_totals
+from coinstrata.operators.prices import carry_forward, daily_closes, daily_returns, latest_prices
+from coinstrata.operators.skew import by_group_size
 from coinstrata.operators.snapshots import newest_fetch_time
 from coinstrata.runtime import materialize
 from coinstrata.sources.tables import read_snapshots, read_table
 
+# Two digits short of Spark's widest decimal, so that a difference keeps all eight places.
+_UNITS = "decimal(36,8)"
+
 
 def _each_trade_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     trades = read_table(spark, data_dir, "portfolio_trades")
@@ -92,3 +98,94 @@ def portfolio_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.try_divide(profit, "purchases") * 100).alias("contribution_pct"),
         )
     )
+
+
+def _with_closed_units(trades: DataFrame) -> DataFrame:
+    """Each trade once, with how many of its ``units`` are ``closed`` by trades on the other side.
+
+    First in, first out pairs the n-th unit sold with the n-th unit bought. So the closed units are
+    the first ones of each side, as many as the smaller side has, and no lots need to be paired.
+    """
+    position, order = ["portfolio_id", "asset_id"], ["traded_at", "trade_id"]
+    units, side = F.col("units"), F.col("side")
+    sides = {
+        name: F.sum(F.when(side == sign, units).otherwise(0))
+        for name, sign in (("bought", 1), ("sold", -1))
+    }
+
+    def close(pieces: DataFrame) -> DataFrame:
+        totalled = with_totals(pieces, position, **sides)
+        lots = with_preceding(totalled, [*position, "side"], order, earlier=(F.sum, units))
+        earlier = F.coalesce("earlier", F.lit(0)).cast(_UNITS)
+        left_to_close = F.least("bought", "sold").cast(_UNITS) - earlier
+        return lots.withColumn("closed", F.least(F.greatest(left_to_close, F.lit(0)), units))
+
+    return by_group_size(
+        trades,
+        position,
+        ordinary=lambda rows: close(rows.distinct()),
+        large=lambda rows: close(split_evenly(rows.distinct(), position, order)),
+    )
+
+
+def portfolio_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's realised gain before fees, first in first out, and what its open units cost.
+
+    A sale beyond the holding opens a short position, whose open quantity and cost are negative.
+    Trades without a usable price are left out.
+    """
+    quantity, price, side = F.col("quantity"), F.col("price"), F.col("side")
+    trades = (
+        read_table(spark, data_dir, "portfolio_trades")
+        .where(is_positive_finite(price) & (quantity != 0))
+        .withColumns({"side": F.signum(quantity), "units": F.abs(quantity)})
+        .select("portfolio_id", "asset_id", "traded_at", "trade_id", price, side, "units")
+    )
+    closed, still_open = F.col("closed"), F.col("units") - F.col("closed")
+    return (
+        _with_closed_units(trades)
+        .groupBy("portfolio_id", "asset_id")
+        .agg(
+            F.sum(F.when(side > 0, closed).otherwise(0)).alias("closed_quantity"),
+            F.sum(-side * closed * price).alias("realized_gain"),
+            F.sum(F.when(side > 0, still_open).otherwise(-still_open)).alias("open_quantity"),
+            F.sum(side * still_open * price).alias("open_cost"),
+        )
+    )
+
+
+def portfolio_value_at_risk(
+    spark: SparkSession, data_dir: str, confidence: float = 0.95
+) -> DataFrame:
+    """What each portfolio's present holdings would lose if a past day's returns came again.
+
+    ``value_at_risk`` is the loss that 95% of the days stay within; a negative loss is a gain. An
+    asset without a return on a day counts as unchanged.
+    """
+    raw = read_snapshots(spark, data_dir)
+    priced_returns = daily_returns(raw).join(latest_prices(raw), "id")
+    losses_per_unit = priced_returns.select(
+        F.col("id").alias("asset_id"),
+        "market_date",
+        (-F.col("price") * F.col("daily_return")).alias("loss_per_unit"),
+    )
+    holdings = (
+        _each_trade_once(spark, data_dir)
+        .groupBy("portfolio_id", "asset_id")
+        .agg(F.sum("quantity").cast("double").alias("held"))
+        .where(F.col("held") != 0)
+    )
+    worst = F.max(F.struct("loss", "market_date"))
+    # A portfolio has one loss per calendar day, so its exact percentile is cheap.
+    return (
+        holdings.join(broadcast_if_small(losses_per_unit), "asset_id")
+        .groupBy("portfolio_id", "market_date")
+        .agg(F.sum(F.col("held") * F.col("loss_per_unit")).alias("loss"))
+        .groupBy("portfolio_id")
+        .agg(
+            F.count("*").alias("days"),
+            F.percentile("loss", confidence).alias("value_at_risk"),
+            worst["loss"].alias("worst_loss"),
+            worst["market_date"].alias("worst_date"),
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coinstrata.functions.numbers import parse_number, percent_above
 from coinstrata.operators import prices
 from coinstrata.operators.cleaning import cleaned_history
-from coinstrata.operators.ordered import first_rows, split_by_day, with_preceding
+from coinstrata.operators.ordered import first_rows, split_long_series, with_preceding
 from coinstrata.operators.prices import calendar_window, daily_closes
 from coinstrata.operators.smoothing import with_exponential_averages
 from coinstrata.operators.snapshots import one_row_per_asset
@@ -119,10 +119,10 @@ def daily_top_movers(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
 
 def new_all_time_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots in which an asset's price passed every earlier price and reported high."""
+    raw = read_snapshots(spark, data_dir)
     price, previous_high = F.col("price"), F.col("previous_high")
     highs = (
-        read_snapshots(spark, data_dir)
-        .where(F.col("id").isNotNull())
+        raw.where(F.col("id").isNotNull())
         .groupBy("id", "fetched_at")
         .agg(
             F.max(parse_number(F.col("current_price"))).alias("price"),
@@ -130,7 +130,7 @@ def new_all_time_highs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     compared = with_preceding(
-        split_by_day(highs, "fetched_at"),
+        split_long_series(highs, raw),
         ["id"],
         ["fetched_at"],
         previous_high=(F.max, F.greatest(price, "ath")),
@@ -155,7 +155,8 @@ def smoothed_trend_signals(
 
     An average over a span of n quotes moves by 2 / (n + 1) of its distance to each new price.
     """
-    quotes = split_by_day(prices.quotes(read_snapshots(spark, data_dir)), "fetched_at")
+    raw = read_snapshots(spark, data_dir)
+    quotes = split_long_series(prices.quotes(raw), raw)
     weights = {"fast_average": 2 / (fast_span + 1), "slow_average": 2 / (slow_span + 1)}
     fast, slow = map(F.col, weights)
     signal = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import percent_above
@@ -17,18 +17,19 @@ def _valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ticks(read_table(spark, data_dir, "exchange_ticks"))
 
 
-def venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each asset and minute with trades on several venues, where to buy and where to sell."""
-    minute = ["asset_id", "minute_start"]
+def spreads_by_minute(ticks: DataFrame, minute: Column) -> DataFrame:
+    """The cheapest and dearest venue of each asset and minute, by the venues' last valid ticks.
+
+    ``minute`` groups the ticks: a plain time in a batch, or a window in a stream.
+    """
     # A repeated tick cannot change which tick is last, so repeats need not be removed first.
-    last_price = F.max(F.struct("traded_at", "tick_id", "price"))["price"]
+    last_tick = F.max(F.struct("traded_at", "tick_id", "price"))
     return (
-        _valid_ticks(spark, data_dir)
-        .withColumn("minute_start", floor_time(F.col("traded_at"), 1))
-        .groupBy(*minute, "venue")
-        .agg(last_price.alias("price"))
-        .groupBy(*minute)
+        ticks.groupBy("asset_id", minute.alias("minute"), "venue")
+        .agg(last_tick["traded_at"].alias("traded_at"), last_tick["price"].alias("price"))
+        .groupBy("asset_id", "minute")
         .agg(
+            floor_time(F.min("traded_at"), 1).alias("minute_start"),
             F.count("*").alias("venues"),
             F.min(F.struct("price", "venue"))["venue"].alias("buy_venue"),
             F.min("price").alias("buy_price"),
@@ -37,9 +38,15 @@ def venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("venues") > 1)
         .withColumn("spread_pct", percent_above(F.col("sell_price"), F.col("buy_price")))
+        .drop("minute")
     )
 
 
+def venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each asset and minute with trades on several venues, where to buy and where to sell."""
+    return spreads_by_minute(_valid_ticks(spark, data_dir), floor_time(F.col("traded_at"), 1))
+
+
 def venue_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's daily trading in an asset, beside that of all venues together."""
     all_venues = Window.partitionBy("trade_date", "asset_id")

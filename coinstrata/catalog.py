@@ -19,6 +19,7 @@ from coinstrata.analytics.comovement import (
     comovement_groups,
     return_correlations,
 )
+from coinstrata.analytics.currencies import implied_exchange_rates
 from coinstrata.analytics.indices import (
     asset_beta,
     cap_weighted_index,
@@ -37,7 +38,12 @@ from coinstrata.analytics.market import (
     top_dominance,
     trend_liquidity_rollup,
 )
-from coinstrata.analytics.portfolios import portfolio_attribution, portfolio_daily_value
+from coinstrata.analytics.portfolios import (
+    portfolio_attribution,
+    portfolio_daily_value,
+    portfolio_realized_gains,
+    portfolio_value_at_risk,
+)
 from coinstrata.analytics.series import (
     daily_asset_bars,
     daily_top_movers,
@@ -58,6 +64,7 @@ from coinstrata.models.risk import strong_move_risk
 from coinstrata.monitoring.feeds import approx_feed_latency
 from coinstrata.monitoring.landing import bronze_retention, check_bronze_formats, latest_raw_file
 from coinstrata.monitoring.runs import (
+    failure_causes,
     failure_episodes,
     fetch_schedule_gaps,
     run_metadata_files,
@@ -86,6 +93,7 @@ from coinstrata.plans.silver import (
     silver_transform,
 )
 from coinstrata.plans.upsert import staging_upsert
+from coinstrata.quality.consistency import check_field_consistency, check_lost_attributes
 from coinstrata.quality.constraints import (
     check_not_null,
     check_primary_key,
@@ -111,103 +119,128 @@ from coinstrata.streaming.layers import (
     stream_gold_refresh,
     stream_staging_upsert,
 )
+from coinstrata.streaming.signals import stream_venue_outages, stream_venue_spreads
 from coinstrata.streaming.ticks import stream_feed_gaps, stream_tick_candles, stream_volume_spikes
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_ALL = (
-    history_backfill,
-    bronze_ingest,
-    scheduled_runs_resume,
-    staging_database_load,
-    market_end_to_end,
-    analytics_mart,
-    segment_analysis,
-    market_summary_view,
-    gold_refresh,
-    table_status,
-    mart_clustered_layout,
-    staging_quarantine,
-    bronze_json_roundtrip,
-    bronze_parquet_roundtrip,
-    recent_activity,
-    run_log_append,
-    refused_stage_reports,
-    silver_refresh,
-    silver_transform,
-    conform_declared_types,
-    dedup_quotes,
-    staging_upsert,
-    numeric_coercion,
-    check_primary_key,
-    check_not_null,
-    check_rank_valid,
-    check_type_bounds,
-    source_market_pages,
-    failed_page_report,
-    payload_schema_drift,
-    layer_validation,
-    check_freshness,
-    check_price_range,
-    check_rank_order,
-    symbol_collisions,
-    approx_feed_latency,
-    latest_raw_file,
-    bronze_retention,
-    check_bronze_formats,
-    run_metadata_files,
-    stage_reliability,
-    failure_episodes,
-    fetch_schedule_gaps,
-    market_as_of,
-    snapshot_changes,
-    mart_turnover,
-    asset_identity_history,
-    segment_transitions,
-    sentiment_streaks,
-    return_correlations,
-    comovement_groups,
-    approx_similar_assets,
-    market_concentration,
-    capped_index_weights,
-    cap_weighted_index,
-    asset_beta,
-    category_performance,
-    mart_history,
-    segment_history,
-    summary_history,
-    segment_digest,
-    top_assets,
-    top_dominance,
-    trend_liquidity_rollup,
-    approx_active_assets,
-    approx_segment_quantiles,
-    portfolio_daily_value,
-    portfolio_attribution,
-    daily_asset_bars,
-    period_returns,
-    filled_daily_prices,
-    rolling_volatility,
-    max_drawdown,
-    daily_top_movers,
-    new_all_time_highs,
-    smoothed_trend_signals,
-    manipulation_warnings,
-    venue_spreads,
-    venue_liquidity,
-    tick_snapshot_deviation,
-    stream_price_alerts,
-    stream_bronze_ingest,
-    stream_staging_upsert,
-    stream_gold_refresh,
-    stream_tick_candles,
-    stream_volume_spikes,
-    stream_feed_gaps,
-    quote_anomalies,
-    asset_clusters,
-    market_factors,
-    price_forecast,
-    strong_move_risk,
-)
+AREAS: dict[str, tuple[Query, ...]] = {
+    "Layers": (
+        market_end_to_end,
+        scheduled_runs_resume,
+        bronze_ingest,
+        bronze_json_roundtrip,
+        bronze_parquet_roundtrip,
+        silver_refresh,
+        silver_transform,
+        conform_declared_types,
+        dedup_quotes,
+        history_backfill,
+        staging_upsert,
+        staging_quarantine,
+        staging_database_load,
+        analytics_mart,
+        segment_analysis,
+        market_summary_view,
+        gold_refresh,
+        table_status,
+        mart_clustered_layout,
+        run_log_append,
+        refused_stage_reports,
+        recent_activity,
+    ),
+    "Quality": (
+        source_market_pages,
+        failed_page_report,
+        payload_schema_drift,
+        layer_validation,
+        numeric_coercion,
+        check_primary_key,
+        check_not_null,
+        check_rank_valid,
+        check_type_bounds,
+        check_freshness,
+        check_price_range,
+        check_rank_order,
+        symbol_collisions,
+        check_field_consistency,
+        check_lost_attributes,
+    ),
+    "Monitoring": (
+        latest_raw_file,
+        bronze_retention,
+        check_bronze_formats,
+        run_metadata_files,
+        stage_reliability,
+        failure_episodes,
+        failure_causes,
+        fetch_schedule_gaps,
+        approx_feed_latency,
+    ),
+    "Market history": (
+        mart_history,
+        segment_history,
+        summary_history,
+        segment_digest,
+        top_assets,
+        top_dominance,
+        trend_liquidity_rollup,
+        approx_active_assets,
+        approx_segment_quantiles,
+        market_as_of,
+        snapshot_changes,
+        mart_turnover,
+        asset_identity_history,
+        segment_transitions,
+        sentiment_streaks,
+        implied_exchange_rates,
+    ),
+    "Prices and indices": (
+        daily_asset_bars,
+        period_returns,
+        filled_daily_prices,
+        rolling_volatility,
+        max_drawdown,
+        daily_top_movers,
+        new_all_time_highs,
+        smoothed_trend_signals,
+        market_concentration,
+        capped_index_weights,
+        cap_weighted_index,
+        asset_beta,
+        category_performance,
+        return_correlations,
+        comovement_groups,
+        approx_similar_assets,
+    ),
+    "Venues and portfolios": (
+        venue_spreads,
+        venue_liquidity,
+        tick_snapshot_deviation,
+        manipulation_warnings,
+        portfolio_daily_value,
+        portfolio_attribution,
+        portfolio_realized_gains,
+        portfolio_value_at_risk,
+    ),
+    "Streams": (
+        stream_bronze_ingest,
+        stream_staging_upsert,
+        stream_gold_refresh,
+        stream_tick_candles,
+        stream_volume_spikes,
+        stream_feed_gaps,
+        stream_price_alerts,
+        stream_venue_spreads,
+        stream_venue_outages,
+    ),
+    "Models": (
+        price_forecast,
+        strong_move_risk,
+        quote_anomalies,
+        asset_clusters,
+        market_factors,
+    ),
+}
 
-QUERIES: dict[str, Query] = {query.__name__: query for query in _ALL}
+QUERIES: dict[str, Query] = {query.__name__: query for area in AREAS.values() for query in area}

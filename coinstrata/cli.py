@@ -15,7 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.catalog import QUERIES
+from coinstrata.catalog import AREAS, QUERIES
 from coinstrata.functions.times import as_utc, utc_now
 from coinstrata.operators.cleaning import clean
 from coinstrata.operators.gold import PER_SNAPSHOT, build_mart
@@ -27,6 +27,8 @@ from coinstrata.plans.database_load import load_database
 from coinstrata.plans.mart_layout import MART_HISTORY, store_mart_history
 from coinstrata.plans.quarantine import JUDGED, define_quarantine_views, load_with_quarantine
 from coinstrata.plans.raw_archive import archive_history
+from coinstrata.plans.raw_history import extend_history
+from coinstrata.plans.raw_import import import_raw_files
 from coinstrata.plans.run_log import RunLog, publish_activity_view
 from coinstrata.plans.silver import STAGING, newest_in_history, refresh_staging
 from coinstrata.plans.stages import StageResult, run_in_order
@@ -41,11 +43,21 @@ from coinstrata.sources.tables import read_snapshots, read_table, stream_table
 from coinstrata.sources.warehouse import Warehouse
 from coinstrata.streaming.alerts import ALERTS, AlertStream
 from coinstrata.streaming.layers import BronzeStream, GoldStream, StagingStream
+from coinstrata.streaming.signals import OutageStream, SpreadStream
 from coinstrata.streaming.ticks import CandleStream, FeedGapStream, VolumeSpikeStream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
+_SNAPSHOT_STREAMS = {"staging": StagingStream, "gold": GoldStream}
+_TICK_STREAMS = {
+    "candles": CandleStream,
+    "spikes": VolumeSpikeStream,
+    "gaps": FeedGapStream,
+    "spreads": SpreadStream,
+    "outages": OutageStream,
+}
+
 
 def _time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
@@ -69,12 +81,14 @@ _OPTIONS = {
     "--url-template": dict(required=True, help="URL with {vs_currency}, {page} and {per_page}"),
     "--pages": dict(type=int, default=1),
     "--per-page": dict(type=int, default=100),
+    "--rate": dict(type=float, default=50, help="most requests per minute"),
     "--interval": dict(help="such as '1 minute' (default: work off what has arrived and stop)"),
     "--output": dict(help="write all rows to this new Parquet folder instead of showing some"),
     "--rows": dict(type=int, default=20, help="how many rows to show"),
+    "root": dict(help="folder with raw files named like listing_20250306_090004.json"),
     "query": dict(choices=QUERIES, metavar="NAME", help="see the command 'list'"),
     "statement": dict(help="Spark SQL over the published tables and views"),
-    "stream": dict(choices=("bronze", "staging", "gold", "candles", "spikes", "gaps", "alerts")),
+    "stream": dict(choices=("bronze", *_SNAPSHOT_STREAMS, *_TICK_STREAMS, "alerts")),
 }
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -127,7 +141,16 @@ def _newest_snapshot(warehouse: Warehouse, args: Arguments) -> tuple[DataFrame,
     return BronzeStore(warehouse).newest(args.currency, args.as_of)
 
 
-@_command("fetch", "--data", "--url-template", "--currency", "--pages", "--per-page", "--run-time")
+@_command(
+    "fetch",
+    "--data",
+    "--url-template",
+    "--currency",
+    "--pages",
+    "--per-page",
+    "--rate",
+    "--run-time",
+)
 def _fetch(spark: SparkSession, args: Arguments) -> int:
     """Request the market listing and record the answers; fails if a page is unusable."""
     responses = record_fetch(
@@ -138,6 +161,7 @@ def _fetch(spark: SparkSession, args: Arguments) -> int:
         currencies=args.currency.split(","),
         pages=args.pages,
         per_page=args.per_page,
+        requests_per_minute=args.rate,
     )
     fetches = pages.summarize_fetches(pages.choose_responses(responses)).collect()
     for fetch in fetches:
@@ -159,6 +183,18 @@ def _bronze(warehouse: Warehouse, args: Arguments) -> StageResult:
     return ingest(warehouse, read_table(warehouse.spark, args.data, "api_pages"), args.copies)
 
 
+@_job("import-files", "root", "--data", "--currency")
+def _import_files(warehouse: Warehouse, args: Arguments) -> StageResult:
+    """Record another collector's raw files as fetches, for bronze to land."""
+    return import_raw_files(warehouse.spark, args.root, args.data, args.currency)
+
+
+@_job("history", "--data", "--currency")
+def _history(warehouse: Warehouse, args: Arguments) -> StageResult:
+    """Append the landed snapshots to the raw history that the reports read."""
+    return extend_history(warehouse, args.data, args.currency)
+
+
 @_job("silver", "--rules", "--currency", "--as-of", "--history", "--raw-files")
 def _silver(warehouse: Warehouse, args: Arguments) -> StageResult:
     """Clean the newest snapshot, keep an audit copy and replace staging."""
@@ -239,20 +275,17 @@ def _append_reports(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a stream over the files of its input table, resuming where it stopped."""
     warehouse = _warehouse(spark, args)
-    cleaning = (warehouse, args.run_time, args.rules)
-    table, make_job = {
-        "bronze": ("api_pages", lambda: BronzeStream(warehouse)),
-        "staging": ("market_snapshots", lambda: StagingStream(*cleaning)),
-        "gold": ("market_snapshots", lambda: GoldStream(*cleaning)),
-        "candles": ("exchange_ticks", lambda: CandleStream(warehouse)),
-        "spikes": ("exchange_ticks", lambda: VolumeSpikeStream(warehouse)),
-        "gaps": ("exchange_ticks", lambda: FeedGapStream(warehouse)),
-        "alerts": (
-            "exchange_ticks",
-            lambda: AlertStream(warehouse, read_table(spark, args.data, "alert_rules")),
-        ),
-    }[args.stream]
-    make_job().run(stream_table(spark, args.data, table), args.interval)
+    if args.stream == "bronze":
+        table, job = "api_pages", BronzeStream(warehouse)
+    elif args.stream in _SNAPSHOT_STREAMS:
+        make_job = _SNAPSHOT_STREAMS[args.stream]
+        table, job = "market_snapshots", make_job(warehouse, args.run_time, args.rules)
+    elif args.stream in _TICK_STREAMS:
+        table, job = "exchange_ticks", _TICK_STREAMS[args.stream](warehouse)
+    else:
+        rules = read_table(spark, args.data, "alert_rules")
+        table, job = "exchange_ticks", AlertStream(warehouse, rules)
+    job.run(stream_table(spark, args.data, table), args.interval)
 
 
 @_command("status", "--warehouse", "--output", "--rows")
@@ -285,9 +318,11 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _list_queries() -> None:
-    for name, query in sorted(QUERIES.items()):
-        purpose = " ".join(inspect.getdoc(query).split("\n\n")[0].split())
-        print(f"{name}: {purpose}")
+    for area, queries in AREAS.items():
+        print(area)
+        for query in queries:
+            purpose = " ".join(inspect.getdoc(query).split("\n\n")[0].split())
+            print(f"  {query.__name__}: {purpose}")
 
 
 def _parser() -> argparse.ArgumentParser:

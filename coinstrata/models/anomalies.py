@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from coinstrata.functions.times import seconds_between, time_literal
 from coinstrata.models.fitting import clip
 from coinstrata.operators.joins import broadcast_if_small
-from coinstrata.operators.ordered import split_by_day, split_evenly, with_position, with_previous
+from coinstrata.operators.ordered import (
+    split_evenly,
+    split_long_series,
+    with_position,
+    with_previous,
+)
 from coinstrata.operators.prices import quotes
 from coinstrata.runtime import materialize
 from coinstrata.sources.tables import read_snapshots
@@ -37,7 +42,7 @@ def score_quotes(raw: DataFrame) -> DataFrame:
     """Every quote after an asset's first, with ``previous_price`` and ``anomaly_score``."""
     pause = seconds_between(F.col("previous.fetched_at"), F.col("fetched_at"))
     moves = materialize(
-        with_previous(split_by_day(quotes(raw), "fetched_at"), ["id"], ["fetched_at"], "price")
+        with_previous(split_long_series(quotes(raw), raw), ["id"], ["fetched_at"], "price")
         .where(F.col("previous").isNotNull())
         .select(
             "id",

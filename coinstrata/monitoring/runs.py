@@ -116,6 +116,26 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each stage fails, how often and since when.
+
+    Messages share a cause if they differ only in numbers and in the indented lines of a trace.
+    """
+    untraced = F.regexp_replace("error_message", r"\n[ \t][^\n]*", "")
+    cause = F.regexp_replace(untraced, "[0-9]+", "#").alias("cause")
+    return (
+        read_table(spark, data_dir, "run_log")
+        .where(F.lower("status") == FAILED)
+        .groupBy("stage", cause)
+        .agg(
+            F.count("*").alias("failures"),
+            F.min("run_timestamp").alias("first_failed_at"),
+            F.max("run_timestamp").alias("last_failed_at"),
+            F.max("run_id").alias("example_run_id"),
+        )
+    )
+
+
 def _slot_of(time: Column, scheduled_hours: Sequence[int]) -> Column:
     """The latest scheduled time at or before ``time``, which may lie on the day before."""
     started = [F.when(F.hour(time) >= hour, hour) for hour in scheduled_hours]

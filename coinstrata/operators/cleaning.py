@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ class MissingColumns(ValueError):
     """The raw rows lack a column that cleaning needs."""
 
 
+# Building an expression takes many calls into the JVM, so the ones below are built once.
+@cache
 def _as_number(name: str, data_type: str) -> Column:
     column = F.col(name)
     is_rank = name == "market_cap_rank"
@@ -50,6 +53,28 @@ def _as_number(name: str, data_type: str) -> Column:
     return numbers.whole_number(number) if is_rank else number
 
 
+@cache
+def _tidied_and_derived(rules: MarketRules) -> dict[str, Column]:
+    price, high, low = F.col("current_price"), F.col("high_24h"), F.col("low_24h")
+    return {
+        "symbol": F.upper("symbol"),
+        "name": strip_white_space(F.col("name")),
+        "market_cap_category": market.size_category(F.col("market_cap_rank"), rules),
+        "price_volatility_24h": market.range_volatility(high, low, price),
+        "distance_from_ath_pct": market.distance_from_high(price, F.col("ath")),
+        "volume_to_mcap_ratio": market.volume_ratio(F.col("total_volume"), F.col("market_cap")),
+    }
+
+
+def _unfused(value: Column) -> Column:
+    """``value`` itself, in a form that makes Spark generate small methods for its projection.
+
+    Fused into one method, the code that parses all numeric columns takes the JVM so long to compile
+    that cleaning runs at half the speed. Spark fuses no projection that holds a lambda.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]
+
+
 def clean(
     raw: DataFrame, run_time: datetime = DEFAULT_RUN_TIME, rules: MarketRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -68,24 +93,13 @@ def clean(
         "market_cap_rank": rules.missing_rank,
     }
     parsed |= {name: F.coalesce(parsed[name], F.lit(value)) for name, value in defaults.items()}
+    # Only readers of whole rows need this column, so narrower queries stay fused.
+    parsed["total_supply"] = _unfused(parsed["total_supply"])
 
-    price = F.col("current_price")
-    high, low = F.col("high_24h"), F.col("low_24h")
-    return raw.withColumns(parsed).withColumns(
-        {
-            "symbol": F.upper("symbol"),
-            "name": strip_white_space(F.col("name")),
-            "market_cap_category": market.size_category(F.col("market_cap_rank"), rules),
-            "price_volatility_24h": market.range_volatility(high, low, price),
-            "distance_from_ath_pct": market.distance_from_high(price, F.col("ath")),
-            "volume_to_mcap_ratio": market.volume_ratio(F.col("total_volume"), F.col("market_cap")),
-            "processed_at": time_literal(run_time),
-            # Within one projection this still reads the symbol as it was sent.
-            "record_hash": stable_hash(
-                *(F.col(name) for name in ("id", "symbol") if name in types)
-            ),
-        }
-    )
+    # Within one projection, the hash still reads the symbol as it was sent.
+    identity = [F.col(name) for name in ("id", "symbol") if name in types]
+    stamps = {"processed_at": time_literal(run_time), "record_hash": stable_hash(*identity)}
+    return raw.withColumns(parsed).withColumns(_tidied_and_derived(rules) | stamps)
 
 
 def cleaned_history(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import is_finite
+from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.ordered import first_rows
 from coinstrata.operators.ticks import each_tick_once, valid_ticks
 from coinstrata.runtime import materialize
@@ -34,11 +35,39 @@ def _live_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _may_trigger(first_at: str, last_at: str, low: str, high: str) -> Column:
+def _numbered_trades(ticks: DataFrame) -> DataFrame:
+    """The lowest level: each valid trade as a block of its own, numbered in time order."""
+    order = ["asset_id", "traded_at", "tick_id"]
+    trades = each_tick_once(valid_ticks(ticks), "asset_id", "venue", "traded_at", "price")
+    numbered = materialize(
+        trades.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("block", F.monotonically_increasing_id())
+    )
+    time, price = F.col("traded_at"), F.col("price")
+    return numbered.withColumns({"first_at": time, "last_at": time, "low": price, "high": price})
+
+
+def _level_above(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("asset_id", F.col("parent").alias("block")).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+
+
+def _most_per_asset(blocks: DataFrame) -> int:
+    return blocks.groupBy("asset_id").count().agg(F.max("count")).first()[0] or 0
+
+
+def _may_trigger() -> Column:
+    """Whether a block overlaps the time in which a rule is in force and reaches its threshold."""
     threshold, expires_at = F.col("threshold"), F.col("expires_at")
-    reaches = F.when(F.col("is_above"), F.col(high) >= threshold).otherwise(F.col(low) <= threshold)
-    not_expired = expires_at.isNull() | (F.col(first_at) < expires_at)
-    return reaches & (F.col(last_at) >= F.col("created_at")) & not_expired
+    high, low = F.col("high"), F.col("low")
+    reaches = F.when(F.col("is_above"), high >= threshold).otherwise(low <= threshold)
+    not_expired = expires_at.isNull() | (F.col("first_at") < expires_at)
+    return reaches & (F.col("last_at") >= F.col("created_at")) & not_expired
 
 
 def earliest_per_rule(alerts: DataFrame) -> DataFrame:
@@ -48,40 +77,24 @@ def earliest_per_rule(alerts: DataFrame) -> DataFrame:
 
 def first_crossings(ticks: DataFrame, rules: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """One row per rule that a valid tick triggers while the rule is in force: the earliest such."""
+    parent = F.shiftright("block", block_bits)
+    trades = _numbered_trades(ticks).withColumn("parent", parent)
+    levels: list[DataFrame] = []
+    while not levels or _most_per_asset(levels[-1]) > 2**block_bits:
+        blocks = _level_above(levels[-1] if levels else trades)
+        levels.append(broadcast_if_small(blocks.withColumn("parent", parent)))
+
+    # Rules are few bytes but much work each, so the cores set the least number of tasks.
     rules = _live_rules(rules)
-    order = ["asset_id", "traded_at", "tick_id"]
-    trades = each_tick_once(valid_ticks(ticks), "asset_id", "venue", "traded_at", "price")
-    trades = materialize(
-        trades.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    most_trades = trades.groupBy("asset_id").count().agg(F.max("count")).first()[0] or 1
-    top_level = (most_trades.bit_length() - 1) // block_bits
-
-    candidates, keys = rules, ["asset_id"]
-    for level in range(top_level, 0, -1):
-        blocks = (
-            trades.groupBy("asset_id", F.shiftright("number", level * block_bits).alias("block"))
-            .agg(
-                F.min("traded_at").alias("first_at"),
-                F.max("traded_at").alias("last_at"),
-                F.min("price").alias("low"),
-                F.max("price").alias("high"),
-            )
-            .withColumn("parent", F.shiftright("block", block_bits))
-        )
-        reached = candidates.join(blocks, keys).where(
-            _may_trigger("first_at", "last_at", "low", "high")
-        )
-        candidates = first_rows(reached, ["rule_id"], ["block"], 2)
-        candidates = candidates.select(*rules.columns, F.col("block").alias("parent"))
+    candidates = rules.repartition(rules.sparkSession.sparkContext.defaultParallelism, "rule_id")
+    keys = ["asset_id"]
+    for blocks in reversed(levels):
+        reached = candidates.join(blocks, keys).where(_may_trigger())
+        first_two = first_rows(reached, ["rule_id"], ["block"], 2)
+        candidates = first_two.select(*rules.columns, F.col("block").alias("parent"))
         keys = ["asset_id", "parent"]
 
-    leaves = trades.withColumn("parent", F.shiftright("number", block_bits))
-    matches = candidates.join(leaves, keys).where(
-        _may_trigger("traded_at", "traded_at", "price", "price")
-    )
+    matches = candidates.join(trades, keys).where(_may_trigger())
     return earliest_per_rule(
         matches.select(
             "rule_id",

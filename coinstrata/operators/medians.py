@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.operators.joins import broadcast_if_small
-
-LARGE_GROUP_ROWS = 200_000
+from coinstrata.operators.skew import large_groups
 
 # The sketch misses a position by at most 1 / accuracy of the rows; the bracket is twice as wide.
 _SKETCH_ACCURACY = 10_000
@@ -17,11 +16,7 @@ _BRACKET = [0.5 - 2 / _SKETCH_ACCURACY, 0.5 + 2 / _SKETCH_ACCURACY]
 
 
 def aggregate_with_medians(
-    rows: DataFrame,
-    keys: Sequence[str],
-    medians: Mapping[str, Column],
-    *aggregates: Column,
-    large_group_rows: int = LARGE_GROUP_ROWS,
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], *aggregates: Column
 ) -> DataFrame:
     """Group by non-null ``keys`` and return ``aggregates`` and the named exact medians.
 
@@ -31,10 +26,8 @@ def aggregate_with_medians(
     """
     keys = list(keys)
     rows = rows.withColumns({name: value.cast("double") for name, value in medians.items()})
-    sizes = rows.groupBy(*keys).count()
-    large = sizes.where(F.col("count") > large_group_rows).select(*keys)
-    if not large.isEmpty():
-        rows = _clamp_to_middle(rows, keys, list(medians), broadcast_if_small(large))
+    if (large := large_groups(rows, keys)) is not None:
+        rows = _clamp_to_middle(rows, keys, list(medians), large)
     return rows.groupBy(*keys).agg(*aggregates, *(F.median(name).alias(name) for name in medians))
 
 

@@ -2,7 +2,8 @@
 
 A window function sends a whole group to a single task. Here a group is first cut into *pieces*:
 consecutive stretches of its order. Each piece is scanned on its own, and only one summary row per
-piece is carried along the group. The results equal those of the plain window.
+piece is carried along the group. The results equal those of the plain window, which is what the
+scans use for rows that were not cut because their groups are known to be small.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.skew import group_limit
 from coinstrata.runtime import materialize
 
 PIECE = "_piece"
@@ -20,10 +23,15 @@ PIECE = "_piece"
 Fold = tuple[Callable[[str], Column], Column]
 
 
-def split_by_day(rows: DataFrame, time: str) -> DataFrame:
-    """Cut groups into days. This suits series with at most one row per snapshot: the fetch rate
-    bounds the size of a piece, and the calendar bounds their number."""
-    return rows.withColumn(PIECE, F.col(time).cast("date"))
+def split_long_series(series: DataFrame, history: DataFrame) -> DataFrame:
+    """Cut groups that have at most one row per snapshot of ``history`` into days.
+
+    The fetch rate bounds the size of such a piece, and the calendar bounds their number. While the
+    history has so few snapshots that a whole group fits one task, nothing is cut.
+    """
+    if history.select("fetched_at").distinct().count() <= group_limit(series.sparkSession):
+        return series
+    return series.withColumn(PIECE, F.col("fetched_at").cast("date"))
 
 
 def split_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -50,6 +58,9 @@ def with_preceding(
         return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
 
     rows = pieces.withColumns({name: value for name, (_, value) in folds.items()})
+    if PIECE not in pieces.columns:
+        return rows.withColumns(over_earlier(Window.partitionBy(*keys).orderBy(*order)))
+
     carried = (
         rows.groupBy(*keys, PIECE)
         .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
@@ -67,6 +78,15 @@ def with_preceding(
     )
 
 
+def with_totals(pieces: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's whole group. The ``keys`` are never null."""
+    if PIECE not in pieces.columns:
+        group = Window.partitionBy(*keys)
+        return pieces.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    totals = pieces.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return pieces.join(broadcast_if_small(totals), list(keys))
+
+
 def with_position(
     pieces: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
@@ -118,14 +138,24 @@ def stretches(
     three structs of the order columns and ``details``: its ``first`` row, its ``last`` row, and the
     ``next`` row after it, which is null at the end of the group.
     """
-    in_piece = Window.partitionBy(*keys, PIECE).orderBy(*order)
+    piece = [*keys, PIECE] if PIECE in pieces.columns else keys
+    in_piece = Window.partitionBy(*piece).orderBy(*order)
     current, row = F.struct(*state), F.struct(*order, *details)
-    fragments = materialize(
+    fragments = (
         pieces.withColumn("_changed", ~current.eqNullSafe(F.lag(current).over(in_piece)))
-        .withColumn("_fragment", F.sum(F.col("_changed").cast("int")).over(in_piece))
-        .groupBy(*keys, PIECE, "_fragment", *state)
+        .withColumn("number", F.sum(F.col("_changed").cast("int")).over(in_piece))
+        .groupBy(*piece, "number", *state)
         .agg(F.count("*").alias("length"), F.min(row).alias("first"), F.max(row).alias("last"))
     )
+    if PIECE in pieces.columns:
+        return _join_fragments(materialize(fragments), keys, current)
+    in_group = Window.partitionBy(*keys).orderBy("number")
+    return fragments.withColumn("next", F.lead("first").over(in_group))
+
+
+def _join_fragments(fragments: DataFrame, keys: Sequence[str], state: Column) -> DataFrame:
+    """Turn the stretches found within each piece into those of the whole group."""
+    fragments = fragments.withColumnRenamed("number", "_fragment")
 
     # A piece's first fragment continues the stretch before it if their states are equal.
     in_group = Window.partitionBy(*keys).orderBy(PIECE)
@@ -134,8 +164,8 @@ def stretches(
         fragments.groupBy(*keys, PIECE)
         .agg(
             F.count("*").alias("_fragments"),
-            F.min_by(current, "_fragment").alias("_opening"),
-            F.max_by(current, "_fragment").alias("_closing"),
+            F.min_by(state, "_fragment").alias("_opening"),
+            F.max_by(state, "_fragment").alias("_closing"),
         )
         .withColumn("_begun", F.col("_fragments") - continues.cast("int"))
         .withColumn("_offset", F.sum("_begun").over(in_group) - F.col("_fragments"))
@@ -151,7 +181,7 @@ def stretches(
         .where(F.col("number") > 0)
         .groupBy(*keys, "number")
         .agg(
-            F.max(F.when(is_own, current)).alias("_state"),
+            F.max(F.when(is_own, state)).alias("_state"),
             F.sum(F.when(is_own, F.col("length"))).alias("length"),
             F.min("first").alias("first"),
             F.max(F.when(is_own, F.col("last"))).alias("last"),

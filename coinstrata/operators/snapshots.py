@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.times import time_literal
-from coinstrata.operators.ordered import split_by_day, with_previous
+from coinstrata.operators.ordered import split_long_series, with_previous
 
 # Of several cleaned rows for one asset and snapshot, the greatest in this order wins.
 WINNER_ORDER = ("current_price", "market_cap", "total_volume", "market_cap_rank", "symbol", "name")
@@ -33,7 +33,7 @@ def newest_snapshot(rows: DataFrame, not_after: datetime | None = None) -> DataF
 
 def consecutive_snapshots(rows: DataFrame) -> DataFrame:
     """``fetched_at`` and ``previous_fetched_at`` of every snapshot but the first."""
-    times = split_by_day(rows.select("fetched_at").distinct(), "fetched_at")
+    times = split_long_series(rows.select("fetched_at").distinct(), rows)
     return (
         with_previous(times, [], ["fetched_at"])
         .where(F.col("previous").isNotNull())

@@ -16,7 +16,7 @@ from coinstrata.runtime import no_rows
 from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources import filesystem
-from coinstrata.sources.tables import read_if_present, read_snapshots
+from coinstrata.sources.tables import read_if_present, read_snapshots, replace_partitions
 from coinstrata.sources.warehouse import Warehouse
 
 HISTORY_FOLDER = "cleaned_history"
@@ -66,8 +66,7 @@ def backfill_history(
     ]
     for months in batched(pending, months_per_pass):
         rows = _history_rows(raw.where(month.isin(*months)), run_time, rules)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("snapshot_month").parquet(path, mode="overwrite")
+        replace_partitions(rows, path, "snapshot_month")
         for name in months:
             filesystem.touch(spark, markers[name])
     return clock.succeeded(sum(map(sizes.get, pending)), target=path, months=pending)

@@ -13,7 +13,7 @@ from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.snapshots import WINNER_ORDER, newest_fetch_time
 from coinstrata.plans.stages import StageClock, StageResult
 from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
-from coinstrata.sources.tables import read_snapshots
+from coinstrata.sources.tables import read_snapshots, replace_partitions
 from coinstrata.sources.warehouse import Table, Warehouse
 
 LATEST_ROWS = Table(
@@ -72,8 +72,7 @@ def upsert_staging(
     """
     clock = StageClock("upsert")
     unkeyed = raw.where(F.col("id").isNull()).withColumn("load", F.lit(load))
-    writer = unkeyed.write.option("partitionOverwriteMode", "dynamic").partitionBy("load")
-    writer.parquet(warehouse.path(UNKEYED_FOLDER), mode="overwrite")
+    replace_partitions(unkeyed, warehouse.path(UNKEYED_FOLDER), "load")
 
     rows = to_staging(clean(_contenders(raw), run_time, rules), "fetched_at", "first_fetched_at")
     if warehouse.has(LATEST_ROWS):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import parse_number
 from coinstrata.functions.times import parse_utc_time, seconds_between
 from coinstrata.operators.cleaning import cleaned_history
 from coinstrata.operators.ordered import with_places
+from coinstrata.operators.skew import by_group_size
 from coinstrata.operators.snapshots import one_row_per_asset
 from coinstrata.settings import DEFAULT_RULES
 from coinstrata.sources.tables import read_snapshots, read_table
@@ -69,9 +70,20 @@ def check_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
     Comparing places rather than the ranks themselves means that gaps in the ranks do no harm.
     """
     rank, cap = F.col("market_cap_rank"), F.col("market_cap")
-    assets = one_row_per_asset(cleaned_history(spark, data_dir), "market_cap_rank", "market_cap")
-    ranked = assets.where((cap > 0) & (rank != DEFAULT_RULES.missing_rank)).drop("copies")
-    placed = with_places(ranked, ["fetched_at"], place_by_rank=rank, place_by_cap=-cap)
+    scores = {"place_by_rank": rank, "place_by_cap": -cap}
+
+    def ranked(cleaned: DataFrame) -> DataFrame:
+        assets = one_row_per_asset(cleaned, "market_cap_rank", "market_cap")
+        return assets.where((cap > 0) & (rank != DEFAULT_RULES.missing_rank)).drop("copies")
+
+    snapshot = Window.partitionBy("fetched_at")
+    places = {name: F.rank().over(snapshot.orderBy(scores[name])).cast("long") for name in scores}
+    placed = by_group_size(
+        cleaned_history(spark, data_dir),
+        ["fetched_at"],
+        ordinary=lambda rows: ranked(rows).withColumns(places),
+        large=lambda rows: with_places(ranked(rows), ["fetched_at"], **scores),
+    )
     return placed.where(F.col("place_by_rank") != F.col("place_by_cap"))
 
 

@@ -7,6 +7,7 @@ nothing: a timeout or an error status is a row like any other, for bronze to dea
 from __future__ import annotations
 
 import sys
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -21,8 +22,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from coinstrata.functions.times import time_literal
 from coinstrata.schemas import INPUT_SCHEMAS
-from coinstrata.sources import filesystem
-from coinstrata.sources.tables import read_table, table_path
+from coinstrata.sources.tables import read_if_present, table_path
 
 # The classes below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,6 +49,7 @@ class _ListingReader(DataSourceReader):
         self.per_page = int(options["per_page"])
         self.timeout = float(options["timeout_seconds"])
         self.connections = int(options["connections"])
+        self.requests_per_minute = float(options["requests_per_minute"])
         self.first_request_id = int(options["first_request_id"])
 
     def partitions(self) -> list[InputPartition]:
@@ -57,7 +58,10 @@ class _ListingReader(DataSourceReader):
         return [InputPartition(range(lane, requests, lanes)) for lane in range(lanes)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
+        started = time.monotonic()
         for number in partition.value:
+            due = started + number * 60 / self.requests_per_minute
+            time.sleep(max(0.0, due - time.monotonic()))
             currency, page = self.currencies[number // self.pages], number % self.pages + 1
             url = self.url_template.format(
                 vs_currency=urllib.parse.quote(currency, safe=""), page=page, per_page=self.per_page
@@ -81,6 +85,16 @@ class MarketListing(DataSource):
         return _ListingReader(self.options)
 
 
+def recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``api_pages``, which has no rows before the first fetch."""
+    return read_if_present(spark, table_path(data_dir, "api_pages"), INPUT_SCHEMAS["api_pages"])
+
+
+def next_request_id(spark: SparkSession, data_dir: str) -> int:
+    """One above the greatest id recorded. The table therefore has one writer at a time."""
+    return (recorded_responses(spark, data_dir).agg(F.max("request_id")).first()[0] or 0) + 1
+
+
 def record_fetch(
     spark: SparkSession,
     data_dir: str,
@@ -92,18 +106,18 @@ def record_fetch(
     per_page: int = 100,
     timeout_seconds: float = 30,
     connections: int = 4,
+    requests_per_minute: float = 50,
 ) -> DataFrame:
     """Request the listing, append the responses to ``api_pages`` and return that fetch's rows.
 
     ``url_template`` holds ``{vs_currency}``, ``{page}`` and ``{per_page}``. At most ``connections``
-    requests run at a time. Calling again with the same ``fetched_at`` records a second try.
+    requests run at a time, paced to the source's rate limit. Calling again with the same
+    ``fetched_at`` records a second try.
     """
     if not 1 <= per_page <= MAX_PER_PAGE or pages < 1 or connections < 1 or not currencies:
         raise ValueError(f"ask for a currency and at least one page of 1 to {MAX_PER_PAGE} records")
-    location = table_path(data_dir, "api_pages")
-    last_id = None
-    if filesystem.exists(spark, location):
-        last_id = read_table(spark, data_dir, "api_pages").agg(F.max("request_id")).first()[0]
+    if requests_per_minute <= 0:
+        raise ValueError("requests_per_minute must be positive")
 
     spark.dataSource.register(MarketListing)
     responses = spark.read.format(MarketListing.name()).load(
@@ -114,8 +128,9 @@ def record_fetch(
         per_page=per_page,
         timeout_seconds=timeout_seconds,
         connections=connections,
-        first_request_id=(last_id or 0) + 1,
+        requests_per_minute=requests_per_minute,
+        first_request_id=next_request_id(spark, data_dir),
     )
-    responses.write.parquet(location, mode="append")
-    recorded = read_table(spark, data_dir, "api_pages")
+    responses.write.parquet(table_path(data_dir, "api_pages"), mode="append")
+    recorded = recorded_responses(spark, data_dir)
     return recorded.where(F.col("fetched_at") == time_literal(fetched_at))

@@ -85,12 +85,8 @@ def responses_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     return pages.join(broadcast_if_small(chosen.select("request_id")), "request_id", "left_semi")
 
 
-def _text_records(attributes: Iterable[str]) -> Column:
-    fields = ", ".join(f"`{name}`: string" for name in attributes)
-    return parse_json_as(F.col("body"), f"array<struct<{fields}>>")
-
-
-def _one_row_per_record(responses: DataFrame, records: Column, *columns: str | Column) -> DataFrame:
+def _one_row_per_record(responses: DataFrame, item_type: str, *columns: str | Column) -> DataFrame:
+    records = parse_json_as(F.col("body"), f"array<{item_type}>")
     exploded = responses.select("request_id", *PAGE_KEY, F.posexplode(records).alias("at", "item"))
     item_index = (F.col("at") + 1).alias("item_index")
     return exploded.select("request_id", item_index, *PAGE_KEY, *columns)
@@ -101,18 +97,16 @@ def read_records(responses: DataFrame, attributes: Iterable[str] = RECORD_ATTRIB
 
     Text holds bare and quoted numbers alike, nested values as JSON, and whatever is unparseable.
     """
-    return _one_row_per_record(responses, _text_records(attributes), "item.*")
+    fields = ", ".join(f"`{name}`: string" for name in attributes)
+    return _one_row_per_record(responses, f"struct<{fields}>", "item.*")
 
 
 def records_to_land(responses: DataFrame) -> DataFrame:
     """Like ``read_records``, but attributes that nobody declared stay, in ``other_attributes``."""
-    records = F.arrays_zip(
-        _text_records(RECORD_ATTRIBUTES).alias("declared"),
-        parse_json_as(F.col("body"), "array<map<string, string>>").alias("sent"),
-    )
-    others = F.map_filter("item.sent", lambda name, _: ~name.isin(*RECORD_ATTRIBUTES))
+    declared = [F.expr(f"item['{name}'] AS {name}") for name in RECORD_ATTRIBUTES]
+    others = F.map_filter("item", lambda name, _: ~name.isin(*RECORD_ATTRIBUTES))
     return _one_row_per_record(
-        responses, records, "item.declared.*", others.alias("other_attributes")
+        responses, "map<string, string>", *declared, others.alias("other_attributes")
     )
 
 

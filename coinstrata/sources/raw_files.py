@@ -24,13 +24,15 @@ def format_of(path: Column) -> Column:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` with the columns of ``landed_files``. No content is read."""
+    """The files below ``root``, with the columns of ``landed_files`` and their ``content``, which
+    is read only if a query uses it."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return files.select(
         F.col("path").alias("file_path"),
         F.lit(root).alias("landing_root"),
         F.col("length").alias("size_bytes"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        "content",
     )
 
 

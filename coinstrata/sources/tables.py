@@ -35,6 +35,12 @@ def read_if_present(spark: SparkSession, path: str, schema: str | StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the Parquet folders of the values that ``rows`` have in ``column``, and no others."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path, mode="overwrite")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream that picks up each of its files once."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.

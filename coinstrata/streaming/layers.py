@@ -10,15 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coinstrata.functions.times import utc_now
 from coinstrata.operators.cleaning import clean, to_staging
-from coinstrata.operators.gold import build_mart, build_segments, build_summary
+from coinstrata.operators.gold import PER_SNAPSHOT, build_mart, build_segments, build_summary
 from coinstrata.plans.upsert import LATEST_ROWS, SHOWN_COLUMNS, upsert_staging
 from coinstrata.runtime import no_rows
 from coinstrata.schemas import INPUT_SCHEMAS, ddl
 from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources import pages
-from coinstrata.sources.dated import dates_in
 from coinstrata.sources.pages import FETCH_KEY
-from coinstrata.sources.tables import read_if_present, stream_table
+from coinstrata.sources.tables import read_if_present, replace_partitions, stream_table
 from coinstrata.sources.warehouse import Warehouse
 from coinstrata.streaming.runner import BatchJob, start_stream
 
@@ -27,6 +26,10 @@ def _with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("snapshot_date", F.col("fetched_at").cast("date"))
 
 
+def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 class BronzeStream:
     """Lands the records of every usable response as it arrives, and keeps the other responses.
 
@@ -105,9 +108,11 @@ class StagingStream(_CleaningJob):
 
 
 class GoldStream(_CleaningJob):
-    """Appends arriving rows to a silver history and rebuilds gold for the dates that they touch.
+    """Appends arriving rows to a silver history and rebuilds gold for the snapshots they touch.
 
     Dominance depends on the whole snapshot, so gold is rebuilt from silver rather than patched.
+    Each batch adds a revision and rewrites nothing. The summary is written last, and with it a
+    snapshot's revision takes effect in all three models at once.
     """
 
     name = "gold"
@@ -121,28 +126,41 @@ class GoldStream(_CleaningJob):
         super().__init__(warehouse, run_time, rules)
         silver = self._silver_rows(no_rows(warehouse.spark, INPUT_SCHEMAS["market_snapshots"]), 0)
         self.silver = self.dataset("silver", silver.schema, "snapshot_date", "batch_id")
-        self.models = {
-            name: self.dataset(name, rows.schema, "snapshot_date")
-            for name, rows in self._build_models(silver).items()
-        }
+        self._schemas = {name: rows.schema for name, rows in self._build(silver, 0).items()}
 
     def _silver_rows(self, raw: DataFrame, batch_id: int) -> DataFrame:
         cleaned = to_staging(clean(raw, self.run_time, self.rules), "fetched_at")
-        return _with_date(cleaned).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return _of_batch(_with_date(cleaned), batch_id)
 
-    def _build_models(self, silver: DataFrame) -> dict[str, DataFrame]:
-        by = ["snapshot_date", "fetched_at"]
+    def _build(self, silver: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         return {
-            "mart": build_mart(silver, by, self.rules),
-            "segments": build_segments(silver, by),
-            "summary": build_summary(silver, by),
+            "mart": _of_batch(build_mart(silver, PER_SNAPSHOT, self.rules), batch_id),
+            "segments": _of_batch(build_segments(silver, PER_SNAPSHOT), batch_id),
+            "summary": _of_batch(build_summary(silver, PER_SNAPSHOT), batch_id),
         }
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if dates := dates_in(batch, "fetched_at"):
-            self.silver.write(self._silver_rows(batch, batch_id))
-            for name, rows in self._build_models(self.silver.read(dates)).items():
-                self.models[name].write(rows)
+        # One span per date, so that a few late rows do not widen the search to the days between.
+        ends = F.min("fetched_at"), F.max("fetched_at")
+        spans = _with_date(batch).groupBy("snapshot_date").agg(*ends).collect()
+        if not spans:
+            return
+        self.silver.write(self._silver_rows(batch, batch_id), regroup=False)
+        in_span = "fetched_at BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
+        touched = self.silver.read(day for day, _, _ in spans).where(
+            " OR ".join(in_span.format(first, last) for _, first, last in spans)
+        )
+        for name, rows in self._build(touched, batch_id).items():
+            replace_partitions(rows, self.path(name), "batch_id")
+
+    def _revisions(self, name: str) -> DataFrame:
+        return read_if_present(self.warehouse.spark, self.path(name), self._schemas[name])
+
+    def model(self, name: str) -> DataFrame:
+        """The ``mart``, ``segments`` or ``summary`` of every snapshot, in its latest revision."""
+        latest = F.max("batch_id").alias("batch_id")
+        in_force = self._revisions("summary").groupBy("fetched_at").agg(latest)
+        return self._revisions(name).join(in_force, in_force.columns, "left_semi").drop("batch_id")
 
 
 def bronze_overview(bronze: BronzeStream) -> DataFrame:
@@ -179,8 +197,7 @@ def stream_staging_upsert(
 def gold_overview(job: GoldStream) -> DataFrame:
     """One row per snapshot: its stored summary, with totals of its stored mart and segments."""
     marts = (
-        job.models["mart"]
-        .read()
+        job.model("mart")
         .groupBy("fetched_at")
         .agg(
             F.count("*").alias("records_in_mart"),
@@ -188,15 +205,14 @@ def gold_overview(job: GoldStream) -> DataFrame:
         )
     )
     segments = (
-        job.models["segments"]
-        .read()
+        job.model("segments")
         .groupBy("fetched_at")
         .agg(
             F.count("*").alias("segments_count"),
             F.count_if(F.col("segment_sentiment") == "bullish").alias("bullish_segments"),
         )
     )
-    summaries = job.models["summary"].read().drop("snapshot_date")
+    summaries = job.model("summary")
     joined = summaries.join(marts, "fetched_at", "left").join(segments, "fetched_at", "left")
     return joined.fillna(0, ["records_in_mart", "segments_count", "bullish_segments"])
 

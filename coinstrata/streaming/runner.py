@@ -46,9 +46,12 @@ class BatchJob(ABC):
         """Start the stream and wait until it ends."""
         self.start(stream, interval).awaitTermination()
 
+    def path(self, part: str) -> str:
+        """The folder of one of the job's own datasets."""
+        return self.warehouse.path("streams", self.name, part)
+
     def dataset(
         self, part: str, schema: str | StructType, date_column: str, *subfolders: str
     ) -> DatedDataset:
-        """One of the job's own datasets."""
-        path = self.warehouse.path("streams", self.name, part)
-        return DatedDataset(self.warehouse.spark, path, schema, date_column, subfolders)
+        """One of the job's own datasets, with a folder for each date."""
+        return DatedDataset(self.warehouse.spark, self.path(part), schema, date_column, subfolders)

@@ -48,9 +48,8 @@ class TickLedger:
         earlier = self._ticks.read(dates).where(F.col("batch_id") < batch_id)
         seen = earlier.where(tick_id.between(least_id, greatest_id))
         ticks = each_tick_once(valid, "asset_id", "traded_at", "price", "quantity")
-        self._ticks.write(
-            filed_under(ticks.join(seen, "tick_id", "left_anti"), "traded_at", batch_id)
-        )
+        new = ticks.join(seen, "tick_id", "left_anti")
+        self._ticks.write(filed_under(new, "traded_at", batch_id), regroup=False)
         return self._ticks.read(dates).where(F.col("batch_id") == batch_id), sorted(dates)
 
 

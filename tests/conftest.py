@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from coinstrata.operators.skew import GROUP_LIMIT_SETTING
 from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.sources.warehouse import Warehouse
 from tests.odd_market import write_odd_market
@@ -34,9 +35,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spread_out(spark):
-    """A session that neither merges small partitions nor broadcasts on its own, so that small
-    inputs take the paths that large ones do."""
+    """A session that neither merges small partitions nor broadcasts on its own, and in which few
+    rows make a large group, so that small inputs take the paths that large ones do."""
     session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, 20)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

@@ -1,6 +1,7 @@
 """The command line, from a fetch to SQL on the gold tables."""
 
 import json
+import re
 import uuid
 
 import pyarrow.parquet as pq
@@ -104,6 +105,6 @@ def test_history_commands_write_to_the_warehouse(run, odd_dir, tmp_path, command
 
 def test_queries_are_listed_with_their_purpose_and_can_be_run(run, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
-    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(QUERIES)
+    assert re.findall(r"(?m)^  (\w+): \w", capsys.readouterr().out) == list(QUERIES)
     assert run("query", "check_not_null", "--data", odd_dir, "--output", tmp_path / "out")[0] == 0
     assert pq.read_table(tmp_path / "out").num_rows == 8

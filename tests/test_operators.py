@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from coinstrata.operators import ordered
+from coinstrata.operators import ordered, skew
 from coinstrata.operators.components import connected_components
 from coinstrata.operators.crossings import first_crossings
 from coinstrata.operators.joins import broadcast_if_small, join_as_of
@@ -101,8 +101,9 @@ def test_exponential_averages_equal_the_recurrence(pieces, series, weights):
         assert averages == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("large_group_rows", [0, 1000, 10**6])
-def test_medians_stay_exact_when_large_groups_are_narrowed(spread_out, large_group_rows):
+@pytest.mark.parametrize("limit", [0, 1000, 10**6])
+def test_medians_stay_exact_when_large_groups_are_narrowed(spread_out, monkeypatch, limit):
+    monkeypatch.setattr(skew, "group_limit", lambda _: limit)
     chance = random.Random(0)
     groups = {
         size: [chance.lognormvariate(0, 3) for _ in range(size)]
@@ -115,7 +116,6 @@ def test_medians_stay_exact_when_large_groups_are_narrowed(spread_out, large_gro
         ["size"],
         {"middle": F.col("value")},
         F.max("value").alias("greatest"),
-        large_group_rows=large_group_rows,
     )
     assert values(found, "size", "middle", "greatest") == [
         (size, statistics.median(own) if own else None, max(own, default=None))

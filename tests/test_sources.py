@@ -127,7 +127,7 @@ def test_a_fetch_records_every_page_and_its_failures(spark, tmp_path):
 
     def fetch():
         options = {"currencies": ["usd", "eur"], "pages": 2, "per_page": 2, "connections": 3}
-        return record_fetch(spark, str(tmp_path), template, at(), **options)
+        return record_fetch(spark, tmp_path, template, at(), requests_per_minute=6000, **options)
 
     request = ("request_id", "fetched_at", "vs_currency", "page")
     assert values(fetch(), *request, "http_status", "body") == [
@@ -139,6 +139,13 @@ def test_a_fetch_records_every_page_and_its_failures(spark, tmp_path):
     assert values(fetch(), "request_id") == list(range(1, 9))
 
 
+def test_requests_keep_to_the_rate_limit(spark, tmp_path):
+    options = {"pages": 3, "connections": 1, "requests_per_minute": 120}
+    fetch = record_fetch(spark, tmp_path, f"{tmp_path.as_uri()}/{{page}}", at(), **options)
+    first, _, last = values(fetch, "received_at")
+    assert (last - first).total_seconds() > 0.6
+
+
 def test_loading_a_database_twice_leaves_one_copy(spark, odd_dir):
     database, staging = Database.embedded(spark), current_staging(spark, odd_dir, DEFAULT_RUN_TIME)
     assert [load_database(database, staging).records for _ in range(2)] == [staging.count()] * 2

@@ -10,6 +10,7 @@ from coinstrata.settings import DEFAULT_RUN_TIME
 from coinstrata.sources.dated import DatedDataset
 from coinstrata.sources.tables import read_table, stream_table
 from coinstrata.sources.warehouse import Warehouse
+from coinstrata.streaming import layers
 from coinstrata.streaming.alerts import ALERTS, AlertStream
 from coinstrata.streaming.layers import (
     BronzeStream,
@@ -18,10 +19,11 @@ from coinstrata.streaming.layers import (
     bronze_overview,
     gold_overview,
 )
+from coinstrata.streaming.signals import OutageStream, SpreadStream
 from coinstrata.streaming.ticks import CandleStream, FeedGapStream, VolumeSpikeStream
 from tests.comparing import assert_matches_sql
 from tests.faults import files_below, stop_at
-from tests.tables import at, table_rows, tick, values, write_table
+from tests.tables import at, record, snapshot, table_rows, tick, values, write_table
 
 
 @pytest.fixture
@@ -72,9 +74,23 @@ def test_staging(warehouse, replay, odd_dir):
 
 def test_gold(warehouse, replay, odd_dir):
     job = GoldStream(warehouse, DEFAULT_RUN_TIME)
-    replay(job, "market_snapshots", "fetched_at", (DatedDataset, "write", 3))
+    replay(job, "market_snapshots", "fetched_at", (layers, "replace_partitions", 2))
     assert_matches_sql(gold_overview(job), "stream_gold_refresh", odd_dir)
-    assert_matches_sql(job.models["mart"].read().drop("snapshot_date"), "mart_history", odd_dir)
+    assert_matches_sql(job.model("mart"), "mart_history", odd_dir)
+
+
+def test_a_late_row_revises_only_its_snapshot_and_all_models_at_once(spark, warehouse, deliver):
+    job = GoldStream(warehouse, DEFAULT_RUN_TIME)
+    same_day = snapshot(at(), record("a", cap=30)) + snapshot(at(hours=1), record("a"))
+    deliver(job, "market_snapshots", same_day)
+    with stop_at(layers, "replace_partitions", 3), pytest.raises(StreamingQueryException):
+        deliver(job, "market_snapshots", snapshot(at(), record("late", rank=70, cap=10)))
+    assert values(job.model("mart"), "market_dominance_pct") == [100, 100]
+
+    deliver(job, "market_snapshots", [])
+    assert values(job.model("mart"), "market_dominance_pct") == [75, 100]
+    revised = spark.read.parquet(job.path("summary")).where("batch_id > 0")
+    assert values(revised, "fetched_at", "total_cryptocurrencies") == [(at(), 2)]
 
 
 def test_candles(warehouse, replay, odd_dir):
@@ -122,3 +138,29 @@ def test_a_gap_spans_silent_days_and_a_batch_leaves_earlier_days_alone(warehouse
     assert values(job.gaps(), "gap_start", "gap_end") == [(at(0), at(9)), (at(9), at(9, hours=2))]
     deliver(job, "exchange_ticks", [tick(5, at(5)), tick(6, at(9, hours=1))])
     assert values(job.gaps(), "gap_start", "gap_end") == [(at(0), at(5)), (at(5), at(9))]
+
+
+def test_a_spread_waits_for_late_ticks_and_is_then_final(warehouse, deliver, caplog):
+    job = SpreadStream(warehouse)
+    deliver(job, "exchange_ticks", [tick(1, at(), price=100.0), tick(2, at(minutes=9))])
+    assert job.signals().isEmpty()
+    in_time = tick(3, at(seconds=5), price=102.0, venue="south")
+    deliver(job, "exchange_ticks", [in_time, in_time, tick(4, at(minutes=11))])
+    assert "too late" not in caplog.text
+    deliver(job, "exchange_ticks", [tick(5, at(seconds=9), price=1.0, venue="east")])
+    assert "too late" in caplog.text
+    found = values(job.signals(), "minute_start", "buy_venue", "sell_venue", "spread_pct")
+    assert found == [(at(), "north", "south", 2)]
+
+
+def test_an_outage_is_reported_while_it_lasts_and_only_once(warehouse, deliver):
+    def trades(venue, *minutes):
+        return [tick(minute, at(minutes=minute), venue=venue) for minute in minutes]
+
+    job = OutageStream(warehouse)
+    deliver(job, "exchange_ticks", trades("south", 0, 20) + trades("north", 30, 90))
+    assert job.signals().isEmpty()
+    for later in (trades("north", 91), trades("south", 100, 140)):
+        deliver(job, "exchange_ticks", later)
+        found = values(job.signals(), "venue", "active_since", "silent_since", "active_minutes")
+        assert found == [("south", at(), at(minutes=20), 2)]
