@@ -30,9 +30,8 @@ def _snapshot_in_force(raw: DataFrame) -> DataFrame:
     )
 
 
-def market_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_at_midnights(raw: DataFrame) -> DataFrame:
     """The market as it was known at every midnight: all rows of the latest snapshot up to then."""
-    raw = read_snapshots(spark, data_dir)
     in_force = raw.join(broadcast_if_small(_snapshot_in_force(raw)), "fetched_at")
     return clean(in_force).select(
         "as_of",
@@ -46,6 +45,11 @@ def market_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def market_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel back in time: the snapshot that was in force at each midnight of the history."""
+    return market_at_midnights(read_snapshots(spark, data_dir))
+
+
 def _old_and_new(rows: DataFrame, steps: DataFrame, values: Column, pick) -> DataFrame:
     """For each step between snapshots and each id in either, its ``old`` and ``new`` values.
 
@@ -70,9 +74,8 @@ def _old_and_new(rows: DataFrame, steps: DataFrame, values: Column, pick) -> Dat
     )
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_feed(cleaned: DataFrame) -> DataFrame:
     """The change feed: assets added, removed, or changed in price, cap or rank at each snapshot."""
-    cleaned = cleaned_history(spark, data_dir)
     compared = {"price": "current_price", "market_cap": "market_cap", "rank": "market_cap_rank"}
     values = F.struct("current_price", "market_cap", "total_volume", "market_cap_rank")
     old, new = F.col("old"), F.col("new")
@@ -93,9 +96,13 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between each two snapshots, for consumers that apply only the differences."""
+    return change_feed(cleaned_history(spark, data_dir))
+
+
+def entries_and_exits(cleaned: DataFrame) -> DataFrame:
     """The assets that enter or leave the mart at each snapshot, with their rank while inside."""
-    cleaned = cleaned_history(spark, data_dir)
     members, rank = cleaned.where(in_mart()), F.col("market_cap_rank")
     old, new = F.col("old"), F.col("new")
     return (
@@ -111,9 +118,14 @@ def mart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def asset_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the membership of the top-50 mart has changed over the history."""
+    return entries_and_exits(cleaned_history(spark, data_dir))
+
+
+def identity_versions(cleaned: DataFrame) -> DataFrame:
     """Each asset's ticker and name as numbered versions, valid until the next one begins."""
-    cleaned, identity = cleaned_history(spark, data_dir), ["symbol", "name"]
+    identity = ["symbol", "name"]
     named = one_row_per_asset(cleaned, *identity).dropna(subset=identity)
     versions = stretches(split_long_series(named, cleaned), ["id"], ["fetched_at"], identity)
     return versions.select(
@@ -126,9 +138,13 @@ def asset_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker and name that each asset has had, so that old reports stay readable."""
+    return identity_versions(cleaned_history(spark, data_dir))
+
+
+def count_transitions(cleaned: DataFrame) -> DataFrame:
     """Per month, how often an asset's next sighting finds it in each size category."""
-    cleaned = cleaned_history(spark, data_dir)
     sightings = one_row_per_asset(cleaned, "market_cap_category").select(
         "id", "fetched_at", F.col("market_cap_category").alias("to_segment")
     )
@@ -149,9 +165,13 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sentiment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly matrix of moves between the size categories."""
+    return count_transitions(cleaned_history(spark, data_dir))
+
+
+def find_streaks(cleaned: DataFrame) -> DataFrame:
     """Each run of snapshots in which a segment stayed bullish, bearish or neutral."""
-    cleaned = cleaned_history(spark, data_dir)
     series = split_long_series(build_segments(cleaned, PER_SNAPSHOT), cleaned)
     return stretches(series, ["segment"], ["fetched_at"], ["segment_sentiment"]).select(
         "segment",
@@ -161,3 +181,8 @@ def sentiment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("length").alias("snapshots"),
         F.col("next").isNull().alias("is_current"),
     )
+
+
+def sentiment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each segment's moods have lasted, the current one included."""
+    return find_streaks(cleaned_history(spark, data_dir))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import parse_number
-from coinstrata.operators.joins import join_as_of
+from coinstrata.operators.as_of import join_as_of
 from coinstrata.operators.medians import aggregate_with_medians
-from coinstrata.operators.prices import quotes
+from coinstrata.operators.prices import listed_prices
 from coinstrata.runtime import materialize
 from coinstrata.settings import BASE_CURRENCY
 from coinstrata.sources import pages
@@ -16,23 +16,22 @@ from coinstrata.sources.pages import FETCH_KEY
 from coinstrata.sources.tables import read_snapshots, read_table
 
 
-def implied_exchange_rates(
-    spark: SparkSession, data_dir: str, max_age_hours: int = 24
-) -> DataFrame:
+def infer_rates(responses: DataFrame, raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """For each fetch in another currency, what one unit of it is worth in the base currency.
 
     Every listed asset implies a rate through its latest quote in the history. The median of those
     rates converts the fetch, and a few misprinted prices cannot move it.
     """
-    foreign = read_table(spark, data_dir, "api_pages").where(F.col("vs_currency") != BASE_CURRENCY)
-    chosen = pages.responses_of(foreign, pages.choose_responses(foreign))
+    foreign = responses.where(F.col("vs_currency") != BASE_CURRENCY)
+    chosen = pages.one_response_per_page(foreign)
     listed = materialize(
         pages.read_records(chosen, ["id", "current_price"])
         .groupBy(*FETCH_KEY, "id")
         .agg(F.max(parse_number(F.col("current_price"))).alias("foreign_price"))
-        .where(F.col("foreign_price") > 0)
+        .where(F.col("id").isNotNull() & (F.col("foreign_price") > 0))
     )
-    known = quotes(read_snapshots(spark, data_dir)).withColumnRenamed("fetched_at", "quote_at")
+    quoted = listed_prices(raw).where(F.col("price") > 0)
+    known = quoted.withColumnRenamed("fetched_at", "quote_at")
     paired = join_as_of(listed, known, "id", "fetched_at", "quote_at", max_age_hours)
     rates = paired.select(*FETCH_KEY, (F.col("price") / F.col("foreign_price")).alias("rate"))
     return aggregate_with_medians(
@@ -41,3 +40,9 @@ def implied_exchange_rates(
         {"base_per_unit": F.col("rate")},
         F.count("*").alias("assets"),
     )
+
+
+def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dollar rate of each listing in another currency, so that the two can be compared."""
+    responses = read_table(spark, data_dir, "api_pages")
+    return infer_rates(responses, read_snapshots(spark, data_dir))

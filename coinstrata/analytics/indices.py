@@ -43,7 +43,7 @@ def _caps_largest_first(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_concentration(cleaned: DataFrame) -> DataFrame:
     """Per snapshot: the share of its 1, 10 and 50 largest assets, its Herfindahl-Hirschman index,
     and how few assets make up 90% of it."""
     share = F.col("market_cap") / F.col("total")
@@ -52,7 +52,7 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         return 100 * F.sum(F.when(F.col("assets_ahead") < count, share))
 
     return (
-        _caps_largest_first(cleaned_history(spark, data_dir))
+        _caps_largest_first(cleaned)
         .groupBy("fetched_at")
         .agg(
             F.count("*").alias("assets"),
@@ -65,7 +65,12 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def capped_index_weights(spark: SparkSession, data_dir: str, limit: float = 0.1) -> DataFrame:
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the market its largest assets hold, snapshot by snapshot."""
+    return measure_concentration(cleaned_history(spark, data_dir))
+
+
+def cap_weights(cleaned: DataFrame, limit: float = 0.1) -> DataFrame:
     """Index weights by market cap in which no asset exceeds ``limit``; the others share the excess.
 
     If the m largest assets sit at the limit, the rest is scaled by ``(1 - m * limit) / their cap``.
@@ -74,7 +79,7 @@ def capped_index_weights(spark: SparkSession, data_dir: str, limit: float = 0.1)
     A snapshot with too few assets to stay under the limit gets equal weights.
     """
     most_capped = math.ceil(1 / limit)
-    caps, cap = materialize(_positive_caps(cleaned_history(spark, data_dir))), F.col("market_cap")
+    caps, cap = materialize(_positive_caps(cleaned)), F.col("market_cap")
     leaders = first_rows(caps, ["fetched_at"], [cap.desc(), "id"], most_capped).drop("market_cap")
 
     # Summed from the small end up, since subtracting a huge cap from the total would lose the rest.
@@ -103,6 +108,11 @@ def capped_index_weights(spark: SparkSession, data_dir: str, limit: float = 0.1)
     )
 
 
+def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of an index over all assets of each snapshot, limited to 10% per asset."""
+    return cap_weights(cleaned_history(spark, data_dir))
+
+
 def _weighted_returns(cleaned: DataFrame) -> DataFrame:
     """Daily returns. ``weight`` is the previous day's cap for index members, and otherwise null."""
     closing_row = F.struct(
@@ -140,17 +150,22 @@ def _index_returns(weighted_returns: DataFrame) -> DataFrame:
     )
 
 
-def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_index(cleaned: DataFrame) -> DataFrame:
     """A daily index of the top 50, chosen and weighted by the previous day's ranks and caps."""
-    returns = _index_returns(_weighted_returns(cleaned_history(spark, data_dir)))
+    returns = _index_returns(_weighted_returns(cleaned))
     # One row per calendar day, so a single task can chain them.
     growth = F.product(1 + F.col("index_return")).over(Window.orderBy("market_date"))
     return returns.withColumn("index_level", INDEX_BASE_LEVEL * growth)
 
 
-def asset_beta(spark: SparkSession, data_dir: str, min_days: int = 20) -> DataFrame:
+def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily return and level of the top-50 index, which starts from 1000."""
+    return chain_index(cleaned_history(spark, data_dir))
+
+
+def regress_on_index(cleaned: DataFrame, min_days: int = 20) -> DataFrame:
     """The least-squares line of each asset's daily returns on those of the top-50 index."""
-    returns = materialize(_weighted_returns(cleaned_history(spark, data_dir)))
+    returns = materialize(_weighted_returns(cleaned))
     own, index = F.col("daily_return"), F.col("index_return")
 
     def variance(series: Column) -> Column:
@@ -172,19 +187,24 @@ def asset_beta(spark: SparkSession, data_dir: str, min_days: int = 20) -> DataFr
     )
 
 
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each asset with 20 days of returns follows the top-50 index."""
+    return regress_on_index(cleaned_history(spark, data_dir))
+
+
+def returns_by_category(raw: DataFrame, tracked: DataFrame) -> DataFrame:
     """Mean and median daily return of each category of assets, such as lending or gaming.
 
     An asset counts in each of its categories, or as ``uncategorized`` if it has none.
     """
     tidy = F.transform("categories", lambda category: F.lower(F.trim(category)))
-    categories = read_table(spark, data_dir, "tracked_assets").select(
+    categories = tracked.select(
         F.col("asset_id").alias("id"),
         F.explode(F.array_distinct(F.filter(tidy, lambda name: name != ""))).alias("category"),
     )
     daily_return = F.col("daily_return")
     returns = (
-        prices.daily_returns(read_snapshots(spark, data_dir))
+        prices.daily_returns(raw)
         .join(categories, "id", "left")
         .select("market_date", "category", daily_return)
         .fillna({"category": "uncategorized"})
@@ -197,3 +217,9 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(daily_return > 0).alias("gainers"),
         F.avg(daily_return).alias("avg_return"),
     )
+
+
+def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of assets gained or lost on each day."""
+    raw = read_snapshots(spark, data_dir)
+    return returns_by_category(raw, read_table(spark, data_dir, "tracked_assets"))

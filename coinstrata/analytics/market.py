@@ -48,14 +48,13 @@ def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.build_summary(cleaned_history(spark, data_dir), PER_SNAPSHOT)
 
 
-def segment_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_segments(cleaned: DataFrame) -> DataFrame:
     """Per snapshot, its number of segments and of rows in them, and a JSON list in name order."""
     segment = F.struct(F.col("market_cap_category").alias("name"), "count", "sentiment")
     # Unranked rows are masked rather than filtered, so a snapshot without segments keeps its row.
     is_segment = gold.in_segment()
     return (
-        cleaned_history(spark, data_dir)
-        .groupBy("fetched_at", "market_cap_category")
+        cleaned.groupBy("fetched_at", "market_cap_category")
         .agg(
             F.count("*").alias("count"),
             market.sentiment(F.avg("price_change_percentage_24h")).alias("sentiment"),
@@ -71,6 +70,11 @@ def segment_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the segment stage would report for each snapshot of the history."""
+    return digest_segments(cleaned_history(spark, data_dir))
+
+
 def _best_ranked(rows: DataFrame, count: int, *columns: str | Column) -> DataFrame:
     """The first rows of each snapshot by rank. The shown columns break ties, from left to right."""
     shown = rows.select("fetched_at", "market_cap_rank", "id", "symbol", "name", *columns)
@@ -79,10 +83,10 @@ def _best_ranked(rows: DataFrame, count: int, *columns: str | Column) -> DataFra
     return first.select("fetched_at", "list_position", *listed)
 
 
-def top_assets(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def leading_assets(cleaned: DataFrame, count: int = 5) -> DataFrame:
     """The best-ranked assets of every snapshot with price, category, volatility and liquidity."""
     return _best_ranked(
-        cleaned_history(spark, data_dir),
+        cleaned,
         count,
         "current_price",
         "market_cap_category",
@@ -91,10 +95,20 @@ def top_assets(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     )
 
 
-def top_dominance(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five leaders of every snapshot, for a quick look at the cleaned data."""
+    return leading_assets(cleaned_history(spark, data_dir))
+
+
+def leading_shares(marts: DataFrame, count: int = 10) -> DataFrame:
     """The best-ranked mart assets of every snapshot with their market share and price trend."""
     dominance = F.round("market_dominance_pct", 2).alias("dominance")
-    return _best_ranked(mart_history(spark, data_dir), count, dominance, "price_trend_category")
+    return _best_ranked(marts, count, dominance, "price_trend_category")
+
+
+def top_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leaders of every snapshot's mart, for a quick look at gold."""
+    return leading_shares(mart_history(spark, data_dir))
 
 
 def _label_bit() -> Column:
@@ -117,7 +131,7 @@ def _rollup_cells() -> Column:
     return F.from_json(F.lit(json.dumps(cells)), f"array<struct<{fields}, bits: bigint>>")
 
 
-def trend_liquidity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_up(cleaned: DataFrame) -> DataFrame:
     """Rows, assets and mean volatility per day, for every mix of size, trend and liquidity.
 
     In a subtotal, the columns that are summed over hold ``all``. A plain cube would shuffle each
@@ -125,7 +139,7 @@ def trend_liquidity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     combinations that it showed, equal sets are counted, and only those counts go to the cells.
     """
     is_asset, volatility = F.grouping("id") == 0, F.col("price_volatility_24h")
-    rows = gold.with_bands(cleaned_history(spark, data_dir)).select(
+    rows = gold.with_bands(cleaned).select(
         market_date(), "id", _label_bit().alias("bit"), volatility
     )
     # One pass groups by asset, for the distinct counts, and by combination, for the sums.
@@ -154,7 +168,12 @@ def trend_liquidity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_active_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_liquidity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily cube of size, trend and liquidity, from which dashboards can take any slice."""
+    return roll_up(cleaned_history(spark, data_dir))
+
+
+def estimate_active_assets(cleaned: DataFrame) -> DataFrame:
     """About how many different assets and tickers were seen per day, per month and overall.
 
     The rows are read once into a sketch per day; months and the total merge those sketches.
@@ -166,8 +185,7 @@ def approx_active_assets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.hll_sketch_agg(F.concat(F.lit("#"), column), _SKETCH_BUCKET_BITS)
 
     days = (
-        cleaned_history(spark, data_dir)
-        .groupBy(market_date())
+        cleaned.groupBy(market_date())
         .agg(
             F.count("*").alias("records"),
             *(sketch(column).alias(name) for name, column in counted.items()),
@@ -188,15 +206,19 @@ def approx_active_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_segment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breadth of the market per day, per month and overall, within a few percent."""
+    return estimate_active_assets(cleaned_history(spark, data_dir))
+
+
+def estimate_segment_quantiles(cleaned: DataFrame) -> DataFrame:
     """The spread of price moves and volatility per day and size category, which means hide.
 
     A quantile is off by at most 0.2% of the group's values.
     """
     change, volatility = F.col("price_change_percentage_24h"), F.col("price_volatility_24h")
     return (
-        cleaned_history(spark, data_dir)
-        .groupBy(market_date(), "market_cap_category")
+        cleaned.groupBy(market_date(), "market_cap_category")
         .agg(
             F.count(change).alias("change_values"),
             F.count(volatility).alias("volatility_values"),
@@ -204,3 +226,8 @@ def approx_segment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             *quantile_columns(volatility, "volatility", (50, 95), accuracy=500),
         )
     )
+
+
+def approx_segment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme moves of each size category on each day."""
+    return estimate_segment_quantiles(cleaned_history(spark, data_dir))

@@ -19,25 +19,23 @@ from coinstrata.sources.tables import read_snapshots, read_table
 _UNITS = "decimal(36,8)"
 
 
-def _each_trade_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    trades = read_table(spark, data_dir, "portfolio_trades")
+def _each_trade_once(trades: DataFrame, *columns: str) -> DataFrame:
     return trades.select("trade_id", "portfolio_id", "asset_id", "quantity", *columns).distinct()
 
 
-def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_by_day(trades: DataFrame, raw: DataFrame) -> DataFrame:
     """Each portfolio's holdings and value on every day from its first trade to the last snapshot.
 
     A holding is valued at its asset's latest close, however old; one without any is only counted.
     """
-    raw = read_snapshots(spark, data_dir)
     last_day = time_literal(newest_fetch_time(raw)).cast("date")
 
     # Trades are netted by day first, so even the busiest position is one row per day.
     position = ["portfolio_id", "asset_id"]
     so_far = Window.partitionBy(*position).orderBy("trade_date")
-    trades = _each_trade_once(spark, data_dir, "traded_at")
     changes = (
-        trades.groupBy(*position, F.col("traded_at").cast("date").alias("trade_date"))
+        _each_trade_once(trades, "traded_at")
+        .groupBy(*position, F.col("traded_at").cast("date").alias("trade_date"))
         .agg(F.sum("quantity").alias("change"))
         .withColumn("held", F.sum("change").over(so_far))
     )
@@ -60,7 +58,13 @@ def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def portfolio_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing value of every portfolio on every day, for its owner's chart."""
+    trades = read_table(spark, data_dir, "portfolio_trades")
+    return value_by_day(trades, read_snapshots(spark, data_dir))
+
+
+def attribute_profit(trades: DataFrame, raw: DataFrame) -> DataFrame:
     """The profit of each position after fees, also in percent of all its portfolio's purchases.
 
     Trades without a usable price are left out. An open position in an asset without a price has
@@ -70,7 +74,7 @@ def portfolio_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     amount = quantity.cast("double") * F.col("price")
     fee = F.coalesce(finite_or_null(F.col("fee")), F.lit(0.0))
     positions = materialize(
-        _each_trade_once(spark, data_dir, "price", "fee")
+        _each_trade_once(trades, "price", "fee")
         .where(is_positive_finite(F.col("price")))
         .groupBy("portfolio_id", "asset_id")
         .agg(
@@ -80,7 +84,7 @@ def portfolio_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     purchases = positions.groupBy("portfolio_id").agg(F.sum("bought").alias("purchases"))
-    last_prices = latest_prices(read_snapshots(spark, data_dir)).toDF("asset_id", "last_price")
+    last_prices = latest_prices(raw).toDF("asset_id", "last_price")
 
     held = F.col("net_quantity")
     worth = F.when(held == 0, 0.0).otherwise(held.cast("double") * F.col("last_price"))
@@ -100,6 +104,12 @@ def portfolio_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def portfolio_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which assets each portfolio has made or lost its money on."""
+    trades = read_table(spark, data_dir, "portfolio_trades")
+    return attribute_profit(trades, read_snapshots(spark, data_dir))
+
+
 def _with_closed_units(trades: DataFrame) -> DataFrame:
     """Each trade once, with how many of its ``units`` are ``closed`` by trades on the other side.
 
@@ -128,22 +138,21 @@ def _with_closed_units(trades: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def realize_gains(trades: DataFrame) -> DataFrame:
     """Each position's realised gain before fees, first in first out, and what its open units cost.
 
     A sale beyond the holding opens a short position, whose open quantity and cost are negative.
     Trades without a usable price are left out.
     """
     quantity, price, side = F.col("quantity"), F.col("price"), F.col("side")
-    trades = (
-        read_table(spark, data_dir, "portfolio_trades")
-        .where(is_positive_finite(price) & (quantity != 0))
+    lots = (
+        trades.where(is_positive_finite(price) & (quantity != 0))
         .withColumns({"side": F.signum(quantity), "units": F.abs(quantity)})
         .select("portfolio_id", "asset_id", "traded_at", "trade_id", price, side, "units")
     )
     closed, still_open = F.col("closed"), F.col("units") - F.col("closed")
     return (
-        _with_closed_units(trades)
+        _with_closed_units(lots)
         .groupBy("portfolio_id", "asset_id")
         .agg(
             F.sum(F.when(side > 0, closed).otherwise(0)).alias("closed_quantity"),
@@ -154,15 +163,17 @@ def portfolio_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def portfolio_value_at_risk(
-    spark: SparkSession, data_dir: str, confidence: float = 0.95
-) -> DataFrame:
+def portfolio_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gain that each position has locked in by closing trades, as a tax report needs it."""
+    return realize_gains(read_table(spark, data_dir, "portfolio_trades"))
+
+
+def replay_returns(trades: DataFrame, raw: DataFrame, confidence: float = 0.95) -> DataFrame:
     """What each portfolio's present holdings would lose if a past day's returns came again.
 
     ``value_at_risk`` is the loss that 95% of the days stay within; a negative loss is a gain. An
     asset without a return on a day counts as unchanged.
     """
-    raw = read_snapshots(spark, data_dir)
     priced_returns = daily_returns(raw).join(latest_prices(raw), "id")
     losses_per_unit = priced_returns.select(
         F.col("id").alias("asset_id"),
@@ -170,7 +181,7 @@ def portfolio_value_at_risk(
         (-F.col("price") * F.col("daily_return")).alias("loss_per_unit"),
     )
     holdings = (
-        _each_trade_once(spark, data_dir)
+        _each_trade_once(trades)
         .groupBy("portfolio_id", "asset_id")
         .agg(F.sum("quantity").cast("double").alias("held"))
         .where(F.col("held") != 0)
@@ -189,3 +200,9 @@ def portfolio_value_at_risk(
             worst["market_date"].alias("worst_date"),
         )
     )
+
+
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each portfolio stands to lose on a bad day, judged by the history."""
+    trades = read_table(spark, data_dir, "portfolio_trades")
+    return replay_returns(trades, read_snapshots(spark, data_dir))

@@ -17,7 +17,7 @@ from coinstrata.operators.snapshots import one_row_per_asset
 from coinstrata.sources.tables import read_snapshots
 
 
-def daily_asset_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_bars(cleaned: DataFrame) -> DataFrame:
     """Open, high, low and close of each asset and day, with its closing cap, volume and rank."""
     price = F.col("current_price")
     closing = {
@@ -27,7 +27,7 @@ def daily_asset_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         "close_rank": "market_cap_rank",
     }
     return (
-        one_row_per_asset(cleaned_history(spark, data_dir), *closing.values())
+        one_row_per_asset(cleaned, *closing.values())
         .where(price > 0)
         .groupBy("id", prices.market_date())
         .agg(
@@ -40,21 +40,29 @@ def daily_asset_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def period_returns(
-    spark: SparkSession, data_dir: str, periods: Sequence[int] = (1, 7, 30)
-) -> DataFrame:
+def daily_asset_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history condensed into one bar per asset and day."""
+    return build_bars(cleaned_history(spark, data_dir))
+
+
+def with_period_returns(raw: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Each close against the one exactly 1, 7 and 30 days before; null if that day has none."""
     close = F.col("close_price")
     returns = {
         f"return_{days}d": close / F.max(close).over(calendar_window(-days, -days)) - 1
         for days in periods
     }
-    return daily_closes(read_snapshots(spark, data_dir)).withColumns(returns)
+    return daily_closes(raw).withColumns(returns)
 
 
-def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's return over a day, a week and 30 days, from our own closes."""
+    return with_period_returns(read_snapshots(spark, data_dir))
+
+
+def fill_missed_days(raw: DataFrame) -> DataFrame:
     """An unbroken daily series from each asset's first close to its last, marking carried days."""
-    closes = daily_closes(read_snapshots(spark, data_dir))
+    closes = daily_closes(raw)
     dated = closes.withColumnRenamed("market_date", "price_date")
     return prices.carry_forward(dated, ["id"], "price_date").select(
         "id",
@@ -65,9 +73,12 @@ def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_volatility(
-    spark: SparkSession, data_dir: str, periods: Sequence[int] = (7, 30)
-) -> DataFrame:
+def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes without holes, for charts and joins that need every day."""
+    return fill_missed_days(read_snapshots(spark, data_dir))
+
+
+def rolling_statistics(raw: DataFrame, periods: Sequence[int] = (7, 30)) -> DataFrame:
     """Mean close and standard deviation of daily returns over the last 7 and 30 calendar days."""
     measures = {
         "avg_close": F.avg("close_price"),
@@ -79,11 +90,16 @@ def rolling_volatility(
         for name, measure in measures.items()
         for days in periods
     ]
-    series = prices.with_daily_return(daily_closes(read_snapshots(spark, data_dir)))
+    series = prices.with_daily_return(daily_closes(raw))
     return series.select("id", "market_date", *rolling)
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moving average and realised volatility of each asset over a week and over 30 days."""
+    return rolling_statistics(read_snapshots(spark, data_dir))
+
+
+def worst_drawdowns(raw: DataFrame) -> DataFrame:
     """Each asset's worst fall from an earlier peak, in percent, and when it regained that peak."""
     asset, close, day = Window.partitionBy("id"), F.col("close_price"), F.col("market_date")
     latest_peak = F.max(F.struct(close, day)).over(asset.orderBy(day))
@@ -91,7 +107,7 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     recovered = (day > F.col("worst.market_date")) & (close >= F.col("worst.peak.close_price"))
     fell = F.col("worst.pct") < 0
     return (
-        daily_closes(read_snapshots(spark, data_dir))
+        daily_closes(raw)
         .withColumn("peak", latest_peak)
         .withColumn("worst", F.min(fall).over(asset))
         .groupBy("id")
@@ -104,11 +120,16 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_top_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most that a buyer of each asset could have lost, and whether it came back."""
+    return worst_drawdowns(read_snapshots(spark, data_dir))
+
+
+def biggest_movers(raw: DataFrame, count: int = 10) -> DataFrame:
     """Each day's biggest gainers and biggest losers among all assets."""
     daily_return = F.col("daily_return")
     movers = (
-        prices.daily_returns(read_snapshots(spark, data_dir))
+        prices.daily_returns(raw)
         .where(daily_return != 0)
         .withColumn("mover_side", F.when(daily_return > 0, "gainer").otherwise("loser"))
     )
@@ -117,9 +138,13 @@ def daily_top_movers(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
     return biggest.select(*lists, "list_position", "id", "close_price", daily_return)
 
 
-def new_all_time_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best and the ten worst assets of each day."""
+    return biggest_movers(read_snapshots(spark, data_dir))
+
+
+def find_breakouts(raw: DataFrame) -> DataFrame:
     """The snapshots in which an asset's price passed every earlier price and reported high."""
-    raw = read_snapshots(spark, data_dir)
     price, previous_high = F.col("price"), F.col("previous_high")
     highs = (
         raw.where(F.col("id").isNotNull())
@@ -144,18 +169,18 @@ def new_all_time_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def smoothed_trend_signals(
-    spark: SparkSession,
-    data_dir: str,
-    fast_span: int = 12,
-    slow_span: int = 26,
-    margin: float = 0.001,
+def new_all_time_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record price in the history, and by how much it beat the old record."""
+    return find_breakouts(read_snapshots(spark, data_dir))
+
+
+def trend_signals(
+    raw: DataFrame, fast_span: int = 12, slow_span: int = 26, margin: float = 0.001
 ) -> DataFrame:
     """Every quote with a fast and a slow exponential average, and which of the two is ahead.
 
     An average over a span of n quotes moves by 2 / (n + 1) of its distance to each new price.
     """
-    raw = read_snapshots(spark, data_dir)
     quotes = split_long_series(prices.quotes(raw), raw)
     weights = {"fast_average": 2 / (fast_span + 1), "slow_average": 2 / (slow_span + 1)}
     fast, slow = map(F.col, weights)
@@ -166,3 +191,8 @@ def smoothed_trend_signals(
     )
     smoothed = with_exponential_averages(quotes, ["id"], ["fetched_at"], "price", weights)
     return smoothed.withColumn("trend_signal", signal)
+
+
+def smoothed_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each asset's trend is up, down or flat at each of its quotes."""
+    return trend_signals(read_snapshots(spark, data_dir))

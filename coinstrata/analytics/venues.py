@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import percent_above
 from coinstrata.functions.times import floor_time
-from coinstrata.operators.joins import join_as_of
-from coinstrata.operators.prices import quotes
+from coinstrata.operators.as_of import join_as_of
+from coinstrata.operators.prices import listed_prices
 from coinstrata.operators.ticks import each_tick_once, valid_ticks
 from coinstrata.sources.tables import read_snapshots, read_table
 
 
-def _valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_ticks(read_table(spark, data_dir, "exchange_ticks"))
-
-
 def spreads_by_minute(ticks: DataFrame, minute: Column) -> DataFrame:
     """The cheapest and dearest venue of each asset and minute, by the venues' last valid ticks.
 
@@ -44,17 +40,17 @@ def spreads_by_minute(ticks: DataFrame, minute: Column) -> DataFrame:
 
 def venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each asset and minute with trades on several venues, where to buy and where to sell."""
-    return spreads_by_minute(_valid_ticks(spark, data_dir), floor_time(F.col("traded_at"), 1))
+    ticks = valid_ticks(read_table(spark, data_dir, "exchange_ticks"))
+    return spreads_by_minute(ticks, floor_time(F.col("traded_at"), 1))
 
 
-def venue_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def liquidity_by_venue(ticks: DataFrame) -> DataFrame:
     """Each venue's daily trading in an asset, beside that of all venues together."""
     all_venues = Window.partitionBy("trade_date", "asset_id")
     turnover, quantity = F.col("turnover"), F.col("total_quantity")
     market_turnover = F.sum(turnover).over(all_venues)
-    ticks = _valid_ticks(spark, data_dir)
     return (
-        each_tick_once(ticks, "asset_id", "venue", "traded_at", "price", "quantity")
+        each_tick_once(valid_ticks(ticks), "asset_id", "venue", "traded_at", "price", "quantity")
         .groupBy(F.col("traded_at").cast("date").alias("trade_date"), "asset_id", "venue")
         .agg(
             F.count("*").alias("ticks"),
@@ -71,11 +67,21 @@ def venue_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tick_snapshot_deviation(
-    spark: SparkSession, data_dir: str, max_age_hours: int = 24
-) -> DataFrame:
+def venue_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each asset is traded day by day, and at what mean price."""
+    return liquidity_by_venue(read_table(spark, data_dir, "exchange_ticks"))
+
+
+def compare_with_snapshots(ticks: DataFrame, raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Every trade against the asset's latest snapshot price, if one is recent enough."""
-    ticks = each_tick_once(_valid_ticks(spark, data_dir), "asset_id", "venue", "traded_at", "price")
-    known = quotes(read_snapshots(spark, data_dir)).toDF("asset_id", "quote_at", "quote_price")
-    matched = join_as_of(ticks, known, "asset_id", "traded_at", "quote_at", max_age_hours)
+    trades = valid_ticks(ticks).select("tick_id", "asset_id", "venue", "traded_at", "price")
+    quoted = listed_prices(raw).where(F.col("price") > 0)
+    known = quoted.toDF("asset_id", "quote_at", "quote_price")
+    matched = join_as_of(trades, known, "asset_id", "traded_at", "quote_at", max_age_hours)
     return matched.withColumn("deviation_pct", percent_above(F.col("price"), F.col("quote_price")))
+
+
+def tick_snapshot_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the venues' trades lie from the listed prices of the past 24 hours."""
+    ticks = read_table(spark, data_dir, "exchange_ticks")
+    return compare_with_snapshots(ticks, read_snapshots(spark, data_dir))

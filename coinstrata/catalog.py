@@ -113,6 +113,7 @@ from coinstrata.quality.plausibility import (
     check_rank_order,
     symbol_collisions,
 )
+from coinstrata.quality.scorecard import snapshot_scorecard
 from coinstrata.streaming.alerts import stream_price_alerts
 from coinstrata.streaming.layers import (
     stream_bronze_ingest,
@@ -165,6 +166,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
         symbol_collisions,
         check_field_consistency,
         check_lost_attributes,
+        snapshot_scorecard,
     ),
     "Monitoring": (
         latest_raw_file,

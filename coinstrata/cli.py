@@ -33,13 +33,15 @@ from coinstrata.plans.run_log import RunLog, publish_activity_view
 from coinstrata.plans.silver import STAGING, newest_in_history, refresh_staging
 from coinstrata.plans.stages import StageResult, run_in_order
 from coinstrata.plans.upsert import LATEST_ROWS, upsert_staging
+from coinstrata.quality.scorecard import check_snapshot
 from coinstrata.runtime import build_session
+from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.settings import BASE_CURRENCY, DEFAULT_RULES, MarketRules
 from coinstrata.sources import filesystem, pages
 from coinstrata.sources.database import Database
 from coinstrata.sources.listing import record_fetch
 from coinstrata.sources.raw_files import RAW_FORMATS, latest_file, read_raw
-from coinstrata.sources.tables import read_snapshots, read_table, stream_table
+from coinstrata.sources.tables import read_if_present, read_snapshots, read_table, table_path
 from coinstrata.sources.warehouse import Warehouse
 from coinstrata.streaming.alerts import ALERTS, AlertStream
 from coinstrata.streaming.layers import BronzeStream, GoldStream, StagingStream
@@ -49,13 +51,19 @@ from coinstrata.streaming.ticks import CandleStream, FeedGapStream, VolumeSpikeS
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
-_SNAPSHOT_STREAMS = {"staging": StagingStream, "gold": GoldStream}
-_TICK_STREAMS = {
-    "candles": CandleStream,
-    "spikes": VolumeSpikeStream,
-    "gaps": FeedGapStream,
-    "spreads": SpreadStream,
-    "outages": OutageStream,
+_STREAMS = {
+    job.name: job
+    for job in (
+        BronzeStream,
+        StagingStream,
+        GoldStream,
+        CandleStream,
+        VolumeSpikeStream,
+        FeedGapStream,
+        AlertStream,
+        SpreadStream,
+        OutageStream,
+    )
 }
 
 
@@ -88,7 +96,7 @@ _OPTIONS = {
     "root": dict(help="folder with raw files named like listing_20250306_090004.json"),
     "query": dict(choices=QUERIES, metavar="NAME", help="see the command 'list'"),
     "statement": dict(help="Spark SQL over the published tables and views"),
-    "stream": dict(choices=("bronze", *_SNAPSHOT_STREAMS, *_TICK_STREAMS, "alerts")),
+    "stream": dict(choices=_STREAMS),
 }
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -195,6 +203,14 @@ def _history(warehouse: Warehouse, args: Arguments) -> StageResult:
     return extend_history(warehouse, args.data, args.currency)
 
 
+@_job("check", "--data", "--currency", "--as-of", "--history")
+def _check(warehouse: Warehouse, args: Arguments) -> StageResult:
+    """Put the newest snapshot to all checks; fails if it breaks a declared constraint."""
+    path, schema = table_path(args.data, "tracked_assets"), INPUT_SCHEMAS["tracked_assets"]
+    snapshot, source = _newest_snapshot(warehouse, args)
+    return check_snapshot(snapshot, read_if_present(warehouse.spark, path, schema), source)
+
+
 @_job("silver", "--rules", "--currency", "--as-of", "--history", "--raw-files")
 def _silver(warehouse: Warehouse, args: Arguments) -> StageResult:
     """Clean the newest snapshot, keep an audit copy and replace staging."""
@@ -271,21 +287,19 @@ def _append_reports(spark: SparkSession, args: Arguments) -> None:
     RunLog(_warehouse(spark, args)).append_reports(reports, args.run_time or utc_now())
 
 
-@_command("stream", "stream", "--data", "--warehouse", "--interval", "--run-time", "--rules")
+@_command(
+    "stream", "stream", "--data", "--warehouse", "--interval", "--rules", "--output", "--rows"
+)
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a stream over the files of its input table, resuming where it stopped."""
-    warehouse = _warehouse(spark, args)
-    if args.stream == "bronze":
-        table, job = "api_pages", BronzeStream(warehouse)
-    elif args.stream in _SNAPSHOT_STREAMS:
-        make_job = _SNAPSHOT_STREAMS[args.stream]
-        table, job = "market_snapshots", make_job(warehouse, args.run_time, args.rules)
-    elif args.stream in _TICK_STREAMS:
-        table, job = "exchange_ticks", _TICK_STREAMS[args.stream](warehouse)
+    """Run a stream over the files of its input table from where it stopped, and show its result."""
+    warehouse, job_type = _warehouse(spark, args), _STREAMS[args.stream]
+    if job_type is AlertStream:
+        job = AlertStream(warehouse, read_table(spark, args.data, "alert_rules"))
+    elif job_type in (StagingStream, GoldStream):
+        job = job_type(warehouse, rules=args.rules)
     else:
-        rules = read_table(spark, args.data, "alert_rules")
-        table, job = "exchange_ticks", AlertStream(warehouse, rules)
-    job.run(stream_table(spark, args.data, table), args.interval)
+        job = job_type(warehouse)
+    _deliver(job.run_on_files(args.data, args.interval), args)
 
 
 @_command("status", "--warehouse", "--output", "--rows")

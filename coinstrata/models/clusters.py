@@ -58,14 +58,11 @@ def with_cluster(profiles: DataFrame, columns: Sequence[str], clusters: int) ->
     return profiles.withColumn("cluster_id", nearest.cast("int"))
 
 
-def asset_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 5, min_rows: int = 10
-) -> DataFrame:
+def cluster_assets(cleaned: DataFrame, clusters: int = 5, min_rows: int = 10) -> DataFrame:
     """Group assets by their median volatility, distance from their high and liquidity.
 
     Cluster 0 is the calmest. Assets with few rows or without one of the medians are left out.
     """
-    cleaned = cleaned_history(spark, data_dir)
     established = cleaned.groupBy("id").count().where(F.col("count") >= min_rows).select("id")
     profiles = aggregate_with_medians(
         cleaned.join(broadcast_if_small(established), "id", "left_semi"),
@@ -73,3 +70,8 @@ def asset_clusters(
         {name: F.col(column) for name, column in PROFILE.items()},
     )
     return with_cluster(materialize(profiles.dropna()), list(PROFILE), clusters)
+
+
+def asset_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups of assets that behave alike, as an alternative to segments by rank."""
+    return cluster_assets(cleaned_history(spark, data_dir))

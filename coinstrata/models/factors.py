@@ -53,18 +53,18 @@ def _leading_factors(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarr
     return vectors * np.sign(vectors[largest, np.arange(len(squares))]), squares / np.trace(gram)
 
 
-def market_factors(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def factor_exposures(raw: DataFrame, count: int = 3) -> DataFrame:
     """Each asset's exposure to the main factors of daily returns, and what each factor explains.
 
     Assets need 20 returns. Returns are limited to 50% either way, a missing one counts as 0, and
     nothing is centred.
     """
     limited = clip(F.col("daily_return"), -LARGEST_RETURN, LARGEST_RETURN)
-    returns = daily_returns(read_snapshots(spark, data_dir)).withColumn("daily_return", limited)
+    returns = daily_returns(raw).withColumn("daily_return", limited)
     series = materialize(return_series(returns))
     days = series.select(F.explode("days")).distinct().collect()
     if not days:
-        return no_rows(spark, _EXPOSURES)
+        return no_rows(raw.sparkSession, _EXPOSURES)
     calendar = np.sort([day for (day,) in days])
     factors, shares = _leading_factors(_gram_matrix(series, calendar), count)
 
@@ -82,3 +82,8 @@ def market_factors(spark: SparkSession, data_dir: str, count: int = 3) -> DataFr
                 )
 
     return series.mapInArrow(project, _EXPOSURES)
+
+
+def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three patterns that explain most of the daily returns, and who follows them."""
+    return factor_exposures(read_snapshots(spark, data_dir))

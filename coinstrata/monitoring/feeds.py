@@ -11,12 +11,11 @@ from coinstrata.operators.ticks import each_tick_once
 from coinstrata.sources.tables import read_table
 
 
-def approx_feed_latency(spark: SparkSession, data_dir: str, target_seconds: float = 5) -> DataFrame:
+def estimate_latency(ticks: DataFrame, target_seconds: float = 5) -> DataFrame:
     """Per day of arrival and venue: the exact number of late ticks, and quantiles of the delay.
 
     A quantile is off by at most 0.05% of the group's ticks.
     """
-    ticks = read_table(spark, data_dir, "exchange_ticks")
     latency = F.col("latency")
     return (
         each_tick_once(ticks, "venue", "traded_at", "received_at")
@@ -28,3 +27,8 @@ def approx_feed_latency(spark: SparkSession, data_dir: str, target_seconds: floa
             *quantile_columns(latency, "latency", (50, 95, 99), accuracy=2000),
         )
     )
+
+
+def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each venue keeps to the target of delivering a trade within five seconds."""
+    return estimate_latency(read_table(spark, data_dir, "exchange_ticks"))

@@ -15,12 +15,11 @@ from coinstrata.sources.tables import read_table
 _DATE_FOLDER = r"(?:\A|/)((?!0000)\d{4}-\d\d-\d\d)/[^/]+\z"
 
 
-def latest_raw_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_files(files: DataFrame) -> DataFrame:
     """The file that each collector's silver stage should read next.
 
     Any Parquet file beats a newer JSON file, so ``newer_json_files`` shows what it passes over.
     """
-    files = read_table(spark, data_dir, "landed_files")
     chosen = broadcast_if_small(choose_latest(files))
     times = files.select(
         "landing_root",
@@ -34,11 +33,13 @@ def latest_raw_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_retention(
-    spark: SparkSession,
-    data_dir: str,
-    run_date: date = DEFAULT_RUN_TIME.date(),
-    keep_days: int = 30,
+def latest_raw_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw file is up next at each collector, and whether it is really the newest."""
+    return next_files(read_table(spark, data_dir, "landed_files"))
+
+
+def plan_retention(
+    files: DataFrame, run_date: date = DEFAULT_RUN_TIME.date(), keep_days: int = 30
 ) -> DataFrame:
     """A plan that marks date folders older than ``keep_days`` for the archive, with their size.
 
@@ -47,9 +48,9 @@ def bronze_retention(
     folder_date = F.col("folder_date")
     newest = F.max(folder_date).over(Window.partitionBy("landing_root"))
     expired = (F.col("age_days") > keep_days) & (folder_date < newest)
+    folder_name = F.regexp_extract("file_path", _DATE_FOLDER, 1)
     return (
-        read_table(spark, data_dir, "landed_files")
-        .withColumn("folder_date", F.regexp_extract("file_path", _DATE_FOLDER, 1).try_cast("date"))
+        files.withColumn("folder_date", folder_name.try_cast("date"))
         .groupBy("landing_root", folder_date)
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
         .where(folder_date.isNotNull())
@@ -58,7 +59,12 @@ def bronze_retention(
     )
 
 
-def check_bronze_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw folders are due for the archive after 30 days, and what that would free."""
+    return plan_retention(read_table(spark, data_dir, "landed_files"))
+
+
+def pair_formats(files: DataFrame) -> DataFrame:
     """Whether each landed snapshot has both of its files, and how much space Parquet saves."""
     storage_format = format_of(F.col("file_path"))
     file_stem = F.left("file_path", F.length("file_path") - F.length(storage_format) - 1)
@@ -75,10 +81,14 @@ def check_bronze_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     saving = F.when(F.col("outcome") == "ok", (json_bytes - parquet_bytes) / json_bytes * 100)
     return (
-        read_table(spark, data_dir, "landed_files")
-        .where(storage_format.isNotNull())
+        files.where(storage_format.isNotNull())
         .groupBy("landing_root", file_stem.alias("file_stem"))
         .agg(*sizes)
         .withColumn("outcome", outcome)
         .withColumn("saving_pct", saving)
     )
+
+
+def check_bronze_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that no collector has lost the JSON or the Parquet copy of a snapshot."""
+    return pair_formats(read_table(spark, data_dir, "landed_files"))

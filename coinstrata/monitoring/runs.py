@@ -26,13 +26,14 @@ from coinstrata.sources.tables import read_snapshots, read_table
 SCHEDULED_HOURS = (0, 6, 9, 12, 18)
 
 
-def run_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_files(run_log: DataFrame) -> DataFrame:
     """The files that each run reports in its JSON metadata. A value of the wrong type is null."""
     metadata, file = F.col("metadata"), F.col("file")
     document = parse_json_as(metadata, "files variant, records_count variant")
     files = F.try_variant_get("document.files", "$", "array<variant>")
+    # Text without a bracket holds no array and need not be parsed.
     return (
-        read_table(spark, data_dir, "run_log")
+        run_log.where(metadata.contains("["))
         .withColumn("document", F.when(is_json(metadata), document))
         .select("*", F.posexplode(files).alias("at", "file"))
         .select(
@@ -48,10 +49,15 @@ def run_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which run stored which file, for tracing a file back to its origin."""
+    return reported_files(read_table(spark, data_dir, "run_log"))
+
+
+def reliability_by_day(run_log: DataFrame) -> DataFrame:
     """Per day and stage: the failure rate, and the records, durations and speed of successes."""
     succeeded, failed = F.lower("status") == SUCCESS, F.lower("status") == FAILED
-    entries = read_table(spark, data_dir, "run_log").select(
+    entries = run_log.select(
         F.col("run_timestamp").cast("date").alias("run_date"),
         "stage",
         succeeded.alias("succeeded"),
@@ -87,15 +93,19 @@ def stage_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily health of each stage, for an operations dashboard."""
+    return reliability_by_day(read_table(spark, data_dir, "run_log"))
+
+
+def find_episodes(run_log: DataFrame) -> DataFrame:
     """Each stretch of consecutive failures of a stage, and how long it took until a success.
 
     Entries that are neither successes nor failures neither extend an episode nor end it.
     """
     order = ["run_timestamp", "run_id"]
     outcomes = (
-        read_table(spark, data_dir, "run_log")
-        .select("stage", *order, F.lower("status").alias("outcome"), "error_message")
+        run_log.select("stage", *order, F.lower("status").alias("outcome"), "error_message")
         .where(F.col("outcome").isin(SUCCESS, FAILED))
     )
     pieces = split_evenly(outcomes, ["stage"], order)
@@ -116,7 +126,12 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outages of each stage with their time to recovery."""
+    return find_episodes(read_table(spark, data_dir, "run_log"))
+
+
+def group_errors(run_log: DataFrame) -> DataFrame:
     """Why each stage fails, how often and since when.
 
     Messages share a cause if they differ only in numbers and in the indented lines of a trace.
@@ -124,8 +139,7 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     untraced = F.regexp_replace("error_message", r"\n[ \t][^\n]*", "")
     cause = F.regexp_replace(untraced, "[0-9]+", "#").alias("cause")
     return (
-        read_table(spark, data_dir, "run_log")
-        .where(F.lower("status") == FAILED)
+        run_log.where(F.lower("status") == FAILED)
         .groupBy("stage", cause)
         .agg(
             F.count("*").alias("failures"),
@@ -136,6 +150,11 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct errors behind all failed runs, to show which one to fix first."""
+    return group_errors(read_table(spark, data_dir, "run_log"))
+
+
 def _slot_of(time: Column, scheduled_hours: Sequence[int]) -> Column:
     """The latest scheduled time at or before ``time``, which may lie on the day before."""
     started = [F.when(F.hour(time) >= hour, hour) for hour in scheduled_hours]
@@ -143,13 +162,12 @@ def _slot_of(time: Column, scheduled_hours: Sequence[int]) -> Column:
     return day_start(time) + F.make_dt_interval(hours=hour)
 
 
-def fetch_schedule_gaps(
-    spark: SparkSession, data_dir: str, scheduled_hours: Sequence[int] = SCHEDULED_HOURS
+def compare_with_schedule(
+    raw: DataFrame, scheduled_hours: Sequence[int] = SCHEDULED_HOURS
 ) -> DataFrame:
     """Every scheduled slot that the history spans, whether it was missed, and how late it ran."""
     served = (
-        read_snapshots(spark, data_dir)
-        .groupBy("fetched_at")
+        raw.groupBy("fetched_at")
         .count()
         .groupBy(_slot_of(F.col("fetched_at"), scheduled_hours).alias("scheduled_at"))
         .agg(
@@ -176,3 +194,8 @@ def fetch_schedule_gaps(
         F.col("first_fetch").isNull().alias("missed"),
         seconds_between(F.col("scheduled_at"), F.col("first_fetch")).alias("delay_seconds"),
     )
+
+
+def fetch_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the history has a snapshot for 09:00 and for every sixth hour of each day."""
+    return compare_with_schedule(read_snapshots(spark, data_dir))

@@ -1,11 +1,10 @@
-"""Joins that Spark has no operator for, or cannot plan well on its own."""
+"""Broadcast joins behind a check of the lookup's real size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.times import hour_number, hours
 from coinstrata.runtime import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
@@ -22,41 +21,3 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     row_bytes = 8 * (len(lookup.columns) + 2)
     size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + row_bytes)).first()[0]
     return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup.hint("merge")
-
-
-def join_as_of(
-    events: DataFrame,
-    states: DataFrame,
-    key: str,
-    event_time: str,
-    state_time: str,
-    max_age_hours: int,
-) -> DataFrame:
-    """Give each event the columns of its key's latest state at that time, or nulls if there is none
-    within ``max_age_hours``. A key has at most one state per time.
-
-    Each state is listed under the clock hours in which it can be the latest. Events then need only
-    an equi-join on key and hour: they are never sorted by time, and a hot key spreads over tasks.
-    """
-    since, at = F.col(state_time), F.col(event_time)
-    expiry = since + hours(max_age_hours)
-    days = F.sequence(F.unix_date(since.cast("date")), F.unix_date(expiry.cast("date")))
-    day_begins = F.col("_day").cast("long") * 24
-    first_hour = F.greatest(hour_number(since), day_begins)
-    last_hour = F.least(hour_number(F.least(expiry, "_replaced_at")), day_begins + 23)
-    event_days = events.select(key, F.unix_date(at.cast("date")).alias("_day")).distinct()
-    hourly_states = (
-        states.withColumn("_day", F.explode(days))
-        .join(event_days, [key, "_day"], "left_semi")
-        .withColumn(
-            "_replaced_at", F.lead(since).over(Window.partitionBy(key, "_day").orderBy(since))
-        )
-        .where(first_hour <= last_hour)
-        .withColumn("_hour", F.explode(F.sequence(first_hour, last_hour)))
-        .withColumnRenamed(key, "_key")
-    )
-    in_force = at.between(since, expiry) & F.coalesce(at < F.col("_replaced_at"), F.lit(True))
-    same_hour = (F.col(key) == F.col("_key")) & (hour_number(at) == F.col("_hour"))
-    return events.join(hourly_states, same_hour & in_force, "left").select(
-        *events.columns, *(name for name in states.columns if name != key)
-    )

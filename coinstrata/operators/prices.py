@@ -24,7 +24,8 @@ def rolling_median(column: str, first_day: int, last_day: int) -> Column:
     return F.get(values, F.shiftright(F.size(values) - 1, 1))
 
 
-def _prices(raw: DataFrame) -> DataFrame:
+def listed_prices(raw: DataFrame) -> DataFrame:
+    """``id``, ``fetched_at``, ``price`` of every row with an id, whatever its price."""
     price = parse_number(F.col("current_price")).alias("price")
     return raw.where(F.col("id").isNotNull()).select("id", "fetched_at", price)
 
@@ -36,7 +37,7 @@ def market_date() -> Column:
 
 def quotes(raw: DataFrame) -> DataFrame:
     """``id``, ``fetched_at``, ``price``: an asset's highest positive price in a snapshot."""
-    highest = _prices(raw).groupBy("id", "fetched_at").agg(F.max("price").alias("price"))
+    highest = listed_prices(raw).groupBy("id", "fetched_at").agg(F.max("price").alias("price"))
     return highest.where(F.col("price") > 0)
 
 
@@ -47,13 +48,13 @@ def _last_quote() -> Column:
 
 def daily_closes(raw: DataFrame) -> DataFrame:
     """``id``, ``market_date``, ``close_price``: an asset's last quote of each day."""
-    closes = _prices(raw).groupBy("id", market_date()).agg(_last_quote().alias("close_price"))
+    closes = listed_prices(raw).groupBy("id", market_date()).agg(_last_quote().alias("close_price"))
     return closes.where(F.col("close_price").isNotNull())
 
 
 def latest_prices(raw: DataFrame) -> DataFrame:
     """``id``, ``price``: an asset's last quote of all; null if it never had one."""
-    return _prices(raw).groupBy("id").agg(_last_quote().alias("price"))
+    return listed_prices(raw).groupBy("id").agg(_last_quote().alias("price"))
 
 
 def day_before(column: str) -> Column:

@@ -9,6 +9,7 @@ that a crash left half written is replaced by the next run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
 
@@ -22,7 +23,7 @@ from coinstrata.runtime import materialize
 from coinstrata.schemas import ddl
 from coinstrata.settings import BASE_CURRENCY
 from coinstrata.sources import pages
-from coinstrata.sources.dated import DatedDataset, dates_in
+from coinstrata.sources.dated import DatedDataset
 from coinstrata.sources.pages import FETCH_KEY
 from coinstrata.sources.raw_files import NoSnapshot
 from coinstrata.sources.tables import read_if_present, read_table
@@ -31,6 +32,8 @@ from coinstrata.sources.warehouse import Warehouse
 # Parquet comes first: it is the primary copy, and the JSON copy is made from it.
 FORMAT_CHOICES = {"json": ("json",), "parquet": ("parquet",), "both": ("parquet", "json")}
 
+_RECORDS_PER_SHARD = 5000
+
 _COPY_SCHEMA = ddl({**pages.LANDED_RECORD_COLUMNS, "snapshot_date": "date", "snapshot": "string"})
 _MANIFEST_SCHEMA = (
     "fetched_at timestamp_ntz, vs_currency string, storage_format string, snapshot_date date, "
@@ -81,21 +84,21 @@ class BronzeStore:
             raise ValueError(f"the storage format is one of {choices}, not {storage_format!r}")
         chosen = materialize(pages.choose_responses(responses))
         fetches = pages.summarize_fetches(chosen)
-        landable = _with_folder_names(fetches.where("landable").select(*FETCH_KEY))
+        pending = broadcast_if_small(self._pending(fetches, FORMAT_CHOICES[storage_format]))
+        dates_by_format = pending.groupBy("storage_format").agg(F.collect_set("snapshot_date"))
+        dates = dict(dates_by_format.collect())
 
         entries, first_copy = [], None
         for name in FORMAT_CHOICES[storage_format]:
-            copy = self.copies(name)
-            listed = self.manifest().where(F.col("storage_format") == name)
-            pending = broadcast_if_small(landable.join(listed, FETCH_KEY, "left_anti"))
-            if dates := dates_in(pending, "snapshot_date"):
+            copy, snapshots = self.copies(name), pending.where(F.col("storage_format") == name)
+            if name in dates:
                 if first_copy is None:
-                    wanted = chosen.join(pending, FETCH_KEY, "left_semi")
+                    wanted = chosen.join(snapshots, FETCH_KEY, "left_semi")
                     records = _grouped_records(pages.responses_of(responses, wanted))
                 else:
-                    records = first_copy.read(dates).join(pending, "snapshot", "left_semi")
+                    records = first_copy.read(dates[name]).join(snapshots, "snapshot", "left_semi")
                 copy.write(records, regroup=False)
-                entries.append(_measure(copy, pending, dates))
+                entries.append(_measure(copy, snapshots, dates[name]))
             first_copy = first_copy or copy
 
         if entries:
@@ -103,6 +106,13 @@ class BronzeStore:
             listing.write.parquet(self._manifest_path, mode="append")
         return fetches
 
+    def _pending(self, fetches: DataFrame, formats: Sequence[str]) -> DataFrame:
+        """One row per landable fetch and ``storage_format`` that the manifest does not list."""
+        copies = fetches.where("landable").select(
+            *FETCH_KEY, F.explode(F.lit(list(formats))).alias("storage_format")
+        )
+        return _with_folder_names(copies.join(self.manifest(), copies.columns, "left_anti"))
+
     def newest(
         self, vs_currency: str = BASE_CURRENCY, not_after: datetime | None = None
     ) -> tuple[DataFrame, str]:
@@ -122,8 +132,13 @@ class BronzeStore:
 
 
 def _grouped_records(responses: DataFrame) -> DataFrame:
-    """Regroup by snapshot while the records are still packed in bodies, and unpack afterwards."""
-    return _with_folder_names(pages.records_to_land(responses.hint("rebalance", *FETCH_KEY)))
+    """Regroup while the records are still packed in bodies, and unpack them afterwards.
+
+    A small snapshot comes out as one file, and a large one is shared among the tasks.
+    """
+    shard = F.floor(F.col("page").cast("long") * F.col("per_page") / _RECORDS_PER_SHARD)
+    grouped = responses.withColumn("shard", shard).hint("rebalance", *FETCH_KEY, "shard")
+    return _with_folder_names(pages.records_to_land(grouped))
 
 
 def _measure(copy: DatedDataset, snapshots: DataFrame, dates: list[date]) -> DataFrame:
@@ -138,7 +153,7 @@ def _measure(copy: DatedDataset, snapshots: DataFrame, dates: list[date]) -> Dat
     path = f"bronze/{copy.storage_format}/snapshot_date=%s/snapshot=%s"
     return snapshots.join(stored, "snapshot").select(
         *FETCH_KEY,
-        F.lit(copy.storage_format).alias("storage_format"),
+        "storage_format",
         "snapshot_date",
         time_stamp(F.col("fetched_at")).alias("snapshot_stamp"),
         "records_count",

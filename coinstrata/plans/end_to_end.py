@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.times import time_literal
+from coinstrata.functions.times import hours, time_literal
 from coinstrata.operators.cleaning import clean
 from coinstrata.operators.gold import PER_SNAPSHOT, build_mart
 from coinstrata.operators.snapshots import newest_fetch_time, snapshot_at
@@ -29,8 +29,9 @@ def _newest_landable(responses: DataFrame) -> datetime | None:
     def search(candidates: DataFrame) -> datetime | None:
         return newest_fetch_time(summarize_fetches(choose_responses(candidates)).where("landable"))
 
-    # The newest fetch is nearly always complete, and then no older body needs to be read.
-    return search(snapshot_at(responses, newest_fetch_time(responses))) or search(responses)
+    # The last day nearly always has a complete fetch, and then no older body needs to be read.
+    in_last_day = F.col("fetched_at") >= time_literal(newest_fetch_time(responses)) - hours(24)
+    return search(responses.where(in_last_day)) or search(responses)
 
 
 def land_newest_fetch(

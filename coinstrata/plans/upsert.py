@@ -12,6 +12,7 @@ from coinstrata.operators.cleaning import clean, to_staging
 from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.snapshots import WINNER_ORDER, newest_fetch_time
 from coinstrata.plans.stages import StageClock, StageResult
+from coinstrata.runtime import materialize
 from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources.tables import read_snapshots, replace_partitions
 from coinstrata.sources.warehouse import Table, Warehouse
@@ -28,18 +29,16 @@ SHOWN_COLUMNS = ("id", "fetched_at", *WINNER_ORDER, "market_cap_category")
 
 
 def _contenders(raw: DataFrame) -> DataFrame:
-    """The rows of each id's last snapshot, with ``first_fetched_at``.
+    """The rows of each id's last snapshot, with ``first_fetched_at``, and those without an id.
 
-    Only these can win, so the rest is neither cleaned nor shuffled. The lookup needs just the ids
+    No other row can win, so the rest is neither cleaned nor shuffled. The lookup needs just the ids
     that occur in several snapshots, which are few beside the long tail of a full listing.
     """
-    keyed, fetched_at = raw.where(F.col("id").isNotNull()), F.col("fetched_at")
-    spans = keyed.groupBy("id").agg(
-        F.min(fetched_at).alias("first"), F.max(fetched_at).alias("last")
-    )
+    fetched_at = F.col("fetched_at")
+    spans = raw.groupBy("id").agg(F.min(fetched_at).alias("first"), F.max(fetched_at).alias("last"))
     recurring = broadcast_if_small(spans.where(F.col("first") < F.col("last")))
     return (
-        keyed.join(recurring, "id", "left")
+        raw.join(recurring, "id", "left")
         .where(fetched_at == F.coalesce("last", fetched_at))
         .select(*raw.columns, F.coalesce("first", fetched_at).alias("first_fetched_at"))
     )
@@ -71,10 +70,12 @@ def upsert_staging(
     aside in a folder named after ``load``.
     """
     clock = StageClock("upsert")
-    unkeyed = raw.where(F.col("id").isNull()).withColumn("load", F.lit(load))
+    contenders, has_id = materialize(_contenders(raw)), F.col("id").isNotNull()
+    unkeyed = contenders.where(~has_id).select(*raw.columns, F.lit(load).alias("load"))
     replace_partitions(unkeyed, warehouse.path(UNKEYED_FOLDER), "load")
 
-    rows = to_staging(clean(_contenders(raw), run_time, rules), "fetched_at", "first_fetched_at")
+    cleaned = clean(contenders.where(has_id), run_time, rules)
+    rows = to_staging(cleaned, "fetched_at", "first_fetched_at")
     if warehouse.has(LATEST_ROWS):
         rows = rows.unionByName(warehouse.read(LATEST_ROWS), allowMissingColumns=True)
     records = warehouse.publish(LATEST_ROWS, _latest_per_asset(rows))

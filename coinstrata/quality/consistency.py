@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import parse_number
 from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.quality.constraints import numeric_cells
 from coinstrata.runtime import materialize
 from coinstrata.schemas import NUMERIC_TEXT_COLUMNS
 from coinstrata.sources.tables import read_snapshots
 
 
-def _as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw history with parsed numbers, but without the defaults that would hide a gap."""
-    parsed = {name: parse_number(F.col(name)) for name in NUMERIC_TEXT_COLUMNS}
-    return read_snapshots(spark, data_dir).withColumns(parsed)
-
-
 def _agreements(tolerance: float) -> dict[str, Column]:
     """What should hold between the columns of a row. A rule is null if a value is missing."""
 
@@ -35,9 +30,7 @@ def _agreements(tolerance: float) -> dict[str, Column]:
     }
 
 
-def check_field_consistency(
-    spark: SparkSession, data_dir: str, tolerance: float = 0.01
-) -> DataFrame:
+def count_contradictions(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Per snapshot and rule, how many rows contradict themselves by more than 1%, such as with a
     cap that is not price times supply."""
     counts = [
@@ -48,8 +41,10 @@ def check_field_consistency(
         )
         for name, holds in _agreements(tolerance).items()
     ]
+    # Parsed but not cleaned, since the default of 0 for a missing supply would break the rules.
+    parsed = {name: parse_number(F.col(name)) for name in NUMERIC_TEXT_COLUMNS}
     return (
-        _as_sent(spark, data_dir)
+        raw.withColumns(parsed)
         .groupBy("fetched_at")
         .agg(F.array(*counts).alias("rules"))
         .select("fetched_at", F.inline("rules"))
@@ -57,20 +52,21 @@ def check_field_consistency(
     )
 
 
-def check_lost_attributes(
-    spark: SparkSession, data_dir: str, least_kept: float = 0.25
-) -> DataFrame:
+def check_field_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the prices, supplies and cap within each raw row agree with one another."""
+    return count_contradictions(read_snapshots(spark, data_dir))
+
+
+def find_lost_attributes(raw: DataFrame, least_kept: float = 0.25) -> DataFrame:
     """Snapshots in which a numeric attribute has lost nearly all its values, or turned to zero.
 
     Gold does not fail on these; it reports a market of strong losses or an empty mart. An attribute
     counts as lost where it is filled less than a quarter as often as in the whole history.
     """
-    filled = [F.count_if(F.col(name) != 0).alias(name) for name in NUMERIC_TEXT_COLUMNS]
     counts = materialize(
-        _as_sent(spark, data_dir)
-        .groupBy("fetched_at")
-        .agg(F.count("*").alias("records"), *filled)
-        .unpivot(["fetched_at", "records"], None, "column_name", "filled_values")
+        numeric_cells(raw)
+        .groupBy("fetched_at", "column_name")
+        .agg(F.count("*").alias("records"), F.count_if(F.col("value") != 0).alias("filled_values"))
     )
     usual = counts.groupBy("column_name").agg(
         (F.sum("filled_values") / F.sum("records")).alias("usual_share")
@@ -80,3 +76,8 @@ def check_lost_attributes(
         .where(F.col("filled_values") < least_kept * F.col("usual_share") * F.col("records"))
         .select("fetched_at", "column_name", "records", "filled_values", "usual_share")
     )
+
+
+def check_lost_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the source did not stop sending an attribute in any snapshot."""
+    return find_lost_attributes(read_snapshots(spark, data_dir))

@@ -15,14 +15,17 @@ from coinstrata.schemas import DECLARED_TYPES, NUMERIC_TEXT_COLUMNS
 from coinstrata.sources.tables import read_snapshots, read_table
 
 
-def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_cells(raw: DataFrame) -> DataFrame:
+    """Each numeric cell as a row: ``fetched_at``, ``column_name``, ``text`` and ``value``."""
+    texts = raw.unpivot("fetched_at", list(NUMERIC_TEXT_COLUMNS), "column_name", "text")
+    return texts.withColumn("value", parse_number(F.col("text")))
+
+
+def profile_numbers(raw: DataFrame) -> DataFrame:
     """Per snapshot and numeric column: how many values were missing, parsed and rejected, and the
     range of those that parsed."""
-    texts = read_snapshots(spark, data_dir).unpivot(
-        "fetched_at", list(NUMERIC_TEXT_COLUMNS), "column_name", "text"
-    )
     return (
-        texts.withColumn("value", parse_number(F.col("text")))
+        numeric_cells(raw)
         .groupBy("fetched_at", "column_name")
         .agg(
             (F.count("*") - F.count("text")).alias("missing_values"),
@@ -34,12 +37,16 @@ def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What parsing makes of the numeric text in each snapshot, so that lost values are noticed."""
+    return profile_numbers(read_snapshots(spark, data_dir))
+
+
+def find_key_violations(cleaned: DataFrame) -> DataFrame:
     """The ids that are null or repeated within a snapshot, in staging and among its mart rows."""
     is_null = F.col("id").isNull()
     return (
-        cleaned_history(spark, data_dir)
-        .groupBy("fetched_at", "id")
+        cleaned.groupBy("fetched_at", "id")
         .agg(F.count("*").alias("staging"), F.count_if(in_mart()).alias("mart"))
         .unpivot(["fetched_at", "id"], ["staging", "mart"], "table_name", "row_count")
         .where(F.col("row_count") > F.when(is_null, 0).otherwise(1))
@@ -53,6 +60,11 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that ``id`` could be the key of staging and of the mart in every snapshot."""
+    return find_key_violations(cleaned_history(spark, data_dir))
+
+
 def null_counts(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """One row per column with its number of nulls, from a single scan."""
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in columns]
@@ -80,9 +92,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def check_rank_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_invalid_ranks(raw: DataFrame) -> DataFrame:
     """The rows with a rank of zero or less, which would pass for large caps."""
-    raw = read_snapshots(spark, data_dir).withColumn("raw_rank", F.col("market_cap_rank"))
+    raw = raw.withColumn("raw_rank", F.col("market_cap_rank"))
     return (
         clean(raw)
         .where(F.col("market_cap_rank") <= 0)
@@ -90,9 +102,13 @@ def check_rank_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_rank_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every market-cap rank is positive."""
+    return find_invalid_ranks(read_snapshots(spark, data_dir))
+
+
+def find_oversized_values(cleaned: DataFrame) -> DataFrame:
     """One row per cleaned value that exceeds the declared length or precision of its column."""
-    cleaned = cleaned_history(spark, data_dir)
     findings = [
         F.when(
             exceeds,
@@ -104,3 +120,8 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, exceeds in bounds_tests(cleaned).items()
     ]
     return cleaned.select("fetched_at", "id", F.inline(F.array_compact(F.array(*findings))))
+
+
+def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every value would survive an export in the declared types."""
+    return find_oversized_values(cleaned_history(spark, data_dir))

@@ -27,25 +27,23 @@ _HEADLINE_NUMBERS = (
 )
 
 
-def _one_response_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "api_pages")
-    return pages.responses_of(responses, pages.choose_responses(responses))
-
-
-def source_market_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_records(responses: DataFrame) -> DataFrame:
     """The typed headline attributes of every record, from the last usable answer for each page."""
     attributes = ["id", "symbol", "name", *_HEADLINE_NUMBERS, "roi", "last_updated"]
-    records = pages.read_records(_one_response_per_page(spark, data_dir), attributes)
+    records = pages.read_records(pages.one_response_per_page(responses), attributes)
     parsed = records.withColumns({name: parse_number(F.col(name)) for name in _HEADLINE_NUMBERS})
     typed = pages.with_history_types(parsed)
     return typed.withColumn("roi", F.col("roi.times")).withColumnRenamed("roi", "roi_times")
 
 
-def failed_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_market_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded pages as a table of assets, whether or not their fetches are complete."""
+    return typed_records(read_table(spark, data_dir, "api_pages"))
+
+
+def explain_failures(responses: DataFrame) -> DataFrame:
     """Each unusable response, why it failed, and whether other tries saved its page and fetch."""
-    graded = materialize(
-        pages.grade_responses(read_table(spark, data_dir, "api_pages")).drop("body")
-    )
+    graded = materialize(pages.grade_responses(responses).drop("body"))
     usable = F.col("record_count").isNotNull()
     by_page = graded.groupBy(*PAGE_KEY).agg(F.bool_or(usable).alias("recovered"))
     by_fetch = by_page.groupBy(*FETCH_KEY).agg(F.bool_and("recovered").alias("fetch_complete"))
@@ -64,14 +62,19 @@ def failed_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that went wrong, and which of them still keep a fetch from landing."""
+    return explain_failures(read_table(spark, data_dir, "api_pages"))
+
+
+def discover_attributes(responses: DataFrame) -> DataFrame:
     """Each top-level attribute and JSON type that the source has sent, how often, and when.
 
     A new row here is the first sign that an attribute was added or changed its type.
     """
     records = F.explode(parse_json_as(F.col("body"), "array<map<string, variant>>"))
     return (
-        _one_response_per_page(spark, data_dir)
+        pages.one_response_per_page(responses)
         .select("fetched_at", records.alias("record"))
         .select("fetched_at", F.explode("record").alias("attribute", "value"))
         .groupBy("attribute", json_type(F.col("value")).alias("json_type"))
@@ -83,9 +86,13 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layer_validation(
-    spark: SparkSession,
-    data_dir: str,
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema that the source really sends, to hold against the declared one."""
+    return discover_attributes(read_table(spark, data_dir, "api_pages"))
+
+
+def validate_fetches(
+    responses: DataFrame,
     staging_rows: int | None = None,
     mart_rows: int = DEFAULT_RULES.last_mart_rank,
     segment_rows: int = len(SEGMENTS),
@@ -96,7 +103,6 @@ def layer_validation(
     Unless ``staging_rows`` is given, a fetch should hold as many records as its pages asked for.
     All four checks are reported, whichever of them fail.
     """
-    responses = read_table(spark, data_dir, "api_pages")
     chosen = materialize(pages.choose_responses(responses))
     fetches = pages.summarize_fetches(chosen).where("landable")
     landed = pages.responses_of(responses, chosen.join(fetches, FETCH_KEY, "left_semi"))
@@ -128,3 +134,8 @@ def layer_validation(
         .select(*FETCH_KEY, F.inline(F.array(*checklist)))
         .withColumn("passed", F.col("actual") == F.col("expected"))
     )
+
+
+def layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each complete fetch fills staging, a mart of 50 and all three segments."""
+    return validate_fetches(read_table(spark, data_dir, "api_pages"))

@@ -15,7 +15,7 @@ from coinstrata.settings import DEFAULT_RULES
 from coinstrata.sources.tables import read_snapshots, read_table
 
 
-def check_freshness(spark: SparkSession, data_dir: str, max_age_seconds: float = 3600) -> DataFrame:
+def measure_freshness(raw: DataFrame, max_age_seconds: float = 3600) -> DataFrame:
     """Per snapshot, how long before the fetch the source had last updated its rows.
 
     A snapshot passes only if no row is stale, from the future or without a readable time.
@@ -24,8 +24,7 @@ def check_freshness(spark: SparkSession, data_dir: str, max_age_seconds: float =
     fresh_rows = F.count_if(age.between(0, max_age_seconds))
     updated_at = parse_utc_time(F.col("last_updated"))
     return (
-        read_snapshots(spark, data_dir)
-        .withColumn("age", seconds_between(updated_at, F.col("fetched_at")))
+        raw.withColumn("age", seconds_between(updated_at, F.col("fetched_at")))
         .groupBy("fetched_at")
         .agg(
             fresh_rows.alias("fresh_rows"),
@@ -38,13 +37,18 @@ def check_freshness(spark: SparkSession, data_dir: str, max_age_seconds: float =
     )
 
 
-def check_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the rows of every snapshot were at most an hour old when they were fetched."""
+    return measure_freshness(read_snapshots(spark, data_dir))
+
+
+def find_implausible_prices(raw: DataFrame, tracked: DataFrame) -> DataFrame:
     """Prices that are missing, not positive, beyond the bounds kept for the asset, or outside their
     own 24-hour range. A row is listed once, with the first of these problems."""
     prices = [
         parse_number(F.col(name)).alias(name) for name in ("current_price", "low_24h", "high_24h")
     ]
-    bounds = read_table(spark, data_dir, "tracked_assets").select(
+    bounds = tracked.select(
         F.col("asset_id").alias("id"), "min_price", "max_price"
     )
     price = F.col("current_price")
@@ -56,7 +60,7 @@ def check_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(price > F.col("max_price"), "above_bound")
         .when((price < F.col("low_24h")) | (price > F.col("high_24h")), "outside_24h_range")
     )
-    quoted = read_snapshots(spark, data_dir).select("fetched_at", "id", *prices)
+    quoted = raw.select("fetched_at", "id", *prices)
     return (
         quoted.join(bounds, "id", "left")
         .select(*quoted.columns, "min_price", "max_price", problem.alias("problem"))
@@ -64,7 +68,13 @@ def check_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every price is there and within reason."""
+    raw = read_snapshots(spark, data_dir)
+    return find_implausible_prices(raw, read_table(spark, data_dir, "tracked_assets"))
+
+
+def find_misplaced_ranks(cleaned: DataFrame) -> DataFrame:
     """Ranked assets whose place by supplied rank differs from their place by market cap.
 
     Comparing places rather than the ranks themselves means that gaps in the ranks do no harm.
@@ -79,7 +89,7 @@ def check_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Window.partitionBy("fetched_at")
     places = {name: F.rank().over(snapshot.orderBy(scores[name])).cast("long") for name in scores}
     placed = by_group_size(
-        cleaned_history(spark, data_dir),
+        cleaned,
         ["fetched_at"],
         ordinary=lambda rows: ranked(rows).withColumns(places),
         large=lambda rows: with_places(ranked(rows), ["fetched_at"], **scores),
@@ -87,12 +97,16 @@ def check_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.where(F.col("place_by_rank") != F.col("place_by_cap"))
 
 
-def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the supplied ranks follow the market caps, since the mart relies on them."""
+    return find_misplaced_ranks(cleaned_history(spark, data_dir))
+
+
+def find_shared_symbols(cleaned: DataFrame) -> DataFrame:
     """Tickers that several assets share within a snapshot, and the best-ranked of those assets."""
     leader = F.min(F.struct("rank", "id"))
     return (
-        cleaned_history(spark, data_dir)
-        .where(F.col("id").isNotNull() & F.col("symbol").isNotNull())
+        cleaned.where(F.col("id").isNotNull() & F.col("symbol").isNotNull())
         .groupBy("fetched_at", "symbol", "id")
         .agg(F.min("market_cap_rank").alias("rank"))
         .groupBy("fetched_at", "symbol")
@@ -103,3 +117,8 @@ def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("assets") > 1)
     )
+
+
+def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that are ambiguous, which matters because reports show no ids."""
+    return find_shared_symbols(cleaned_history(spark, data_dir))

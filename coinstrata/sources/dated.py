@@ -57,10 +57,11 @@ class DatedDataset:
             .save(self.path, mode="overwrite")
         )
 
-    def dates(self) -> list[date]:
-        """The dates that have a folder, in order."""
-        folders = filesystem.find(self.spark, f"{self.path}/{self.date_column}=????-??-??")
-        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+    def dates(self, holding: str = "") -> list[date]:
+        """The dates that have a folder, in order; optionally only those ``holding`` a subfolder."""
+        prefix = f"/{self.date_column}="
+        folders = filesystem.find(self.spark, f"{self.path}{prefix}????-??-??/{holding}")
+        return [date.fromisoformat(folder.rpartition(prefix)[2][:10]) for folder in folders]
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or all rows. The files of other dates are not even listed."""

@@ -85,6 +85,11 @@ def responses_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     return pages.join(broadcast_if_small(chosen.select("request_id")), "request_id", "left_semi")
 
 
+def one_response_per_page(pages: DataFrame) -> DataFrame:
+    """The last usable response of each page that has one."""
+    return responses_of(pages, choose_responses(pages))
+
+
 def _one_row_per_record(responses: DataFrame, item_type: str, *columns: str | Column) -> DataFrame:
     records = parse_json_as(F.col("body"), f"array<{item_type}>")
     exploded = responses.select("request_id", *PAGE_KEY, F.posexplode(records).alias("at", "item"))

@@ -7,7 +7,7 @@ leaves the previous table in force, and a running reader keeps its files.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,7 +122,7 @@ class Warehouse:
 
         filesystem.touch(self.spark, f"{folder.location}/{_PUBLISHED}")
         self._opened[table.name] = _version(folder.location), stored
-        self.expose(table, folder.location)
+        self.expose(table, folder.location, stored.columns)
 
         own = self._published.setdefault(table.name, [])
         own.append(folder)
@@ -133,24 +133,24 @@ class Warehouse:
     def attach(self, table: Table) -> None:
         """Give a table that another session published its SQL name, unless it has it already."""
         if not self.spark.catalog.tableExists(self.sql_name(table)):
-            self.expose(table, self._required_location(table))
+            self.expose(table, self._required_location(table), self.read(table).columns)
 
-    def expose(self, table: Table, location: str) -> None:
+    def expose(self, table: Table, location: str, columns: Sequence[str] = ()) -> None:
         """Point the table's SQL name at the Parquet data in ``location``."""
-        self.define_view(table, f"SELECT * FROM parquet.{_identifier(location)}")
+        self.define_view(table, f"SELECT * FROM parquet.{_identifier(location)}", columns)
 
-    def define_view(self, view: Table, query: str) -> None:
-        """Create or replace a described view, in one step."""
-        columns = ""
+    def define_view(self, view: Table, query: str, columns: Sequence[str] = ()) -> None:
+        """Create or replace a described view in one step. Its ``columns`` are given if known."""
+        column_list = ""
         if notes := view.column_notes:
             described = [
                 _identifier(name) + (f" COMMENT {_string(notes[name])}" if name in notes else "")
-                for name in self.spark.sql(query).columns
+                for name in columns or self.spark.sql(query).columns
             ]
-            columns = f"({', '.join(described)})"
+            column_list = f"({', '.join(described)})"
         kind = "VIEW" if self._database else "TEMPORARY VIEW"
         self.spark.sql(
-            f"CREATE OR REPLACE {kind} {self.sql_name(view)} {columns} "
+            f"CREATE OR REPLACE {kind} {self.sql_name(view)} {column_list} "
             f"COMMENT {_string(view.description)} AS {query}"
         )
 

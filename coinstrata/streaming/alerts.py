@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata.operators.crossings import earliest_per_rule, first_crossings
-from coinstrata.sources.tables import read_table, stream_table
+from coinstrata.sources.tables import read_table
 from coinstrata.sources.warehouse import Table, Warehouse
 from coinstrata.streaming.runner import BatchJob
 
@@ -18,6 +18,7 @@ class AlertStream(BatchJob):
     """Keeps one alert per triggered rule. A late tick replaces it if it was traded earlier."""
 
     name = "price_alerts"
+    table = "exchange_ticks"
 
     def __init__(self, warehouse: Warehouse, rules: DataFrame):
         super().__init__(warehouse)
@@ -29,9 +30,12 @@ class AlertStream(BatchJob):
             alerts = earliest_per_rule(alerts.unionByName(self.warehouse.read(ALERTS)))
         self.warehouse.publish(ALERTS, alerts)
 
+    def result(self) -> DataFrame:
+        """The stored alerts."""
+        return self.warehouse.read(ALERTS)
+
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks past the alert rules and return the trade that first triggered each."""
-    job = AlertStream(Warehouse.scratch(spark), read_table(spark, data_dir, "alert_rules"))
-    job.run(stream_table(spark, data_dir, "exchange_ticks"))
-    return job.warehouse.read(ALERTS)
+    rules = read_table(spark, data_dir, "alert_rules")
+    return AlertStream(Warehouse.scratch(spark), rules).run_on_files(data_dir)

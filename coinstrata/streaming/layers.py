@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from coinstrata.functions.times import utc_now
 from coinstrata.operators.cleaning import clean, to_staging
@@ -17,9 +17,9 @@ from coinstrata.schemas import INPUT_SCHEMAS, ddl
 from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources import pages
 from coinstrata.sources.pages import FETCH_KEY
-from coinstrata.sources.tables import read_if_present, replace_partitions, stream_table
+from coinstrata.sources.tables import read_if_present, replace_partitions
 from coinstrata.sources.warehouse import Warehouse
-from coinstrata.streaming.runner import BatchJob, start_stream
+from coinstrata.streaming.runner import BatchJob, StreamJob
 
 
 def _with_date(rows: DataFrame) -> DataFrame:
@@ -30,59 +30,60 @@ def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-class BronzeStream:
+class BronzeStream(StreamJob):
     """Lands the records of every usable response as it arrives, and keeps the other responses.
 
     Unlike the batch job, it does not wait for a fetch to be complete. Both stores are Spark file
     sinks, whose own logs make sure that a response is seen exactly once.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    name = "bronze"
+    table = "api_pages"
 
-    def _path(self, store: str) -> str:
-        return self.warehouse.path("streams", store, "rows")
-
-    def start(self, responses: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start one stream for each store, as ``start_stream`` describes."""
-        graded, usable = pages.grade_responses(responses), F.col("record_count").isNotNull()
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        graded, usable = pages.grade_responses(stream), F.col("record_count").isNotNull()
+        reason = pages.failure_reason().alias("reason")
         stores = {
-            "bronze_records": pages.records_to_land(graded.where(usable)),
-            "bronze_rejects": graded.where(~usable).select(
-                *responses.columns, pages.failure_reason().alias("reason")
-            ),
+            "records": pages.records_to_land(graded.where(usable)),
+            "rejects": graded.where(~usable).select(*stream.columns, reason),
         }
-        queries = []
-        for store, rows in stores.items():
-            writer = _with_date(rows).writeStream.format("parquet").partitionBy("snapshot_date")
-            writer = writer.option("path", self._path(store))
-            queries.append(start_stream(writer, self.warehouse, store, interval))
-        return queries
-
-    def run(self, responses: DataFrame, interval: str | None = None) -> None:
-        """Start both streams and wait until they end. If one fails, the other is stopped."""
-        queries = self.start(responses, interval)
-        try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+
+        def file_sink(store: str) -> DataStreamWriter:
+            writer = _with_date(stores[store]).writeStream.format("parquet")
+            return writer.partitionBy("snapshot_date").option("path", self.path(store))
+
+        return {store: file_sink(store) for store in stores}
 
     def records(self) -> DataFrame:
         """The landed records, with all attributes as text."""
         schema = ddl({**pages.LANDED_RECORD_COLUMNS, "snapshot_date": "date"})
-        return read_if_present(self.warehouse.spark, self._path("bronze_records"), schema)
+        return read_if_present(self.warehouse.spark, self.path("records"), schema)
 
     def rejects(self) -> DataFrame:
         """The unusable responses, each with its ``reason``."""
-        schema = f"{INPUT_SCHEMAS['api_pages']}, reason string, snapshot_date date"
-        return read_if_present(self.warehouse.spark, self._path("bronze_rejects"), schema)
+        schema = f"{INPUT_SCHEMAS[self.table]}, reason string, snapshot_date date"
+        return read_if_present(self.warehouse.spark, self.path("rejects"), schema)
+
+    def result(self) -> DataFrame:
+        """One row per fetch: what has landed of it, and how many of its responses were rejected."""
+        landed = self.records().select(*FETCH_KEY, "id")
+        rejected = self.rejects().select(*FETCH_KEY, "reason")
+        return (
+            landed.unionByName(rejected, allowMissingColumns=True)
+            .groupBy(*FETCH_KEY)
+            .agg(
+                F.count_if(F.col("reason").isNull()).alias("records"),
+                F.count_distinct("id").alias("distinct_ids"),
+                F.count("reason").alias("rejected_responses"),
+            )
+        )
 
 
 class _CleaningJob(BatchJob):
     """A job on raw snapshot rows. Without a ``run_time``, it stamps each batch with the clock."""
 
+    table = "market_snapshots"
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -106,6 +107,10 @@ class StagingStream(_CleaningJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         upsert_staging(self.warehouse, batch, f"batch_{batch_id}", self.run_time, self.rules)
 
+    def result(self) -> DataFrame:
+        """The main columns of each asset's latest row."""
+        return self.warehouse.read(LATEST_ROWS).select(*SHOWN_COLUMNS)
+
 
 class GoldStream(_CleaningJob):
     """Appends arriving rows to a silver history and rebuilds gold for the snapshots they touch.
@@ -139,19 +144,22 @@ class GoldStream(_CleaningJob):
             "summary": _of_batch(build_summary(silver, PER_SNAPSHOT), batch_id),
         }
 
+    def _touched(self, dates: list[date], batch_id: int) -> DataFrame:
+        """The silver rows from the batch's first to its last snapshot of each date.
+
+        With a span per date, a few late rows do not draw in the days between.
+        """
+        arrived = self.silver.read(dates).where(F.col("batch_id") == batch_id)
+        spans = arrived.groupBy("snapshot_date").agg(F.min("fetched_at"), F.max("fetched_at"))
+        in_span = "fetched_at BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
+        in_any = " OR ".join(in_span.format(first, last) for _, first, last in spans.collect())
+        return self.silver.read(dates).where(in_any)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # One span per date, so that a few late rows do not widen the search to the days between.
-        ends = F.min("fetched_at"), F.max("fetched_at")
-        spans = _with_date(batch).groupBy("snapshot_date").agg(*ends).collect()
-        if not spans:
-            return
         self.silver.write(self._silver_rows(batch, batch_id), regroup=False)
-        in_span = "fetched_at BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
-        touched = self.silver.read(day for day, _, _ in spans).where(
-            " OR ".join(in_span.format(first, last) for _, first, last in spans)
-        )
-        for name, rows in self._build(touched, batch_id).items():
-            replace_partitions(rows, self.path(name), "batch_id")
+        if dates := self.silver.dates(holding=f"batch_id={batch_id}"):
+            for name, rows in self._build(self._touched(dates, batch_id), batch_id).items():
+                replace_partitions(rows, self.path(name), "batch_id")
 
     def _revisions(self, name: str) -> DataFrame:
         return read_if_present(self.warehouse.spark, self.path(name), self._schemas[name])
@@ -162,65 +170,39 @@ class GoldStream(_CleaningJob):
         in_force = self._revisions("summary").groupBy("fetched_at").agg(latest)
         return self._revisions(name).join(in_force, in_force.columns, "left_semi").drop("batch_id")
 
-
-def bronze_overview(bronze: BronzeStream) -> DataFrame:
-    """One row per fetch: what has landed of it, and how many of its responses were rejected."""
-    landed = bronze.records().select(*FETCH_KEY, "id")
-    rejected = bronze.rejects().select(*FETCH_KEY, "reason")
-    return (
-        landed.unionByName(rejected, allowMissingColumns=True)
-        .groupBy(*FETCH_KEY)
-        .agg(
-            F.count_if(F.col("reason").isNull()).alias("records"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.count("reason").alias("rejected_responses"),
+    def result(self) -> DataFrame:
+        """One row per snapshot: its stored summary, with totals of its stored mart and segments."""
+        mart, segments = (self.model(name).groupBy("fetched_at") for name in ("mart", "segments"))
+        mart_totals = mart.agg(
+            F.count("*").alias("records_in_mart"),
+            F.sum("market_dominance_pct").alias("mart_dominance_pct"),
+        )
+        segment_totals = segments.agg(
+            F.count("*").alias("segments_count"),
+            F.count_if(F.col("segment_sentiment") == "bullish").alias("bullish_segments"),
+        )
+        return (
+            self.model("summary")
+            .join(mart_totals, "fetched_at", "left")
+            .join(segment_totals, "fetched_at", "left")
+            .fillna(0, ["records_in_mart", "segments_count", "bullish_segments"])
         )
-    )
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all responses into bronze, then count what landed and what was rejected per fetch."""
-    bronze = BronzeStream(Warehouse.scratch(spark))
-    bronze.run(stream_table(spark, data_dir, "api_pages"))
-    return bronze_overview(bronze)
+    return BronzeStream(Warehouse.scratch(spark)).run_on_files(data_dir)
 
 
 def stream_staging_upsert(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Stream the raw history into the table of latest rows and return that table."""
-    job = StagingStream(Warehouse.scratch(spark), run_time)
-    job.run(stream_table(spark, data_dir, "market_snapshots"))
-    return job.warehouse.read(LATEST_ROWS).select(*SHOWN_COLUMNS)
-
-
-def gold_overview(job: GoldStream) -> DataFrame:
-    """One row per snapshot: its stored summary, with totals of its stored mart and segments."""
-    marts = (
-        job.model("mart")
-        .groupBy("fetched_at")
-        .agg(
-            F.count("*").alias("records_in_mart"),
-            F.sum("market_dominance_pct").alias("mart_dominance_pct"),
-        )
-    )
-    segments = (
-        job.model("segments")
-        .groupBy("fetched_at")
-        .agg(
-            F.count("*").alias("segments_count"),
-            F.count_if(F.col("segment_sentiment") == "bullish").alias("bullish_segments"),
-        )
-    )
-    summaries = job.model("summary")
-    joined = summaries.join(marts, "fetched_at", "left").join(segments, "fetched_at", "left")
-    return joined.fillna(0, ["records_in_mart", "segments_count", "bullish_segments"])
+    return StagingStream(Warehouse.scratch(spark), run_time).run_on_files(data_dir)
 
 
 def stream_gold_refresh(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Stream the raw history through silver and gold, and give an overview of each snapshot."""
-    job = GoldStream(Warehouse.scratch(spark), run_time)
-    job.run(stream_table(spark, data_dir, "market_snapshots"))
-    return gold_overview(job)
+    return GoldStream(Warehouse.scratch(spark), run_time).run_on_files(data_dir)

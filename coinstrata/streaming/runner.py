@@ -1,7 +1,8 @@
-"""Starting streams so that they resume where they stopped."""
+"""What all streams share: resuming where they stopped, and reporting their progress."""
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -9,46 +10,87 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from coinstrata.sources.dated import DatedDataset
+from coinstrata.sources.tables import stream_table
 from coinstrata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
-def start_stream(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None
-) -> StreamingQuery:
-    """Start a stream that records its progress in the warehouse under ``name``.
+_POLL_SECONDS = 10
 
-    With an ``interval`` such as ``"1 minute"`` it keeps running. Without, it works off what has
-    arrived and stops.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    progress = warehouse.path("streams", name, "progress")
-    return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
-
-class BatchJob(ABC):
-    """A job that updates stored tables from one micro-batch at a time."""
+class StreamJob(ABC):
+    """A job on a stream of ``table``'s rows. It keeps all it needs in the warehouse under ``name``,
+    so any later process can resume it."""
 
     name: str
+    table: str
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Applying the latest batch again must change nothing."""
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's sinks, each under a name of its own."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far, or an overview of it."""
+
+    def path(self, *parts: str) -> str:
+        """A location in the job's own folder."""
+        return self.warehouse.path("streams", self.name, *parts)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Feed ``stream`` to ``process``, as ``start_stream`` describes."""
-        writer = stream.writeStream.foreachBatch(self.process)
-        return start_stream(writer, self.warehouse, self.name, interval)
+    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        """Start a query for each sink.
+
+        With an ``interval`` such as ``"1 minute"`` they keep running. Without, they work off what
+        has arrived and stop.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=self.path("progress", sink))
+            for sink, writer in self.writers(stream).items()
+        ]
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """Start the stream and wait until it ends."""
-        self.start(stream, interval).awaitTermination()
+        """Start the queries and log their batches until they end. If one fails, all stop."""
+        logged = dict.fromkeys(self.start(stream, interval), -1)
+        try:
+            ended = False
+            while not ended:
+                ended = all([query.awaitTermination(_POLL_SECONDS) for query in logged])
+                logged = {query: self._log_batches(query, logged[query]) for query in logged}
+        finally:
+            for query in logged:
+                query.stop()
+
+    def run_on_files(self, data_dir: str, interval: str | None = None) -> DataFrame:
+        """Run on the files of the job's input table and return the ``result``."""
+        self.run(stream_table(self.warehouse.spark, data_dir, self.table), interval)
+        return self.result()
+
+    def _log_batches(self, query: StreamingQuery, last_logged: int) -> int:
+        for batch in query.recentProgress:
+            if batch.numInputRows and batch.batchId > last_logged:
+                last_logged = batch.batchId
+                log.info("%s: batch %d took %d ms", self.name, batch.batchId, batch.batchDuration)
+                if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    log.warning("%s: rows came too late for %d closed windows", self.name, late)
+        return last_logged
+
+
+class BatchJob(StreamJob):
+    """A job that updates stored tables from one micro-batch at a time."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch. Applying the latest batch again must change nothing.
+
+        Spark reads all columns of ``batch`` each time that it is used.
+        """
 
-    def path(self, part: str) -> str:
-        """The folder of one of the job's own datasets."""
-        return self.warehouse.path("streams", self.name, part)
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"batches": stream.writeStream.foreachBatch(self.process)}
 
     def dataset(
         self, part: str, schema: str | StructType, date_column: str, *subfolders: str

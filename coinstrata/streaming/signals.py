@@ -7,36 +7,32 @@ all. Later ticks are logged, not used; ``venue_spreads`` and the feed gaps are t
 
 from __future__ import annotations
 
-import logging
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from coinstrata.analytics.venues import spreads_by_minute
 from coinstrata.functions.times import to_instant
 from coinstrata.operators.ticks import valid_ticks
 from coinstrata.runtime import no_rows
 from coinstrata.schemas import INPUT_SCHEMAS
-from coinstrata.sources.tables import read_if_present, stream_table
+from coinstrata.sources.tables import read_if_present
 from coinstrata.sources.warehouse import Warehouse
-from coinstrata.streaming.runner import start_stream
-
-log = logging.getLogger(__name__)
+from coinstrata.streaming.runner import StreamJob
 
 WAIT_FOR_LATE_TICKS = "10 minutes"
 
 
-class SignalStream(ABC):
+class SignalStream(StreamJob):
     """Windowed aggregates over the valid ticks, appended to a Parquet file sink."""
 
-    name: str
+    table = "exchange_ticks"
 
     def __init__(self, warehouse: Warehouse, wait: str = WAIT_FOR_LATE_TICKS):
         self.warehouse = warehouse
         self._wait = wait
-        self._path = warehouse.path("streams", self.name, "rows")
 
     @abstractmethod
     def detect(self, ticks: DataFrame) -> DataFrame:
@@ -46,27 +42,15 @@ class SignalStream(ABC):
         timed = valid_ticks(ticks).withColumn("event_time", to_instant(F.col("traded_at")))
         return self.detect(timed.withWatermark("event_time", self._wait))
 
-    def start(self, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start the stream, as ``start_stream`` describes."""
-        writer = self._signals_of(ticks).writeStream.format("parquet").option("path", self._path)
-        return start_stream(writer, self.warehouse, self.name, interval)
-
-    def run(self, ticks: DataFrame, interval: str | None = None) -> None:
-        """Start the stream and wait until it ends, warning of ticks that came too late."""
-        query, reported, ended = self.start(ticks, interval), -1, False
-        while not ended:
-            ended = query.awaitTermination(10)
-            for batch in query.recentProgress:
-                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-                if late and batch.batchId > reported:
-                    log.warning("%s: ticks came too late for %d closed windows", self.name, late)
-                    reported = batch.batchId
-
-    def signals(self) -> DataFrame:
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        writer = self._signals_of(stream).writeStream.format("parquet")
+        return {"signals": writer.option("path", self.path("signals"))}
+
+    def result(self) -> DataFrame:
         """All signals so far."""
         spark = self.warehouse.spark
-        schema = self._signals_of(no_rows(spark, INPUT_SCHEMAS["exchange_ticks"])).schema
-        return read_if_present(spark, self._path, schema)
+        schema = self._signals_of(no_rows(spark, INPUT_SCHEMAS[self.table])).schema
+        return read_if_present(spark, self.path("signals"), schema)
 
 
 class SpreadStream(SignalStream):
@@ -110,13 +94,9 @@ class OutageStream(SignalStream):
 
 def stream_venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks and return the spreads of the minutes that ended ten minutes ago or more."""
-    job = SpreadStream(Warehouse.scratch(spark))
-    job.run(stream_table(spark, data_dir, "exchange_ticks"))
-    return job.signals()
+    return SpreadStream(Warehouse.scratch(spark)).run_on_files(data_dir)
 
 
 def stream_venue_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks and return each time that a whole venue fell silent for over an hour."""
-    job = OutageStream(Warehouse.scratch(spark))
-    job.run(stream_table(spark, data_dir, "exchange_ticks"))
-    return job.signals()
+    return OutageStream(Warehouse.scratch(spark)).run_on_files(data_dir)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from coinstrata.functions.times import floor_time, hour_number, hours, seconds_between
 from coinstrata.operators.ticks import valid_ticks
 from coinstrata.sources.dated import dates_in
-from coinstrata.sources.tables import stream_table
 from coinstrata.sources.warehouse import Warehouse
 from coinstrata.streaming.runner import BatchJob
 from coinstrata.streaming.tick_state import DailySheets, TickLedger, batch_dataset, filed_under
@@ -36,6 +35,7 @@ class CandleStream(BatchJob):
     """Price candles per asset over all venues, revised whenever a late tick arrives."""
 
     name = "candles"
+    table = "exchange_ticks"
 
     def __init__(self, warehouse: Warehouse, minutes: int = 5):
         super().__init__(warehouse)
@@ -72,7 +72,7 @@ class CandleStream(BatchJob):
             )
         )
 
-    def candles(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The stored candles. ``avg_price`` is weighted by quantity."""
         return self._candles.read().drop("trade_date")
 
@@ -86,6 +86,7 @@ class VolumeSpikeStream(BatchJob):
     """
 
     name = "volume_spikes"
+    table = "exchange_ticks"
 
     def __init__(self, warehouse: Warehouse, factor: float = 5):
         super().__init__(warehouse)
@@ -139,7 +140,7 @@ class VolumeSpikeStream(BatchJob):
             .agg(F.min("first_hour").alias("first_hour"), F.collect_list(spike).alias("findings"))
         )
 
-    def spikes(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The stored spikes."""
         return self._sheets.findings()
 
@@ -152,6 +153,7 @@ class FeedGapStream(BatchJob):
     """
 
     name = "feed_gaps"
+    table = "exchange_ticks"
     _FEED = ("asset_id", "venue")
 
     def __init__(self, warehouse: Warehouse):
@@ -199,27 +201,21 @@ class FeedGapStream(BatchJob):
             revised,
         )
 
-    def gaps(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The stored gaps, each between two neighbouring trades."""
         return self._sheets.findings()
 
 
 def stream_tick_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks into five-minute candles and return the candles."""
-    job = CandleStream(Warehouse.scratch(spark))
-    job.run(stream_table(spark, data_dir, "exchange_ticks"))
-    return job.candles()
+    return CandleStream(Warehouse.scratch(spark)).run_on_files(data_dir)
 
 
 def stream_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks and return the hours with over five times the usual turnover."""
-    job = VolumeSpikeStream(Warehouse.scratch(spark))
-    job.run(stream_table(spark, data_dir, "exchange_ticks"))
-    return job.spikes()
+    return VolumeSpikeStream(Warehouse.scratch(spark)).run_on_files(data_dir)
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks and return each silence of more than an hour for an asset on a venue."""
-    job = FeedGapStream(Warehouse.scratch(spark))
-    job.run(stream_table(spark, data_dir, "exchange_ticks"))
-    return job.gaps()
+    return FeedGapStream(Warehouse.scratch(spark)).run_on_files(data_dir)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coinstrata.operators.skew import GROUP_LIMIT_SETTING
+from coinstrata.runtime import LOW_OVERHEAD_SETTINGS
 from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.sources.warehouse import Warehouse
 from tests.odd_market import write_odd_market
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=LOW_OVERHEAD_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")

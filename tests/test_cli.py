@@ -10,7 +10,7 @@ import pytest
 from coinstrata.catalog import QUERIES
 from coinstrata.cli import main
 from coinstrata.sources.database import Database
-from tests.tables import record
+from tests.tables import at, record, snapshot, write_table
 
 
 @pytest.fixture
@@ -48,6 +48,8 @@ def test_each_stage_runs_alone_and_fails_without_its_input(run, folders, tmp_pat
         assert (code, result["status"]) == (1, "failed")
     for words, records in (
         (("bronze", *data), 2),
+        (("check", *data), 2),
+        (("history", *data), 2),
         (("silver",), 2),
         (("gold",), 1),
         (("upsert",), 2),
@@ -62,7 +64,7 @@ def test_each_stage_runs_alone_and_fails_without_its_input(run, folders, tmp_pat
     """
     run("sql", statement, *warehouse, "--output", tmp_path / "answer")
     assert pq.read_table(tmp_path / "answer").to_pylist() == [
-        {"id": "alpha", "market_dominance_pct": 75, "entries": 6, "total": 40}
+        {"id": "alpha", "market_dominance_pct": 75, "entries": 8, "total": 40}
     ]
 
 
@@ -73,6 +75,14 @@ def test_a_whole_run_signals_its_outcome(run, folders):
     assert run("run", *data, *warehouse, "--currency", "eur")[0] == 1
 
 
+def test_the_check_fails_on_a_broken_constraint(run, tmp_path):
+    data_dir = write_table(tmp_path, "market_snapshots", snapshot(at(), record("zero", rank=0)))
+    options = ("--history", tmp_path / "market_snapshots.parquet", "--warehouse", tmp_path / "out")
+    code, (result,) = run("check", "--data", data_dir, *options)
+    assert code == 1
+    assert "'check_rank_valid': 1" in result["error_message"]
+
+
 def test_a_loose_file_can_go_through_staging_into_a_database(spark, run, tmp_path, monkeypatch):
     listed = record("alpha") | dict.fromkeys(
         ["total_volume", "high_24h", "low_24h", "total_supply", "max_supply", "ath"]
@@ -95,7 +105,7 @@ def test_a_loose_file_can_go_through_staging_into_a_database(spark, run, tmp_pat
         "mart-history",
         "archive",
         "append-reports",
-        "stream gaps",
+        "stream feed_gaps",
     ],
 )
 def test_history_commands_write_to_the_warehouse(run, odd_dir, tmp_path, command):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinstrata.operators import ordered, skew
+from coinstrata.operators.as_of import join_as_of
 from coinstrata.operators.components import connected_components
 from coinstrata.operators.crossings import first_crossings
-from coinstrata.operators.joins import broadcast_if_small, join_as_of
+from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.medians import aggregate_with_medians
 from coinstrata.operators.smoothing import with_exponential_averages
 from coinstrata.sources.tables import read_table

@@ -5,20 +5,13 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coinstrata.plans.upsert import LATEST_ROWS, SHOWN_COLUMNS
 from coinstrata.settings import DEFAULT_RUN_TIME
 from coinstrata.sources.dated import DatedDataset
-from coinstrata.sources.tables import read_table, stream_table
+from coinstrata.sources.tables import read_table
 from coinstrata.sources.warehouse import Warehouse
 from coinstrata.streaming import layers
-from coinstrata.streaming.alerts import ALERTS, AlertStream
-from coinstrata.streaming.layers import (
-    BronzeStream,
-    GoldStream,
-    StagingStream,
-    bronze_overview,
-    gold_overview,
-)
+from coinstrata.streaming.alerts import AlertStream
+from coinstrata.streaming.layers import BronzeStream, GoldStream, StagingStream
 from coinstrata.streaming.signals import OutageStream, SpreadStream
 from coinstrata.streaming.ticks import CandleStream, FeedGapStream, VolumeSpikeStream
 from tests.comparing import assert_matches_sql
@@ -27,12 +20,11 @@ from tests.tables import at, record, snapshot, table_rows, tick, values, write_t
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
+def deliver(tmp_path):
     """Add a file of rows to an inbox and let a job, started anew, work it off."""
 
-    def run(job, table, rows):
-        inbox = write_table(tmp_path / "inbox", table, rows)
-        job.run(stream_table(spark, inbox, table))
+    def run(job, rows):
+        job.run_on_files(write_table(tmp_path / "inbox", job.table, rows))
 
     return run
 
@@ -42,9 +34,9 @@ def replay(deliver, odd_dir):
     """Deliver an odd table in four batches, a tenth of its rows out of time order. The second batch
     stops at the given step first, and an empty batch follows its restart."""
 
-    def run(job, table, time, stop=None):
+    def run(job, time, stop=None):
         chance, batches = random.Random(0), [[], [], [], []]
-        rows = sorted(table_rows(odd_dir, table), key=lambda row: row[time])
+        rows = sorted(table_rows(odd_dir, job.table), key=lambda row: row[time])
         for position, row in enumerate(rows):
             in_order = position * 4 // len(rows)
             out_of_order = chance.choice([0, 3]) if chance.random() < 0.1 else None
@@ -52,42 +44,42 @@ def replay(deliver, odd_dir):
         for number, batch in enumerate(batches):
             if stop and number == 1:
                 with stop_at(*stop), pytest.raises(StreamingQueryException, match="stopped at"):
-                    deliver(job, table, batch)
+                    deliver(job, batch)
                 batch = []
-            deliver(job, table, batch)
+            deliver(job, batch)
 
     return run
 
 
 def test_bronze(warehouse, replay, odd_dir):
     job = BronzeStream(warehouse)
-    replay(job, "api_pages", "received_at")
-    assert_matches_sql(bronze_overview(job), "stream_bronze_ingest", odd_dir)
+    replay(job, "received_at")
+    assert_matches_sql(job.result(), "stream_bronze_ingest", odd_dir)
     assert set(values(job.rejects(), "reason")) == {"timeout", "http_error", "bad_body"}
 
 
 def test_staging(warehouse, replay, odd_dir):
-    replay(StagingStream(warehouse), "market_snapshots", "fetched_at", (Warehouse, "expose"))
-    latest = warehouse.read(LATEST_ROWS).select(*SHOWN_COLUMNS)
-    assert_matches_sql(latest, "stream_staging_upsert", odd_dir)
+    job = StagingStream(warehouse)
+    replay(job, "fetched_at", (Warehouse, "expose"))
+    assert_matches_sql(job.result(), "stream_staging_upsert", odd_dir)
 
 
 def test_gold(warehouse, replay, odd_dir):
     job = GoldStream(warehouse, DEFAULT_RUN_TIME)
-    replay(job, "market_snapshots", "fetched_at", (layers, "replace_partitions", 2))
-    assert_matches_sql(gold_overview(job), "stream_gold_refresh", odd_dir)
+    replay(job, "fetched_at", (layers, "replace_partitions", 2))
+    assert_matches_sql(job.result(), "stream_gold_refresh", odd_dir)
     assert_matches_sql(job.model("mart"), "mart_history", odd_dir)
 
 
 def test_a_late_row_revises_only_its_snapshot_and_all_models_at_once(spark, warehouse, deliver):
     job = GoldStream(warehouse, DEFAULT_RUN_TIME)
     same_day = snapshot(at(), record("a", cap=30)) + snapshot(at(hours=1), record("a"))
-    deliver(job, "market_snapshots", same_day)
+    deliver(job, same_day)
     with stop_at(layers, "replace_partitions", 3), pytest.raises(StreamingQueryException):
-        deliver(job, "market_snapshots", snapshot(at(), record("late", rank=70, cap=10)))
+        deliver(job, snapshot(at(), record("late", rank=70, cap=10)))
     assert values(job.model("mart"), "market_dominance_pct") == [100, 100]
 
-    deliver(job, "market_snapshots", [])
+    deliver(job, [])
     assert values(job.model("mart"), "market_dominance_pct") == [75, 100]
     revised = spark.read.parquet(job.path("summary")).where("batch_id > 0")
     assert values(revised, "fetched_at", "total_cryptocurrencies") == [(at(), 2)]
@@ -95,61 +87,61 @@ def test_a_late_row_revises_only_its_snapshot_and_all_models_at_once(spark, ware
 
 def test_candles(warehouse, replay, odd_dir):
     job = CandleStream(warehouse)
-    replay(job, "exchange_ticks", "traded_at", (DatedDataset, "write", 3))
-    assert_matches_sql(job.candles(), "stream_tick_candles", odd_dir)
+    replay(job, "traded_at", (DatedDataset, "write", 3))
+    assert_matches_sql(job.result(), "stream_tick_candles", odd_dir)
 
 
 def test_volume_spikes(warehouse, replay, odd_dir):
     job = VolumeSpikeStream(warehouse)
-    replay(job, "exchange_ticks", "traded_at", (DatedDataset, "write", 3))
-    assert_matches_sql(job.spikes(), "stream_volume_spikes", odd_dir)
+    replay(job, "traded_at", (DatedDataset, "write", 3))
+    assert_matches_sql(job.result(), "stream_volume_spikes", odd_dir)
 
 
 def test_feed_gaps(warehouse, replay, odd_dir):
     job = FeedGapStream(warehouse)
-    replay(job, "exchange_ticks", "traded_at", (DatedDataset, "write", 2))
-    assert_matches_sql(job.gaps(), "stream_feed_gaps", odd_dir)
+    replay(job, "traded_at", (DatedDataset, "write", 2))
+    assert_matches_sql(job.result(), "stream_feed_gaps", odd_dir)
 
 
 def test_alerts(spark, warehouse, replay, odd_dir):
     job = AlertStream(warehouse, read_table(spark, odd_dir, "alert_rules"))
-    replay(job, "exchange_ticks", "traded_at", (Warehouse, "expose"))
-    assert_matches_sql(warehouse.read(ALERTS), "stream_price_alerts", odd_dir)
+    replay(job, "traded_at", (Warehouse, "expose"))
+    assert_matches_sql(job.result(), "stream_price_alerts", odd_dir)
 
 
 def test_late_ticks_reveal_and_withdraw_a_spike_on_another_day(warehouse, deliver):
     job = VolumeSpikeStream(warehouse)
     surge = tick(2, at(10, hours=5), quantity=10)
-    deliver(job, "exchange_ticks", [tick(1, at(10)), surge])
-    assert job.spikes().isEmpty()
-    deliver(job, "exchange_ticks", [tick(3, at(0))])
-    deliver(job, "exchange_ticks", [surge])
-    assert values(job.spikes(), "hour_start", "turnover") == [(at(10, hours=5), 100)]
-    deliver(job, "exchange_ticks", [tick(4, at(9, hours=5), quantity=1000)])
-    assert job.spikes().isEmpty()
+    deliver(job, [tick(1, at(10)), surge])
+    assert job.result().isEmpty()
+    deliver(job, [tick(3, at(0))])
+    deliver(job, [surge])
+    assert values(job.result(), "hour_start", "turnover") == [(at(10, hours=5), 100)]
+    deliver(job, [tick(4, at(9, hours=5), quantity=1000)])
+    assert job.result().isEmpty()
 
 
 def test_a_gap_spans_silent_days_and_a_batch_leaves_earlier_days_alone(warehouse, deliver):
     job = FeedGapStream(warehouse)
-    deliver(job, "exchange_ticks", [tick(1, at(0)), tick(2, at(3), venue="south")])
+    deliver(job, [tick(1, at(0)), tick(2, at(3), venue="south")])
     before = files_below(warehouse.root)
-    deliver(job, "exchange_ticks", [tick(3, at(9)), tick(4, at(9, hours=2))])
+    deliver(job, [tick(3, at(9)), tick(4, at(9, hours=2))])
     assert before.items() <= files_below(warehouse.root).items()
-    assert values(job.gaps(), "gap_start", "gap_end") == [(at(0), at(9)), (at(9), at(9, hours=2))]
-    deliver(job, "exchange_ticks", [tick(5, at(5)), tick(6, at(9, hours=1))])
-    assert values(job.gaps(), "gap_start", "gap_end") == [(at(0), at(5)), (at(5), at(9))]
+    assert values(job.result(), "gap_start", "gap_end") == [(at(0), at(9)), (at(9), at(9, hours=2))]
+    deliver(job, [tick(5, at(5)), tick(6, at(9, hours=1))])
+    assert values(job.result(), "gap_start", "gap_end") == [(at(0), at(5)), (at(5), at(9))]
 
 
 def test_a_spread_waits_for_late_ticks_and_is_then_final(warehouse, deliver, caplog):
     job = SpreadStream(warehouse)
-    deliver(job, "exchange_ticks", [tick(1, at(), price=100.0), tick(2, at(minutes=9))])
-    assert job.signals().isEmpty()
+    deliver(job, [tick(1, at(), price=100.0), tick(2, at(minutes=9))])
+    assert job.result().isEmpty()
     in_time = tick(3, at(seconds=5), price=102.0, venue="south")
-    deliver(job, "exchange_ticks", [in_time, in_time, tick(4, at(minutes=11))])
+    deliver(job, [in_time, in_time, tick(4, at(minutes=11))])
     assert "too late" not in caplog.text
-    deliver(job, "exchange_ticks", [tick(5, at(seconds=9), price=1.0, venue="east")])
+    deliver(job, [tick(5, at(seconds=9), price=1.0, venue="east")])
     assert "too late" in caplog.text
-    found = values(job.signals(), "minute_start", "buy_venue", "sell_venue", "spread_pct")
+    found = values(job.result(), "minute_start", "buy_venue", "sell_venue", "spread_pct")
     assert found == [(at(), "north", "south", 2)]
 
 
@@ -158,9 +150,9 @@ def test_an_outage_is_reported_while_it_lasts_and_only_once(warehouse, deliver):
         return [tick(minute, at(minutes=minute), venue=venue) for minute in minutes]
 
     job = OutageStream(warehouse)
-    deliver(job, "exchange_ticks", trades("south", 0, 20) + trades("north", 30, 90))
-    assert job.signals().isEmpty()
+    deliver(job, trades("south", 0, 20) + trades("north", 30, 90))
+    assert job.result().isEmpty()
     for later in (trades("north", 91), trades("south", 100, 140)):
-        deliver(job, "exchange_ticks", later)
-        found = values(job.signals(), "venue", "active_since", "silent_since", "active_minutes")
+        deliver(job, later)
+        found = values(job.result(), "venue", "active_since", "silent_since", "active_minutes")
         assert found == [("south", at(), at(minutes=20), 2)]
