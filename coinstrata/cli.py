@@ -1,7 +1,7 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
-A job prints each stage's result as a line of JSON, adds it to the run log, and exits with 1 if a
-stage failed.
+A stage prints its result as a line of JSON and adds it to the run log. A command that fails exits
+with 1.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ _OPTIONS = {
     "--copies": dict(choices=FORMAT_CHOICES, default="both", help="formats to land"),
     "--format": dict(choices=RAW_FORMATS, default="json"),
     "--table": dict(default=STAGING.name, help="database table to replace"),
-    "--url-template": dict(required=True, help="URL with {vs_currency}, {page} and {per_page}"),
+    "--url": dict(required=True, help="base URL of the API, or a template that holds {page}"),
     "--pages": dict(type=int, default=1),
     "--per-page": dict(type=int, default=100),
     "--rate": dict(type=float, default=50, help="most requests per minute"),
@@ -149,22 +149,13 @@ def _newest_snapshot(warehouse: Warehouse, args: Arguments) -> tuple[DataFrame,
     return BronzeStore(warehouse).newest(args.currency, args.as_of)
 
 
-@_command(
-    "fetch",
-    "--data",
-    "--url-template",
-    "--currency",
-    "--pages",
-    "--per-page",
-    "--rate",
-    "--run-time",
-)
+@_command("fetch", "--data", "--url", "--currency", "--pages", "--per-page", "--rate", "--run-time")
 def _fetch(spark: SparkSession, args: Arguments) -> int:
     """Request the market listing and record the answers; fails if a page is unusable."""
     responses = record_fetch(
         spark,
         args.data,
-        args.url_template,
+        args.url,
         args.run_time or utc_now(),
         currencies=args.currency.split(","),
         pages=args.pages,

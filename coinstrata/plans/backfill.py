@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.times import month_label
+from coinstrata.functions.times import month_label, time_literal
 from coinstrata.operators.cleaning import clean, to_staging
 from coinstrata.operators.gold import in_segment
 from coinstrata.plans.stages import StageClock, StageResult
@@ -30,8 +30,21 @@ def _history_rows(raw: DataFrame, run_time: datetime, rules: MarketRules) -> Dat
     return to_staging(clean(raw, run_time, rules), "fetched_at", "snapshot_month")
 
 
-def _checked_month(month: str) -> str:
-    return f"{datetime.strptime(month, '%Y-%m'):%Y-%m}"
+def in_months(first: str | None, last: str | None) -> Column:
+    """Whether a row was fetched from month ``first`` to ``last``; ``None`` leaves that end open.
+
+    The filter compares ``fetched_at`` itself, so the scan can skip the files of other months.
+    """
+
+    def start(month: str) -> Column:
+        return time_literal(datetime.strptime(month, "%Y-%m"))
+
+    condition = F.lit(True)
+    if first is not None:
+        condition &= F.col("fetched_at") >= start(first)
+    if last is not None:
+        condition &= F.col("fetched_at") < start(last) + F.make_ym_interval(months=F.lit(1))
+    return condition
 
 
 def backfill_history(
@@ -48,16 +61,12 @@ def backfill_history(
     """Clean the months from ``first_month`` to ``last_month`` (``yyyy-MM``; by default all).
 
     A finished month carries a marker with its row count. It is skipped unless rows have arrived
-    for it since or ``redo`` is set; then it is replaced, and other months stay as they are. Each
-    pass scans ``raw`` once, and a stop loses at most the pass that was running.
+    for it since or ``redo`` is set; then it is replaced, and other months stay as they are. A
+    stop loses at most the pass that was running.
     """
     clock = StageClock("backfill")
     spark, path, month = warehouse.spark, warehouse.path(HISTORY_FOLDER), F.col("snapshot_month")
-    raw = _with_month(raw)
-    if first_month is not None:
-        raw = raw.where(month >= _checked_month(first_month))
-    if last_month is not None:
-        raw = raw.where(month <= _checked_month(last_month))
+    raw = _with_month(raw.where(in_months(first_month, last_month)))
 
     sizes = dict(raw.groupBy(month).count().collect())
     markers = {name: f"{path}/snapshot_month={name}/_FINISHED_{sizes[name]}" for name in sizes}
@@ -65,8 +74,8 @@ def backfill_history(
         name for name in sorted(sizes) if redo or not filesystem.exists(spark, markers[name])
     ]
     for months in batched(pending, months_per_pass):
-        rows = _history_rows(raw.where(month.isin(*months)), run_time, rules)
-        replace_partitions(rows, path, "snapshot_month")
+        rows = raw.where(in_months(months[0], months[-1]) & month.isin(*months))
+        replace_partitions(_history_rows(rows, run_time, rules), path, "snapshot_month")
         for name in months:
             filesystem.touch(spark, markers[name])
     return clock.succeeded(sum(map(sizes.get, pending)), target=path, months=pending)

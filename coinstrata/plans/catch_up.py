@@ -1,4 +1,4 @@
-"""Catching up on scheduled runs: every fetch is a run, and each stage handles all runs at once.
+"""Catching up on scheduled runs: every fetch is a run, and a stage handles many runs at once.
 
 The stage log is the record of what is done. A stage writes the output of its open runs to a new
 folder and only then logs them, naming that folder as their target. After a stop, logged work is
@@ -7,14 +7,14 @@ skipped, and a folder that no entry names is never read.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.times import time_literal, utc_now
+from coinstrata.functions.times import day_start, time_literal, utc_now
 from coinstrata.operators.cleaning import clean, to_staging
 from coinstrata.operators.gold import PER_SNAPSHOT, build_mart, build_segments
 from coinstrata.operators.joins import broadcast_if_small
@@ -36,6 +36,9 @@ _LOG_SCHEMA = (
 )
 _MADE_CURRENT = "_MADE_CURRENT"
 
+# About a terabyte of full pages. A stop repeats at most one stage of one such pass.
+RESPONSES_PER_PASS = 5_000_000
+
 Build = Callable[[DataFrame, list[str]], DataFrame]
 Judge = Callable[[DataFrame], DataFrame]
 
@@ -66,16 +69,17 @@ class CatchUp:
         """One entry per run and finished stage. Targets are relative to the warehouse."""
         return read_if_present(self._spark, self._log_path, _LOG_SCHEMA)
 
-    def run(self, responses: DataFrame) -> StageResult:
+    def run(self, responses: DataFrame, per_pass: int = RESPONSES_PER_PASS) -> StageResult:
         """Do whatever is not logged yet, then publish the newest good output of each stage.
 
         A run that fails is an entry in the log, not an error. The result counts all entries.
         """
         clock = StageClock("catch_up")
-        self.land(responses)
-        self.clean()
-        self.build_marts()
-        self.build_segments()
+        for some_days in _passes(self._unlogged(responses), per_pass):
+            self.land(some_days)
+            self.clean()
+            self.build_marts()
+            self.build_segments()
         self.make_current()
         entries = dict(self.log().groupBy("status").count().collect())
         return clock.succeeded(sum(entries.values()), target=self._log_path, entries=entries)
@@ -83,8 +87,7 @@ class CatchUp:
     def land(self, responses: DataFrame) -> None:
         """Bronze: land the fetches without an entry. An incomplete or empty one fails."""
         clock = StageClock("bronze")
-        logged = self._entries("bronze")
-        new = responses.where(self._in_currency).join(logged, "fetched_at", "left_anti")
+        new = self._unlogged(responses)
         if new.isEmpty():
             return
         fetches = self._bronze.land(new)
@@ -162,6 +165,10 @@ class CatchUp:
     def _entries(self, stage: str) -> DataFrame:
         return self.log().where(F.col("stage") == stage)
 
+    def _unlogged(self, responses: DataFrame) -> DataFrame:
+        own = responses.where(self._in_currency)
+        return own.join(self._entries("bronze"), "fetched_at", "left_anti")
+
     def _staging_of(self, runs: DataFrame, sources: list[str]) -> DataFrame:
         # A folder may also hold a run that a stop kept from being logged there.
         def logged_in(source: str) -> DataFrame:
@@ -211,6 +218,17 @@ class CatchUp:
         entries.write.parquet(self._log_path, mode="append")
 
 
+def _passes(responses: DataFrame, per_pass: int) -> Iterator[DataFrame]:
+    """The responses in time order, as many whole days at a time as ``per_pass`` allows."""
+    fetched_at, taken = F.col("fetched_at"), 0
+    for midnight, count in sorted(responses.groupBy(day_start(fetched_at)).count().collect()):
+        if taken and taken + count > per_pass:
+            yield responses.where(fetched_at < time_literal(midnight))
+            responses, taken = responses.where(fetched_at >= time_literal(midnight)), 0
+        taken += count
+    yield responses
+
+
 def _no_error() -> Column:
     return F.lit(None).cast("string").alias("error")
 

@@ -29,6 +29,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PER_PAGE = 250
 
+# The request for one page: largest caps first, with the price changes over three periods.
+_PAGE_REQUEST = (
+    "/coins/markets?vs_currency={vs_currency}&order=market_cap_desc&per_page={per_page}"
+    "&page={page}&sparkline=false&price_change_percentage=24h,7d,30d"
+)
+
+
+def page_url_template(address: str) -> str:
+    """The standard request below an API's base address, unless that holds ``{page}`` itself."""
+    return address if "{page}" in address else address.rstrip("/") + _PAGE_REQUEST
+
 
 def _request(url: str, timeout: float) -> tuple[int | None, str | None]:
     try:
@@ -98,7 +109,7 @@ def next_request_id(spark: SparkSession, data_dir: str) -> int:
 def record_fetch(
     spark: SparkSession,
     data_dir: str,
-    url_template: str,
+    address: str,
     fetched_at: datetime,
     *,
     currencies: Sequence[str] = ("usd",),
@@ -110,9 +121,9 @@ def record_fetch(
 ) -> DataFrame:
     """Request the listing, append the responses to ``api_pages`` and return that fetch's rows.
 
-    ``url_template`` holds ``{vs_currency}``, ``{page}`` and ``{per_page}``. At most ``connections``
-    requests run at a time, paced to the source's rate limit. Calling again with the same
-    ``fetched_at`` records a second try.
+    ``address`` is the API's base URL, or a template with ``{vs_currency}``, ``{page}`` and
+    ``{per_page}``. At most ``connections`` requests run at a time, paced to the source's rate
+    limit. Calling again with the same ``fetched_at`` records a second try.
     """
     if not 1 <= per_page <= MAX_PER_PAGE or pages < 1 or connections < 1 or not currencies:
         raise ValueError(f"ask for a currency and at least one page of 1 to {MAX_PER_PAGE} records")
@@ -121,7 +132,7 @@ def record_fetch(
 
     spark.dataSource.register(MarketListing)
     responses = spark.read.format(MarketListing.name()).load(
-        url_template=url_template,
+        url_template=page_url_template(address),
         fetched_at=fetched_at.isoformat(),
         currencies=",".join(currencies),
         pages=pages,

@@ -15,22 +15,8 @@ ASSETS = ["alpha", "Alpha", "alpha ", "", "\uff5e", "\U0001f680", "x" * 101] + [
     f"coin-{number:02d}" for number in range(17)
 ]
 ODD_NUMBERS = [
-    *(
-        None,
-        "",
-        " ",
-        "n/a",
-        "NaN",
-        "inf",
-        "Infinity",
-        "1,000",
-        "1d",
-        "0x1p3",
-        "1e",
-        ".",
-        "+",
-        "1 2",
-    ),
+    *(None, "", " ", "n/a", "NaN", "inf", "Infinity"),
+    *("1,000", "1d", "0x1p3", "1e", ".", "+", "1 2"),
     *("1e999", "\u0663", "7\u00a0", "5\x0b", "\t12.5\r\n", "+.5", "5.", "1E3", "0", "-3", "1e-2"),
 ]
 HUGE_NUMBERS = ["2e23", "2.82879384806159e17", "9.999999999999999e27", "1e28", "1e300", "0.005"]

@@ -34,9 +34,7 @@ def folders(run, tmp_path):
         json.dumps([record("alpha", 1, cap=30), record("tail", 70, cap=10)])
     )
     data = ("--data", tmp_path / "data")
-    code, (fetch,) = run(
-        "fetch", *data, "--url-template", f"{tmp_path.as_uri()}/{{vs_currency}}-{{page}}"
-    )
+    code, (fetch,) = run("fetch", *data, "--url", f"{tmp_path.as_uri()}/{{vs_currency}}-{{page}}")
     assert (code, fetch["records"]) == (0, 2)
     return data, ("--warehouse", tmp_path / "warehouse")
 

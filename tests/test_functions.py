@@ -70,9 +70,8 @@ def test_decimals_come_from_the_shortest_form(spark, precision, scale):
         return rounded if rounded.copy_abs() < 10 ** (precision - scale) else None
 
     wanted = [expected(value) for value in doubles]
-    assert apply(
-        spark, lambda value: numbers.to_decimal(value, precision, scale), doubles
-    ) == wanted
+    converted = apply(spark, lambda value: numbers.to_decimal(value, precision, scale), doubles)
+    assert converted == wanted
     fits = apply(spark, lambda value: numbers.fits_decimal(value, precision, scale), doubles)
     assert fits == [value is not None for value in wanted]
 
@@ -96,6 +95,7 @@ def test_only_exact_real_utc_times_parse(spark):
     [
         (times.time_stamp, "20250309_023000"),
         (times.month_label, "2025-03"),
+        (lambda time: F.unix_micros(times.to_instant(time)), 1_741_487_400_000_250),
         (lambda time: times.floor_time(time, 20), datetime(2025, 3, 9, 2, 20)),
         (
             lambda time: times.seconds_between(times.day_start(time), time + times.hours(2)),
@@ -128,11 +128,8 @@ def test_json_checks_agree_with_a_strict_parser(spark):
     texts += [document[:end] for end in range(len(document))]
     for _ in range(2000):
         cut = chance.randrange(len(document) + 1)
-        texts.append(
-            document[:cut] + chance.choice(["", *'[]{},:"\\\' 0e\t']) + document[
-                cut + chance.randrange(3) :
-            ]
-        )
+        inserted = chance.choice(["", *"[]{},:\"\\' 0e\t"])
+        texts.append(document[:cut] + inserted + document[cut + chance.randrange(3) :])
 
     def parsed(value):
         try:

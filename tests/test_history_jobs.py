@@ -6,13 +6,14 @@ import pytest
 
 from coinstrata.analytics.market import mart_history
 from coinstrata.plans import mart_layout
-from coinstrata.plans.backfill import backfill_history, read_cleaned_history
+from coinstrata.plans.backfill import backfill_history, in_months, read_cleaned_history
 from coinstrata.plans.quarantine import ACCEPTED, QUARANTINE, load_with_quarantine
 from coinstrata.plans.raw_archive import ARCHIVE_SCHEMA, archive_history
 from coinstrata.plans.upsert import LATEST_ROWS, UNKEYED_FOLDER, upsert_staging
 from coinstrata.schemas import STAGING_COLUMNS
 from coinstrata.sources import filesystem
 from coinstrata.sources.raw_files import read_raw
+from coinstrata.sources.tables import read_snapshots
 from tests.comparing import physical_plan
 from tests.faults import Stopped, stop_at
 from tests.tables import at, frame, record, snapshot, values
@@ -30,9 +31,8 @@ def raw(warehouse, rows):
 
 def backfill(warehouse, run_day, rows=THREE_MONTHS, **options):
     """The months that a backfill writes."""
-    return backfill_history(
-        warehouse, raw(warehouse, rows), at(run_day), **options
-    ).details["months"]
+    result = backfill_history(warehouse, raw(warehouse, rows), at(run_day), **options)
+    return result.details["months"]
 
 
 def test_a_restarted_backfill_skips_finished_months(warehouse):
@@ -46,14 +46,19 @@ def test_a_restarted_backfill_skips_finished_months(warehouse):
 
 def test_redoing_a_month_or_a_late_row_replaces_only_that_month(warehouse):
     backfill(warehouse, 50)
-    assert backfill(
-        warehouse, 51, first_month="2025-2", last_month="2025-02", redo=True
-    ) == ["2025-02"]
+    redone = backfill(warehouse, 51, first_month="2025-2", last_month="2025-02", redo=True)
+    assert redone == ["2025-02"]
     assert backfill(warehouse, 52, THREE_MONTHS + snapshot(at(0), record("late"))) == ["2025-01"]
     stored = values(read_cleaned_history(warehouse), "id", "processed_at")
     assert stored == [("a", at(52)), ("b", at(51)), ("c", at(50)), ("late", at(52))]
 
 
+def test_a_range_of_months_reaches_the_scan(spark, sample_dir):
+    plan = physical_plan(read_snapshots(spark, sample_dir).where(in_months("2024-11", "2024-12")))
+    assert "GreaterThanOrEqual(fetched_at,2024-11-01T00:00)" in plan
+    assert "LessThan(fetched_at,2025-01-01T00:00)" in plan
+
+
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, warehouse):
     older = raw(warehouse, snapshot(at(0), record("kept"), record("updated")))
     newer = raw(
@@ -75,9 +80,8 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, warehouse):
             ("updated", None, at(0)),
         ]
     assert set(STAGING_COLUMNS) <= set(warehouse.read(LATEST_ROWS).columns)
-    assert values(
-        spark.read.parquet(warehouse.path(UNKEYED_FOLDER)), "id", "load"
-    ) == [(None, "newer")]
+    set_aside = spark.read.parquet(warehouse.path(UNKEYED_FOLDER))
+    assert values(set_aside, "id", "load") == [(None, "newer")]
 
 
 def test_the_quarantine_keeps_raw_values_and_a_rerun_replaces_both_outputs(warehouse):

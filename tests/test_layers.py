@@ -56,6 +56,23 @@ def test_both_copies_keep_nested_unknown_and_unparseable_attributes(spark, wareh
             assert json.loads(file.read_text())["symbol"] is None
 
 
+def test_a_large_fetch_is_shared_among_tasks_and_a_small_one_is_one_file(spread_out, tmp_path):
+    small = [response(page, at(0), [record("a")], page) for page in range(1, 9)]
+    large = [response(10 + page, at(1), [record("a")], page, per_page=9000) for page in range(1, 9)]
+    store = BronzeStore(Warehouse(spread_out, tmp_path))
+    store.land(pages(spread_out, *small, *large), "parquet")
+    files = [len(files_below(tmp_path / path)) for path in values(store.manifest(), "path")]
+    assert files[0] == 1 < files[1]
+    assert values(store.manifest(), "records_count") == [8, 8]
+
+
+def test_a_missing_json_copy_is_made_from_the_landed_parquet(spark, warehouse):
+    store = BronzeStore(warehouse)
+    store.land(pages(spark, response(1, at(), [record("first")])), "parquet")
+    store.land(pages(spark, response(2, at(), [record("retried")])), "both")
+    assert values(store.copies("json").read(), "id") == ["first"]
+
+
 def test_landed_snapshots_are_never_written_again(spark, warehouse):
     store, first = BronzeStore(warehouse), response(1, at(), [record("a")])
     store.land(pages(spark, first))
@@ -97,11 +114,8 @@ def test_json_is_read_only_without_any_parquet(spark, warehouse):
 def test_staging_is_replaced_and_every_run_leaves_an_audit_copy(spark, warehouse):
     stage(warehouse, record("old", roi={"times": 2.0}))
     result = stage(warehouse, record("new"), record("new"), run_time=at(1))
-    assert (
-        result.records,
-        result.details["source"],
-        result.details["target"],
-    ) == (2, "test", "staging")
+    assert result.records == 2
+    assert (result.details["source"], result.details["target"]) == ("test", "staging")
     assert warehouse.read(STAGING).columns == list(STAGING_COLUMNS)
     assert values(warehouse.read(STAGING), "id") == ["new", "new"]
     assert values(spark.read.parquet(warehouse.path("audit")), "run_stamp", "id", "roi.times") == [

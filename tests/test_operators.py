@@ -39,13 +39,32 @@ def rows(spread_out, series):
     return spread_out.createDataFrame(listed, "key string, step int, value double")
 
 
-@pytest.fixture(scope="module")
-def pieces(rows):
-    return ordered.split_evenly(rows, ["key"], ["step"])
+@pytest.fixture(scope="module", params=["cut", "whole"])
+def pieces(request, rows):
+    return ordered.split_evenly(rows, ["key"], ["step"]) if request.param == "cut" else rows
+
+
+@pytest.mark.parametrize("limit, large", [(699, {"hot", "flat"}), (700, {"hot"}), (10**6, set())])
+def test_only_groups_beyond_the_limit_count_as_large(rows, series, monkeypatch, limit, large):
+    monkeypatch.setattr(skew, "group_limit", lambda _: limit)
+    found = skew.by_group_size(
+        rows,
+        ["key"],
+        ordinary=lambda part: part.withColumn("is_large", F.lit(False)),
+        large=lambda part: part.withColumn("is_large", F.lit(True)),
+    )
+    expected = {(key, key in large): len(own) for key, own in series.items()}
+    assert Counter(values(found, "key", "is_large")) == expected
+
+
+def test_series_are_cut_only_once_the_history_is_long(spark, spread_out, odd_dir):
+    for session, is_cut in ((spark, False), (spread_out, True)):
+        history = read_table(session, odd_dir, "market_snapshots")
+        assert (ordered.PIECE in ordered.split_long_series(history, history).columns) == is_cut
 
 
-def test_a_hot_group_is_spread_over_even_pieces(pieces):
-    sizes = Counter(values(pieces, ordered.PIECE))
+def test_a_hot_group_is_spread_over_even_pieces(rows):
+    sizes = Counter(values(ordered.split_evenly(rows, ["key"], ["step"]), ordered.PIECE))
     assert len(sizes) == 8
     assert max(sizes.values()) < 0.25 * sum(sizes.values())
 

@@ -4,6 +4,7 @@ import json
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import parse_qsl, urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from coinstrata.plans.silver import current_staging
 from coinstrata.runtime import scratch_folder, shared_folder
 from coinstrata.settings import DEFAULT_RUN_TIME
 from coinstrata.sources.database import Database
-from coinstrata.sources.listing import record_fetch
+from coinstrata.sources.listing import page_url_template, record_fetch
 from coinstrata.sources.raw_files import NoSnapshot, latest_file, read_raw
 from coinstrata.sources.warehouse import OWN_PUBLICATIONS_KEPT, KeyViolation, Table, Warehouse
 from tests.comparing import assert_matches_sql
@@ -44,9 +45,8 @@ def test_a_failed_publication_keeps_the_previous_table(spark, warehouse, broken_
     warehouse.publish(NUMBERS, spark.range(1))
     with pytest.raises(error, match=message):
         warehouse.publish(NUMBERS, spark.range(4).selectExpr(f"{broken_id} AS id"))
-    assert values(warehouse.read(NUMBERS), "id") == values(
-        warehouse.read_view(NUMBERS), "id"
-    ) == [0]
+    assert values(warehouse.read(NUMBERS), "id") == [0]
+    assert values(warehouse.read_view(NUMBERS), "id") == [0]
 
 
 def test_a_run_removes_only_its_own_old_publications(spark, warehouse):
@@ -61,9 +61,8 @@ def test_a_run_removes_only_its_own_old_publications(spark, warehouse):
 def test_descriptions_reach_the_catalog(spark, tmp_path):
     Warehouse(spark, str(tmp_path), "described").publish(NUMBERS, spark.range(1))
     assert spark.catalog.getTable("described.numbers").description == NUMBERS.description
-    assert spark.catalog.listColumns(
-        "described.numbers"
-    )[0].description == NUMBERS.column_notes["id"]
+    (column,) = spark.catalog.listColumns("described.numbers")
+    assert column.description == NUMBERS.column_notes["id"]
 
 
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
@@ -139,6 +138,14 @@ def test_a_fetch_records_every_page_and_its_failures(spark, tmp_path):
     assert values(fetch(), "request_id") == list(range(1, 9))
 
 
+def test_a_base_address_gets_the_standard_request():
+    template = page_url_template("https://listing.invalid/v3/")
+    url = urlsplit(template.format(vs_currency="eur", page=2, per_page=100))
+    assert url.path == "/v3/coins/markets"
+    asked = {"vs_currency": "eur", "page": "2", "per_page": "100", "order": "market_cap_desc"}
+    assert asked.items() <= dict(parse_qsl(url.query)).items()
+
+
 def test_requests_keep_to_the_rate_limit(spark, tmp_path):
     options = {"pages": 3, "connections": 1, "requests_per_minute": 120}
     fetch = record_fetch(spark, tmp_path, f"{tmp_path.as_uri()}/{{page}}", at(), **options)
