@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata.catalog import AREAS, QUERIES
-from coinstrata.functions.times import as_utc, utc_now
+from coinstrata.functions.times import as_utc, time_literal, utc_now
 from coinstrata.operators.cleaning import clean
 from coinstrata.operators.gold import PER_SNAPSHOT, build_mart
 from coinstrata.plans import end_to_end, gold
@@ -80,6 +80,7 @@ _OPTIONS = {
     "--history": dict(help="take the snapshot from this raw history instead of from bronze"),
     "--raw-files": dict(help="take the newest loose raw file below this folder instead"),
     "--as-of": dict(type=_time, help="take the snapshot that was newest at this time"),
+    "--since": dict(type=_time, help="do not read the fetches before this time"),
     "--first-month": dict(help="yyyy-MM (default: the earliest)"),
     "--last-month": dict(help="yyyy-MM (default: the latest)"),
     "--redo": dict(action="store_true", help="also replace months that are finished"),
@@ -176,10 +177,13 @@ def _run(spark: SparkSession, args: Arguments) -> int:
     return _report(end_to_end.run_market(warehouse, responses, run_time, args.rules, args.currency))
 
 
-@_job("bronze", "--data", "--copies")
+@_job("bronze", "--data", "--copies", "--since")
 def _bronze(warehouse: Warehouse, args: Arguments) -> StageResult:
     """Land every complete fetch that has not landed yet."""
-    return ingest(warehouse, read_table(warehouse.spark, args.data, "api_pages"), args.copies)
+    responses = read_table(warehouse.spark, args.data, "api_pages")
+    if args.since:
+        responses = responses.where(responses.fetched_at >= time_literal(args.since))
+    return ingest(warehouse, responses, args.copies)
 
 
 @_job("import-files", "root", "--data", "--currency")

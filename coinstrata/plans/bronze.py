@@ -41,6 +41,12 @@ _MANIFEST_SCHEMA = (
 )
 
 
+def _formats(choice: str) -> tuple[str, ...]:
+    if choice not in FORMAT_CHOICES:
+        raise ValueError(f"the storage format is one of {list(FORMAT_CHOICES)}, not {choice!r}")
+    return FORMAT_CHOICES[choice]
+
+
 def _with_folder_names(rows: DataFrame) -> DataFrame:
     fetched_at, currency = F.col("fetched_at"), F.col("vs_currency")
     microseconds = F.rpad(F.substring(fetched_at.cast("string"), 21, 6), 6, "0")
@@ -74,22 +80,27 @@ class BronzeStore:
         """One row per landed copy. ``path`` is relative to the warehouse, which may be moved."""
         return read_if_present(self._spark, self._manifest_path, _MANIFEST_SCHEMA)
 
+    def not_landed(self, responses: DataFrame, storage_format: str = "both") -> DataFrame:
+        """The responses of the fetches that lack a copy, found without parsing any body."""
+        formats = _formats(storage_format)
+        listed = self.manifest().where(F.col("storage_format").isin(*formats))
+        landed = listed.groupBy(*FETCH_KEY).count().where(F.col("count") == len(formats))
+        return responses.join(broadcast_if_small(landed), FETCH_KEY, "left_anti")
+
     def land(self, responses: DataFrame, storage_format: str = "both") -> DataFrame:
         """Land each complete fetch with records that is not landed yet, all in one job per format.
 
         Returns one row per fetch in ``responses``, as ``summarize_fetches`` describes them.
         """
-        if storage_format not in FORMAT_CHOICES:
-            choices = ", ".join(FORMAT_CHOICES)
-            raise ValueError(f"the storage format is one of {choices}, not {storage_format!r}")
+        formats = _formats(storage_format)
         chosen = materialize(pages.choose_responses(responses))
         fetches = pages.summarize_fetches(chosen)
-        pending = broadcast_if_small(self._pending(fetches, FORMAT_CHOICES[storage_format]))
+        pending = broadcast_if_small(self._pending(fetches, formats))
         dates_by_format = pending.groupBy("storage_format").agg(F.collect_set("snapshot_date"))
         dates = dict(dates_by_format.collect())
 
         entries, first_copy = [], None
-        for name in FORMAT_CHOICES[storage_format]:
+        for name in formats:
             copy, snapshots = self.copies(name), pending.where(F.col("storage_format") == name)
             if name in dates:
                 if first_copy is None:
@@ -164,9 +175,10 @@ def _measure(copy: DatedDataset, snapshots: DataFrame, dates: list[date]) -> Dat
 
 
 def ingest(warehouse: Warehouse, responses: DataFrame, storage_format: str = "both") -> StageResult:
-    """The bronze stage on its own. It counts the records of all fetches that are landed by now."""
+    """The bronze stage on its own. It counts the records of the fetches that it lands."""
     clock = StageClock("bronze")
-    fetches, landable = BronzeStore(warehouse).land(responses, storage_format), F.col("landable")
+    store, landable = BronzeStore(warehouse), F.col("landable")
+    fetches = store.land(store.not_landed(responses, storage_format), storage_format)
     records, landed, passed_over = fetches.agg(
         F.sum(F.when(landable, F.col("records"))), F.count_if(landable), F.count_if(~landable)
     ).first()

@@ -7,14 +7,14 @@ skipped, and a folder that no entry names is never read.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.times import day_start, time_literal, utc_now
+from coinstrata.functions.times import day_start, hours, time_literal, utc_now
 from coinstrata.operators.cleaning import clean, to_staging
 from coinstrata.operators.gold import PER_SNAPSHOT, build_mart, build_segments
 from coinstrata.operators.joins import broadcast_if_small
@@ -75,8 +75,9 @@ class CatchUp:
         A run that fails is an entry in the log, not an error. The result counts all entries.
         """
         clock = StageClock("catch_up")
-        for some_days in _passes(self._unlogged(responses), per_pass):
-            self.land(some_days)
+        # Without new fetches, one empty pass finishes the stages that a stop left open.
+        for in_pass in _passes(self._unlogged(responses), per_pass) or [F.lit(False)]:
+            self.land(responses.where(in_pass))
             self.clean()
             self.build_marts()
             self.build_segments()
@@ -218,15 +219,22 @@ class CatchUp:
         entries.write.parquet(self._log_path, mode="append")
 
 
-def _passes(responses: DataFrame, per_pass: int) -> Iterator[DataFrame]:
-    """The responses in time order, as many whole days at a time as ``per_pass`` allows."""
-    fetched_at, taken = F.col("fetched_at"), 0
+def _passes(responses: DataFrame, per_pass: int) -> list[Column]:
+    """Filters for the responses in time order, as many whole days at once as ``per_pass`` allows.
+
+    They reach the scan, so the bodies of other days are not read.
+    """
+    fetched_at, spans, taken = F.col("fetched_at"), [], 0
     for midnight, count in sorted(responses.groupBy(day_start(fetched_at)).count().collect()):
-        if taken and taken + count > per_pass:
-            yield responses.where(fetched_at < time_literal(midnight))
-            responses, taken = responses.where(fetched_at >= time_literal(midnight)), 0
+        if not spans or taken + count > per_pass:
+            spans.append([])
+            taken = 0
+        spans[-1].append(midnight)
         taken += count
-    yield responses
+    return [
+        (fetched_at >= time_literal(days[0])) & (fetched_at < time_literal(days[-1]) + hours(24))
+        for days in spans
+    ]
 
 
 def _no_error() -> Column:

@@ -49,6 +49,12 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def _folder_until_exit(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, f"{parent}/coinstrata-")
+    folder.remove_at_exit()
+    return folder.location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -59,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="coinstrata-")
+        folder = _folder_until_exit(spark, f"file:{tempfile.gettempdir()}")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -67,9 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in shared storage that lasts as long as the application."""
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/coinstrata-")
-    folder.remove_at_exit()
-    return folder.location
+    return _folder_until_exit(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def test_each_stage_runs_alone_and_fails_without_its_input(run, folders, tmp_pat
         code, (result,) = run(too_early, *warehouse)
         assert (code, result["status"]) == (1, "failed")
     for words, records in (
-        (("bronze", *data), 2),
+        (("bronze", *data, "--since", "2025-01-01"), 2),
+        (("bronze", *data), 0),
         (("check", *data), 2),
         (("history", *data), 2),
         (("silver",), 2),
@@ -62,7 +63,7 @@ def test_each_stage_runs_alone_and_fails_without_its_input(run, folders, tmp_pat
     """
     run("sql", statement, *warehouse, "--output", tmp_path / "answer")
     assert pq.read_table(tmp_path / "answer").to_pylist() == [
-        {"id": "alpha", "market_dominance_pct": 75, "entries": 8, "total": 40}
+        {"id": "alpha", "market_dominance_pct": 75, "entries": 9, "total": 40}
     ]
 
 

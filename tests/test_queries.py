@@ -1,36 +1,52 @@
 """Every named query against its SQL, and the properties that all their plans must have."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from coinstrata.catalog import QUERIES
 from coinstrata.portable_sql import has_statement
 from coinstrata.sources.raw_files import NoSnapshot
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.comparing import assert_same_table, physical_plan, run_sql
 
 STATED_IN_SQL = [name for name in QUERIES if has_statement(name)]
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
+CASES = [
+    *(("sample", name) for name in STATED_IN_SQL),
+    *(("odd", name) for name in STATED_IN_SQL),
+    *(("empty", name) for name in STATED_IN_SQL if name != "silver_refresh"),
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, spread_out, sample_dir, odd_dir, empty_dir):
+    """The selected cases, run in a few threads because one small query leaves most cores idle."""
+    inputs = {
+        "sample": (spark, sample_dir),
+        "odd": (spread_out, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def run(tables, name):
+        result = QUERIES[name](*inputs[tables])
+        return result, result.toArrow()
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_query_matches_its_sql(request, outcomes, tables, name):
+    result, rows = outcomes[request.node].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql_on_odd_rows_in_many_partitions(spread_out, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spread_out, odd_dir), name, odd_dir)
+    assert_same_table(rows, run_sql(name, request.getfixturevalue(f"{tables}_dir")))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "silver_refresh"])
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_statement(name):
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
+def test_a_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).isEmpty()
 
 
 def test_silver_refresh_refuses_an_empty_history(spark, empty_dir):
