@@ -15,10 +15,9 @@ from coinstrata.functions.times import month_label
 from coinstrata.operators import gold
 from coinstrata.operators.cleaning import cleaned_history
 from coinstrata.operators.gold import PER_SNAPSHOT
-from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.ordered import first_rows
 from coinstrata.operators.prices import market_date
-from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME
+from coinstrata.settings import DEFAULT_RUN_TIME
 
 # A sketch with 2^14 buckets takes 16 KB at most and has a standard error of 0.8%.
 _SKETCH_BUCKET_BITS = 14
@@ -41,7 +40,7 @@ def mart_history(
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment table of every snapshot, with each segment's place from large to small."""
     segments = gold.build_segments(cleaned_history(spark, data_dir), PER_SNAPSHOT)
-    return segments.withColumn("segment_order", market.segment_order(F.col("segment")))
+    return gold.with_segment_order(segments)
 
 
 def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +84,9 @@ def _best_ranked(rows: DataFrame, count: int, *columns: str | Column) -> DataFra
 
 
 def leading_assets(cleaned: DataFrame, count: int = 5) -> DataFrame:
-    """The best-ranked assets of every snapshot with price, category, volatility and liquidity.
-
-    Nearly every snapshot has enough rows within the mart's ranks, and then only those are sorted.
-    """
-    near_top = F.col("market_cap_rank") <= DEFAULT_RULES.last_mart_rank
-    sizes = cleaned.groupBy("fetched_at").agg((F.count_if(near_top) < count).alias("is_short"))
-    marked = cleaned.join(broadcast_if_small(sizes.where("is_short")), "fetched_at", "left")
+    """The best-ranked assets of every snapshot with price, category, volatility and liquidity."""
     return _best_ranked(
-        marked.where(near_top | F.col("is_short")),
+        cleaned,
         count,
         "current_price",
         "market_cap_category",

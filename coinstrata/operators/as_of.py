@@ -36,6 +36,7 @@ def join_as_of(
     )
     is_event = F.col("_state").isNull()
     order = [time, is_event]
+    full_order = [*order, "_state", *events.columns]
 
     def carry(series: DataFrame) -> DataFrame:
         return with_preceding(series, [key], order, _latest=(F.max, F.col("_state")))
@@ -44,7 +45,7 @@ def join_as_of(
         merged,
         [key],
         ordinary=lambda rows: carry(rows.distinct()),
-        large=lambda rows: carry(split_evenly(rows.distinct(), [key], [*order, *events.columns])),
+        large=lambda rows: carry(split_evenly(rows.distinct(), [key], full_order)),
     )
     recent = F.when(time <= F.col("_latest")[state_time] + max_age, F.col("_latest"))
     state_columns = [recent[name].alias(name) for name in carried]

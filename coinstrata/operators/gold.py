@@ -109,6 +109,11 @@ def build_segments(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_segment_order(segments: DataFrame) -> DataFrame:
+    """Add each segment's place from large to small, for tables that keep no row order."""
+    return segments.withColumn("segment_order", market.segment_order(F.col("segment")))
+
+
 def build_summary(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The size of the market, its mean move, and its gainers and losers, over all rows."""
     measures = [F.expr(measure).alias(name) for name, measure in SUMMARY_MEASURES.items()]

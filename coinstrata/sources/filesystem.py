@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location in a form that does not depend on the working folder."""
+    storage, path = _resolve(spark, location)
+    return location if path.isAbsolute() else storage.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     storage, path = _resolve(spark, location)

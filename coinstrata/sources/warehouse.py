@@ -39,6 +39,16 @@ class Table:
     column_notes: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Draft:
+    """A table's new rows, stored and checked but not in force yet."""
+
+    table: Table
+    folder: OwnFolder
+    rows: DataFrame
+    count: int
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -57,7 +67,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = filesystem.absolute(spark, str(root)).rstrip("/")
         self._database = database
         self._temporary_prefix = f"coinstrata_{unique_token()}_"
         self._opened: dict[str, tuple[str, DataFrame]] = {}
@@ -110,6 +120,16 @@ class Warehouse:
 
         Raises ``KeyViolation``, and keeps the previous table, if they break the table's key.
         """
+        return self.publish_together((table, rows))[0]
+
+    def publish_together(self, *replacements: tuple[Table, DataFrame]) -> list[int]:
+        """Like ``publish``, but no table is replaced until all are stored and checked."""
+        drafts = [self._draft(table, rows) for table, rows in replacements]
+        for draft in drafts:
+            self._switch_to(draft)
+        return [draft.count for draft in drafts]
+
+    def _draft(self, table: Table, rows: DataFrame) -> _Draft:
         previous = self.location(table)
         number = int(_version(previous)[1:].partition("-")[0]) + 1 if previous else 1
         folder = OwnFolder(self.spark, self.path(table.name, f"v{number:010d}-"))
@@ -119,16 +139,18 @@ class Warehouse:
         if not count and table.partition_by:
             # No partition was written, but readers need one file to learn the columns from.
             no_rows(self.spark, rows.schema).write.parquet(folder.location, mode="append")
+        return _Draft(table, folder, stored, count)
 
-        filesystem.touch(self.spark, f"{folder.location}/{_PUBLISHED}")
-        self._opened[table.name] = _version(folder.location), stored
-        self.expose(table, folder.location, stored.columns)
+    def _switch_to(self, draft: _Draft) -> None:
+        name, location = draft.table.name, draft.folder.location
+        filesystem.touch(self.spark, f"{location}/{_PUBLISHED}")
+        self._opened[name] = _version(location), draft.rows
+        self.expose(draft.table, location, draft.rows.columns)
 
-        own = self._published.setdefault(table.name, [])
-        own.append(folder)
+        own = self._published.setdefault(name, [])
+        own.append(draft.folder)
         if len(own) > OWN_PUBLICATIONS_KEPT:
             own.pop(0).remove()
-        return count
 
     def attach(self, table: Table) -> None:
         """Give a table that another session published its SQL name, unless it has it already."""

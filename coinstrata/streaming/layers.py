@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coinstrata.functions.times import utc_now
+from coinstrata.operators import gold
 from coinstrata.operators.cleaning import clean, to_staging
-from coinstrata.operators.gold import PER_SNAPSHOT, build_mart, build_segments, build_summary
+from coinstrata.operators.gold import PER_SNAPSHOT
 from coinstrata.plans.upsert import LATEST_ROWS, SHOWN_COLUMNS, upsert_staging
 from coinstrata.runtime import no_rows
 from coinstrata.schemas import INPUT_SCHEMAS, ddl
@@ -138,11 +139,12 @@ class GoldStream(_CleaningJob):
         return _of_batch(_with_date(cleaned), batch_id)
 
     def _build(self, silver: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        return {
-            "mart": _of_batch(build_mart(silver, PER_SNAPSHOT, self.rules), batch_id),
-            "segments": _of_batch(build_segments(silver, PER_SNAPSHOT), batch_id),
-            "summary": _of_batch(build_summary(silver, PER_SNAPSHOT), batch_id),
+        models = {
+            "mart": gold.build_mart(silver, PER_SNAPSHOT, self.rules),
+            "segments": gold.with_segment_order(gold.build_segments(silver, PER_SNAPSHOT)),
+            "summary": gold.build_summary(silver, PER_SNAPSHOT),
         }
+        return {name: _of_batch(rows, batch_id) for name, rows in models.items()}
 
     def _touched(self, dates: list[date], batch_id: int) -> DataFrame:
         """The silver rows from the batch's first to its last snapshot of each date.

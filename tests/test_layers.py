@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from coinstrata.plans import bronze, gold
+from coinstrata.plans import bronze
 from coinstrata.plans.bronze import BronzeStore, bronze_ingest
 from coinstrata.plans.end_to_end import run_market
 from coinstrata.plans.gold import MART, SEGMENTS, SUMMARY, refresh_gold
@@ -160,10 +160,11 @@ def test_a_run_stops_at_the_first_failure_and_a_rerun_finishes_it(spark, warehou
         response(2, at(), [record("b", 70, cap=10)], page=2),
         response(3, at(1), None, status=None),
     )
-    with stop_at(gold, "publish_segments"):
+    # The third table that a run writes is the segment table, after staging and the mart.
+    with stop_at(Warehouse, "_draft", call=3):
         results = run_market(warehouse, responses, at(2))
     assert isinstance(results[-1].error, Stopped)
-    assert warehouse.has(STAGING) and not warehouse.has(SEGMENTS)
+    assert [warehouse.has(table) for table in (STAGING, MART, SEGMENTS)] == [True, False, False]
 
     assert run_market(warehouse, responses, at(2))[-1].error is None
     assert values(warehouse.read(MART), "id", "market_dominance_pct") == [("a", 75)]

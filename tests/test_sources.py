@@ -65,6 +65,11 @@ def test_descriptions_reach_the_catalog(spark, tmp_path):
     assert column.description == NUMBERS.column_notes["id"]
 
 
+def test_a_relative_warehouse_is_named_independently_of_the_working_folder(spark):
+    root = Warehouse(spark, "relative").root
+    assert root.startswith("file:/") and root.endswith("/relative")
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert Path(scratch_folder(spark)).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

@@ -69,6 +69,8 @@ def test_gold(warehouse, replay, odd_dir):
     replay(job, "fetched_at", (layers, "replace_partitions", 2))
     assert_matches_sql(job.result(), "stream_gold_refresh", odd_dir)
     assert_matches_sql(job.model("mart"), "mart_history", odd_dir)
+    assert_matches_sql(job.model("segments"), "segment_history", odd_dir)
+    assert_matches_sql(job.model("summary"), "summary_history", odd_dir)
 
 
 def test_a_late_row_revises_only_its_snapshot_and_all_models_at_once(spark, warehouse, deliver):
