@@ -16,10 +16,11 @@ from tests.tables import write_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A plain session in a zone with daylight saving time, which no result may depend on."""
+    """A session that retries a failed task once, in a zone with daylight saving time, which no
+    result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config(map=LOW_OVERHEAD_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -1,10 +1,12 @@
-"""Stopping a job in the middle, and seeing which files a job touched."""
+"""Stopping a job or its tasks in the middle, and seeing which files a job touched."""
 
 import itertools
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+from pyspark import TaskContext
+
 
 class Stopped(Exception):
     """Stands for a crash."""
@@ -24,6 +26,17 @@ def stop_at(owner, name, call=1):
         yield
 
 
+def lose_first_attempts(rows):
+    """The same rows, but each task dies once after it has handed all of its own on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the task was lost")
+
+    return rows.mapInArrow(hand_on, rows.schema)
+
+
 def files_below(folder):
     """The data files below a folder, with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

@@ -15,10 +15,12 @@ from coinstrata.plans.silver import current_staging
 from coinstrata.runtime import scratch_folder, shared_folder
 from coinstrata.settings import DEFAULT_RUN_TIME
 from coinstrata.sources.database import Database
+from coinstrata.sources.dated import DatedDataset
 from coinstrata.sources.listing import page_url_template, record_fetch
 from coinstrata.sources.raw_files import NoSnapshot, latest_file, read_raw
 from coinstrata.sources.warehouse import OWN_PUBLICATIONS_KEPT, KeyViolation, Table, Warehouse
 from tests.comparing import assert_matches_sql
+from tests.faults import lose_first_attempts
 from tests.tables import arrow_table, at, record, snapshot, values
 
 NUMBERS = Table("numbers", "Someone's numbers", key="id", column_notes={"id": "It's a \\ number"})
@@ -49,6 +51,15 @@ def test_a_failed_publication_keeps_the_previous_table(spark, warehouse, broken_
     assert values(warehouse.read_view(NUMBERS), "id") == [0]
 
 
+def test_a_lost_task_leaves_nothing_behind_in_any_sink(spark, warehouse):
+    rows = lose_first_attempts(spark.range(5000, numPartitions=2))
+    assert warehouse.publish(NUMBERS, rows) == 5000
+    assert Database.embedded(spark).replace_table("numbers", rows) == 5000
+    dated = DatedDataset(spark, warehouse.path("dated"), "id bigint, day date", "day")
+    dated.write(rows.withColumn("day", F.lit(at().date())), regroup=False)
+    assert values(dated.read(), "id") == list(range(5000))
+
+
 def test_a_run_removes_only_its_own_old_publications(spark, warehouse):
     Warehouse(spark, warehouse.root).publish(NUMBERS, spark.range(1))
     of_another_run = Path(warehouse.location(NUMBERS).removeprefix("file:"))
