@@ -104,8 +104,7 @@ class BronzeStore:
             copy, snapshots = self.copies(name), pending.where(F.col("storage_format") == name)
             if name in dates:
                 if first_copy is None:
-                    wanted = chosen.join(snapshots, FETCH_KEY, "left_semi")
-                    records = _grouped_records(pages.responses_of(responses, wanted))
+                    records = _grouped_records(responses, chosen.join(snapshots, FETCH_KEY))
                 else:
                     records = first_copy.read(dates[name]).join(snapshots, "snapshot", "left_semi")
                 copy.write(records, regroup=False)
@@ -120,9 +119,10 @@ class BronzeStore:
     def _pending(self, fetches: DataFrame, formats: Sequence[str]) -> DataFrame:
         """One row per landable fetch and ``storage_format`` that the manifest does not list."""
         copies = fetches.where("landable").select(
-            *FETCH_KEY, F.explode(F.lit(list(formats))).alias("storage_format")
+            *FETCH_KEY, "records", F.explode(F.lit(list(formats))).alias("storage_format")
         )
-        return _with_folder_names(copies.join(self.manifest(), copies.columns, "left_anti"))
+        unlisted = copies.join(self.manifest(), [*FETCH_KEY, "storage_format"], "left_anti")
+        return _with_folder_names(unlisted)
 
     def newest(
         self, vs_currency: str = BASE_CURRENCY, not_after: datetime | None = None
@@ -142,14 +142,14 @@ class BronzeStore:
         return pages.with_history_types(records), folder
 
 
-def _grouped_records(responses: DataFrame) -> DataFrame:
-    """Regroup while the records are still packed in bodies, and unpack them afterwards.
+def _grouped_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The records of the ``chosen`` responses, regrouped while they are still packed in bodies.
 
-    A small snapshot comes out as one file, and a large one is shared among the tasks.
+    A snapshot of few ``records`` comes out as one file, and a large one is shared among the tasks.
     """
-    shard = F.floor(F.col("page").cast("long") * F.col("per_page") / _RECORDS_PER_SHARD)
-    grouped = responses.withColumn("shard", shard).hint("rebalance", *FETCH_KEY, "shard")
-    return _with_folder_names(pages.records_to_land(grouped))
+    shard = F.pmod(F.xxhash64("request_id"), F.ceil(F.col("records") / _RECORDS_PER_SHARD))
+    sharded = pages.responses_of(responses, chosen, shard.alias("shard"))
+    return _with_folder_names(pages.records_to_land(sharded.hint("rebalance", *FETCH_KEY, "shard")))
 
 
 def _measure(copy: DatedDataset, snapshots: DataFrame, dates: list[date]) -> DataFrame:

@@ -80,9 +80,12 @@ def summarize_fetches(chosen: DataFrame) -> DataFrame:
     )
 
 
-def responses_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The full responses that ``chosen`` names. While the ids fit, no body is shuffled."""
-    return pages.join(broadcast_if_small(chosen.select("request_id")), "request_id", "left_semi")
+def responses_of(pages: DataFrame, chosen: DataFrame, *columns: str | Column) -> DataFrame:
+    """The full responses that ``chosen`` names, each with the given ``columns`` of ``chosen``.
+
+    While the ids fit a broadcast, no body is shuffled.
+    """
+    return pages.join(broadcast_if_small(chosen.select("request_id", *columns)), "request_id")
 
 
 def one_response_per_page(pages: DataFrame) -> DataFrame:

@@ -57,13 +57,13 @@ def test_both_copies_keep_nested_unknown_and_unparseable_attributes(spark, wareh
 
 
 def test_a_large_fetch_is_shared_among_tasks_and_a_small_one_is_one_file(spread_out, tmp_path):
-    small = [response(page, at(0), [record("a")], page) for page in range(1, 9)]
-    large = [response(10 + page, at(1), [record("a")], page, per_page=9000) for page in range(1, 9)]
+    small = [response(page, at(0), [record("a")], 10**page) for page in range(1, 9)]
+    large = [response(10 + page, at(1), [record("a")] * 3000, page) for page in range(1, 9)]
     store = BronzeStore(Warehouse(spread_out, tmp_path))
     store.land(pages(spread_out, *small, *large), "parquet")
     files = [len(files_below(tmp_path / path)) for path in values(store.manifest(), "path")]
     assert files[0] == 1 < files[1]
-    assert values(store.manifest(), "records_count") == [8, 8]
+    assert values(store.manifest(), "records_count") == [8, 24_000]
 
 
 def test_a_missing_json_copy_is_made_from_the_landed_parquet(spark, warehouse):
