@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-never adds to the number of edges and flattens a chain of n nodes in about log n passes.
+never adds to the number of edges and flattens a chain of n nodes in about log n passes. The edges
+of a hub are spread over tasks in every join.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.operators.skew import join_salted
 from coinstrata.runtime import materialize
 
 
@@ -19,15 +21,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least node in its neighbourhood."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+    linked = join_salted(edges, onward, ["root"], "left")
+    return linked.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    linked = edges.join(_least_neighbours(edges), "node")
+    linked = join_salted(edges, _least_neighbours(edges), ["node"])
     return linked.select(moved.alias("node"), F.col("least").alias("root"))
 
 

@@ -44,3 +44,28 @@ def by_group_size(
         return ordinary(rows.repartition(*keys))
     of_ordinary = ordinary(rows.join(found, list(keys), "left_anti").repartition(*keys))
     return of_ordinary.unionByName(large(rows.join(found, list(keys), "left_semi")))
+
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", fan_out: int = 1
+) -> DataFrame:
+    """An inner or left join in which no task gets more than the limit of one key's ``rows``.
+
+    The rows of a large key are dealt into pieces by their content, and each piece meets its own
+    copy of the key's rows in ``other``. ``fan_out`` says how many of those one row can meet.
+    """
+    keys = list(keys)
+    needed = F.ceil(F.count("*") * fan_out / group_limit(rows.sparkSession)).alias("_pieces")
+    large = materialize(rows.groupBy(*keys).agg(needed).where(F.col("_pieces") > 1).dropna())
+    if large.isEmpty():
+        return rows.join(other, keys, how)
+    large = broadcast_if_small(large)
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = rows.join(large, keys, "left").withColumn(
+        "_piece", F.pmod(F.xxhash64(*rows.columns), pieces)
+    )
+    copied = other.join(large, keys, "left").withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), pieces - 1))
+    )
+    joined = dealt.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_piece"], how)
+    return joined.drop("_piece")

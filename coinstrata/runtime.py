@@ -82,6 +82,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later steps read only their columns."""
+    location = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty DataFrame, built so that the optimizer knows it is empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

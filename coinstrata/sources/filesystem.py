@@ -31,6 +31,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(path) or ())
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    storage, path = _resolve(spark, location)
+    return storage.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file unless it is there already."""
     storage, path = _resolve(spark, location)
