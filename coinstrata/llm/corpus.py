@@ -1,4 +1,10 @@
-"""The corpus tables, their folds, and the removal of documents by id."""
+"""The corpus tables, their folds, and the removal of documents by id.
+
+documents   doc_id, text, and any further columns
+labels      doc_id, quality and toxic (0 or 1), for some of the documents
+benchmark   item_id, text: the test items that training data must not hold
+pages       page_id, url, html
+"""
 
 from __future__ import annotations
 
@@ -11,19 +17,12 @@ from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.sources import filesystem
 from coinstrata.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 # With less than this for each core, a table has too few row groups to keep all cores busy.
 _BYTES_PER_CORE = 4 * 1024**2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``, with any further columns that it has."""
+    """Read one of the corpus tables, with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
