@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.runtime import materialize
+from coinstrata.runtime import measured
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
+def _sized(lookup: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(lookup.columns) + 2)
+    lookup, found = measured(lookup, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
+    size = found["size"]
+    return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge"), size
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute ``lookup`` once, measure it, and mark it for broadcast if it is within the limit.
 
@@ -17,7 +24,10 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     the join. Measuring first spares the large side that shuffle. Beyond the limit the join
     shuffles as usual, and adaptive execution splits its hot keys.
     """
-    lookup = materialize(lookup)
-    row_bytes = 8 * (len(lookup.columns) + 2)
-    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + row_bytes)).first()[0]
-    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup.hint("merge")
+    return _sized(lookup, max_bytes)[0]
+
+
+def lookup_if_any(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
+    """Like ``broadcast_if_small``, but ``None`` without rows, so that the join can be left out."""
+    lookup, size = _sized(lookup, max_bytes)
+    return lookup if size else None

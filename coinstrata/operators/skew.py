@@ -7,8 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.operators.joins import broadcast_if_small
-from coinstrata.runtime import materialize
+from coinstrata.operators.joins import lookup_if_any
 
 GROUP_LIMIT_SETTING = "spark.coinstrata.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = "100000"
@@ -27,8 +26,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Counting reads only the key columns and shuffles one row per key and task.
     """
     is_large = F.col("count") > group_limit(rows.sparkSession)
-    large = materialize(rows.groupBy(*keys).count().where(is_large).select(*keys).dropna())
-    return None if large.isEmpty() else broadcast_if_small(large)
+    return lookup_if_any(rows.groupBy(*keys).count().where(is_large).select(*keys).dropna())
 
 
 def by_group_size(
@@ -56,10 +54,9 @@ def join_salted(
     """
     keys = list(keys)
     needed = F.ceil(F.count("*") * fan_out / group_limit(rows.sparkSession)).alias("_pieces")
-    large = materialize(rows.groupBy(*keys).agg(needed).where(F.col("_pieces") > 1).dropna())
-    if large.isEmpty():
+    large = lookup_if_any(rows.groupBy(*keys).agg(needed).where(F.col("_pieces") > 1).dropna())
+    if large is None:
         return rows.join(other, keys, how)
-    large = broadcast_if_small(large)
     pieces = F.coalesce("_pieces", F.lit(1))
     dealt = rows.join(large, keys, "left").withColumn(
         "_piece", F.pmod(F.xxhash64(*rows.columns), pieces)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,6 +85,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows``, and take aggregates of them on the way instead of in further jobs."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run independent actions at once, so that small jobs do not wait for each other.
+
+    All have ended before the first error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in started]
+
+
 def as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: smaller, and later steps read only their columns."""
     location = f"{scratch_folder(rows.sparkSession)}/rows"
