@@ -41,7 +41,8 @@ class LeakRules:
 
     seed_words: int = 2
     # An n-gram is rare if, by the frequencies of its words, chance gives it at most this many hits
-    # per word of the corpus. The rarer half of an item's n-grams are seeds in any case.
+    # per word of the corpus. The rarer of two neighbours is a seed in any case, so that every
+    # stretch of an item has some.
     rare_share: float = 1e-6
     # Seeds belong together if added or missing words shift them by at most this much.
     max_shift: int = 8
@@ -122,14 +123,14 @@ class _ItemIndex:
         """
         ngrams, items, within = self.postings
         chance = np.bincount(ngrams)[ngrams].astype(float)
-        for later in range(self.rules.seed_words):
-            chance *= frequencies[self.codes[self.offsets[items] + within + later]]
-        order = np.lexsort((chance, items))
-        offsets = run_offsets(items[order])
-        middles = order[(offsets[:-1] + offsets[1:]) // 2]
-        limits = np.zeros(len(self.item_ids))
-        limits[items[middles]] = np.maximum(chance[middles], self.rules.rare_share)
-        self.postings = self.postings[:, chance <= limits[items]]
+        for word in range(self.rules.seed_words):
+            chance *= frequencies[self.codes[self.offsets[items] + within + word]]
+        order = np.lexsort((within, items))
+        earlier, later = order[:-1], order[1:]
+        rarer = np.where(chance[earlier] <= chance[later], earlier, later)
+        is_seed = chance <= self.rules.rare_share
+        is_seed[rarer[items[earlier] == items[later]]] = True
+        self.postings = self.postings[:, is_seed]
 
     def _candidates(self, words: Words, codes: np.ndarray) -> Iterator[tuple]:
         """Text, item and range of words for every group of at least two seeds."""

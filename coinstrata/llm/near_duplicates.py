@@ -30,7 +30,7 @@ from coinstrata.llm.fingerprints import to_hex
 from coinstrata.llm.tasks import map_texts
 from coinstrata.llm.words import WHITE_SPACE, split_words
 from coinstrata.operators.components import connected_components
-from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.joins import lookup_if_any
 from coinstrata.operators.skew import join_salted
 from coinstrata.runtime import materialize
 
@@ -171,10 +171,9 @@ def _variant_cells(distinct: DataFrame, ball: _Ball, max_cell_variants: int) ->
         )
         sizes = [sum(math.comb(64 - depth, k) for k in range(left + 1)) for left in budgets]
         loads = rows.groupBy("cell").agg(F.sum(F.get(F.lit(sizes), flips_left)).alias("variants"))
-        crowded = materialize(loads.where(F.col("variants") > max_cell_variants).select("cell"))
-        if depth == _MAX_DEPTH or crowded.isEmpty():
+        crowded = lookup_if_any(loads.where(F.col("variants") > max_cell_variants).select("cell"))
+        if depth == _MAX_DEPTH or crowded is None:
             break
-        crowded = broadcast_if_small(crowded)
         settled.append(rows.join(crowded, "cell", "left_anti"))
         rows = rows.join(crowded, "cell", "left_semi")
     return reduce(DataFrame.unionByName, settled, rows)
