@@ -101,7 +101,7 @@ class Archive:
     def add_records(self, records: DataFrame) -> None:
         """Add whole records, given as the bytes of ``record``. Null ones are left out."""
         header, payload = split_record(F.col("record"))
-        parts = records.dropna(subset="record").select(header.alias("header"), payload.alias("payload"))
+        parts = records.dropna(subset="record").select(header, payload).toDF("header", "payload")
         headers = parts.withColumns({"address": address_of("payload"), "has_payload": F.lit(True)})
         self.store(headers, parts)
 
@@ -137,7 +137,8 @@ class Archive:
 
         Each payload is hashed again; one that is missing or differs from its address is an error.
         """
-        headers, payloads = read_if_present(self._spark, self.header_folder, _HEADERS), self.payloads()
+        headers = read_if_present(self._spark, self.header_folder, _HEADERS)
+        payloads = self.payloads()
         popular = large_groups(headers, ["address"])
         if popular is None:
             joined = headers.join(payloads.hint("merge"), "address", "left")

@@ -3,7 +3,7 @@
 The share of bad pages of a host has a beta prior around that of its registered domain, the domain's
 around that of its public suffix, and the suffix's around the overall share. How strong each level's
 prior is, is estimated from how much siblings differ. A host with few labels is therefore judged
-mostly by its relatives, and it is blocked only if even the lower bound of its posterior is too high.
+mostly by its relatives, and it is blocked only if even its posterior's lower bound is too high.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ CONFIDENCE = 0.95
 
 
 class Rule(NamedTuple):
-    """A verdict set by hand for a host and its subdomains, on the paths that start with ``path``."""
+    """A verdict set by hand for a host and its subdomains, on paths that start with ``path``."""
 
     verdict: str
     host: str
@@ -49,6 +49,7 @@ LONG_SUFFIXES = (
 _MIN_STRENGTH, _DEFAULT_STRENGTH, _MAX_STRENGTH = 2.0, 10.0, 1000.0
 _LEVELS = ("suffix", "domain", "site")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_RULE = "struct<name string, verdict string>"
 _TITLE_LENGTH = 60
 
 
@@ -59,7 +60,7 @@ def split_url(url: Column | str) -> tuple[Column, Column]:
 
 
 def _lineage(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
-    """Add ``site`` (the host without user, port and final dot), its ``domain`` and its ``suffix``."""
+    """Add ``site`` (the host without user, port and final dot), its ``domain`` and ``suffix``."""
     site = F.col("site")
     is_address = site.rlike(r"^(\[.*\]|[0-9.]+)$")
     is_long = F.substring_index(site, ".", -2).isin(list(long_suffixes))
@@ -151,11 +152,11 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = (
         F.when(
             host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_RULE),
         )
         for rule in ordered
     )
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name string, verdict string>"))
+    return F.coalesce(*fitting, F.lit(None).cast(_RULE))
 
 
 def judge_urls(

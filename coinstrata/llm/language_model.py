@@ -5,7 +5,7 @@ by its first two bytes: the network predicts the group, and the word's smoothed
 share of it. So every text has a probability, and the vocabulary has no limit.
 
 The texts are read twice, to count the tokens and to store them as symbols. The network then sees
-every training token once: tasks train copies of it on their own shards, and the copies are averaged.
+every training token once: tasks train copies of it on their own shards, which are then averaged.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ class _Vocabulary:
     masses: np.ndarray
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's symbols, its sums over the listed words, and the words that are not listed."""
+        """Each text's symbols, its sums over the listed words, and its unlisted words."""
         tokens = split_words(pc.ascii_lower(texts), WHITE_SPACE)
         different = tokens.values.dictionary_encode()
         occurrences = different.indices.to_numpy().astype(np.intp)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """A licence notice. A passage is one only if it has all of the ``key_phrases`` word for word."""
+    """A licence notice. A passage is one only if it has all ``key_phrases`` word for word."""
 
     label: str
     text: str
@@ -73,12 +73,16 @@ _WORDED = (
         for terms, title in _CREATIVE_COMMONS_TERMS.items()
     ),
     _exact("cc0-1.0", "CC0 1.0"),
-    *(_exact(label, f"{name}, version {version}") for label, (name, version) in _GNU_LICENCES.items()),
+    *(
+        _exact(label, f"{name}, version {version}")
+        for label, (name, version) in _GNU_LICENCES.items()
+    ),
     *(
         Notice(
             label,
-            f"is free software: you can redistribute it and/or modify it under the terms of the {name}"
-            f" as published by the Free Software Foundation, either version {version} of the License",
+            "is free software: you can redistribute it and/or modify it under the terms of the"
+            f" {name} as published by the Free Software Foundation, either version {version} of"
+            " the License",
             (name, f"version {version}"),
         )
         for label, (name, version) in _GNU_LICENCES.items()
@@ -112,4 +116,7 @@ _WORDED = (
 
 _SPDX_LABELS = sorted({notice.label for notice in _WORDED} - {"all-rights-reserved"})
 
-NOTICES = (*_WORDED, *(_exact(label, f"SPDX-License-Identifier: {label}") for label in _SPDX_LABELS))
+NOTICES = (
+    *_WORDED,
+    *(_exact(label, f"SPDX-License-Identifier: {label}") for label in _SPDX_LABELS),
+)

@@ -100,7 +100,7 @@ class LicenceIndex:
         self.postings = np.array(sorted(postings), np.int64).reshape(-1, 3).T
 
         # A template that is one key phrase allows no shift and needs all its postings.
-        self.is_exact = np.array([each.key_phrases == [each.codes] for each in self.templates], bool)
+        self.is_exact = np.array([keys == [codes] for _, _, codes, keys in self.templates], bool)
         n_posted = np.bincount(self.postings[1])
         self.needed = np.where(self.is_exact, n_posted, (n_posted + 1) // 2)
         self.shifts = np.where(self.is_exact, 0, _MAX_SHIFT)
@@ -132,7 +132,7 @@ class LicenceIndex:
             return 0, len(passage) - 1, self.weights[number]
         matcher = SequenceMatcher(None, template.codes, passage, autojunk=False)
         blocks = matcher.get_matching_blocks()[:-1]
-        found = [code for block in blocks for code in template.codes[block.a : block.a + block.size]]
+        found = [code for start, _, size in blocks for code in template.codes[start : start + size]]
         weight = float(self.rarity[found].sum())
         if weight < MIN_COVERAGE * self.weights[number]:
             return None
@@ -202,7 +202,8 @@ def scan_licences(
     A match has a ``label``, its ``first_word`` and ``last_word`` counted from 0, and a ``score``,
     the share of its notice's weight that was found. ``is_name`` marks a place where one of the
     ``names`` stands. Words are runs of digits, letters and characters beyond ASCII, with A to Z in
-    lower case. A null text has no words, repeated rows each get a row, and other columns are ignored.
+    lower case. A null text has no words, repeated rows each get a row, and other columns are
+    ignored.
     """
     phrases = [*names, *(phrase for _, text, keys in notices for phrase in (text, *keys))]
     vocabulary = _split(pa.array(phrases, pa.string())).values.unique()

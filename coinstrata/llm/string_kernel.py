@@ -64,7 +64,8 @@ class SubsequenceKernel:
         offsets, size = to_offsets(pc.utf8_length(marked).to_numpy()), len(text)
         room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size)
         longest = max(self.lengths)
-        codes = np.frombuffer(text.ljust(size + longest + self.max_skipped).encode("utf-32-le"), "<u4")
+        padded = text.ljust(size + longest + self.max_skipped)
+        codes = np.frombuffer(padded.encode("utf-32-le"), "<u4")
         hashes = [scramble(codes * longest + slot) >> 64 - _FEATURE_BITS for slot in range(longest)]
         hashes = np.array(hashes, np.int32)
 

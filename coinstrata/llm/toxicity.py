@@ -1,7 +1,7 @@
 """A toxicity filter: a string-kernel support vector machine, trained on labelled sentences.
 
 A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult is not
-diluted by a long text. In training, all words of a clean sentence lie on the clean side, and a toxic
+diluted by a long text. In training, all words of a clean sentence lie on the clean side. A toxic
 sentence is represented by its *witness*, the word that best explains its label.
 
 Letters that were pulled apart (``i.d.i.o.t``, ``i d i o t``) are also read as one word, and the
@@ -56,7 +56,8 @@ def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_tied = ((spaces == 0) | is_letter[1:] & is_letter[:-1]) & (text_of[1:] == text_of[:-1])
     firsts, lasts = np.flatnonzero(np.diff(is_tied, prepend=False, append=False)).reshape(-1, 2).T
     sizes = lasts - firsts + 1
-    runs = pc.binary_join(to_lists(pieces.values.take(ranges(firsts, sizes)), to_offsets(sizes)), "")
+    tied = to_lists(pieces.values.take(ranges(firsts, sizes)), to_offsets(sizes))
+    runs = pc.binary_join(tied, "")
     joined = split_words(pc.replace_substring_regex(runs, _UNBROKEN_RUN, r"\1 "), WHITE_SPACE)
     words = pa.concat_arrays([pieces.values, joined.values])
     return words, np.append(text_of, text_of[firsts][owners(joined.offsets)])
@@ -94,7 +95,8 @@ def _telling_stems(toxic: DataFrame, clean_counts: DataFrame, n_clean: int) -> D
     in_toxic = toxic.select(F.explode(stems).alias("stem"), F.lit(1).alias("toxic"))
     stem = F.explode(F.array_distinct(_stems(F.col("word")))).alias("stem")
     both = in_toxic.unionByName(clean_counts.select(stem, "count"), allowMissingColumns=True)
-    counts = both.groupBy("stem").agg(F.count("toxic").alias("toxic"), F.sum("count").alias("clean"))
+    totals = F.count("toxic").alias("toxic"), F.sum("count").alias("clean")
+    counts = both.groupBy("stem").agg(*totals)
 
     toxic_count, clean_count = F.col("toxic"), F.coalesce("clean", F.lit(0))
     rate = (toxic_count + clean_count) / max(1, n_toxic + n_clean)

@@ -83,7 +83,8 @@ def test_a_record_is_valid_warc(spark, archive):
 
 
 def test_small_payloads_null_ids_and_repeated_rows_stay_responses(spark, archive):
-    rows = [(1, "", "a"), (2, "", "a"), (3, "", "bb"), (3, "", "bb"), (4, "", "bb"), (None, "", "bb")]
+    payloads = [(1, "a"), (2, "a"), (3, "bb"), (3, "bb"), (4, "bb"), (None, "bb")]
+    rows = [(page_id, "", html) for page_id, html in payloads]
     archive.add_pages(pages(spark, rows), min_revisit_bytes=2)
     found = values(describe_pages(archive.records()), "page_id", "refers_to")
     assert found == [(None, None), (1, None), (2, None), (3, None), (3, None), (4, 3)]

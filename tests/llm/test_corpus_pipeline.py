@@ -7,8 +7,9 @@ from tests.llm.texts import documents, prose
 from tests.tables import values
 
 ITEM = prose(-1, 30)
-CLEAN = {doc_id: prose(doc_id, 150) for doc_id in range(100, 250)} | {300: prose(300, 5000), 301: None}
-TOXIC = {doc_id: f"{prose(doc_id, 70)} idiot {prose(-doc_id, 70)}" for doc_id in range(10, 30)}
+CLEAN = {doc_id: prose(doc_id, 150) for doc_id in range(100, 250)}
+CLEAN |= {300: prose(300, 5000), 301: None}
+TOXIC = {doc_id: f"{prose(doc_id, 70)} idiot {prose(doc_id + 50, 70)}" for doc_id in range(10, 30)}
 # The least id of this group is toxic, so the next one must stay for it.
 TOXIC[1] = f"{CLEAN[300]} i.d.i.o.t"
 COPIES = {400: CLEAN[100], 401: f"{CLEAN[300]} more", 402: ""}
@@ -31,7 +32,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, CLEAN | TOXIC | COPIES | LEAKS)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     columns, left = docs.columns, set(values(docs, "doc_id"))
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, (TOXIC, COPIES, LEAKS, {}), strict=True):
+    planted = TOXIC, COPIES, LEAKS, {}
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, planted, strict=True):
         assert docs.columns == columns
         stage(spark, docs, data_dir).write.parquet(str(tmp_path / name))
         docs, left = spark.read.parquet(str(tmp_path / name)), left - set(removed)
@@ -40,7 +42,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert dict(values(docs, "doc_id", "text")) == CLEAN
 
 
-@pytest.mark.parametrize("texts, kept", [({}, []), ({2: "Hello world", 3: "hello  WORLD"}, [(2, 2)])])
+@pytest.mark.parametrize(
+    "texts, kept", [({}, []), ({2: "Hello world", 3: "hello  WORLD"}, [(2, 2)])]
+)
 def test_a_whole_run(spark, tmp_path, texts, kept):
     found = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
     assert values(found, "doc_id", "n_tokens") == kept

@@ -60,8 +60,9 @@ def test_the_alignment_is_that_of_the_full_table(item, passage):
 def test_edited_copies_are_found_as_by_aligning_everything(spark, shard_bytes):
     chance, tests = random.Random(0), [prose(-number, 15 + 5 * number) for number in range(1, 9)]
     rows = [
-        (key, f"{prose(key, 40)} {edited(tests[key % 8], key % 5 / 10, chance)} {prose(9 * key, 9)}")
+        (key, f"{prose(key, 40)} {copy} {prose(9 * key, 9)}")
         for key in range(100, 160)
+        for copy in [edited(tests[key % 8], key % 5 / 10, chance)]
     ]
     rows += [(key, prose(key, 100)) for key in range(200, 230)]
     expected = [
@@ -70,7 +71,8 @@ def test_edited_copies_are_found_as_by_aligning_everything(spark, shard_bytes):
         for number, test in enumerate(map(words, tests))
         if (score := best_score(test, words(text))) >= LeakRules().needed_score(len(test))
     ]
-    found = find_leaks(documents(spark, rows), items(spark, enumerate(tests)), shard_bytes=shard_bytes)
+    tables = documents(spark, rows), items(spark, enumerate(tests))
+    found = find_leaks(*tables, shard_bytes=shard_bytes)
     assert len(expected) > 55
     assert values(found, "doc_id", "item_id", "alignment_score") == expected
 
@@ -91,7 +93,8 @@ def test_odd_documents_and_items(spark):
         (103, "old town of überstadt and"),
     ]
     given = documents(spark, odd_rows() + rows).coalesce(1).sortWithinPartitions("doc_id")
-    found = values(find_leaks(given, tests), "doc_id", "item_id", "similarity", "first_word", "last_word")
+    shown = ("doc_id", "item_id", "similarity", "first_word", "last_word")
+    found = values(find_leaks(given, tests), *shown)
     assert found == [
         (100, None, 1, 50_000, 50_010),
         (100, 1, 1, 50_000, 50_010),

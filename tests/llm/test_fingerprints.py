@@ -41,7 +41,8 @@ def test_distance_follows_the_share_of_changed_words(spark):
     words = prose(1, 1000).split()
     other = prose(2, 1000, "sa pe ti go nu bra el wy").split()
     texts = [" ".join(other[:changed] + words[changed:]) for changed in (0, 3, 400, 1000)]
-    found = dict(values(term_fingerprints(documents(spark, enumerate(texts))), "doc_id", "fingerprint"))
+    given = documents(spark, enumerate(texts))
+    found = dict(values(term_fingerprints(given), "doc_id", "fingerprint"))
     slightly, partly, wholly = (apart(found[0], found[edit]) for edit in (1, 2, 3))
     assert slightly <= 3 < partly < wholly
 

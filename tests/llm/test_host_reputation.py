@@ -1,4 +1,4 @@
-"""Address rules against SQL, and reputations on hosts with known outcomes. All hosts are made up."""
+"""Address rules against SQL, and reputations from known outcomes. All hosts are made up."""
 
 import numpy as np
 import pytest
@@ -92,7 +92,8 @@ def test_the_prior_is_recovered_and_shrinking_beats_raw_shares(spark):
     chance = np.random.default_rng(0)
     shares = chance.beta(2, 8, 1500)
     bad = chance.binomial(10, shares)
-    rows = [(f"h{at:04d}.one.net", page < n) for at, n in enumerate(bad.tolist()) for page in range(10)]
+    counts = enumerate(bad.tolist())
+    rows = [(f"h{host:04d}.one.net", page < n) for host, n in counts for page in range(10)]
     found = host_reputations(spark.createDataFrame(rows, "host string, bad boolean"))
     _, means, lows = map(np.array, zip(*values(found, "host", "bad_share", "bad_share_low")))
     assert means == pytest.approx((bad + 2) / 20, abs=0.04)
@@ -113,7 +114,8 @@ def test_pages_take_the_label_of_the_document_that_they_show(spark):
     texts = ["Fish & chips.\nAre good", "Rude", "Disputed", "Disputed", "Unlabelled", None]
     labels = [(0, 1, 0), (1, None, 1), (2, 0, 0), (3, 1, 0), (4, None, None), (5, 0, 1)]
     titles = ["Fish &amp; chips. Are good", "Rude", "Disputed", "Unlabelled", ""]
-    rows = [*((at, "", f"<TITLE>{title}</TITLE>") for at, title in enumerate(titles)), (5, "", None)]
+    rows = [(page_id, "", f"<TITLE>{title}</TITLE>") for page_id, title in enumerate(titles)]
+    rows.append((5, "", None))
     found = label_pages(
         spark.createDataFrame(rows, "page_id long, url string, html string"),
         documents(spark, enumerate(texts)),

@@ -48,7 +48,8 @@ def counted(rows, is_held_out):
     def tokens(text):
         return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), None]
 
-    counts = Counter(one for doc_id, text in rows if not is_held_out(doc_id) for one in tokens(text))
+    training = [text for doc_id, text in rows if not is_held_out(doc_id)]
+    counts = Counter(token for text in training for token in tokens(text))
     total = counts.total()
 
     def row(doc_id, text):
@@ -126,7 +127,7 @@ def test_the_model_beats_the_counts_on_held_out_documents(spark, sample_dir):
     rows = list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
     found = language_model_scores(spark, sample_dir)
     assert values(found, *COUNTED) == counted(rows, lambda key: zlib.crc32(b"%d" % key) % 10 == 0)
-    gains = values(found.where("held_out"), (F.col("score") - F.col("base_score")) / F.col("n_tokens"))
+    gains = values(found.where("held_out"), F.expr("(score - base_score) / n_tokens"))
     assert np.mean(gains) > 0.2
 
 

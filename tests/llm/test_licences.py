@@ -49,7 +49,8 @@ def test_a_name_does_not_run_from_one_text_into_the_next(spark):
 
 def test_every_notice_gets_its_own_label_and_place(spark):
     texts = [f"{prose(1, 30)} {notice.text} {prose(2, 30)}" for notice in NOTICES]
-    found = values(scan_licences(documents(spark, enumerate(texts))), "doc_id", "n_words", "matches")
+    scanned = scan_licences(documents(spark, enumerate(texts)))
+    found = values(scanned, "doc_id", "n_words", "matches")
     for notice, (_, n_words, matches) in zip(NOTICES, found, strict=True):
         assert [tuple(match) for match in matches if not match.is_name] == [
             (notice.label, False, 30, n_words - 31, pytest.approx(1))
@@ -59,7 +60,8 @@ def test_every_notice_gets_its_own_label_and_place(spark):
 def test_a_notice_may_be_edited_but_not_in_its_key_phrases(spark):
     reworded = MIT.replace("any person", "each and every person").replace("merge, ", "")
     commented = "\n".join(f" * {word}" for word in MIT.upper().split())
-    for_a_fee, fragments = MIT.replace("free of charge", "for a charge"), "free of charge without restriction"
+    for_a_fee = MIT.replace("free of charge", "for a charge")
+    fragments = "free of charge without restriction"
     (label, score), *others = labels(spark, [reworded, commented, for_a_fee, fragments])
     assert label == "mit" and 0.75 < score < 1
     assert others == [("mit", pytest.approx(1)), ("", 0), ("", 0)]

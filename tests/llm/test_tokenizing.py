@@ -42,7 +42,8 @@ def assert_encodes_like_the_library(tokenizer, texts):
     of_word = [ids[start:end].tolist() for start, end in pairwise(offsets)]
     expected = library_ids(Tokenizer.from_str(json.dumps(tokenizer)), texts)
     for text, (start, end), wanted in zip(texts, pairwise(borders), expected, strict=True):
-        assert [one for word in occurrences[start:end] for one in of_word[word]] == wanted, ascii(text)
+        found = [token for word in occurrences[start:end] for token in of_word[word]]
+        assert found == wanted, ascii(text)
 
 
 def test_every_character_is_split_and_encoded_like_the_library(path):
@@ -120,7 +121,9 @@ def test_digests_and_counts_of_the_sample_corpus(spark, sample_dir):
         assert values(found, *found.columns) == expected
 
 
-@pytest.mark.parametrize("tiers", [{}, {"table_entries": 5, "cache_entries": 3}, {"sample_documents": 0}])
+@pytest.mark.parametrize(
+    "tiers", [{}, {"table_entries": 5, "cache_entries": 3}, {"sample_documents": 0}]
+)
 def test_counts_do_not_depend_on_the_tiers(spark, tiers):
     rows = sorted(odd_rows(), key=lambda row: row[0])
     ids = library_ids(Tokenizer.from_file(path_of()), [text for _, text in rows])

@@ -43,7 +43,7 @@ def plain_kernel(first, second, kernel=SubsequenceKernel()):
 
 
 def insulting(seed, insult, words=12):
-    return f"{prose(seed, words)} {insult} {prose(-seed - 1, words)}"
+    return f"{prose(seed, words)} {insult} {prose(seed + 10_000, words)}"
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,10 @@ def test_folded_weights_give_the_sum_over_the_landmarks():
     machine = WordMachine(
         SubsequenceKernel(), pa.array(list(landmarks)), np.array(list(landmarks.values()))
     )
-    sums = [sum(c * plain_kernel(word, mark) for mark, c in landmarks.items()) for word in WORDS[:4]]
+    sums = [
+        sum(weight * plain_kernel(word, mark) for mark, weight in landmarks.items())
+        for word in WORDS[:4]
+    ]
     assert machine.decide(pa.array(WORDS[:4])) + 1 == pytest.approx(sums, abs=1e-5)
 
 
@@ -120,7 +123,9 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     assert counts[True, 1, 1] >= 0.9 * (counts[True, 1, 1] + counts[True, 1, 0]) > 0
 
 
-@pytest.mark.parametrize("rows, labels", [([], []), (odd_rows(), []), (odd_rows(), [(3, 1), (4, 1)])])
+@pytest.mark.parametrize(
+    "rows, labels", [([], []), (odd_rows(), []), (odd_rows(), [(3, 1), (4, 1)])]
+)
 def test_without_both_labels_nothing_is_dropped(spark, rows, labels):
     given = documents(spark, rows)
     kept = drop_toxic(given, spark.createDataFrame(labels, "doc_id long, toxic int"))
