@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.operators.skew import join_salted
-from coinstrata.runtime import materialize
+from coinstrata.runtime import as_table
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """``node`` and ``root``, the least node of its component. Roots themselves have no row."""
     ends = F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
-    edges = materialize(links.where(F.col(first) != F.col(second)).select(*ends).distinct())
+    # Unlike a checkpoint, a table does not carry size estimates, which multiply from pass to pass.
+    edges = as_table(links.where(F.col(first) != F.col(second)).select(*ends).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+        edges = as_table(_small_star(_large_star(edges).distinct()).distinct())
     return edges

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import is_finite
-from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.joins import MAX_BROADCAST_BYTES, measured_lookup
 from coinstrata.operators.ordered import first_rows
+from coinstrata.operators.skew import join_salted
 from coinstrata.operators.ticks import each_tick_once, valid_ticks
-from coinstrata.runtime import materialize
+from coinstrata.runtime import as_table, materialize
 
 # A block holds 2^7 blocks of the level below it.
 BLOCK_BITS = 7
@@ -79,22 +80,30 @@ def first_crossings(ticks: DataFrame, rules: DataFrame, block_bits: int = BLOCK_
     """One row per rule that a valid tick triggers while the rule is in force: the earliest such."""
     parent = F.shiftright("block", block_bits)
     trades = _numbered_trades(ticks).withColumn("parent", parent)
-    levels: list[DataFrame] = []
-    while not levels or _most_per_asset(levels[-1]) > 2**block_bits:
-        blocks = _level_above(levels[-1] if levels else trades)
-        levels.append(broadcast_if_small(blocks.withColumn("parent", parent)))
+    blocks, levels = trades, []
+    while not levels or _most_per_asset(blocks) > 2**block_bits:
+        blocks, found = measured_lookup(_level_above(blocks).withColumn("parent", parent))
+        levels.append((blocks, found["bytes"] <= MAX_BROADCAST_BYTES))
+
+    def reached(
+        candidates: DataFrame, keys: list[str], blocks: DataFrame, is_broadcast: bool
+    ) -> DataFrame:
+        if is_broadcast:
+            return candidates.join(blocks, keys).where(_may_trigger())
+        # The many rules that wait in one block of a popular asset are spread over tasks.
+        joined = join_salted(as_table(candidates), blocks, keys, fan_out=2**block_bits)
+        return joined.where(_may_trigger())
 
     # Rules are few bytes but much work each, so the cores set the least number of tasks.
     rules = _live_rules(rules)
     candidates = rules.repartition(rules.sparkSession.sparkContext.defaultParallelism, "rule_id")
     keys = ["asset_id"]
-    for blocks in reversed(levels):
-        reached = candidates.join(blocks, keys).where(_may_trigger())
-        first_two = first_rows(reached, ["rule_id"], ["block"], 2)
+    for level in reversed(levels):
+        first_two = first_rows(reached(candidates, keys, *level), ["rule_id"], ["block"], 2)
         candidates = first_two.select(*rules.columns, F.col("block").alias("parent"))
         keys = ["asset_id", "parent"]
 
-    matches = candidates.join(trades, keys).where(_may_trigger())
+    matches = reached(candidates, keys, trades, False)
     return earliest_per_rule(
         matches.select(
             "rule_id",

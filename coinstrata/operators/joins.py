@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.runtime import measured
@@ -10,11 +12,13 @@ from coinstrata.runtime import measured
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
-def _sized(lookup: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+def measured_lookup(
+    lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``broadcast_if_small``, and with the lookup's ``bytes`` and further aggregates."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(lookup.columns) + 2)
-    lookup, found = measured(lookup, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
-    size = found["size"]
-    return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge"), size
+    lookup, found = measured(lookup, bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **measures)
+    return F.broadcast(lookup) if found["bytes"] <= max_bytes else lookup.hint("merge"), found
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -24,10 +28,10 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     the join. Measuring first spares the large side that shuffle. Beyond the limit the join
     shuffles as usual, and adaptive execution splits its hot keys.
     """
-    return _sized(lookup, max_bytes)[0]
+    return measured_lookup(lookup, max_bytes)[0]
 
 
 def lookup_if_any(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
     """Like ``broadcast_if_small``, but ``None`` without rows, so that the join can be left out."""
-    lookup, size = _sized(lookup, max_bytes)
-    return lookup if size else None
+    lookup, found = measured_lookup(lookup, max_bytes)
+    return lookup if found["bytes"] else None

@@ -53,7 +53,8 @@ def join_salted(
     copy of the key's rows in ``other``. ``fan_out`` says how many of those one row can meet.
     """
     keys = list(keys)
-    needed = F.ceil(F.count("*") * fan_out / group_limit(rows.sparkSession)).alias("_pieces")
+    rows_per_piece = max(1, group_limit(rows.sparkSession) // max(1, fan_out))
+    needed = F.ceil(F.count("*") / rows_per_piece).alias("_pieces")
     large = lookup_if_any(rows.groupBy(*keys).agg(needed).where(F.col("_pieces") > 1).dropna())
     if large is None:
         return rows.join(other, keys, how)

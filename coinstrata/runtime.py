@@ -92,7 +92,9 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str,
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def side_by_side[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
     """Run independent actions at once, so that small jobs do not wait for each other.
 
     All have ended before the first error is raised.

@@ -14,6 +14,7 @@ from coinstrata.operators.components import connected_components
 from coinstrata.operators.crossings import first_crossings
 from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.medians import aggregate_with_medians
+from coinstrata.operators.skew import join_salted
 from coinstrata.operators.smoothing import with_exponential_averages
 from coinstrata.sources.tables import read_table
 from tests.comparing import assert_matches_sql, physical_plan
@@ -198,3 +199,13 @@ def test_components_of_chains_stars_and_random_links(spark):
     expected = sorted((node, min(group)) for node, group in members.items() if node != min(group))
     found = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")
     assert values(found, "node", "root") == expected
+
+
+@pytest.mark.parametrize("how, fan_out", [("inner", 1), ("left", 10**9)])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spread_out, how, fan_out):
+    rows = spread_out.range(600).selectExpr("id", "if(id < 400, 0, nullif(id, 599)) AS key")
+    other = spread_out.range(1000).selectExpr("id AS partner", "id DIV 2 AS key")
+    joined, columns = join_salted(rows, other, ["key"], how, fan_out), ("key", "id", "partner")
+    assert values(joined, *columns) == values(rows.join(other, "key", how), *columns)
+    by_task = joined.groupBy(F.spark_partition_id()).count()
+    assert max(values(by_task, "count")) < 400
