@@ -2,7 +2,8 @@
 
 Each publication goes to a new numbered folder. Only after its key has been checked does it get a
 marker file and take over the table's name in the catalog. A failed check or a crash therefore
-leaves the previous table in force, and a running reader keeps its files.
+leaves the previous table in force, and a running reader keeps its files. The markers of tables that
+are published together count only once one further file exists, so all of them switch or none.
 """
 
 from __future__ import annotations
@@ -10,14 +11,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.runtime import no_rows, scratch_folder
+from coinstrata.runtime import no_rows, scratch_folder, side_by_side
 from coinstrata.sources import filesystem
 from coinstrata.sources.filesystem import OwnFolder, unique_token
 
 _PUBLISHED = "_PUBLISHED"
+_JOINT_MARKERS = "_published_together"
 
 # A run that publishes again and again, as a stream does, keeps this many of its own publications.
 # Those of other runs are never touched.
@@ -71,6 +73,7 @@ class Warehouse:
         self._database = database
         self._temporary_prefix = f"coinstrata_{unique_token()}_"
         self._opened: dict[str, tuple[str, DataFrame]] = {}
+        self._exposed: dict[str, str] = {}
         self._published: dict[str, list[OwnFolder]] = {}
         if database:
             spark.sql(
@@ -95,8 +98,11 @@ class Warehouse:
 
     def location(self, table: Table) -> str | None:
         """The folder of the publication in force, if there is one."""
-        markers = filesystem.find(self.spark, self.path(table.name, "v*", _PUBLISHED))
-        return markers[-1].removesuffix(f"/{_PUBLISHED}") if markers else None
+        markers = filesystem.find(self.spark, self.path(table.name, "v*", f"{_PUBLISHED}*"))
+        for folder, _, name in (marker.rpartition("/") for marker in reversed(markers)):
+            if name == _PUBLISHED or filesystem.exists(self.spark, self.path(_JOINT_MARKERS, name)):
+                return folder
+        return None
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been published."""
@@ -124,18 +130,37 @@ class Warehouse:
 
     def publish_together(self, *replacements: tuple[Table, DataFrame]) -> list[int]:
         """Like ``publish``, but no table is replaced until all are stored and checked."""
-        drafts = [self._draft(table, rows) for table, rows in replacements]
+        folders = {table.name: self._new_folder(table) for table, _ in replacements}
+        try:
+            drafts = side_by_side(
+                self.spark, lambda new: self._draft(*new, folders[new[0].name]), replacements
+            )
+        except Exception:
+            for folder in folders.values():
+                folder.remove()
+            raise
+
+        is_joint = len(drafts) > 1
+        marker = f"{_PUBLISHED}_{unique_token()}" if is_joint else _PUBLISHED
+        for folder in folders.values():
+            filesystem.touch(self.spark, f"{folder.location}/{marker}")
+        if is_joint:
+            filesystem.touch(self.spark, self.path(_JOINT_MARKERS, marker))
         for draft in drafts:
             self._switch_to(draft)
         return [draft.count for draft in drafts]
 
-    def _draft(self, table: Table, rows: DataFrame) -> _Draft:
+    def _new_folder(self, table: Table) -> OwnFolder:
         previous = self.location(table)
         number = int(_version(previous)[1:].partition("-")[0]) + 1 if previous else 1
-        folder = OwnFolder(self.spark, self.path(table.name, f"v{number:010d}-"))
-        rows.write.partitionBy(*table.partition_by).parquet(folder.location, mode="append")
+        return OwnFolder(self.spark, self.path(table.name, f"v{number:010d}-"))
+
+    def _draft(self, table: Table, rows: DataFrame, folder: OwnFolder) -> _Draft:
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.partitionBy(*table.partition_by).parquet(folder.location, mode="append")
         stored = self.spark.read.schema(rows.schema).parquet(folder.location)
-        count = _audit(table, stored)
+        count = _audit(table, stored) if table.key else written.get["rows"]
         if not count and table.partition_by:
             # No partition was written, but readers need one file to learn the columns from.
             no_rows(self.spark, rows.schema).write.parquet(folder.location, mode="append")
@@ -143,7 +168,6 @@ class Warehouse:
 
     def _switch_to(self, draft: _Draft) -> None:
         name, location = draft.table.name, draft.folder.location
-        filesystem.touch(self.spark, f"{location}/{_PUBLISHED}")
         self._opened[name] = _version(location), draft.rows
         self.expose(draft.table, location, draft.rows.columns)
 
@@ -153,13 +177,15 @@ class Warehouse:
             own.pop(0).remove()
 
     def attach(self, table: Table) -> None:
-        """Give a table that another session published its SQL name, unless it has it already."""
-        if not self.spark.catalog.tableExists(self.sql_name(table)):
-            self.expose(table, self._required_location(table), self.read(table).columns)
+        """Point a table's SQL name at its publication in force, whichever session made that."""
+        location = self._required_location(table)
+        if self._exposed.get(table.name) != _version(location):
+            self.expose(table, location, self.read(table).columns)
 
     def expose(self, table: Table, location: str, columns: Sequence[str] = ()) -> None:
         """Point the table's SQL name at the Parquet data in ``location``."""
         self.define_view(table, f"SELECT * FROM parquet.{_identifier(location)}", columns)
+        self._exposed[table.name] = _version(location)
 
     def define_view(self, view: Table, query: str, columns: Sequence[str] = ()) -> None:
         """Create or replace a described view in one step. Its ``columns`` are given if known."""
@@ -187,8 +213,6 @@ def _version(location: str) -> str:
 
 def _audit(table: Table, stored: DataFrame) -> int:
     """Count the stored rows and check their key in the same pass."""
-    if table.key is None:
-        return stored.count()
     key = F.col(table.key)
     repeated = key.isNotNull() & (F.col("count") > 1)
     found = (

@@ -14,13 +14,14 @@ from coinstrata.plans.database_load import load_database
 from coinstrata.plans.silver import current_staging
 from coinstrata.runtime import scratch_folder, shared_folder
 from coinstrata.settings import DEFAULT_RUN_TIME
+from coinstrata.sources import filesystem
 from coinstrata.sources.database import Database
 from coinstrata.sources.dated import DatedDataset
 from coinstrata.sources.listing import page_url_template, record_fetch
 from coinstrata.sources.raw_files import NoSnapshot, latest_file, read_raw
 from coinstrata.sources.warehouse import OWN_PUBLICATIONS_KEPT, KeyViolation, Table, Warehouse
 from tests.comparing import assert_matches_sql
-from tests.faults import lose_first_attempts
+from tests.faults import Stopped, lose_first_attempts, stop_at
 from tests.tables import arrow_table, at, record, snapshot, values
 
 NUMBERS = Table("numbers", "Someone's numbers", key="id", column_notes={"id": "It's a \\ number"})
@@ -49,6 +50,16 @@ def test_a_failed_publication_keeps_the_previous_table(spark, warehouse, broken_
         warehouse.publish(NUMBERS, spark.range(4).selectExpr(f"{broken_id} AS id"))
     assert values(warehouse.read(NUMBERS), "id") == [0]
     assert values(warehouse.read_view(NUMBERS), "id") == [0]
+    assert len(list(Path(warehouse.path(NUMBERS.name)).iterdir())) == 1
+
+
+@pytest.mark.parametrize("stop, rows", [((filesystem, "touch", 3), 1), ((Warehouse, "expose"), 2)])
+def test_tables_published_together_switch_in_one_step(spark, warehouse, stop, rows):
+    tables = NUMBERS, Table("others", "Other numbers")
+    warehouse.publish_together(*((table, spark.range(1)) for table in tables))
+    with stop_at(*stop), pytest.raises(Stopped):
+        warehouse.publish_together(*((table, spark.range(2)) for table in tables))
+    assert [Warehouse(spark, warehouse.root).read(table).count() for table in tables] == [rows] * 2
 
 
 def test_a_lost_task_leaves_nothing_behind_in_any_sink(spark, warehouse):
