@@ -1,12 +1,12 @@
 -- Cleaned rows with their trend and liquidity bands, and whether they belong in the mart.
--- A band is picked by the number of borders that the value lies above.
 -- uses: cleaned
 SELECT *,
-  ['strong_loss', 'moderate_loss', 'moderate_gain', 'strong_gain'][
-    1 + len(list_filter([-10, 0, 10], lambda border: price_change_percentage_24h > border))
-  ] AS price_trend_category,
-  ['low_liquidity', 'medium_liquidity', 'high_liquidity'][
-    1 + len(list_filter([0.1, 0.5], lambda border: volume_to_mcap_ratio > border))
-  ] AS liquidity_category,
+  CASE WHEN price_change_percentage_24h > 10 THEN 'strong_gain'
+       WHEN price_change_percentage_24h > 0 THEN 'moderate_gain'
+       WHEN price_change_percentage_24h > -10 THEN 'moderate_loss'
+       ELSE 'strong_loss' END AS price_trend_category,
+  CASE WHEN volume_to_mcap_ratio > 0.5 THEN 'high_liquidity'
+       WHEN volume_to_mcap_ratio > 0.1 THEN 'medium_liquidity'
+       ELSE 'low_liquidity' END AS liquidity_category,
   market_cap_rank <= 50 AND market_cap IS NOT NULL AS in_mart
 FROM cleaned

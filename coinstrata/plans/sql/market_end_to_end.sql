@@ -16,12 +16,13 @@ WITH staging AS (
         AS name
     ),
     if(market_cap_rank > 10, 'mid_cap', 'large_cap') AS market_cap_category,
-    ['strong_loss', 'moderate_loss', 'moderate_gain', 'strong_gain'][
-      1 + len(list_filter([-10, 0, 10], lambda border: price_change_percentage_24h > border))
-    ] AS price_trend_category,
-    ['low_liquidity', 'medium_liquidity', 'high_liquidity'][
-      1 + len(list_filter([0.1, 0.5], lambda border: volume_to_mcap_ratio > border))
-    ] AS liquidity_category,
+    CASE WHEN price_change_percentage_24h > 10 THEN 'strong_gain'
+         WHEN price_change_percentage_24h > 0 THEN 'moderate_gain'
+         WHEN price_change_percentage_24h > -10 THEN 'moderate_loss'
+         ELSE 'strong_loss' END AS price_trend_category,
+    CASE WHEN volume_to_mcap_ratio > 0.5 THEN 'high_liquidity'
+         WHEN volume_to_mcap_ratio > 0.1 THEN 'medium_liquidity'
+         ELSE 'low_liquidity' END AS liquidity_category,
     TIMESTAMP '2025-03-06 09:30:00' AS processed_at
   FROM staging
   WHERE in_mart
