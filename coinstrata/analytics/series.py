@@ -14,7 +14,7 @@ from coinstrata.operators.ordered import first_rows, split_long_series, with_pre
 from coinstrata.operators.prices import calendar_window, daily_closes
 from coinstrata.operators.smoothing import with_exponential_averages
 from coinstrata.operators.snapshots import one_row_per_asset
-from coinstrata.sources.tables import read_snapshots
+from coinstrata.sources.tables import read_prices, read_snapshots
 
 
 def build_bars(cleaned: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def with_period_returns(raw: DataFrame, periods: Sequence[int] = (1, 7, 30)) ->
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's return over a day, a week and 30 days, from our own closes."""
-    return with_period_returns(read_snapshots(spark, data_dir))
+    return with_period_returns(read_prices(spark, data_dir))
 
 
 def fill_missed_days(raw: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def fill_missed_days(raw: DataFrame) -> DataFrame:
 
 def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes without holes, for charts and joins that need every day."""
-    return fill_missed_days(read_snapshots(spark, data_dir))
+    return fill_missed_days(read_prices(spark, data_dir))
 
 
 def rolling_statistics(raw: DataFrame, periods: Sequence[int] = (7, 30)) -> DataFrame:
@@ -96,7 +96,7 @@ def rolling_statistics(raw: DataFrame, periods: Sequence[int] = (7, 30)) -> Data
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving average and realised volatility of each asset over a week and over 30 days."""
-    return rolling_statistics(read_snapshots(spark, data_dir))
+    return rolling_statistics(read_prices(spark, data_dir))
 
 
 def worst_drawdowns(raw: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def worst_drawdowns(raw: DataFrame) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most that a buyer of each asset could have lost, and whether it came back."""
-    return worst_drawdowns(read_snapshots(spark, data_dir))
+    return worst_drawdowns(read_prices(spark, data_dir))
 
 
 def biggest_movers(raw: DataFrame, count: int = 10) -> DataFrame:
@@ -140,7 +140,7 @@ def biggest_movers(raw: DataFrame, count: int = 10) -> DataFrame:
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and the ten worst assets of each day."""
-    return biggest_movers(read_snapshots(spark, data_dir))
+    return biggest_movers(read_prices(spark, data_dir))
 
 
 def find_breakouts(raw: DataFrame) -> DataFrame:
@@ -195,4 +195,4 @@ def trend_signals(
 
 def smoothed_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each asset's trend is up, down or flat at each of its quotes."""
-    return trend_signals(read_snapshots(spark, data_dir))
+    return trend_signals(read_prices(spark, data_dir))

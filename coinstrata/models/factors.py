@@ -19,7 +19,7 @@ from coinstrata.models.fitting import clip
 from coinstrata.operators.correlation import return_series, to_matrix
 from coinstrata.operators.prices import daily_returns
 from coinstrata.runtime import materialize, no_rows
-from coinstrata.sources.tables import read_snapshots
+from coinstrata.sources.tables import read_prices
 
 LARGEST_RETURN = 0.5
 
@@ -86,4 +86,4 @@ def factor_exposures(raw: DataFrame, count: int = 3) -> DataFrame:
 
 def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three patterns that explain most of the daily returns, and who follows them."""
-    return factor_exposures(read_snapshots(spark, data_dir))
+    return factor_exposures(read_prices(spark, data_dir))

@@ -20,7 +20,7 @@ from coinstrata.schemas import (
     Varchar,
 )
 from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
-from coinstrata.sources.tables import read_snapshots
+from coinstrata.sources.tables import Inputs, read_snapshots, stored_history
 
 # The columns that cleaning reads. Their values may be null, and all other columns may be absent.
 NEEDED_COLUMNS = (
@@ -103,10 +103,11 @@ def clean(
 
 
 def cleaned_history(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str | Inputs, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Every row of the raw history, cleaned."""
-    return clean(read_snapshots(spark, data_dir), run_time)
+    """Every row of the history, cleaned: from the stored cleaned history if the inputs name one."""
+    stored = stored_history(data_dir)
+    return clean(read_snapshots(spark, data_dir), run_time) if stored is None else stored
 
 
 def to_staging(cleaned: DataFrame, *leading: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Price series per asset, drawn from the raw history.
+"""Price series per asset, drawn from the raw or the cleaned history.
 
 Each starts with an aggregate, so an asset with very many rows shrinks before the shuffle. A daily
 series has one row per date at most, which makes windows over one asset's days safe.
@@ -26,7 +26,8 @@ def rolling_median(column: str, first_day: int, last_day: int) -> Column:
 
 def listed_prices(raw: DataFrame) -> DataFrame:
     """``id``, ``fetched_at``, ``price`` of every row with an id, whatever its price."""
-    price = parse_number(F.col("current_price")).alias("price")
+    price, is_text = F.col("current_price"), ("current_price", "string") in raw.dtypes
+    price = (parse_number(price) if is_text else price).alias("price")
     return raw.where(F.col("id").isNotNull()).select("id", "fetched_at", price)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.functions.times import time_literal
 from coinstrata.operators.ordered import split_long_series, with_previous
+from coinstrata.sources.tables import Inputs, newest_folder_date, read_snapshots, table_path
 
 # Of several cleaned rows for one asset and snapshot, the greatest in this order wins.
 WINNER_ORDER = ("current_price", "market_cap", "total_volume", "market_cap_rank", "symbol", "name")
@@ -31,6 +33,15 @@ def newest_snapshot(rows: DataFrame, not_after: datetime | None = None) -> DataF
     return snapshot_at(rows, newest_fetch_time(rows, not_after))
 
 
+def read_newest_snapshot(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
+    """The newest snapshot of the raw history. Of one in date folders, only the last is read."""
+    inputs = Inputs.of(data_dir)
+    path = table_path(inputs, "market_snapshots")
+    if day := newest_folder_date(spark, path, inputs.last_date):
+        inputs = replace(inputs, first_date=max(day, inputs.first_date or day))
+    return newest_snapshot(read_snapshots(spark, inputs))
+
+
 def consecutive_snapshots(rows: DataFrame) -> DataFrame:
     """``fetched_at`` and ``previous_fetched_at`` of every snapshot but the first."""
     times = split_long_series(rows.select("fetched_at").distinct(), rows)

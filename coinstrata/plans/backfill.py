@@ -1,4 +1,4 @@
-"""Reprocessing the raw history into a cleaned table with one folder per month."""
+"""Reprocessing the raw history into a cleaned table with folders by month and date."""
 
 from __future__ import annotations
 
@@ -16,18 +16,25 @@ from coinstrata.runtime import no_rows
 from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources import filesystem
-from coinstrata.sources.tables import read_if_present, read_snapshots, replace_partitions
+from coinstrata.sources.tables import (
+    DATE_FOLDER,
+    read_if_present,
+    read_snapshots,
+    replace_partitions,
+)
 from coinstrata.sources.warehouse import Warehouse
 
 HISTORY_FOLDER = "cleaned_history"
+_FOLDERS = ("snapshot_month", DATE_FOLDER)
 
 
-def _with_month(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("snapshot_month", month_label(F.col("fetched_at")))
+def _with_folders(raw: DataFrame) -> DataFrame:
+    day = F.col("fetched_at").cast("date")
+    return raw.withColumns({"snapshot_month": month_label(day), DATE_FOLDER: day})
 
 
 def _history_rows(raw: DataFrame, run_time: datetime, rules: MarketRules) -> DataFrame:
-    return to_staging(clean(raw, run_time, rules), "fetched_at", "snapshot_month")
+    return to_staging(clean(raw, run_time, rules), "fetched_at", *_FOLDERS)
 
 
 def in_months(first: str | None, last: str | None) -> Column:
@@ -61,12 +68,12 @@ def backfill_history(
     """Clean the months from ``first_month`` to ``last_month`` (``yyyy-MM``; by default all).
 
     A finished month carries a marker with its row count. It is skipped unless rows have arrived
-    for it since or ``redo`` is set; then it is replaced, and other months stay as they are. A
-    stop loses at most the pass that was running.
+    for it since or ``redo`` is set; then its dates are replaced, and all others stay as they
+    are. A stop loses at most the pass that was running.
     """
     clock = StageClock("backfill")
     spark, path, month = warehouse.spark, warehouse.path(HISTORY_FOLDER), F.col("snapshot_month")
-    raw = _with_month(raw.where(in_months(first_month, last_month)))
+    raw = _with_folders(raw.where(in_months(first_month, last_month)))
 
     sizes = dict(raw.groupBy(month).count().collect())
     markers = {name: f"{path}/snapshot_month={name}/_FINISHED_{sizes[name]}" for name in sizes}
@@ -75,7 +82,7 @@ def backfill_history(
     ]
     for months in batched(pending, months_per_pass):
         rows = raw.where(in_months(months[0], months[-1]) & month.isin(*months))
-        replace_partitions(_history_rows(rows, run_time, rules), path, "snapshot_month")
+        replace_partitions(_history_rows(rows, run_time, rules), path, *_FOLDERS)
         for name in months:
             filesystem.touch(spark, markers[name])
     return clock.succeeded(sum(map(sizes.get, pending)), target=path, months=pending)
@@ -83,7 +90,7 @@ def backfill_history(
 
 def read_cleaned_history(warehouse: Warehouse) -> DataFrame:
     """All months that have been backfilled."""
-    no_raw = _with_month(no_rows(warehouse.spark, INPUT_SCHEMAS["market_snapshots"]))
+    no_raw = _with_folders(no_rows(warehouse.spark, INPUT_SCHEMAS["market_snapshots"]))
     schema = _history_rows(no_raw, DEFAULT_RUN_TIME, DEFAULT_RULES).schema
     return read_if_present(warehouse.spark, warehouse.path(HISTORY_FOLDER), schema)
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.operators.cleaning import clean
-from coinstrata.operators.snapshots import newest_snapshot
+from coinstrata.operators.snapshots import read_newest_snapshot
 from coinstrata.plans.stages import StageClock, StageResult
 from coinstrata.quality import consistency, constraints, plausibility
-from coinstrata.sources.tables import read_snapshots, read_table
+from coinstrata.sources.tables import read_table
 
 ERROR, WARNING = "error", "warning"
 
@@ -64,5 +64,5 @@ def check_snapshot(raw: DataFrame, tracked: DataFrame, source: str) -> StageResu
 
 def snapshot_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the newest snapshot at a glance: each check and how much it finds."""
-    snapshot = newest_snapshot(read_snapshots(spark, data_dir))
+    snapshot = read_newest_snapshot(spark, data_dir)
     return score_snapshot(snapshot, read_table(spark, data_dir, "tracked_assets"))

@@ -22,7 +22,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from coinstrata.functions.times import time_literal
 from coinstrata.schemas import INPUT_SCHEMAS
-from coinstrata.sources.tables import read_if_present, table_path
+from coinstrata.sources.tables import DATE_FOLDER, append_fetches, read_if_present, table_path
 
 # The classes below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,7 +98,8 @@ class MarketListing(DataSource):
 
 def recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``api_pages``, which has no rows before the first fetch."""
-    return read_if_present(spark, table_path(data_dir, "api_pages"), INPUT_SCHEMAS["api_pages"])
+    path = table_path(data_dir, "api_pages")
+    return read_if_present(spark, path, INPUT_SCHEMAS["api_pages"]).drop(DATE_FOLDER)
 
 
 def next_request_id(spark: SparkSession, data_dir: str) -> int:
@@ -142,6 +143,6 @@ def record_fetch(
         requests_per_minute=requests_per_minute,
         first_request_id=next_request_id(spark, data_dir),
     )
-    responses.write.parquet(table_path(data_dir, "api_pages"), mode="append")
+    append_fetches(responses, table_path(data_dir, "api_pages"))
     recorded = recorded_responses(spark, data_dir)
     return recorded.where(F.col("fetched_at") == time_literal(fetched_at))

@@ -1,33 +1,119 @@
-"""The input tables: a folder with one Parquet file or dataset, ``<name>.parquet``, for each."""
+"""The input tables: a folder with one Parquet file or dataset, ``<name>.parquet``, for each.
+
+The two tables that grow with every fetch are written in date folders, and read with or without.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coinstrata.functions.times import time_literal
 from coinstrata.runtime import no_rows
 from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.sources import filesystem
 
-# A backlog is worked off in batches of about this size, so a failure repeats only that much.
+# A backlog is worked off in batches of about this size, so a failure repeats only that much. No
+# stream's result depends on it.
 MAX_BATCH_BYTES = 512 * 1024**3
 
+DATE_FOLDER = "snapshot_date"
+_TABLES_OF_FETCHES = ("market_snapshots", "api_pages")
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Stands for a folder of input tables wherever a query takes one, and narrows what it reads.
+
+    Only the fetches from ``first_date`` to ``last_date`` count. With ``cleaned``, a stored cleaned
+    history, reports read that and parse no raw text.
+    """
 
-def table_path(data_dir: str, name: str) -> str:
+    folder: str
+    first_date: date | None = None
+    last_date: date | None = None
+    cleaned: DataFrame | None = None
+
+    @classmethod
+    def of(cls, data_dir: str | Inputs) -> Inputs:
+        """A plain folder as all of its rows."""
+        return data_dir if isinstance(data_dir, cls) else cls(str(data_dir))
+
+
+def table_path(data_dir: str | Inputs, name: str) -> str:
     """Where the input table ``name`` lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return f"{Inputs.of(data_dir).folder.rstrip('/')}/{name}.parquet"
+
+
+def on_dates(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The rows fetched from ``first`` to ``last``; ``None`` leaves that end open.
 
+    Both filters reach the scan: one skips date folders, if there are any, and one skips files.
+    """
+    in_folders, fetched_at = DATE_FOLDER in rows.columns, F.col("fetched_at")
+    if first is not None:
+        rows = rows.where(fetched_at >= time_literal(datetime.combine(first, time())))
+        rows = rows.where(F.col(DATE_FOLDER) >= first) if in_folders else rows
+    if last is not None:
+        rows = rows.where(fetched_at < time_literal(datetime.combine(last, time()) + timedelta(1)))
+        rows = rows.where(F.col(DATE_FOLDER) <= last) if in_folders else rows
+    return rows
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, data_dir: str | Inputs, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name not in _TABLES_OF_FETCHES:
+        return rows
+    inputs = Inputs.of(data_dir)
+    return on_dates(rows, inputs.first_date, inputs.last_date).drop(DATE_FOLDER)
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """The raw history: one row per asset and fetch, with numbers still as text."""
     return read_table(spark, data_dir, "market_snapshots")
 
 
+def stored_history(data_dir: str | Inputs) -> DataFrame | None:
+    """The wanted dates of the stored cleaned history, if the inputs name one."""
+    inputs = Inputs.of(data_dir)
+    if inputs.cleaned is None:
+        return None
+    rows = on_dates(inputs.cleaned, inputs.first_date, inputs.last_date)
+    return rows.drop(DATE_FOLDER, "snapshot_month")
+
+
+def read_prices(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
+    """The history for reports that need only ids, times and prices: cleaned if it is stored."""
+    stored = stored_history(data_dir)
+    return read_snapshots(spark, data_dir) if stored is None else stored
+
+
+def newest_folder_date(
+    spark: SparkSession, path: str, not_after: date | None = None
+) -> date | None:
+    """The last date whose folder holds a file, from the listing alone; ``None`` without any."""
+    for folder in reversed(filesystem.find(spark, f"{path}/{DATE_FOLDER}=????-??-??")):
+        day = date.fromisoformat(folder[-10:])
+        if day <= (not_after or day) and filesystem.find(spark, f"{folder}/*.parquet"):
+            return day
+    return None
+
+
+def append_fetches(rows: DataFrame, path: str) -> None:
+    """Append rows in date folders. A table that has files outside such folders stays flat, since
+    Spark would no longer see those."""
+    if filesystem.find(rows.sparkSession, f"{path}/*.parquet"):
+        rows.write.parquet(path, mode="append")
+    else:
+        dated = rows.withColumn(DATE_FOLDER, F.col("fetched_at").cast("date"))
+        dated.write.partitionBy(DATE_FOLDER).parquet(path, mode="append")
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a Parquet folder that jobs add to; it has no rows before their first write."""
     if not filesystem.exists(spark, path):
@@ -35,15 +121,18 @@ def read_if_present(spark: SparkSession, path: str, schema: str | StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the Parquet folders of the values that ``rows`` have in ``column``, and no others."""
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the Parquet folders of the values that ``rows`` have in ``columns``, no others."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path, mode="overwrite")
+    writer.partitionBy(*columns).parquet(path, mode="overwrite")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str | Inputs, name: str) -> DataFrame:
     """Read an input table as a stream that picks up each of its files once."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
-    pattern = table_path(data_dir, f"{{{name}}}")
+    pattern, inputs = table_path(data_dir, f"{{{name}}}"), Inputs.of(data_dir)
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    reader = reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, recursiveFileLookup=True)
+    rows = reader.parquet(pattern)
+    is_dated = name in _TABLES_OF_FETCHES
+    return on_dates(rows, inputs.first_date, inputs.last_date) if is_dated else rows
