@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import percent_above
@@ -13,19 +13,15 @@ from coinstrata.operators.ticks import each_tick_once, valid_ticks
 from coinstrata.sources.tables import read_snapshots, read_table
 
 
-def spreads_by_minute(ticks: DataFrame, minute: Column) -> DataFrame:
-    """The cheapest and dearest venue of each asset and minute, by the venues' last valid ticks.
-
-    ``minute`` groups the ticks: a plain time in a batch, or a window in a stream.
-    """
+def spreads_by_minute(ticks: DataFrame) -> DataFrame:
+    """The cheapest and dearest venue of each asset and minute, by the venues' last valid ticks."""
     # A repeated tick cannot change which tick is last, so repeats need not be removed first.
     last_tick = F.max(F.struct("traded_at", "tick_id", "price"))
     return (
-        ticks.groupBy("asset_id", minute.alias("minute"), "venue")
+        ticks.groupBy("asset_id", floor_time(F.col("traded_at"), 1).alias("minute_start"), "venue")
         .agg(last_tick["traded_at"].alias("traded_at"), last_tick["price"].alias("price"))
-        .groupBy("asset_id", "minute")
+        .groupBy("asset_id", "minute_start")
         .agg(
-            floor_time(F.min("traded_at"), 1).alias("minute_start"),
             F.count("*").alias("venues"),
             F.min(F.struct("price", "venue"))["venue"].alias("buy_venue"),
             F.min("price").alias("buy_price"),
@@ -34,14 +30,12 @@ def spreads_by_minute(ticks: DataFrame, minute: Column) -> DataFrame:
         )
         .where(F.col("venues") > 1)
         .withColumn("spread_pct", percent_above(F.col("sell_price"), F.col("buy_price")))
-        .drop("minute")
     )
 
 
 def venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each asset and minute with trades on several venues, where to buy and where to sell."""
-    ticks = valid_ticks(read_table(spark, data_dir, "exchange_ticks"))
-    return spreads_by_minute(ticks, floor_time(F.col("traded_at"), 1))
+    return spreads_by_minute(valid_ticks(read_table(spark, data_dir, "exchange_ticks")))
 
 
 def liquidity_by_venue(ticks: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?Z\z"
-_EPOCH = datetime(1970, 1, 1)
 
 
 def as_utc(time: datetime) -> datetime:
@@ -44,11 +43,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
-def to_instant(time: Column) -> Column:
-    """A time as the zoned timestamp that watermarks require."""
-    return F.timestamp_seconds((time - time_literal(_EPOCH)).cast("decimal(18,6)"))
-
-
 def day_start(time: Column) -> Column:
     """The midnight that begins the day of a time or date."""
     return time.cast("date").cast("timestamp_ntz")

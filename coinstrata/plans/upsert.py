@@ -44,7 +44,7 @@ def _contenders(raw: DataFrame) -> DataFrame:
     )
 
 
-def _latest_per_asset(rows: DataFrame) -> DataFrame:
+def latest_per_asset(rows: DataFrame) -> DataFrame:
     """The greatest row of each id. All columns take part, so not even a tie depends on order."""
     ranked = ("fetched_at", *WINNER_ORDER)
     stored = [name for name in rows.columns if name not in ("id", "first_fetched_at")]
@@ -56,6 +56,21 @@ def _latest_per_asset(rows: DataFrame) -> DataFrame:
     )
 
 
+def to_latest_columns(contenders: DataFrame, run_time: datetime, rules: MarketRules) -> DataFrame:
+    """Clean raw rows that have a ``first_fetched_at`` into the columns of the table."""
+    return to_staging(clean(contenders, run_time, rules), "fetched_at", "first_fetched_at")
+
+
+def rows_to_merge(
+    warehouse: Warehouse, raw: DataFrame, load: str, run_time: datetime, rules: MarketRules
+) -> DataFrame:
+    """The cleaned rows that may win. Those without an id go into a folder named after ``load``."""
+    contenders, has_id = materialize(_contenders(raw)), F.col("id").isNotNull()
+    unkeyed = contenders.where(~has_id).select(*raw.columns, F.lit(load).alias("load"))
+    replace_partitions(unkeyed, warehouse.path(UNKEYED_FOLDER), "load")
+    return to_latest_columns(contenders.where(has_id), run_time, rules)
+
+
 def upsert_staging(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -70,15 +85,10 @@ def upsert_staging(
     aside in a folder named after ``load``.
     """
     clock = StageClock("upsert")
-    contenders, has_id = materialize(_contenders(raw)), F.col("id").isNotNull()
-    unkeyed = contenders.where(~has_id).select(*raw.columns, F.lit(load).alias("load"))
-    replace_partitions(unkeyed, warehouse.path(UNKEYED_FOLDER), "load")
-
-    cleaned = clean(contenders.where(has_id), run_time, rules)
-    rows = to_staging(cleaned, "fetched_at", "first_fetched_at")
+    rows = rows_to_merge(warehouse, raw, load, run_time, rules)
     if warehouse.has(LATEST_ROWS):
         rows = rows.unionByName(warehouse.read(LATEST_ROWS), allowMissingColumns=True)
-    records = warehouse.publish(LATEST_ROWS, _latest_per_asset(rows))
+    records = warehouse.publish(LATEST_ROWS, latest_per_asset(rows))
     return clock.succeeded(records, source=load, target=LATEST_ROWS.name)
 
 

@@ -1,9 +1,9 @@
 """Continuous forms of the layers and live reports on the trade feed.
 
 In the layers, candles, spikes, gaps and alerts every row counts, however late. That rules out
-watermarks, and a state store without one would grow for ever. So these streams keep their state in
-Parquet, mostly in date folders of which a batch reads and rewrites only those that it affects.
-Every write can be repeated, so a batch that is replayed after a stop changes nothing.
+watermarks, and a state store without one would grow for ever. So the streams keep their state in
+Parquet, where a batch adds rows only for the keys that it touches. A batch that is replayed after a
+stop adds nothing twice.
 
-The streams in ``signals`` put speed before completeness and use watermarks.
+The streams in ``signals`` put speed before completeness: what they report is final.
 """

@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinstrata.operators.crossings import earliest_per_rule, first_crossings
+from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.ticks import valid_ticks
+from coinstrata.runtime import measured
 from coinstrata.sources.tables import read_table
-from coinstrata.sources.warehouse import Table, Warehouse
+from coinstrata.sources.warehouse import Warehouse
 from coinstrata.streaming.runner import BatchJob
 
-ALERTS = Table(
-    "price_alerts", "For each triggered rule, the first trade that reached its threshold"
+_ALERT = (
+    "rule_id bigint, user_id bigint, asset_id string, threshold double, "
+    "triggered_at timestamp_ntz, tick_id bigint, venue string, price double"
 )
 
 
 class AlertStream(BatchJob):
-    """Keeps one alert per triggered rule. A late tick replaces it if it was traded earlier."""
+    """Keeps one alert per triggered rule. A late tick replaces it if it was traded earlier.
+
+    A batch looks only at the rules of its own assets that had not fired before its first tick, and
+    writes only the alerts that are new or earlier.
+    """
 
     name = "price_alerts"
     table = "exchange_ticks"
@@ -23,16 +32,28 @@ class AlertStream(BatchJob):
     def __init__(self, warehouse: Warehouse, rules: DataFrame):
         super().__init__(warehouse)
         self._rules = rules
+        self._alerts = self.batch_log("alerts", _ALERT, earliest_per_rule)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = first_crossings(batch, self._rules)
-        if self.warehouse.has(ALERTS):
-            alerts = earliest_per_rule(alerts.unionByName(self.warehouse.read(ALERTS)))
-        self.warehouse.publish(ALERTS, alerts)
+        traded = valid_ticks(batch).groupBy("asset_id").agg(F.min("traded_at").alias("first_at"))
+        traded, trigger = broadcast_if_small(traded), F.struct("triggered_at", "tick_id")
+        stored = self._alerts.merged(of=traded.select("asset_id"))
+        known = F.col("known")
+        open_rules, found = measured(
+            self._rules.join(traded, "asset_id")
+            .join(stored.select("rule_id", trigger.alias("known")), "rule_id", "left")
+            .where(known.isNull() | (known["triggered_at"] >= F.col("first_at"))),
+            rules=F.count("*"),
+        )
+        if found["rules"]:
+            alerts = first_crossings(batch, open_rules)
+            alerts = alerts.join(open_rules.select("rule_id", known), "rule_id")
+            news = alerts.where(known.isNull() | (trigger < known)).drop("known")
+            self._alerts.append(news, batch_id)
 
     def result(self) -> DataFrame:
         """The stored alerts."""
-        return self.warehouse.read(ALERTS)
+        return self._alerts.merged()
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,18 @@ from coinstrata.functions.times import utc_now
 from coinstrata.operators import gold
 from coinstrata.operators.cleaning import clean, to_staging
 from coinstrata.operators.gold import PER_SNAPSHOT
-from coinstrata.plans.upsert import LATEST_ROWS, SHOWN_COLUMNS, upsert_staging
+from coinstrata.plans.upsert import (
+    SHOWN_COLUMNS,
+    latest_per_asset,
+    rows_to_merge,
+    to_latest_columns,
+)
 from coinstrata.runtime import no_rows
 from coinstrata.schemas import INPUT_SCHEMAS, ddl
 from coinstrata.settings import DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources import pages
 from coinstrata.sources.pages import FETCH_KEY
-from coinstrata.sources.tables import read_if_present, replace_partitions
+from coinstrata.sources.tables import read_if_present
 from coinstrata.sources.warehouse import Warehouse
 from coinstrata.streaming.runner import BatchJob, StreamJob
 
@@ -27,8 +32,12 @@ def _with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("snapshot_date", F.col("fetched_at").cast("date"))
 
 
-def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+def _latest_revisions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("fetched_at").agg(F.max("batch_id").alias("batch_id"))
+
+
+def _without_older_revisions(rows: DataFrame) -> DataFrame:
+    return rows.join(_latest_revisions(rows), ["fetched_at", "batch_id"], "left_semi")
 
 
 class BronzeStream(StreamJob):
@@ -101,24 +110,41 @@ class _CleaningJob(BatchJob):
 
 
 class StagingStream(_CleaningJob):
-    """Merges arriving raw rows into the table of each asset's latest cleaned row."""
+    """Keeps each asset's latest cleaned row. A batch adds one row for each of its own ids."""
 
     name = "staging"
 
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        run_time: datetime | None = None,
+        rules: MarketRules = DEFAULT_RULES,
+    ):
+        super().__init__(warehouse, run_time, rules)
+        columns = f"{INPUT_SCHEMAS[self.table]}, first_fetched_at timestamp_ntz"
+        no_raw = no_rows(warehouse.spark, columns)
+        schema = to_latest_columns(no_raw, self.run_time, rules).schema
+        self._latest = self.batch_log("latest", schema, latest_per_asset)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_staging(self.warehouse, batch, f"batch_{batch_id}", self.run_time, self.rules)
+        rows = rows_to_merge(self.warehouse, batch, f"batch_{batch_id}", self.run_time, self.rules)
+        self._latest.append(latest_per_asset(rows), batch_id)
+
+    def latest_rows(self) -> DataFrame:
+        """Each asset's latest row, with all staging columns."""
+        return self._latest.merged()
 
     def result(self) -> DataFrame:
         """The main columns of each asset's latest row."""
-        return self.warehouse.read(LATEST_ROWS).select(*SHOWN_COLUMNS)
+        return self.latest_rows().select(*SHOWN_COLUMNS)
 
 
 class GoldStream(_CleaningJob):
     """Appends arriving rows to a silver history and rebuilds gold for the snapshots they touch.
 
     Dominance depends on the whole snapshot, so gold is rebuilt from silver rather than patched.
-    Each batch adds a revision and rewrites nothing. The summary is written last, and with it a
-    snapshot's revision takes effect in all three models at once.
+    Each batch adds a revision, and compaction drops the older ones. The summary is written last,
+    and with it a snapshot's revision takes effect in all three models at once.
     """
 
     name = "gold"
@@ -132,11 +158,14 @@ class GoldStream(_CleaningJob):
         super().__init__(warehouse, run_time, rules)
         silver = self._silver_rows(no_rows(warehouse.spark, INPUT_SCHEMAS["market_snapshots"]), 0)
         self.silver = self.dataset("silver", silver.schema, "snapshot_date", "batch_id")
-        self._schemas = {name: rows.schema for name, rows in self._build(silver, 0).items()}
+        self.revisions = {
+            name: self.batch_log(name, rows.schema, _without_older_revisions)
+            for name, rows in self._build(silver, 0).items()
+        }
 
     def _silver_rows(self, raw: DataFrame, batch_id: int) -> DataFrame:
         cleaned = to_staging(clean(raw, self.run_time, self.rules), "fetched_at")
-        return _of_batch(_with_date(cleaned), batch_id)
+        return self.stamped(_with_date(cleaned), batch_id)
 
     def _build(self, silver: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         models = {
@@ -144,7 +173,7 @@ class GoldStream(_CleaningJob):
             "segments": gold.with_segment_order(gold.build_segments(silver, PER_SNAPSHOT)),
             "summary": gold.build_summary(silver, PER_SNAPSHOT),
         }
-        return {name: _of_batch(rows, batch_id) for name, rows in models.items()}
+        return {name: self.stamped(rows, batch_id) for name, rows in models.items()}
 
     def _touched(self, dates: list[date], batch_id: int) -> DataFrame:
         """The silver rows from the batch's first to its last snapshot of each date.
@@ -161,16 +190,13 @@ class GoldStream(_CleaningJob):
         self.silver.write(self._silver_rows(batch, batch_id), regroup=False)
         if dates := self.silver.dates(holding=f"batch_id={batch_id}"):
             for name, rows in self._build(self._touched(dates, batch_id), batch_id).items():
-                replace_partitions(rows, self.path(name), "batch_id")
-
-    def _revisions(self, name: str) -> DataFrame:
-        return read_if_present(self.warehouse.spark, self.path(name), self._schemas[name])
+                self.revisions[name].append(rows, batch_id)
 
     def model(self, name: str) -> DataFrame:
         """The ``mart``, ``segments`` or ``summary`` of every snapshot, in its latest revision."""
-        latest = F.max("batch_id").alias("batch_id")
-        in_force = self._revisions("summary").groupBy("fetched_at").agg(latest)
-        return self._revisions(name).join(in_force, in_force.columns, "left_semi").drop("batch_id")
+        in_force = _latest_revisions(self.revisions["summary"].rows())
+        revisions = self.revisions[name].rows()
+        return revisions.join(in_force, in_force.columns, "left_semi").drop("batch_id")
 
     def result(self) -> DataFrame:
         """One row per snapshot: its stored summary, with totals of its stored mart and segments."""

@@ -6,12 +6,14 @@ import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from coinstrata.sources.dated import DatedDataset
 from coinstrata.sources.tables import stream_table
 from coinstrata.sources.warehouse import Warehouse
+from coinstrata.streaming.batch_log import BatchLog, Merge
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +76,6 @@ class StreamJob(ABC):
             if batch.numInputRows and batch.batchId > last_logged:
                 last_logged = batch.batchId
                 log.info("%s: batch %d took %d ms", self.name, batch.batchId, batch.batchDuration)
-                if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                    log.warning("%s: rows came too late for %d closed windows", self.name, late)
         return last_logged
 
 
@@ -92,6 +92,21 @@ class BatchJob(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"batches": stream.writeStream.foreachBatch(self.process)}
 
+    @staticmethod
+    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the column ``batch_id``."""
+        return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    def batch_log(
+        self,
+        part: str,
+        schema: str | StructType,
+        merge: Merge = lambda rows: rows,
+        time: str | None = None,
+    ) -> BatchLog:
+        """One part of the job's state."""
+        return BatchLog(self.warehouse.spark, self.path(part), schema, merge, time)
+
     def dataset(
         self, part: str, schema: str | StructType, date_column: str, *subfolders: str
     ) -> DatedDataset:

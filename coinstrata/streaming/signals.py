@@ -1,96 +1,228 @@
 """Live signals from the trade feed: price gaps between venues, and venues that fall silent.
 
 A signal is only useful while it is fresh. So unlike the other streams, these wait a fixed time for
-late ticks, keep their open windows in Spark's state store, and append each finding once and for
-all. Later ticks are logged, not used; ``venue_spreads`` and the feed gaps are the complete record.
+late ticks, then *close* a minute and report its findings once and for all.
+
+Spark's watermark cannot be that clock: it moves between the batches of a backlog, follows a single
+misdated tick for good, and stops when all venues do. Here, minutes are closed only when everything
+that has arrived is worked off, so the size of a batch changes nothing. Ticks that are misdated or
+come for a closed minute are kept in a side table.
 """
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import abstractmethod
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from coinstrata.analytics.venues import spreads_by_minute
-from coinstrata.functions.times import to_instant
+from coinstrata.functions.times import floor_time, time_literal, utc_now
 from coinstrata.operators.ticks import valid_ticks
-from coinstrata.runtime import no_rows
 from coinstrata.schemas import INPUT_SCHEMAS
-from coinstrata.sources.tables import read_if_present
 from coinstrata.sources.warehouse import Warehouse
-from coinstrata.streaming.runner import StreamJob
+from coinstrata.streaming.runner import BatchJob
+
+log = logging.getLogger(__name__)
+
+WAIT_FOR_LATE_TICKS = timedelta(minutes=10)
+# A venue's clock may be this far ahead of ours before its tick is taken to be misdated.
+MAX_CLOCK_LEAD = timedelta(minutes=5)
+
+_MINUTE = timedelta(minutes=1)
+_SPREAD = (
+    "asset_id string, minute_start timestamp_ntz, venues bigint, buy_venue string, "
+    "buy_price double, sell_venue string, sell_price double, spread_pct double"
+)
+_SESSION = (
+    "venue string, active_since timestamp_ntz, silent_since timestamp_ntz, active_minutes bigint, "
+    "is_over boolean"
+)
+
+
+class _Closing(NamedTuple):
+    """One step of the clock: it closes the minutes from ``since`` to before ``until``."""
 
-WAIT_FOR_LATE_TICKS = "10 minutes"
+    number: int
+    since: datetime
+    until: datetime
+    clock: datetime
 
 
-class SignalStream(StreamJob):
-    """Windowed aggregates over the valid ticks, appended to a Parquet file sink."""
+def _keep_newest(rows: DataFrame) -> DataFrame:
+    return rows.orderBy(*map(F.desc, rows.columns)).limit(1)
+
+
+class SignalStream(BatchJob):
+    """Condenses each batch to rows per minute, and reports on the minutes when they are closed."""
 
     table = "exchange_ticks"
+    minute_schema: str
+    signal_schema: str
 
-    def __init__(self, warehouse: Warehouse, wait: str = WAIT_FOR_LATE_TICKS):
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, wait: timedelta = WAIT_FOR_LATE_TICKS):
+        super().__init__(warehouse)
         self._wait = wait
+        self._minutes = self.batch_log("minutes", self.minute_schema, time="traded_at")
+        self._set_aside = self.batch_log("set_aside", f"{INPUT_SCHEMAS[self.table]}, reason string")
+        self._arrivals = self.batch_log(
+            "arrivals", "traded_at timestamp_ntz, seen_at timestamp_ntz", _keep_newest
+        )
+        times = ", ".join(f"{name} timestamp_ntz" for name in _Closing._fields[1:])
+        self._closings = self.batch_log("closings", f"number int, {times}", _keep_newest)
+        self.signals = self.batch_log("signals", self.signal_schema)
 
     @abstractmethod
-    def detect(self, ticks: DataFrame) -> DataFrame:
-        """The signals among valid ticks, whose ``event_time`` carries the watermark."""
-
-    def _signals_of(self, ticks: DataFrame) -> DataFrame:
-        timed = valid_ticks(ticks).withColumn("event_time", to_instant(F.col("traded_at")))
-        return self.detect(timed.withWatermark("event_time", self._wait))
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self._signals_of(stream).writeStream.format("parquet")
-        return {"signals": writer.option("path", self.path("signals"))}
+    def condense(self, ticks: DataFrame) -> DataFrame:
+        """What to keep of valid ticks, in the ``minute_schema``, which has a ``traded_at``."""
 
-    def result(self) -> DataFrame:
-        """All signals so far."""
-        spark = self.warehouse.spark
-        schema = self._signals_of(no_rows(spark, INPUT_SCHEMAS[self.table])).schema
-        return read_if_present(spark, self.path("signals"), schema)
+    @abstractmethod
+    def detect(self, minutes: DataFrame, clock: datetime) -> DataFrame:
+        """The rows to add to ``signals`` for newly closed minutes, which all end by ``clock``."""
+
+    def set_aside(self) -> DataFrame:
+        """The valid ticks that were not used, with the ``reason``: ``future`` or ``late``."""
+        return self._set_aside.rows()
+
+    def _last_closing(self) -> _Closing:
+        last = self._closings.last_added().first()
+        return _Closing(*last) if last else _Closing(-1, datetime.min, datetime.min, datetime.min)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        traded_at, reason, now = F.col("traded_at"), F.col("reason"), utc_now()
+        is_ahead = traded_at > F.least("received_at", time_literal(now)) + F.lit(MAX_CLOCK_LEAD)
+        is_late = traded_at < time_literal(self._last_closing().until)
+        unused_because = F.when(is_ahead, "future").when(is_late, "late")
+        ticks = valid_ticks(batch).withColumn("reason", unused_because)
+        measures = F.count("*").alias("ticks"), F.max(traded_at).alias("newest")
+        found = {row.reason: row for row in ticks.groupBy(reason).agg(*measures).collect()}
+        if in_time := found.pop(None, None):
+            self._minutes.append(self.condense(ticks.where(reason.isNull())), batch_id)
+            self._arrivals.append(self._one_row(traded_at=in_time.newest, seen_at=now), batch_id)
+        if found:
+            self._set_aside.append(ticks.where(reason.isNotNull()), batch_id)
+        for why, row in found.items():
+            problem = "came too late" if why == "late" else "are dated ahead"
+            log.warning("%s: %d ticks %s and were set aside", self.name, row.ticks, problem)
+
+    def _one_row(self, **values: int | datetime) -> DataFrame:
+        columns = (
+            (F.lit(value) if isinstance(value, int) else time_literal(value)).alias(name)
+            for name, value in values.items()
+        )
+        return self.warehouse.spark.range(1, numPartitions=1).select(*columns)
+
+    def _report(self, closing: _Closing) -> None:
+        since, until, traded_at = closing.since, closing.until, F.col("traded_at")
+        minutes = self._minutes.rows(on=lambda day: since.date() <= day <= until.date())
+        is_closed = (traded_at >= time_literal(since)) & (traded_at < time_literal(until))
+        closed = minutes.where(is_closed)
+        self.signals.append(self.detect(closed, closing.clock), closing.number)
+
+    def _close(self, looked_at: datetime) -> None:
+        """Close what is due, given that all which had arrived by ``looked_at`` is worked off.
+
+        The feed's time is that of its newest tick, and runs on by itself while no newer one comes.
+        A step is recorded before its signals, so a restart reports exactly the same minutes.
+        """
+        last, newest = self._last_closing(), self._arrivals.merged().first()
+        if last.number >= 0:
+            self._report(last)
+        if newest is not None:
+            clock = newest.traded_at + max(looked_at - newest.seen_at, timedelta()) - self._wait
+            until = min(clock, newest.traded_at + _MINUTE).replace(second=0, microsecond=0)
+            closing = _Closing(last.number + 1, last.until, max(until, last.until), clock)
+            self._closings.append(self._one_row(**closing._asdict()), closing.number)
+            self._report(closing)
+
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """Work off what has arrived and close what is due; with an ``interval``, repeatedly."""
+        pause = interval and self.warehouse.spark.sql(f"SELECT INTERVAL {interval}").first()[0]
+        while True:
+            looked_at = utc_now()
+            super().run(stream)
+            self._close(looked_at)
+            if interval is None:
+                return
+            time.sleep(max(0.0, (looked_at + pause - utc_now()).total_seconds()))
 
 
 class SpreadStream(SignalStream):
     """The spreads between venues for each minute, as soon as the wait for its ticks is over."""
 
     name = "venue_spreads"
+    minute_schema = (
+        "asset_id string, venue string, traded_at timestamp_ntz, tick_id bigint, price double"
+    )
+    signal_schema = _SPREAD
 
-    def detect(self, ticks: DataFrame) -> DataFrame:
-        return spreads_by_minute(ticks, F.window("event_time", "1 minute"))
+    def condense(self, ticks: DataFrame) -> DataFrame:
+        per_minute = ticks.groupBy("asset_id", "venue", floor_time(F.col("traded_at"), 1))
+        last_ticks = per_minute.agg(F.max(F.struct("traded_at", "tick_id", "price")).alias("last"))
+        return last_ticks.select("asset_id", "venue", "last.*")
+
+    def detect(self, minutes: DataFrame, clock: datetime) -> DataFrame:
+        return spreads_by_minute(minutes)
+
+    def result(self) -> DataFrame:
+        """All spreads so far."""
+        return self.signals.rows()
 
 
 class OutageStream(SignalStream):
-    """Venues that have sent no trade at all for the time ``silence``.
+    """Venues that have sent no trade at all for the time ``silence``, reported while it lasts.
 
-    The other venues move the clock on, so an outage is reported while it still lasts.
+    Each step also stores the venues' running sessions, which the next one continues.
     """
 
     name = "venue_outages"
+    minute_schema = "venue string, first_at timestamp_ntz, traded_at timestamp_ntz"
+    signal_schema = _SESSION
 
     def __init__(
-        self, warehouse: Warehouse, wait: str = WAIT_FOR_LATE_TICKS, silence: str = "1 hour"
+        self,
+        warehouse: Warehouse,
+        wait: timedelta = WAIT_FOR_LATE_TICKS,
+        silence: timedelta = timedelta(hours=1),
     ):
         super().__init__(warehouse, wait)
         self._silence = silence
 
-    def detect(self, ticks: DataFrame) -> DataFrame:
-        # Sessions are merged in one task per venue, so the ticks are condensed to minutes first.
-        minutes = ticks.groupBy("venue", F.window("event_time", "1 minute")).agg(
-            F.min("traded_at").alias("first_at"), F.max("traded_at").alias("last_at")
-        )
+    def _per_minute(self, rows: DataFrame, first: str) -> DataFrame:
+        per_minute = rows.groupBy("venue", floor_time(F.col("traded_at"), 1).alias("minute"))
+        ends = F.min(first).alias("first_at"), F.max("traded_at").alias("traded_at")
+        return per_minute.agg(*ends).drop("minute")
+
+    def condense(self, ticks: DataFrame) -> DataFrame:
+        return self._per_minute(ticks, "traded_at")
+
+    def detect(self, minutes: DataFrame, clock: datetime) -> DataFrame:
+        running = self.signals.last_added().where(~F.col("is_over")).drop("is_over")
+        pieces = running.union(self._per_minute(minutes, "first_at").select("*", F.lit(1)))
+        in_order = Window.partitionBy("venue").orderBy("active_since")
+        lapses_at = floor_time(F.col("silent_since"), 1) + F.lit(self._silence)
+        resumes = floor_time(F.col("active_since"), 1) > F.lag(lapses_at).over(in_order)
         return (
-            minutes.groupBy("venue", F.session_window(F.window_time("window"), self._silence))
+            pieces.withColumn("resumes", resumes)
+            .withColumn("session", F.count_if("resumes").over(in_order))
+            .groupBy("venue", "session")
             .agg(
-                F.min("first_at").alias("active_since"),
-                F.max("last_at").alias("silent_since"),
-                F.count("*").alias("active_minutes"),
+                F.min("active_since").alias("active_since"),
+                F.max("silent_since").alias("silent_since"),
+                F.sum("active_minutes").alias("active_minutes"),
             )
-            .drop("session_window")
+            .withColumn("is_over", lapses_at <= time_literal(clock - _MINUTE))
+            .drop("session")
         )
 
+    def result(self) -> DataFrame:
+        """All outages so far, each with the stretch of activity that it ended."""
+        return self.signals.rows().where("is_over").drop("is_over")
+
 
 def stream_venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ticks and return the spreads of the minutes that ended ten minutes ago or more."""

@@ -1,38 +1,52 @@
 """Candles, volume spikes and feed gaps from the live trade feed.
 
-Each batch is condensed at once into partial aggregates that can be merged in any order. Results are
-revised from those partials, so old ticks are never aggregated again.
+Each batch is condensed at once into rows that can be merged in any order. It writes rows only for
+the assets and periods that it touches, and old ticks are never aggregated again.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinstrata.functions.times import floor_time, hour_number, hours, seconds_between
+from coinstrata.functions.times import floor_time, hour_number, hours, seconds_between, time_literal
+from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.ticks import valid_ticks
-from coinstrata.sources.dated import dates_in
+from coinstrata.runtime import materialize, measured
 from coinstrata.sources.warehouse import Warehouse
+from coinstrata.streaming.batch_log import latest_by
+from coinstrata.streaming.ledger import TickLedger
 from coinstrata.streaming.runner import BatchJob
-from coinstrata.streaming.tick_state import DailySheets, TickLedger, batch_dataset, filed_under
 
 _TICK = "struct<traded_at: timestamp_ntz, tick_id: bigint, price: double>"
-_PARTIAL_CANDLE = (
+_CANDLE = (
     f"asset_id string, period_start timestamp_ntz, first_tick {_TICK}, last_tick {_TICK}, "
     "high_price double, low_price double, ticks bigint, total_quantity double, turnover double"
 )
-_CANDLE = (
-    "asset_id string, period_start timestamp_ntz, open_price double, high_price double, "
-    "low_price double, close_price double, ticks bigint, total_quantity double, avg_price double, "
-    "trade_date date"
+_HOUR = "asset_id string, hour_start timestamp_ntz, ticks bigint, turnover double"
+_SURGE = f"{_HOUR}, baseline_turnover double, holds boolean, batch_id bigint"
+_SILENCE = (
+    "asset_id string, venue string, gap_start timestamp_ntz, gap_end timestamp_ntz, "
+    "holds boolean, batch_id bigint"
 )
-_PARTIAL_HOUR = "asset_id string, hour_start timestamp_ntz, ticks bigint, turnover double"
+# The end of the silence after a feed's last trade.
+_NOT_YET = datetime(9999, 12, 31)
+
+
+def _merge_candles(candles: DataFrame) -> DataFrame:
+    return candles.groupBy("asset_id", "period_start").agg(
+        F.min("first_tick").alias("first_tick"),
+        F.max("last_tick").alias("last_tick"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        *(F.sum(name).alias(name) for name in ("ticks", "total_quantity", "turnover")),
+    )
 
 
 class CandleStream(BatchJob):
-    """Price candles per asset over all venues, revised whenever a late tick arrives."""
+    """Price candles per asset over all venues. A late tick adds a part to its candle."""
 
     name = "candles"
     table = "exchange_ticks"
@@ -41,48 +55,53 @@ class CandleStream(BatchJob):
         super().__init__(warehouse)
         self._minutes = minutes
         self._ledger = TickLedger(self)
-        self._partials = batch_dataset(self, "partials", _PARTIAL_CANDLE)
-        self._candles = self.dataset("candles", _CANDLE, "trade_date")
+        self._candles = self.batch_log("candles", _CANDLE, _merge_candles, "period_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ticks, dates = self._ledger.admit(batch, batch_id)
-        tick = F.struct("traded_at", "tick_id", "price")
-        period_start = floor_time(F.col("traded_at"), self._minutes).alias("period_start")
-        partials = ticks.groupBy("asset_id", period_start).agg(
-            F.min(tick).alias("first_tick"),
-            F.max(tick).alias("last_tick"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.count("*").alias("ticks"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum(F.col("price") * F.col("quantity")).alias("turnover"),
-        )
-        self._partials.write(filed_under(partials, "period_start", batch_id))
-        self._candles.write(
-            self._partials.read(dates)
-            .groupBy("trade_date", "asset_id", "period_start")
-            .agg(
-                F.min("first_tick")["price"].alias("open_price"),
-                F.max("high_price").alias("high_price"),
-                F.min("low_price").alias("low_price"),
-                F.max("last_tick")["price"].alias("close_price"),
-                F.sum("ticks").alias("ticks"),
-                F.sum("total_quantity").alias("total_quantity"),
-                (F.sum("turnover") / F.sum("total_quantity")).alias("avg_price"),
-            )
-        )
+        ticks, _ = self._ledger.admit(batch, batch_id)
+        tick, price = F.struct("traded_at", "tick_id", "price"), F.col("price")
+        of_one_tick = {
+            "period_start": floor_time(F.col("traded_at"), self._minutes),
+            "first_tick": tick,
+            "last_tick": tick,
+            "high_price": price,
+            "low_price": price,
+            "ticks": F.lit(1),
+            "total_quantity": F.col("quantity"),
+            "turnover": price * F.col("quantity"),
+        }
+        self._candles.append(_merge_candles(ticks.withColumns(of_one_tick)), batch_id)
 
     def result(self) -> DataFrame:
         """The stored candles. ``avg_price`` is weighted by quantity."""
-        return self._candles.read().drop("trade_date")
+        return self._candles.merged().select(
+            "asset_id",
+            "period_start",
+            F.col("first_tick.price").alias("open_price"),
+            "high_price",
+            "low_price",
+            F.col("last_tick.price").alias("close_price"),
+            "ticks",
+            "total_quantity",
+            (F.col("turnover") / F.col("total_quantity")).alias("avg_price"),
+        )
+
+
+def _merge_hours(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("ticks", "turnover"))
+    return rows.groupBy("asset_id", "hour_start").agg(*sums)
+
+
+def _merge_first_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("asset_id").agg(F.min("first_hour").alias("first_hour"))
 
 
 class VolumeSpikeStream(BatchJob):
     """The hours in which an asset's turnover exceeds ``factor`` times its hourly mean over the 24
-    hours before. An asset is judged only once its first tick lies that far back.
+    hours before. Such a *surge* is a spike once the asset's first tick lies that far back.
 
-    A late tick can raise a baseline or move an asset's first hour back. Either affects only later
-    hours, so a batch revises the dates from its earliest tick on.
+    A tick can make or undo a surge only in its own hour and the 24 after it, so only those are
+    judged again.
     """
 
     name = "volume_spikes"
@@ -92,118 +111,127 @@ class VolumeSpikeStream(BatchJob):
         super().__init__(warehouse)
         self._factor = factor
         self._ledger = TickLedger(self)
-        self._partials = batch_dataset(self, "partials", _PARTIAL_HOUR)
-        self._sheets = DailySheets(
-            self,
-            keys=["asset_id"],
-            running="first_hour timestamp_ntz",
-            finding="hour_start: timestamp_ntz, ticks: bigint, turnover: double, "
-            "baseline_turnover: double, spike_ratio: double",
+        self._hours = self.batch_log("hours", _HOUR, _merge_hours, "hour_start")
+        self._first_hours = self.batch_log(
+            "first_hours", "asset_id string, first_hour timestamp_ntz", _merge_first_hours
         )
+        latest = latest_by("asset_id", "hour_start")
+        self._surges = self.batch_log("surges", _SURGE, latest, "hour_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ticks, dates = self._ledger.admit(batch, batch_id)
-        if not dates:
-            return
-        hour_start = floor_time(F.col("traded_at"), 60).alias("hour_start")
-        partials = ticks.groupBy("asset_id", hour_start).agg(
-            F.count("*").alias("ticks"), F.sum(F.col("price") * F.col("quantity")).alias("turnover")
-        )
-        self._partials.write(filed_under(partials, "hour_start", batch_id))
-
-        revised = [day for day in self._partials.dates() if day >= dates[0]]
-        first_hours = self._sheets.before(dates[0]).withColumnRenamed("first_hour", "hour_start")
-        recent = self._partials.read([dates[0] - timedelta(days=1), *revised])
-        self._sheets.revise(
-            self._assess(recent.unionByName(first_hours, allowMissingColumns=True)), revised
-        )
-
-    def _assess(self, partials: DataFrame) -> DataFrame:
-        hour_start, turnover = F.col("hour_start"), F.col("turnover")
-        by_hour = Window.partitionBy("asset_id").orderBy(hour_number(hour_start))
-        baseline = F.col("baseline_turnover")
-        is_spike = (
-            (baseline > 0)
-            & (turnover > self._factor * baseline)
-            & (F.col("first_hour") + hours(24) <= hour_start)
-        )
-        ratio = F.try_divide(turnover, baseline).alias("spike_ratio")
-        spike = F.when(is_spike, F.struct(hour_start, "ticks", turnover, baseline, ratio))
-        return (
-            partials.groupBy("asset_id", hour_start)
-            .agg(F.sum("ticks").alias("ticks"), F.sum(turnover).alias("turnover"))
-            .withColumn(
-                "baseline_turnover", F.sum(turnover).over(by_hour.rangeBetween(-24, -1)) / 24
-            )
-            .withColumn("first_hour", F.min(hour_start).over(by_hour))
-            .groupBy("asset_id", hour_start.cast("date").alias("trade_date"))
-            .agg(F.min("first_hour").alias("first_hour"), F.collect_list(spike).alias("findings"))
+        of_one_tick = {
+            "hour_start": floor_time(F.col("traded_at"), 60),
+            "ticks": F.lit(1),
+            "turnover": F.col("price") * F.col("quantity"),
+        }
+        self._hours.append(_merge_hours(ticks.withColumns(of_one_tick)), batch_id)
+        key = ["asset_id", "hour_start"]
+        touched = self._hours.last_added().select(*key)
+        first_hours = broadcast_if_small(_merge_first_hours(touched.toDF("asset_id", "first_hour")))
+        self._first_hours.append(first_hours, batch_id)
+
+        nearby = {
+            "on": lambda day: any(abs((day - traded).days) <= 1 for traded in dates),
+            "of": first_hours.select("asset_id"),
+        }
+        stored = self._surges.merged(**nearby).select(*key, F.col("holds").alias("held"))
+        by_hour = Window.partitionBy("asset_id").orderBy(hour_number(F.col("hour_start")))
+        day_before = by_hour.rangeBetween(-24, -1)
+        turnover, baseline = F.col("turnover"), F.col("baseline_turnover")
+        revised = (
+            self._hours.merged(**nearby)
+            .join(touched.withColumn("touched", F.lit(True)), key, "left")
+            .join(stored, key, "left")
+            .withColumn("touched", F.max("touched").over(by_hour.rangeBetween(-24, 0)))
+            .withColumn("baseline_turnover", F.sum(turnover).over(day_before) / 24)
+            .withColumn("holds", (baseline > 0) & (turnover > self._factor * baseline))
+            .where(F.col("touched") & (F.col("holds") | F.col("held")))
         )
+        self._surges.append(self.stamped(revised.drop("touched", "held"), batch_id), batch_id)
 
     def result(self) -> DataFrame:
         """The stored spikes."""
-        return self._sheets.findings()
+        return (
+            self._surges.merged()
+            .join(self._first_hours.merged(), "asset_id")
+            .where(F.col("holds") & (F.col("first_hour") + hours(24) <= F.col("hour_start")))
+            .withColumn("spike_ratio", F.col("turnover") / F.col("baseline_turnover"))
+            .drop("holds", "batch_id", "first_hour")
+        )
 
 
 class FeedGapStream(BatchJob):
     """The times in which an asset went more than an hour without a trade on a venue.
 
-    No such gap fits inside a clock hour, so each hour's first and last trade are all that is kept.
-    Repeats cannot change those, and no ledger is needed.
+    The state is each feed's *silences*: its gaps, the time before its first trade and the time
+    after its last. A batch can only cut silences, so what remains of them is their overlap with the
+    batch's own. Repeated ticks cut nothing, and no ledger is needed.
     """
 
     name = "feed_gaps"
     table = "exchange_ticks"
-    _FEED = ("asset_id", "venue")
+    _FEED = ["asset_id", "venue"]
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._partials = batch_dataset(
-            self,
-            "partials",
-            "asset_id string, venue string, first_at timestamp_ntz, last_at timestamp_ntz",
-        )
-        self._sheets = DailySheets(
-            self,
-            keys=self._FEED,
-            running="last_at timestamp_ntz",
-            finding="gap_start: timestamp_ntz, gap_end: timestamp_ntz, gap_seconds: double",
-        )
-
-    def _per_hour(self, rows: DataFrame, first: str, last: str) -> DataFrame:
-        hourly = rows.groupBy(*self._FEED, hour_number(F.col(last)).alias("hour"))
-        return hourly.agg(F.min(first).alias("first_at"), F.max(last).alias("last_at")).drop("hour")
+        latest = latest_by(*self._FEED, "gap_end")
+        self._silences = self.batch_log("silences", _SILENCE, latest, "gap_end")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ticks = valid_ticks(batch)
-        if not (dates := dates_in(ticks, "traded_at")):
+        # No gap fits inside a clock hour, so each hour's first and last trade are all that matter.
+        spans, found = measured(
+            valid_ticks(batch)
+            .groupBy(*self._FEED, hour_number(F.col("traded_at")).alias("hour"))
+            .agg(F.min("traded_at").alias("first_at"), F.max("traded_at").alias("last_at")),
+            earliest=F.min(F.col("first_at").cast("date")),
+        )
+        if found["earliest"] is None:
             return
-        partials = self._per_hour(ticks, "traded_at", "traded_at")
-        self._partials.write(filed_under(partials, "last_at", batch_id))
-
-        revised = [day for day in self._partials.dates() if day >= dates[0]]
-        spans = self._partials.read(revised).unionByName(
-            self._sheets.before(dates[0]), allowMissingColumns=True
+        feeds = broadcast_if_small(spans.select(*self._FEED).distinct())
+        stored = self._silences.merged(on=lambda day: day >= found["earliest"], of=feeds)
+        stored = materialize(stored.where("holds").select(*self._FEED, "gap_start", "gap_end"))
+        of_new_feeds = feeds.join(stored, self._FEED, "left_anti").withColumns(
+            {"gap_start": time_literal(None), "gap_end": time_literal(_NOT_YET)}
         )
-        start, end = F.col("gap_start"), F.col("first_at")
-        gap = F.struct(
-            start, end.alias("gap_end"), seconds_between(start, end).alias("gap_seconds")
+        remaining = self._cut(stored.unionByName(of_new_feeds), spans)
+
+        before = stored.withColumnRenamed("gap_start", "old_start").withColumn("held", F.lit(True))
+        is_same = F.col("holds") & F.col("held") & F.col("gap_start").eqNullSafe(F.col("old_start"))
+        changes = (
+            remaining.withColumn("holds", F.lit(True))
+            .join(before, [*self._FEED, "gap_end"], "full")
+            .fillna(False, ["holds", "held"])
+            .where(~is_same)
         )
-        in_order = Window.partitionBy(*self._FEED).orderBy("last_at")
-        self._sheets.revise(
-            self._per_hour(spans, "first_at", "last_at")
-            .withColumn("gap_start", F.lag("last_at").over(in_order))
-            .groupBy(*self._FEED, F.col("last_at").cast("date").alias("trade_date"))
-            .agg(
-                F.max("last_at").alias("last_at"),
-                F.collect_list(F.when(end > start + hours(1), gap)).alias("findings"),
-            ),
-            revised,
+        self._silences.append(self.stamped(changes.drop("old_start", "held"), batch_id), batch_id)
+
+    def _cut(self, silences: DataFrame, spans: DataFrame) -> DataFrame:
+        """The parts of ``silences`` that lie outside all ``spans`` and last over an hour."""
+
+        def steps(rows: DataFrame, start: str, end: str, step: int) -> DataFrame:
+            both = f"stack(2, {start}, {step}, {end}, {-step}) AS (gap_start, step)"
+            return rows.selectExpr(*self._FEED, both)
+
+        in_order = Window.partitionBy(*self._FEED).orderBy(F.asc_nulls_first("gap_start"))
+        start = F.col("gap_start")
+        return (
+            steps(silences, "gap_start", "gap_end", 1)
+            .union(steps(spans, "first_at", "last_at", -1))
+            .withColumn("is_silent", F.sum("step").over(in_order) == 1)
+            .withColumn("gap_end", F.lead(start).over(in_order))
+            .where(F.col("is_silent") & (start.isNull() | (F.col("gap_end") > start + hours(1))))
+            .select(*self._FEED, "gap_start", "gap_end")
         )
 
     def result(self) -> DataFrame:
         """The stored gaps, each between two neighbouring trades."""
-        return self._sheets.findings()
+        start, end = F.col("gap_start"), F.col("gap_end")
+        return (
+            self._silences.merged(on=lambda day: day < _NOT_YET.date())
+            .where(F.col("holds") & start.isNotNull())
+            .select(*self._FEED, start, end, seconds_between(start, end).alias("gap_seconds"))
+        )
 
 
 def stream_tick_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,6 @@ def test_only_exact_real_utc_times_parse(spark):
     [
         (times.time_stamp, "20250309_023000"),
         (times.month_label, "2025-03"),
-        (lambda time: F.unix_micros(times.to_instant(time)), 1_741_487_400_000_250),
         (lambda time: times.floor_time(time, 20), datetime(2025, 3, 9, 2, 20)),
         (
             lambda time: times.seconds_between(times.day_start(time), time + times.hours(2)),

@@ -1,22 +1,26 @@
 """Streams give the batch result, whatever the batches, their order and the restarts."""
 
 import random
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coinstrata.functions.times import utc_now
 from coinstrata.settings import DEFAULT_RUN_TIME
-from coinstrata.sources.dated import DatedDataset
+from coinstrata.sources import filesystem, tables
 from coinstrata.sources.tables import read_table
 from coinstrata.sources.warehouse import Warehouse
-from coinstrata.streaming import layers
+from coinstrata.streaming import batch_log, signals
 from coinstrata.streaming.alerts import AlertStream
+from coinstrata.streaming.batch_log import BatchLog
 from coinstrata.streaming.layers import BronzeStream, GoldStream, StagingStream
 from coinstrata.streaming.signals import OutageStream, SpreadStream
 from coinstrata.streaming.ticks import CandleStream, FeedGapStream, VolumeSpikeStream
 from tests.comparing import assert_matches_sql
-from tests.faults import files_below, stop_at
-from tests.tables import at, record, snapshot, table_rows, tick, values, write_table
+from tests.faults import Stopped, files_below, stop_at
+from tests.tables import at, frame, record, snapshot, table_rows, tick, values, write_table
 
 
 @pytest.fixture
@@ -30,9 +34,11 @@ def deliver(tmp_path):
 
 
 @pytest.fixture
-def replay(deliver, odd_dir):
+def replay(deliver, odd_dir, monkeypatch):
     """Deliver an odd table in four batches, a tenth of its rows out of time order. The second batch
-    stops at the given step first, and an empty batch follows its restart."""
+    stops at the given step first, and an empty batch follows its restart. State is compacted after
+    every other batch."""
+    monkeypatch.setattr(batch_log, "FOLDERS_PER_LEVEL", 2)
 
     def run(job, time, stop=None):
         chance, batches = random.Random(0), [[], [], [], []]
@@ -60,54 +66,54 @@ def test_bronze(warehouse, replay, odd_dir):
 
 def test_staging(warehouse, replay, odd_dir):
     job = StagingStream(warehouse)
-    replay(job, "fetched_at", (Warehouse, "expose"))
+    replay(job, "fetched_at", (filesystem, "touch"))
     assert_matches_sql(job.result(), "stream_staging_upsert", odd_dir)
 
 
 def test_gold(warehouse, replay, odd_dir):
     job = GoldStream(warehouse, DEFAULT_RUN_TIME)
-    replay(job, "fetched_at", (layers, "replace_partitions", 2))
+    replay(job, "fetched_at", (BatchLog, "append", 2))
     assert_matches_sql(job.result(), "stream_gold_refresh", odd_dir)
     assert_matches_sql(job.model("mart"), "mart_history", odd_dir)
     assert_matches_sql(job.model("segments"), "segment_history", odd_dir)
     assert_matches_sql(job.model("summary"), "summary_history", odd_dir)
 
 
-def test_a_late_row_revises_only_its_snapshot_and_all_models_at_once(spark, warehouse, deliver):
+def test_a_late_row_revises_only_its_snapshot_and_all_models_at_once(warehouse, deliver):
     job = GoldStream(warehouse, DEFAULT_RUN_TIME)
     same_day = snapshot(at(), record("a", cap=30)) + snapshot(at(hours=1), record("a"))
     deliver(job, same_day)
-    with stop_at(layers, "replace_partitions", 3), pytest.raises(StreamingQueryException):
+    with stop_at(BatchLog, "append", 3), pytest.raises(StreamingQueryException):
         deliver(job, snapshot(at(), record("late", rank=70, cap=10)))
     assert values(job.model("mart"), "market_dominance_pct") == [100, 100]
 
     deliver(job, [])
     assert values(job.model("mart"), "market_dominance_pct") == [75, 100]
-    revised = spark.read.parquet(job.path("summary")).where("batch_id > 0")
+    revised = job.revisions["summary"].rows().where("batch_id > 0")
     assert values(revised, "fetched_at", "total_cryptocurrencies") == [(at(), 2)]
 
 
 def test_candles(warehouse, replay, odd_dir):
     job = CandleStream(warehouse)
-    replay(job, "traded_at", (DatedDataset, "write", 3))
+    replay(job, "traded_at", (filesystem, "touch", 2))
     assert_matches_sql(job.result(), "stream_tick_candles", odd_dir)
 
 
 def test_volume_spikes(warehouse, replay, odd_dir):
     job = VolumeSpikeStream(warehouse)
-    replay(job, "traded_at", (DatedDataset, "write", 3))
+    replay(job, "traded_at", (filesystem, "touch", 4))
     assert_matches_sql(job.result(), "stream_volume_spikes", odd_dir)
 
 
 def test_feed_gaps(warehouse, replay, odd_dir):
     job = FeedGapStream(warehouse)
-    replay(job, "traded_at", (DatedDataset, "write", 2))
+    replay(job, "traded_at", (filesystem, "touch"))
     assert_matches_sql(job.result(), "stream_feed_gaps", odd_dir)
 
 
 def test_alerts(spark, warehouse, replay, odd_dir):
     job = AlertStream(warehouse, read_table(spark, odd_dir, "alert_rules"))
-    replay(job, "traded_at", (Warehouse, "expose"))
+    replay(job, "traded_at", (filesystem, "touch"))
     assert_matches_sql(job.result(), "stream_price_alerts", odd_dir)
 
 
@@ -145,6 +151,7 @@ def test_a_spread_waits_for_late_ticks_and_is_then_final(warehouse, deliver, cap
     assert "too late" in caplog.text
     found = values(job.result(), "minute_start", "buy_venue", "sell_venue", "spread_pct")
     assert found == [(at(), "north", "south", 2)]
+    assert values(job.set_aside(), "tick_id", "reason") == [(5, "late")]
 
 
 def test_an_outage_is_reported_while_it_lasts_and_only_once(warehouse, deliver):
@@ -158,3 +165,97 @@ def test_an_outage_is_reported_while_it_lasts_and_only_once(warehouse, deliver):
         deliver(job, later)
         found = values(job.result(), "venue", "active_since", "silent_since", "active_minutes")
         assert found == [("south", at(), at(minutes=20), 2)]
+
+
+def alerts_above_15(warehouse):
+    rules = [
+        {"rule_id": number, "asset_id": f"asset-{number}", "direction": "above", "threshold": 15.0}
+        | {"user_id": 1, "created_at": at()}
+        for number in range(20)
+    ]
+    return AlertStream(warehouse, frame(warehouse.spark, "alert_rules", rules))
+
+
+def rows_added(warehouse, files_before):
+    files = files_below(warehouse.root).keys() - files_before
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+@pytest.mark.parametrize(
+    "make_job, most_rows",
+    [(CandleStream, 2), (VolumeSpikeStream, 6), (FeedGapStream, 2), (alerts_above_15, 1)],
+)
+def test_a_late_tick_writes_a_few_rows_of_its_own_asset(warehouse, deliver, make_job, most_rows):
+    job = make_job(warehouse)
+    deliver(job, [tick(n, at(hours=n // 20 * 12), asset=f"asset-{n % 20}") for n in range(200)])
+    before = files_below(warehouse.root)
+    deliver(job, [tick(999, at(2, hours=3), price=20.0, quantity=50.0, asset="asset-7")])
+    written = rows_added(warehouse, before)
+    assert 0 < len(written) <= most_rows
+    assert {row["asset_id"] for row in written} == {"asset-7"}
+
+
+def test_one_raw_row_writes_one_staging_row(warehouse, deliver):
+    job = StagingStream(warehouse)
+    deliver(job, snapshot(at(), *(record(f"asset-{number}") for number in range(50))))
+    before = files_below(warehouse.root)
+    deliver(job, snapshot(at(1), record("asset-7", price=20)))
+    assert [row["id"] for row in rows_added(warehouse, before)] == ["asset-7"]
+    assert values(job.result(), "current_price") == [10] * 49 + [20]
+
+
+def test_compaction_drops_outdated_rows_and_only_this_runs_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FOLDERS_PER_LEVEL", 2)
+
+    def add(batch_ids):
+        log = BatchLog(spark, str(tmp_path), "id bigint, batch_id int", batch_log.latest_by("id"))
+        for batch_id in batch_ids:
+            rows = spark.range(3, numPartitions=1).selectExpr("id", f"{batch_id} AS batch_id")
+            log.append(rows, batch_id)
+        return log
+
+    add([0])
+    (of_another_run,) = tmp_path.iterdir()
+    log = add([0, 1, 2, 3, 3, 4, 5, 6, 7, 8])
+    assert values(log.rows(), "batch_id") == [7] * 3 + [8] * 3
+    assert values(log.merged(), "id", "batch_id") == [(0, 8), (1, 8), (2, 8)]
+    assert of_another_run.exists() and len(list(tmp_path.iterdir())) < 12
+
+
+@pytest.mark.parametrize("job_type", [SpreadStream, OutageStream])
+def test_an_interleaved_backlog_gives_the_same_signals_file_by_file(
+    warehouse, odd_dir, monkeypatch, job_type
+):
+    monkeypatch.setattr(tables, "MAX_BATCH_BYTES", 1)
+    job = job_type(warehouse)
+    assert_matches_sql(job.run_on_files(odd_dir), f"stream_{job.name}", odd_dir)
+    assert len(filesystem.find(warehouse.spark, job.path("minutes", "*"))) == 2
+    assert job.set_aside().isEmpty()
+
+
+@pytest.mark.parametrize("job_type, signals_due", [(SpreadStream, 79), (OutageStream, 0)])
+def test_a_tick_dated_ahead_is_set_aside_and_changes_nothing(
+    warehouse, deliver, job_type, signals_due
+):
+    job = job_type(warehouse)
+    deliver(job, [tick(0, at(365)) | {"received_at": at()}])
+    healthy = [
+        tick(2 * minute + side, at(minutes=minute), price=10.0 + side, venue=venue)
+        for minute in range(1, 91)
+        for side, venue in enumerate(("north", "south"))
+    ]
+    deliver(job, healthy)
+    assert job.result().count() == signals_due
+    assert values(job.set_aside(), "tick_id", "reason") == [(0, "future")]
+
+
+def test_silence_on_all_venues_is_reported_once_even_across_a_stop(warehouse, deliver, monkeypatch):
+    deliver(OutageStream(warehouse), [tick(1, at()), tick(2, at(minutes=5), venue="south")])
+    job = OutageStream(Warehouse(warehouse.spark, warehouse.root))
+    assert job.result().isEmpty()
+    monkeypatch.setattr(signals, "utc_now", lambda: utc_now() + timedelta(minutes=75))
+    with stop_at(OutageStream, "detect", call=2), pytest.raises(Stopped):
+        deliver(job, [])
+    deliver(job, [])
+    found = values(job.result(), "venue", "silent_since")
+    assert found == [("north", at()), ("south", at(minutes=5))]
