@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import finite_or_null, is_positive_finite
 from coinstrata.functions.times import time_literal
-from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.operators.ordered import split_evenly, with_preceding, with_totals
 from coinstrata.operators.prices import carry_forward, daily_closes, daily_returns, latest_prices
-from coinstrata.operators.skew import by_group_size
+from coinstrata.operators.skew import by_group_size, join_salted
 from coinstrata.operators.snapshots import newest_fetch_time
-from coinstrata.runtime import materialize
-from coinstrata.sources.tables import read_snapshots, read_table
+from coinstrata.runtime import materialize, measured
+from coinstrata.sources.tables import read_prices, read_table
 
 # Two digits short of Spark's widest decimal, so that a difference keeps all eight places.
 _UNITS = "decimal(36,8)"
@@ -33,7 +32,7 @@ def value_by_day(trades: DataFrame, raw: DataFrame) -> DataFrame:
     # Trades are netted by day first, so even the busiest position is one row per day.
     position = ["portfolio_id", "asset_id"]
     so_far = Window.partitionBy(*position).orderBy("trade_date")
-    changes = (
+    changes = materialize(
         _each_trade_once(trades, "traded_at")
         .groupBy(*position, F.col("traded_at").cast("date").alias("trade_date"))
         .agg(F.sum("quantity").alias("change"))
@@ -48,7 +47,7 @@ def value_by_day(trades: DataFrame, raw: DataFrame) -> DataFrame:
     is_held, close = F.col("held") != 0, F.col("close_price")
     value = F.col("held").cast("double") * close
     return (
-        holdings.join(daily_prices, ["asset_id", "market_date"], "left")
+        join_salted(holdings, daily_prices, ["asset_id", "market_date"], "left")
         .groupBy("portfolio_id", "market_date")
         .agg(
             F.count_if(is_held).alias("holdings"),
@@ -61,7 +60,7 @@ def value_by_day(trades: DataFrame, raw: DataFrame) -> DataFrame:
 def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing value of every portfolio on every day, for its owner's chart."""
     trades = read_table(spark, data_dir, "portfolio_trades")
-    return value_by_day(trades, read_snapshots(spark, data_dir))
+    return value_by_day(trades, read_prices(spark, data_dir))
 
 
 def attribute_profit(trades: DataFrame, raw: DataFrame) -> DataFrame:
@@ -89,25 +88,22 @@ def attribute_profit(trades: DataFrame, raw: DataFrame) -> DataFrame:
     held = F.col("net_quantity")
     worth = F.when(held == 0, 0.0).otherwise(held.cast("double") * F.col("last_price"))
     profit = worth - F.col("net_cost")
-    return (
-        positions.join(purchases, "portfolio_id")
-        .join(last_prices, "asset_id", "left")
-        .select(
-            "portfolio_id",
-            "asset_id",
-            held,
-            "net_cost",
-            "last_price",
-            profit.alias("profit"),
-            (F.try_divide(profit, "purchases") * 100).alias("contribution_pct"),
-        )
+    with_purchases = join_salted(positions, purchases, ["portfolio_id"])
+    return join_salted(with_purchases, last_prices, ["asset_id"], "left").select(
+        "portfolio_id",
+        "asset_id",
+        held,
+        "net_cost",
+        "last_price",
+        profit.alias("profit"),
+        (F.try_divide(profit, "purchases") * 100).alias("contribution_pct"),
     )
 
 
 def portfolio_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which assets each portfolio has made or lost its money on."""
     trades = read_table(spark, data_dir, "portfolio_trades")
-    return attribute_profit(trades, read_snapshots(spark, data_dir))
+    return attribute_profit(trades, read_prices(spark, data_dir))
 
 
 def _with_closed_units(trades: DataFrame) -> DataFrame:
@@ -171,31 +167,51 @@ def portfolio_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_returns(trades: DataFrame, raw: DataFrame, confidence: float = 0.95) -> DataFrame:
     """What each portfolio's present holdings would lose if a past day's returns came again.
 
-    ``value_at_risk`` is the loss that 95% of the days stay within; a negative loss is a gain. An
-    asset without a return on a day counts as unchanged.
+    ``value_at_risk`` is the loss that 95% of the days stay within; a negative loss is a gain. All
+    portfolios are judged on the same ``days``, those on which any asset has a return, and an asset
+    without one on a day counts as unchanged. ``unpriced_holdings`` add no risk.
     """
-    priced_returns = daily_returns(raw).join(latest_prices(raw), "id")
-    losses_per_unit = priced_returns.select(
-        F.col("id").alias("asset_id"),
-        "market_date",
-        (-F.col("price") * F.col("daily_return")).alias("loss_per_unit"),
+    last_prices = materialize(latest_prices(raw))
+    losses_per_unit, found = measured(
+        daily_returns(raw)
+        .join(last_prices, "id")
+        .select(
+            F.col("id").alias("asset_id"),
+            "market_date",
+            (-F.col("price") * F.col("daily_return")).alias("loss_per_unit"),
+        ),
+        calendar=F.collect_set("market_date"),
     )
-    holdings = (
+    calendar = found["calendar"]
+    holdings = materialize(
         _each_trade_once(trades)
         .groupBy("portfolio_id", "asset_id")
         .agg(F.sum("quantity").cast("double").alias("held"))
         .where(F.col("held") != 0)
     )
-    worst = F.max(F.struct("loss", "market_date"))
-    # A portfolio has one loss per calendar day, so its exact percentile is cheap.
-    return (
-        holdings.join(broadcast_if_small(losses_per_unit), "asset_id")
+    losses = (
+        join_salted(holdings, losses_per_unit, ["asset_id"], fan_out=len(calendar))
         .groupBy("portfolio_id", "market_date")
         .agg(F.sum(F.col("held") * F.col("loss_per_unit")).alias("loss"))
+    )
+    portfolios = (
+        join_salted(holdings, last_prices.toDF("asset_id", "price"), ["asset_id"], "left")
         .groupBy("portfolio_id")
         .agg(
-            F.count("*").alias("days"),
-            F.percentile("loss", confidence).alias("value_at_risk"),
+            F.count("*").alias("holdings"),
+            F.count_if(F.col("price").isNull()).alias("unpriced_holdings"),
+        )
+    )
+    loss = F.when(F.col("market_date").isNotNull(), F.coalesce("loss", F.lit(0.0)))
+    worst = F.max(F.struct(loss.alias("loss"), "market_date"))
+    # A portfolio has one loss per calendar day, so its exact percentile is cheap.
+    return (
+        portfolios.withColumn("market_date", F.explode_outer(F.lit(calendar).cast("array<date>")))
+        .join(losses, ["portfolio_id", "market_date"], "left")
+        .groupBy(*portfolios.columns)
+        .agg(
+            F.count("market_date").alias("days"),
+            F.percentile(loss, confidence).alias("value_at_risk"),
             worst["loss"].alias("worst_loss"),
             worst["market_date"].alias("worst_date"),
         )
@@ -205,4 +221,4 @@ def replay_returns(trades: DataFrame, raw: DataFrame, confidence: float = 0.95)
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each portfolio stands to lose on a bad day, judged by the history."""
     trades = read_table(spark, data_dir, "portfolio_trades")
-    return replay_returns(trades, read_snapshots(spark, data_dir))
+    return replay_returns(trades, read_prices(spark, data_dir))

@@ -4,6 +4,9 @@ Prices are close to a random walk, so the model starts from the previous close a
 corrections. A ridge regression gives a small drift from recent returns. And a previous close that
 is many times off its own recent median is usually a misprint; the model learns how much of such a
 jump is taken back on the next day.
+
+The regression is shrunk towards what the moves between snapshots show, so a history that is too
+short for daily examples still gives a forecast.
 """
 
 from __future__ import annotations
@@ -13,14 +16,14 @@ import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstrata.models.fitting import clip, feature_vector, settled, training_cutoff, weighted_sum
 from coinstrata.operators import prices
 from coinstrata.operators.prices import calendar_window
 from coinstrata.runtime import materialize
-from coinstrata.sources.tables import read_snapshots
+from coinstrata.sources.tables import on_dates, read_prices
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +34,10 @@ _ORDINARY_MOVE = 0.1
 _JUMP = math.log(5)
 _RIDGE_PENALTY = 0.05
 
+# Before any evidence, a little of each move is expected back, as noise in a quote would make it.
+# That belief is worth one large move, and what is learned within days carries over only a little.
+_PRIOR_CARRY_OVER, _PRIOR_MOVES, _MAX_CARRY_OVER = -0.01, 1, 0.05
+
 
 def _examples(raw: DataFrame) -> DataFrame:
     """A row per close that follows another. Its features read only earlier days."""
@@ -60,25 +67,38 @@ def _examples(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> Column:
+def _carry_over(raw: DataFrame) -> float:
+    """The share of a move between two snapshots that the next such move continues."""
+    in_day = Window.partitionBy("id", F.col("fetched_at").cast("date")).orderBy("fetched_at")
+    step = F.log("price") - F.log(F.lag("price").over(in_day))
+    moves = prices.quotes(raw).withColumn("move", clip(step, -_ORDINARY_MOVE, _ORDINARY_MOVE))
+    pairs = moves.withColumn("before", F.lag("move").over(in_day))
+    products, squares = pairs.selectExpr("sum(before * move)", "sum(before * before)").first()
+    weight = _PRIOR_MOVES * _ORDINARY_MOVE**2
+    learned = ((products or 0) + weight * _PRIOR_CARRY_OVER) / ((squares or 0) + weight)
+    return settled(min(max(learned, -_MAX_CARRY_OVER), _MAX_CARRY_OVER))
+
+
+def _fit(training: DataFrame, carry_over: float) -> Column:
     """The expected move, as an expression over the features."""
     jump, move = F.col("jump"), F.col("move")
     ordinary_rows, reversal = training.agg(
         F.count_if(jump.isNull() & (move != 0)), F.avg(clip(-move / jump, 0, 1))
     ).first()
-    drift = F.lit(0.0)
+    drift = carry_over * F.col("last_move")
     if ordinary_rows:
-        label = clip(move, -_ORDINARY_MOVE, _ORDINARY_MOVE).alias("label")
+        label = (clip(move, -_ORDINARY_MOVE, _ORDINARY_MOVE) - drift).alias("label")
         ridge = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE_PENALTY)
         model = ridge.fit(training.where(jump.isNull()).select(feature_vector(FEATURES), label))
-        drift = weighted_sum(FEATURES, model.coefficients)
+        drift += weighted_sum(FEATURES, model.coefficients)
     return F.coalesce(-jump * settled(reversal or 0), drift)
 
 
 def forecast_closes(raw: DataFrame, cutoff: date | None) -> DataFrame:
     """Learn from the closes up to ``cutoff`` and forecast each later one from its past."""
     examples = materialize(_examples(raw))
-    expected_move = _fit(examples.where(F.col("market_date") <= cutoff))
+    carry_over = _carry_over(on_dates(raw, None, cutoff))
+    expected_move = _fit(examples.where(F.col("market_date") <= cutoff), carry_over)
     return examples.where(F.col("market_date") > cutoff).select(
         "id",
         "market_date",
@@ -103,7 +123,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the last ten days, which the model has not seen. Their error is logged."""
-    raw = read_snapshots(spark, data_dir)
+    raw = read_prices(spark, data_dir)
     forecasts = forecast_closes(raw, training_cutoff(raw))
     log.info("price forecast on held-out days: %s", forecast_errors(forecasts).first().asDict())
     return forecasts

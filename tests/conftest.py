@@ -53,6 +53,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    """The input tables at scale 0.1."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     """Small input tables full of nulls, repeats, ties and malformed values."""

@@ -14,7 +14,7 @@ from coinstrata.models.factors import market_factors
 from coinstrata.models.fitting import training_cutoff
 from coinstrata.models.forecast import forecast_closes, forecast_errors, price_forecast
 from coinstrata.models.risk import score_moves, separation, strong_move_risk
-from coinstrata.sources.tables import read_snapshots
+from coinstrata.sources.tables import Inputs, read_snapshots
 from tests.comparing import run_sql
 from tests.tables import at, record, snapshot, table_rows, values, write_table
 
@@ -166,3 +166,11 @@ def test_factors_that_explain_nothing_are_left_out(spark, tmp_path):
 def test_a_rerun_with_other_partitions_gives_the_same_result(spark, spread_out, sample_dir, name):
     first, second = (QUERIES[name](session, sample_dir) for session in (spark, spread_out))
     assert values(first, *first.columns) == values(second, *second.columns)
+
+
+def test_eleven_days_are_enough_for_a_forecast(spark, larger_dir):
+    cutoff = training_cutoff(read_snapshots(spark, larger_dir))
+    forecasts = price_forecast(spark, Inputs(larger_dir, first_date=cutoff))
+    count, model_error, unchanged_error = forecast_errors(forecasts).first()
+    assert forecasts.where("forecast_close != previous_close").count() > 0.8 * count > 500
+    assert model_error <= 1.05 * unchanged_error

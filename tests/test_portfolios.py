@@ -54,6 +54,23 @@ def test_past_returns_are_replayed_on_the_present_holding(spark):
     assert risk.worst_date == at(1).date()
 
 
+def test_every_portfolio_is_judged_on_all_days_of_the_market(spark):
+    steady = [row for day in range(11) for row in snapshot(at(day), record("steady"))]
+    history = closes(spark, [(0, 100), (1, 50)]).union(frame(spark, "market_snapshots", steady))
+    held = [(1, "alpha", "100"), (2, "alpha", "100"), (2, "steady", "1e-8"), (3, "unknown", "1")]
+    rows = [
+        {"trade_id": key, "portfolio_id": portfolio, "asset_id": asset, "quantity": Decimal(units)}
+        for key, (portfolio, asset, units) in enumerate(held)
+    ]
+    found = replay_returns(frame(spark, "portfolio_trades", rows), history)
+    # Nine of ten days lose nothing, so the 95th percentile lies 55% of the way to the worst.
+    assert values(found, "portfolio_id", "unpriced_holdings", "days", "value_at_risk") == [
+        (1, 0, 10, pytest.approx(1375)),
+        (2, 0, 10, pytest.approx(1375)),
+        (3, 1, 10, 0),
+    ]
+
+
 def test_a_holding_is_valued_at_the_latest_close_however_old(spark):
     found = value_by_day(trades(spark, (2, 1)), closes(spark, [(1, 10), (3, 30)]))
     assert values(found, "market_date", "unpriced_holdings", "market_value") == [
