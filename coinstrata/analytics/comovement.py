@@ -14,14 +14,15 @@ from coinstrata.operators.correlation import (
 )
 from coinstrata.operators.peers import nearest_peers
 from coinstrata.operators.prices import daily_returns
+from coinstrata.operators.skew import join_salted
 from coinstrata.runtime import materialize
-from coinstrata.sources.tables import read_snapshots
+from coinstrata.sources.tables import read_prices
 
 STRONG_CORRELATION = 0.8
 
 
 def _series(spark: SparkSession, data_dir: str, min_days: int) -> DataFrame:
-    return return_series(daily_returns(read_snapshots(spark, data_dir)), min_days)
+    return return_series(daily_returns(read_prices(spark, data_dir)), min_days)
 
 
 def return_correlations(
@@ -49,12 +50,14 @@ def comovement_groups(
     roots = connected_components(links, "id", "fellow").toDF("id", "group_id")
     link_counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    members = (
         series.select("id")
         .join(link_counts, "id", "left")
         .join(roots, "id", "left")
         .withColumn("group_id", F.coalesce("group_id", "id"))
-        .join(sizes, "group_id", "left")
+    )
+    return (
+        join_salted(members, sizes, ["group_id"], "left")
         .fillna({"group_size": 1, "links": 0})
         .select("id", "group_id", "group_size", "links")
     )

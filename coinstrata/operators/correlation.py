@@ -60,6 +60,13 @@ def to_matrix(series: pa.Table | pa.RecordBatch, calendar: np.ndarray) -> np.nda
     return matrix
 
 
+def _unit_vectors(returns: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Rows centred and scaled on their ``days``, so products are correlations; NaN if constant."""
+    above_least = returns - returns.min(axis=1, keepdims=True, where=days, initial=np.inf)
+    centred = np.where(days, above_least - above_least.mean(axis=1, keepdims=True, where=days), 0.0)
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
 class _Side:
     """Some assets' returns in the forms that the matrix products need."""
 
@@ -70,9 +77,17 @@ class _Side:
         centred = returns - np.nanmedian(returns, axis=1, keepdims=True)
         self.values = np.where(self.present, centred, 0.0)
         self.squares = self.values**2
+        have_same_days = (self.present == self.present[0]).all()
+        self.units = _unit_vectors(returns, self.present > 0) if have_same_days else None
 
 
 def _correlate(left: _Side, right: _Side, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    if left.units is not None and right.units is not None:
+        common_days = left.present[0].sum()
+        if common_days >= min_days and np.array_equal(left.present[0], right.present[0]):
+            result = left.units @ right.units.T
+            return result.clip(-1, 1, out=result), np.broadcast_to(common_days, result.shape)
+
     days = left.present @ right.present.T
     sum_x, sum_y = left.values @ right.present.T, left.present @ right.values.T
     squares_x, squares_y = left.squares @ right.present.T, left.present @ right.squares.T
@@ -91,14 +106,7 @@ def _correlate(left: _Side, right: _Side, min_days: int) -> tuple[np.ndarray, np
 def _correlate_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The slow, careful way for pairs of rows; NaN where a side is constant."""
     common = ~(np.isnan(left) | np.isnan(right))
-
-    def unit(returns: np.ndarray) -> np.ndarray:
-        above_least = returns - returns.min(axis=1, keepdims=True, where=common, initial=np.inf)
-        centred = above_least - above_least.mean(axis=1, keepdims=True, where=common)
-        centred = np.where(common, centred, 0.0)
-        return centred / np.linalg.norm(centred, axis=1, keepdims=True)
-
-    return (unit(left) * unit(right)).sum(axis=1)
+    return (_unit_vectors(left, common) * _unit_vectors(right, common)).sum(axis=1)
 
 
 def correlation_squares(
@@ -147,6 +155,8 @@ def compare_blocks(
         blocks = max(1, to_occupy, math.ceil((returns or 0) / _MAX_BLOCK_RETURNS))
 
     def compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
+        # Squares whose assets all have the same days need one matrix product instead of six.
+        tile = tile.sort_by("calendar")
         low, high = (tile.filter(pc.equal(tile["block"], block)) for block in key)
         return compare(low, low if key[0] == key[1] else high)
 
@@ -154,7 +164,7 @@ def compare_blocks(
     return (
         series.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(*tile, "block", "id", "days", "returns")
+        .select(*tile, "block", "id", "days", "returns", F.xxhash64("days").alias("calendar"))
         # Tiles are small in bytes but heavy to compute, so their number sets that of the tasks.
         .repartition(min(blocks * (blocks + 1) // 2, 16 * cores), "low", "high")
         .groupBy("low", "high")

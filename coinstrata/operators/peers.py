@@ -1,9 +1,9 @@
 """Each asset's most closely correlated peers, without comparing everything with everything.
 
-A few thousand assets are compared in full. Beyond that, a sample of *pivot* assets divides the
-market into cells: an asset lives in the cell of the pivot that it follows most closely and looks
-for peers only in its nearest cells. How many cells that must be is measured, not guessed: a sample
-of assets searches all cells, which shows how far down the list true peers are found.
+A sample of *pivot* assets, the square root of all in number, divides the market into cells: an
+asset lives in the cell of the pivot that it follows most closely and looks for peers only in its
+nearest cells. How many cells that must be is measured, not guessed: a sample of assets searches all
+cells, which shows how far down the list true peers are found. The search is the same at every size.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.operators.correlation import MIN_COMMON_DAYS, compare_blocks, correlation_squares
-from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from coinstrata.operators.ordered import first_rows
-from coinstrata.runtime import materialize
+from coinstrata.runtime import materialize, measured
 
 # The task code below travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FULL_SEARCH_ASSETS = 20_000
-MAX_PIVOTS = 4096
 AUDITED_ASSETS = 1000
 TARGET_RECALL = 0.95
 
 # A task compares at most this many searching assets with this many assets of a cell.
 _SHARD_ASSETS = 8192
+_ROUTED_AT_ONCE = 1024
+_BYTES_PER_RETURN = 12
 
 _FOUND = "id string, peer_id string, correlation double"
 
@@ -88,10 +89,12 @@ def _sample(series: DataFrame, size: int, purpose: str) -> DataFrame:
 
 
 class CellIndex:
-    """Materialized return series, divided into cells around at most ``MAX_PIVOTS`` pivots."""
+    """Materialized return series, divided into ``cells`` around pivots that fit one broadcast."""
 
     def __init__(self, series: DataFrame, cells: int, min_days: int = MIN_COMMON_DAYS):
-        pivots = _sample(series, min(cells, MAX_PIVOTS), "pivot").toArrow()
+        longest = series.agg(F.max(F.size("days"))).first()[0] or 1
+        cells = min(cells, MAX_BROADCAST_BYTES // (_BYTES_PER_RETURN * longest))
+        pivots = _sample(series, cells, "pivot").drop("id").toArrow()
         self.cells = len(pivots)
         self._pivots = series.sparkSession.sparkContext.broadcast(pivots)
         self._min_days = min_days
@@ -102,7 +105,8 @@ class CellIndex:
         pivots = self._pivots
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            parts = (pa.table(batch).to_batches(_ROUTED_AT_ONCE) for batch in batches)
+            for batch in chain.from_iterable(parts):
                 scores = np.empty((len(batch), len(pivots.value)), dtype=np.float32)
                 for row, column, square, days in correlation_squares(batch, pivots.value, 2):
                     height, width = square.shape
@@ -168,15 +172,15 @@ def approximate_peers(
 
     # An asset that came back short searches every cell, so that no list is shorter than it can be.
     served = found.where(F.col("list_position") == count).select("id")
-    completed = index.search(series.join(served, "id", "left_anti"), index.cells, count)
+    short, counted = measured(series.join(served, "id", "left_anti"), assets=F.count("*"))
+    if not counted["assets"]:
+        return found
+    completed = index.search(short, index.cells, count)
     return found.join(served, "id", "left_semi").unionByName(completed)
 
 
 def nearest_peers(series: DataFrame, count: int, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
-    """Each asset's best ``count`` peers, by the cheaper of the two searches."""
+    """About the best ``count`` peers of each asset whose returns are not constant."""
     varies = F.array_min("returns") < F.array_max("returns")
-    series = materialize(series.where(varies))
-    assets = series.count()
-    if assets <= FULL_SEARCH_ASSETS:
-        return exact_peers(series, count, min_days)
-    return approximate_peers(series, count, math.isqrt(assets), min_days)
+    series, counted = measured(series.where(varies), assets=F.count("*"))
+    return approximate_peers(series, count, math.isqrt(counted["assets"]), min_days)

@@ -93,6 +93,15 @@ def test_strong_pairs_do_not_depend_on_the_blocks(series, strong, blocks):
     assert {(a, b): correlation for a, b, correlation in found} == pytest.approx(strong, abs=1e-9)
 
 
+def test_assets_with_the_same_days_give_the_same_pairs_by_the_short_way(spark, returns):
+    full = np.nan_to_num(returns[:700])
+    full[0], full[600:, :5] = 0.1, np.nan
+    expected = pd.DataFrame(full.T).corr().to_numpy()
+    found = values(strong_pairs(as_series(spark, full), 0.8), "id_a", "id_b", "correlation")
+    pairs = np.argwhere(np.triu(expected >= 0.8, 1))
+    assert found == [(name(a), name(b), pytest.approx(expected[a, b], abs=1e-9)) for a, b in pairs]
+
+
 def test_links_connect_the_same_groups_in_fewer_rows(series, strong):
     links = materialize(strong_links(series, 0.8, blocks=3))
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))
@@ -124,8 +133,10 @@ def test_the_cell_search_finds_most_peers_in_few_cells(series, truth, monkeypatc
     assert peers.CellIndex(series, 60).cells_needed(series, 5, 0.95) < 30
 
 
-def test_similar_assets_are_the_true_ones(spark, any_dir):
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "larger_dir"])
+def test_nine_in_ten_similar_assets_are_true_ones(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     truth = defaultdict(dict)
-    for pair in run_sql("pair_correlations", any_dir).to_pylist():
+    for pair in run_sql("pair_correlations", data_dir).to_pylist():
         truth[pair["id_a"]][pair["id_b"]] = truth[pair["id_b"]][pair["id_a"]] = pair["correlation"]
-    assert recall_of(approx_similar_assets(spark, any_dir), truth) == 1
+    assert recall_of(approx_similar_assets(spark, data_dir), truth) >= 0.9
