@@ -11,6 +11,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # a value is parsed as the first element of an array whose second and last element is this mark.
 _END_MARK = "coinstrata_end_of_text"
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TAG = "s"
+
 
 def parse_json_as(text: Column, schema: str) -> Column:
     """``from_json`` without its tolerance for single quotes and bare ``NaN``."""
@@ -47,29 +50,51 @@ def count_json_objects(text: Column) -> Column:
     return _evaluate_once(_followed_by(text, f'[{{"{_END_MARK}":""}}]', objects), length)
 
 
-def json_type(value: Column) -> Column:
-    """Name the JSON type of a variant: string, number, boolean, object, array or null."""
-    names = {"STRI": "string", "BOOL": "boolean", "OBJE": "object", "ARRA": "array", "VOID": "null"}
-    by_prefix = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-    prefix = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 4)
-    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
+def last_keys_win(attributes: Column) -> Column:
+    """A map read from a JSON object, with only the last value of a key that came twice."""
+    names = F.map_keys(attributes)
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
+
+    once = F.map_from_entries(F.filter(F.map_entries(attributes), is_last))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), once).otherwise(attributes)
+
+
+def tag_strings(text: Column) -> Column:
+    """Put a tag at the start of every string and key of well-formed JSON.
+
+    Read as text, a value then tells its type by its first character. Variants would tell it too,
+    but Spark refuses to build one that repeats a key at any depth.
+    """
+    return F.regexp_replace(text, _STRING, f'"{_TAG}$1"')
+
+
+def tagged_fields(tagged: Column, *names: str) -> Column:
+    """A struct of these attributes of a tagged object, as tagged text. A key's last value wins."""
+    found = parse_json_as(tagged, ", ".join(f"`{_TAG}{name}` string" for name in names))
+    return found.cast(f"struct<{', '.join(f'`{name}`: string' for name in names)}>")
 
 
-def json_field(document: Column, name: str) -> Column:
-    """One attribute of a variant object; null if it is absent or ``document`` is no object."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+def json_type(tagged: Column) -> Column:
+    """Name the type of a tagged value: string, number, boolean, object, array or null."""
+    names = {_TAG: "string", "{": "object", "[": "array", "": "null"}
+    names |= {"t": "boolean", "f": "boolean"}
+    by_opening = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
+    opening = F.substring(F.coalesce(tagged, F.lit("")), 1, 1)
+    return F.coalesce(F.try_element_at(by_opening, opening), F.lit("number"))
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(json_type(value) == "string", value.cast("string"))
+def json_string(tagged: Column) -> Column:
+    """The text of a tagged key or string, else null."""
+    return F.when(tagged.startswith(_TAG), F.substr(tagged, F.lit(len(_TAG) + 1)))
 
 
-def json_number(value: Column) -> Column:
-    """The value of a variant that is a JSON number, else null."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+def json_number(tagged: Column) -> Column:
+    """The value of a tagged number, else null."""
+    return F.when(json_type(tagged) == "number", tagged.try_cast("double"))
 
 
-def json_integer(value: Column) -> Column:
-    """The value of a variant that is a JSON number without fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def json_integer(tagged: Column) -> Column:
+    """The value of a tagged number without fraction or exponent, else null."""
+    return F.when(tagged.rlike(r"\A-?\d+\z"), tagged.try_cast("bigint"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.json_text import (
     is_json,
-    json_field,
     json_integer,
     json_number,
     json_string,
     parse_json_as,
+    tag_strings,
+    tagged_fields,
 )
 from coinstrata.functions.times import day_start, hours, seconds_between
 from coinstrata.operators.medians import aggregate_with_medians
@@ -29,21 +30,22 @@ SCHEDULED_HOURS = (0, 6, 9, 12, 18)
 def reported_files(run_log: DataFrame) -> DataFrame:
     """The files that each run reports in its JSON metadata. A value of the wrong type is null."""
     metadata, file = F.col("metadata"), F.col("file")
-    document = parse_json_as(metadata, "files variant, records_count variant")
-    files = F.try_variant_get("document.files", "$", "array<variant>")
+    document = tagged_fields(tag_strings(metadata), "files", "records_count")
+    files = parse_json_as(F.col("document.files"), "array<string>")
     # Text without a bracket holds no array and need not be parsed.
     return (
         run_log.where(metadata.contains("["))
         .withColumn("document", F.when(is_json(metadata), document))
         .select("*", F.posexplode(files).alias("at", "file"))
+        .withColumn("file", tagged_fields(file, "format", "path", "size_kb"))
         .select(
             "run_id",
             (F.col("at") + 1).alias("file_index"),
             "run_timestamp",
             "stage",
-            json_string(json_field(file, "format")).alias("storage_format"),
-            json_string(json_field(file, "path")).alias("file_path"),
-            json_number(json_field(file, "size_kb")).alias("size_kb"),
+            json_string(file["format"]).alias("storage_format"),
+            json_string(file["path"]).alias("file_path"),
+            json_number(file["size_kb"]).alias("size_kb"),
             json_integer(F.col("document.records_count")).alias("records_count"),
         )
     )

@@ -1,44 +1,57 @@
 """Bronze: every complete fetch of the listing, kept as an immutable snapshot.
 
-    bronze/<format>/snapshot_date=2025-03-06/snapshot=20250306_090004_000000_usd/part-*
+    bronze/<format>/snapshot_date=2025-03-06/snapshot=20250306_090004_000000_usd_r5/part-*
     bronze/manifest/part-*
 
-A copy counts as landed once the manifest lists it. Landed copies are never written again, and one
-that a crash left half written is replaced by the next run.
+The Parquet copy has a column for each attribute. The JSON copy has one object per line, whose
+``record`` is the element as the source sent it.
+
+A copy counts as landed once the manifest lists it. Landed copies are never written again: a fetch
+that gains a late response lands anew, as a later *revision* in a folder of its own. A copy that a
+crash left half written is replaced by the next run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinstrata.functions.json_text import json_type, parse_json_as, tag_strings
 from coinstrata.functions.times import time_literal, time_stamp
-from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.joins import broadcast_if_small, measured_lookup
+from coinstrata.operators.ordered import first_rows
 from coinstrata.plans.stages import StageClock, StageResult
-from coinstrata.runtime import materialize
+from coinstrata.runtime import materialize, side_by_side
 from coinstrata.schemas import ddl
 from coinstrata.settings import BASE_CURRENCY
 from coinstrata.sources import pages
-from coinstrata.sources.dated import DatedDataset
-from coinstrata.sources.pages import FETCH_KEY
+from coinstrata.sources.dated import FORMAT_OPTIONS, DatedDataset
+from coinstrata.sources.pages import FETCH_KEY, RECORD_ORIGIN
 from coinstrata.sources.raw_files import NoSnapshot
+from coinstrata.sources.sent_records import split_records
 from coinstrata.sources.tables import read_if_present, read_table
 from coinstrata.sources.warehouse import Warehouse
 
-# Parquet comes first: it is the primary copy, and the JSON copy is made from it.
 FORMAT_CHOICES = {"json": ("json",), "parquet": ("parquet",), "both": ("parquet", "json")}
 
 _RECORDS_PER_SHARD = 5000
 
-_COPY_SCHEMA = ddl({**pages.LANDED_RECORD_COLUMNS, "snapshot_date": "date", "snapshot": "string"})
+_FOLDERS = {"snapshot_date": "date", "snapshot": "string"}
+_COPY_SCHEMAS = {
+    "parquet": ddl({**pages.LANDED_RECORD_COLUMNS, **_FOLDERS}),
+    "json": ddl({**RECORD_ORIGIN, "record": "string", **_FOLDERS}),
+}
 _MANIFEST_SCHEMA = (
     "fetched_at timestamp_ntz, vs_currency string, storage_format string, snapshot_date date, "
-    "snapshot_stamp string, records_count bigint, is_primary boolean, size_kb double, path string"
+    "snapshot_stamp string, records_count bigint, is_primary boolean, size_kb double, "
+    "revision bigint, path string"
 )
+_REVISION = [*FETCH_KEY, "revision"]
 
 
 def _formats(choice: str) -> tuple[str, ...]:
@@ -53,12 +66,14 @@ def _with_folder_names(rows: DataFrame) -> DataFrame:
     safe_currency = F.when(currency.rlike(r"\A[a-z0-9]{1,20}\z"), currency).otherwise(
         F.md5(currency)
     )
-    return rows.withColumns(
-        {
-            "snapshot_date": fetched_at.cast("date"),
-            "snapshot": F.concat_ws("_", time_stamp(fetched_at), microseconds, safe_currency),
-        }
-    )
+    revision = F.concat(F.lit("r"), "revision")
+    name = F.concat_ws("_", time_stamp(fetched_at), microseconds, safe_currency, revision)
+    return rows.withColumns({"snapshot_date": fetched_at.cast("date"), "snapshot": name})
+
+
+def snapshot_in(path: str) -> Column:
+    """The ``snapshot`` of the records in the folder that the column ``path`` names."""
+    return F.substring_index(path, "=", -1).alias("snapshot")
 
 
 class BronzeStore:
@@ -70,59 +85,72 @@ class BronzeStore:
         self._manifest_path = warehouse.path("bronze", "manifest")
 
     def copies(self, storage_format: str = "parquet") -> DatedDataset:
-        """The records of all snapshots in one format."""
-        path = self._warehouse.path("bronze", storage_format)
+        """The records of all snapshots in one format, those of earlier revisions included."""
+        path, schema = self._warehouse.path("bronze", storage_format), _COPY_SCHEMAS[storage_format]
         return DatedDataset(
-            self._spark, path, _COPY_SCHEMA, "snapshot_date", ("snapshot",), storage_format
+            self._spark, path, schema, "snapshot_date", ("snapshot",), storage_format
         )
 
-    def manifest(self) -> DataFrame:
+    def entries(self) -> DataFrame:
         """One row per landed copy. ``path`` is relative to the warehouse, which may be moved."""
         return read_if_present(self._spark, self._manifest_path, _MANIFEST_SCHEMA)
 
+    def manifest(self) -> DataFrame:
+        """The ``entries`` of each fetch's latest revision in each format."""
+        latest = first_rows(self.entries(), [*FETCH_KEY, "storage_format"], [F.desc("revision")], 1)
+        return latest.drop("list_position")
+
+    def _with_missing_formats(self, fetches: DataFrame, formats: Sequence[str]) -> DataFrame:
+        """The revisions of fetches that lack a copy, with the ``formats`` that they lack."""
+        has = F.collect_set("storage_format").alias("has")
+        landed = self.entries().groupBy(*_REVISION).agg(has)
+        missing = F.array_except(F.lit(list(formats)), F.coalesce("has", F.array()))
+        lacking = fetches.join(landed, _REVISION, "left").withColumn("formats", missing)
+        return lacking.where(F.size("formats") > 0).drop("has")
+
     def not_landed(self, responses: DataFrame, storage_format: str = "both") -> DataFrame:
-        """The responses of the fetches that lack a copy, found without parsing any body."""
-        formats = _formats(storage_format)
-        listed = self.manifest().where(F.col("storage_format").isin(*formats))
-        landed = listed.groupBy(*FETCH_KEY).count().where(F.col("count") == len(formats))
-        return responses.join(broadcast_if_small(landed), FETCH_KEY, "left_anti")
+        """The responses of the fetches that lack a copy or have grown, found without parsing."""
+        fetches = responses.groupBy(*FETCH_KEY).agg(F.count("*").alias("revision"))
+        lacking = self._with_missing_formats(fetches, _formats(storage_format))
+        return responses.join(broadcast_if_small(lacking), FETCH_KEY, "left_semi")
 
     def land(self, responses: DataFrame, storage_format: str = "both") -> DataFrame:
         """Land each complete fetch with records that is not landed yet, all in one job per format.
 
-        Returns one row per fetch in ``responses``, as ``summarize_fetches`` describes them.
+        ``responses`` holds all responses so far of its fetches. Returns one row per fetch, as
+        ``summarize_fetches`` describes them.
         """
         formats = _formats(storage_format)
         chosen = materialize(pages.choose_responses(responses))
         fetches = pages.summarize_fetches(chosen)
-        pending = broadcast_if_small(self._pending(fetches, formats))
-        dates_by_format = pending.groupBy("storage_format").agg(F.collect_set("snapshot_date"))
-        dates = dict(dates_by_format.collect())
-
-        entries, first_copy = [], None
-        for name in formats:
-            copy, snapshots = self.copies(name), pending.where(F.col("storage_format") == name)
-            if name in dates:
-                if first_copy is None:
-                    records = _grouped_records(responses, chosen.join(snapshots, FETCH_KEY))
-                else:
-                    records = first_copy.read(dates[name]).join(snapshots, "snapshot", "left_semi")
-                copy.write(records, regroup=False)
-                entries.append(_measure(copy, snapshots, dates[name]))
-            first_copy = first_copy or copy
-
-        if entries:
-            listing = reduce(DataFrame.unionByName, entries).hint("rebalance")
-            listing.write.parquet(self._manifest_path, mode="append")
+        lacks = {name: F.array_contains("formats", name) for name in formats}
+        pending, dates = measured_lookup(
+            _with_folder_names(self._with_missing_formats(fetches.where("landable"), formats)),
+            **{name: F.collect_set(F.when(lacks[name], F.col("snapshot_date"))) for name in lacks},
+        )
+        if formats := [name for name in formats if dates[name]]:
+            grouped = _regrouped(responses, chosen.join(pending, FETCH_KEY))
+            side_by_side(
+                self._spark, lambda name: self._write(name, grouped.where(lacks[name])), formats
+            )
+            files = (_measure(self.copies(name), dates[name]) for name in formats)
+            entries = _describe(pending, reduce(DataFrame.unionByName, files))
+            entries.write.parquet(self._manifest_path, mode="append")
         return fetches
 
-    def _pending(self, fetches: DataFrame, formats: Sequence[str]) -> DataFrame:
-        """One row per landable fetch and ``storage_format`` that the manifest does not list."""
-        copies = fetches.where("landable").select(
-            *FETCH_KEY, "records", F.explode(F.lit(list(formats))).alias("storage_format")
-        )
-        unlisted = copies.join(self.manifest(), [*FETCH_KEY, "storage_format"], "left_anti")
-        return _with_folder_names(unlisted)
+    def _write(self, storage_format: str, responses: DataFrame) -> None:
+        copy = self.copies(storage_format)
+        if storage_format == "parquet":
+            copy.write(pages.records_to_land(responses, *_FOLDERS), regroup=False)
+        else:
+            replace(copy, storage_format="text").write(_json_lines(responses), regroup=False)
+
+    def sent_records(self) -> DataFrame:
+        """Each ``record`` of the latest JSON copies, with where it came from."""
+        landed = self.manifest().where(~F.col("is_primary")).select(snapshot_in("path"))
+        landed = broadcast_if_small(landed)
+        records = self.copies("json").read().join(landed, "snapshot", "left_semi")
+        return records.select(*RECORD_ORIGIN, "record")
 
     def newest(
         self, vs_currency: str = BASE_CURRENCY, not_after: datetime | None = None
@@ -131,46 +159,58 @@ class BronzeStore:
 
         As with loose files, JSON is read only if there is no Parquet copy of any snapshot.
         """
-        listed = self.manifest().where(F.col("vs_currency") == vs_currency)
+        listed = self.entries().where(F.col("vs_currency") == vs_currency)
         if not_after is not None:
             listed = listed.where(F.col("fetched_at") <= time_literal(not_after))
-        entry = listed.orderBy(F.desc("is_primary"), F.desc("fetched_at")).first()
+        entry = listed.orderBy(*map(F.desc, ("is_primary", "fetched_at", "revision"))).first()
         if entry is None:
             raise NoSnapshot(f"no {vs_currency} snapshot has landed in {self._warehouse.root}")
         folder = self._warehouse.path(entry.path)
         records = self.copies(entry.storage_format).read_folders([folder])
+        records = records if entry.is_primary else pages.unpack_records(records)
         return pages.with_history_types(records), folder
 
 
-def _grouped_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The records of the ``chosen`` responses, regrouped while they are still packed in bodies.
+def _regrouped(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` responses, regrouped while their records are still packed in bodies.
 
     A snapshot of few ``records`` comes out as one file, and a large one is shared among the tasks.
     """
     shard = F.pmod(F.xxhash64("request_id"), F.ceil(F.col("records") / _RECORDS_PER_SHARD))
-    sharded = pages.responses_of(responses, chosen, shard.alias("shard"))
-    return _with_folder_names(pages.records_to_land(sharded.hint("rebalance", *FETCH_KEY, "shard")))
-
-
-def _measure(copy: DatedDataset, snapshots: DataFrame, dates: list[date]) -> DataFrame:
-    """Manifest rows for ``snapshots``, from what can really be read back."""
-    stored = (
-        copy.read(dates)
-        .groupBy("snapshot", "_metadata.file_path", "_metadata.file_size")
-        .count()
-        .groupBy("snapshot")
-        .agg(F.sum("count").alias("records_count"), F.sum("file_size").alias("size_bytes"))
-    )
-    path = f"bronze/{copy.storage_format}/snapshot_date=%s/snapshot=%s"
-    return snapshots.join(stored, "snapshot").select(
-        *FETCH_KEY,
-        "storage_format",
-        "snapshot_date",
-        time_stamp(F.col("fetched_at")).alias("snapshot_stamp"),
-        "records_count",
-        F.lit(copy.storage_format == "parquet").alias("is_primary"),
-        F.round(F.col("size_bytes") / 1024, 2).alias("size_kb"),
-        F.format_string(path, F.col("snapshot_date").cast("string"), "snapshot").alias("path"),
+    sharded = pages.responses_of(responses, chosen, shard.alias("shard"), "formats", *_FOLDERS)
+    return sharded.hint("rebalance", *FETCH_KEY, "shard")
+
+
+def _json_lines(responses: DataFrame) -> DataFrame:
+    """The lines of the JSON copy. Spark's JSON writer could store a record only as escaped text."""
+    split = split_records(responses, "body", F.lit("json"))
+    records = split.select("*", F.posexplode("records").alias("at", "record"))
+    origin = F.to_json(F.struct(*RECORD_ORIGIN), FORMAT_OPTIONS["json"])
+    line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(',"record":'), "record", F.lit("}"))
+    return records.withColumn("item_index", F.col("at") + 1).select(line.alias("line"), *_FOLDERS)
+
+
+def _measure(copy: DatedDataset, dates: list[date]) -> DataFrame:
+    """One row per file, with the number of records that can really be read back from it."""
+    files = copy.read(dates).groupBy("snapshot", "_metadata.file_path", "_metadata.file_size")
+    return files.count().withColumn("storage_format", F.lit(copy.storage_format))
+
+
+def _describe(pending: DataFrame, files: DataFrame) -> DataFrame:
+    """The manifest's entries for the copies that were ``pending``."""
+    folder = "bronze/%s/snapshot_date=%s/snapshot=%s"
+    day = F.col("snapshot_date").cast("string")
+    path = F.format_string(folder, "storage_format", day, "snapshot")
+    return (
+        files.join(pending, "snapshot")
+        .where(F.array_contains("formats", F.col("storage_format")))
+        .groupBy(*_REVISION, "storage_format", "snapshot_date", path.alias("path"))
+        .agg(
+            time_stamp(F.col("fetched_at")).alias("snapshot_stamp"),
+            F.sum("count").alias("records_count"),
+            (F.col("storage_format") == "parquet").alias("is_primary"),
+            F.round(F.sum("file_size") / 1024, 2).alias("size_kb"),
+        )
     )
 
 
@@ -191,4 +231,27 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every complete fetch as JSON and Parquet, and list the copies with counts and sizes."""
     store = BronzeStore(Warehouse.scratch(spark))
     store.land(read_table(spark, data_dir, "api_pages"))
-    return store.manifest().drop("path")
+    return store.entries().drop("revision", "path")
+
+
+def raw_json_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every landed record as the source sent it, and list the records as read back."""
+    store = BronzeStore(Warehouse.scratch(spark))
+    store.land(read_table(spark, data_dir, "api_pages"), "json")
+    record = F.col("record")
+    values = F.map_values(parse_json_as(tag_strings(record), "map<string, string>"))
+
+    def holding(*types: str) -> Column:
+        return F.size(F.filter("types", lambda name: name.isin(*types)))
+
+    return store.sent_records().withColumn("types", F.transform(values, json_type)).select(
+        "request_id",
+        "item_index",
+        *FETCH_KEY,
+        parse_json_as(record, "id string")["id"].alias("id"),
+        record.alias("record_json"),
+        F.size("types").alias("attributes"),
+        holding("number").alias("number_attributes"),
+        holding("null").alias("null_attributes"),
+        holding("object", "array").alias("nested_attributes"),
+    )

@@ -3,6 +3,9 @@
 The stage log is the record of what is done. A stage writes the output of its open runs to a new
 folder and only then logs them, naming that folder as their target. After a stop, logged work is
 skipped, and a folder that no entry names is never read.
+
+Responses can be recorded days late. Every entry therefore names the *revision* of its fetch, the
+number of responses that it saw, and a run whose fetch has grown goes through all stages again.
 """
 
 from __future__ import annotations
@@ -11,19 +14,25 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.times import day_start, hours, time_literal, utc_now
 from coinstrata.operators.cleaning import clean, to_staging
 from coinstrata.operators.gold import PER_SNAPSHOT, build_mart, build_segments
-from coinstrata.operators.joins import broadcast_if_small
+from coinstrata.operators.joins import lookup_if_any, measured_lookup
 from coinstrata.operators.snapshots import snapshot_at
-from coinstrata.plans.bronze import BronzeStore
-from coinstrata.plans.gold import publish_mart, publish_segments, publish_summary_view
+from coinstrata.plans.bronze import BronzeStore, snapshot_in
+from coinstrata.plans.gold import (
+    MART,
+    SEGMENTS,
+    publish_mart,
+    publish_segments,
+    publish_summary_view,
+)
 from coinstrata.plans.silver import STAGING
 from coinstrata.plans.stages import FAILED, SKIPPED, SUCCESS, StageClock, StageResult
-from coinstrata.runtime import no_rows
+from coinstrata.runtime import no_rows, side_by_side
 from coinstrata.settings import BASE_CURRENCY, DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources import filesystem
 from coinstrata.sources.pages import with_history_types
@@ -31,10 +40,12 @@ from coinstrata.sources.tables import read_if_present, read_table
 from coinstrata.sources.warehouse import Warehouse
 
 _LOG_SCHEMA = (
-    "fetched_at timestamp_ntz, stage string, status string, records_processed bigint, "
-    "target string, logged_at timestamp_ntz, duration_seconds double, error_message string"
+    "fetched_at timestamp_ntz, revision bigint, stage string, status string, "
+    "records_processed bigint, target string, logged_at timestamp_ntz, duration_seconds double, "
+    "error_message string"
 )
-_MADE_CURRENT = "_MADE_CURRENT"
+_RUN = ["fetched_at", "revision"]
+_CURRENT_TABLES = {"silver": STAGING, "mart": MART, "segments": SEGMENTS}
 
 # About a terabyte of full pages. A stop repeats at most one stage of one such pass.
 RESPONSES_PER_PASS = 5_000_000
@@ -65,10 +76,16 @@ class CatchUp:
         self._bronze = BronzeStore(warehouse)
         self._log_path = warehouse.path("runs", "log")
 
-    def log(self) -> DataFrame:
-        """One entry per run and finished stage. Targets are relative to the warehouse."""
+    def all_entries(self) -> DataFrame:
+        """One entry per run, revision and finished stage. Targets are relative to the warehouse."""
         return read_if_present(self._spark, self._log_path, _LOG_SCHEMA)
 
+    def log(self) -> DataFrame:
+        """The entries of each run's latest revision."""
+        latest = F.max("revision").over(Window.partitionBy("fetched_at"))
+        entries = self.all_entries().withColumn("latest", latest)
+        return entries.where("revision = latest").drop("latest")
+
     def run(self, responses: DataFrame, per_pass: int = RESPONSES_PER_PASS) -> StageResult:
         """Do whatever is not logged yet, then publish the newest good output of each stage.
 
@@ -76,7 +93,7 @@ class CatchUp:
         """
         clock = StageClock("catch_up")
         # Without new fetches, one empty pass finishes the stages that a stop left open.
-        for in_pass in _passes(self._unlogged(responses), per_pass) or [F.lit(False)]:
+        for in_pass in _passes(self._open_runs(responses), per_pass) or [F.lit(False)]:
             self.land(responses.where(in_pass))
             self.clean()
             self.build_marts()
@@ -86,12 +103,13 @@ class CatchUp:
         return clock.succeeded(sum(entries.values()), target=self._log_path, entries=entries)
 
     def land(self, responses: DataFrame) -> None:
-        """Bronze: land the fetches without an entry. An incomplete or empty one fails."""
+        """Bronze: land the new and the grown fetches. An incomplete or empty one fails."""
         clock = StageClock("bronze")
-        new = self._unlogged(responses)
-        if new.isEmpty():
+        open_runs = lookup_if_any(self._open_runs(responses))
+        if open_runs is None:
             return
-        fetches = self._bronze.land(new)
+        own = responses.where(self._in_currency)
+        fetches = self._bronze.land(own.join(open_runs, "fetched_at", "left_semi"))
         copies = self._bronze.manifest().where(self._in_currency & F.col("is_primary"))
         missing = F.col("missing_pages")
         error = F.when(missing > 0, F.format_string("%d pages have no usable response", missing))
@@ -103,8 +121,9 @@ class CatchUp:
         """Silver: clean the landed records of the open runs."""
 
         def build(runs: DataFrame, sources: list[str]) -> DataFrame:
-            landed = self._bronze.copies().read_folders(sources).where(self._in_currency)
-            records = with_history_types(landed.join(runs, "fetched_at", "left_semi"))
+            landed = self._bronze.copies().read_folders(sources)
+            wanted = landed.join(runs.select(snapshot_in("target")), "snapshot", "left_semi")
+            records = with_history_types(wanted)
             return to_staging(clean(records, self._run_time, self._rules), "fetched_at")
 
         def judge(stored: DataFrame) -> DataFrame:
@@ -152,23 +171,31 @@ class CatchUp:
         newest = succeeded.groupBy("stage").agg(
             F.max("fetched_at"), F.max_by("target", "fetched_at")
         )
-        for stage, fetched_at, target in newest.collect():
-            marker = self._warehouse.path(target, f"{_MADE_CURRENT}_{fetched_at:%Y%m%d_%H%M%S_%f}")
-            if not filesystem.exists(self._spark, marker):
+
+        def publish(entry: tuple[str, datetime, str]) -> None:
+            stage, fetched_at, target = entry
+            # A marker in each publication says which output it was made from.
+            origin = f"_FROM_{target.rpartition('/')[2]}_{fetched_at:%Y%m%d_%H%M%S_%f}"
+            current = self._warehouse.location(_CURRENT_TABLES[stage])
+            if current is None or not filesystem.exists(self._spark, f"{current}/{origin}"):
                 output = self._spark.read.parquet(self._warehouse.path(target))
                 publishers[stage](snapshot_at(output, fetched_at).drop("fetched_at"))
-                filesystem.touch(self._spark, marker)
+                current = self._warehouse.location(_CURRENT_TABLES[stage])
+                filesystem.touch(self._spark, f"{current}/{origin}")
+
+        side_by_side(self._spark, publish, newest.collect())
 
     def _publish_staging(self, rows: DataFrame) -> None:
         self._warehouse.publish(STAGING, rows)
         publish_summary_view(self._warehouse)
 
     def _entries(self, stage: str) -> DataFrame:
-        return self.log().where(F.col("stage") == stage)
+        return self.all_entries().where(F.col("stage") == stage)
 
-    def _unlogged(self, responses: DataFrame) -> DataFrame:
-        own = responses.where(self._in_currency)
-        return own.join(self._entries("bronze"), "fetched_at", "left_anti")
+    def _open_runs(self, responses: DataFrame) -> DataFrame:
+        """The fetches whose present revision has no entry."""
+        runs = responses.where(self._in_currency).groupBy("fetched_at").count().toDF(*_RUN)
+        return runs.join(self._entries("bronze"), _RUN, "left_anti")
 
     def _staging_of(self, runs: DataFrame, sources: list[str]) -> DataFrame:
         # A folder may also hold a run that a stop kept from being logged there.
@@ -185,19 +212,21 @@ class CatchUp:
         ``judge`` reads the stored output and gives each run's ``records`` and ``error``.
         """
         clock = StageClock(stage)
-        waiting = self._entries(after).join(self._entries(stage), "fetched_at", "left_anti")
+        before = self.log().where(F.col("stage") == after)
+        waiting = before.join(self._entries(stage), _RUN, "left_anti")
         runs = waiting.select(
-            "fetched_at",
+            *_RUN,
+            "target",
             (F.col("status") == SUCCESS).alias("ready"),
             F.concat(F.lit(self._warehouse.path("")), source).alias("source"),
         )
-        count, sources = runs.agg(F.count("*"), F.collect_set("source")).first()
-        if not count:
+        runs, found = measured_lookup(runs, runs=F.count("*"), sources=F.collect_set("source"))
+        if not found["runs"]:
             return
         target = f"runs/{stage}/load-{filesystem.unique_token()}"
         outcomes = no_rows(self._spark, "fetched_at timestamp_ntz, records bigint, error string")
-        if sources:
-            output = build(broadcast_if_small(runs.where("ready")), sources)
+        if found["sources"]:
+            output = build(runs.where("ready"), found["sources"])
             location = self._warehouse.path(target)
             output.write.parquet(location)
             outcomes = judge(self._spark.read.schema(output.schema).parquet(location))
@@ -207,7 +236,7 @@ class CatchUp:
         ready, error = F.col("ready"), F.col("error")
         succeeded = ready & error.isNull()
         entries = runs.select(
-            "fetched_at",
+            *_RUN,
             F.lit(clock.stage).alias("stage"),
             F.when(succeeded, SUCCESS).when(ready, FAILED).otherwise(SKIPPED).alias("status"),
             F.when(succeeded, F.coalesce("records", F.lit(0))).alias("records_processed"),
@@ -219,13 +248,14 @@ class CatchUp:
         entries.write.parquet(self._log_path, mode="append")
 
 
-def _passes(responses: DataFrame, per_pass: int) -> list[Column]:
+def _passes(open_runs: DataFrame, per_pass: int) -> list[Column]:
     """Filters for the responses in time order, as many whole days at once as ``per_pass`` allows.
 
     They reach the scan, so the bodies of other days are not read.
     """
     fetched_at, spans, taken = F.col("fetched_at"), [], 0
-    for midnight, count in sorted(responses.groupBy(day_start(fetched_at)).count().collect()):
+    responses_by_day = open_runs.groupBy(day_start(fetched_at)).sum("revision").collect()
+    for midnight, count in sorted(responses_by_day):
         if not spans or taken + count > per_pass:
             spans.append([])
             taken = 0

@@ -46,7 +46,8 @@ def land_newest_fetch(
 
     store = BronzeStore(warehouse)
     store.land(snapshot_at(responses.where(in_currency), fetched_at))
-    copies = sorted(snapshot_at(store.manifest().where(in_currency), fetched_at).collect())
+    entries = sorted(snapshot_at(store.entries().where(in_currency), fetched_at).collect())
+    copies = [copy for copy in entries if copy.revision == max(each.revision for each in entries)]
     files = [
         {"format": copy.storage_format, "path": copy.path, "size_kb": copy.size_kb}
         for copy in copies

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from coinstrata.operators.joins import broadcast_if_small
-from coinstrata.plans.bronze import BronzeStore
+from coinstrata.plans.bronze import BronzeStore, snapshot_in
 from coinstrata.plans.stages import StageClock, StageResult
 from coinstrata.runtime import materialize
 from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.settings import BASE_CURRENCY
 from coinstrata.sources.dated import dates_in
-from coinstrata.sources.pages import FETCH_KEY, with_history_types
-from coinstrata.sources.tables import read_if_present, table_path
+from coinstrata.sources.pages import with_history_types
+from coinstrata.sources.tables import DATE_FOLDER, append_fetches, read_if_present, table_path
 from coinstrata.sources.warehouse import Warehouse
 
 
@@ -22,7 +22,8 @@ def extend_history(
     """Append the rows of the landed Parquet snapshots that ``market_snapshots`` still lacks.
 
     Snapshots are compared by their row counts, and the incomplete ones row by row. So after a stop
-    in the middle of an append, the next run adds exactly the rest.
+    in the middle of an append, the next run adds exactly the rest, and so it does for a snapshot
+    that gained a late page. Rows that are in the history are never taken out again.
     """
     clock = StageClock("history")
     store, path = BronzeStore(warehouse), table_path(data_dir, "market_snapshots")
@@ -32,11 +33,11 @@ def extend_history(
         .where(F.col("is_primary") & (F.col("vs_currency") == vs_currency))
         .join(history.groupBy("fetched_at").count(), "fetched_at", "left")
         .where(F.coalesce("count", F.lit(0)) < F.col("records_count"))
-        .select(*FETCH_KEY)
+        .select("fetched_at", snapshot_in("path"))
     )
     landed = store.copies().read(dates_in(incomplete, "fetched_at"))
-    wanted = with_history_types(landed.join(incomplete, FETCH_KEY, "left_semi"))
-    present = history.join(incomplete, "fetched_at", "left_semi")
+    wanted = with_history_types(landed.join(incomplete, "snapshot", "left_semi"))
+    present = history.join(incomplete, "fetched_at", "left_semi").drop(DATE_FOLDER)
     missing = materialize(wanted.select(present.columns).exceptAll(present))
-    missing.hint("rebalance", "fetched_at").write.parquet(path, mode="append")
+    append_fetches(missing.hint("rebalance", "fetched_at"), path)
     return clock.succeeded(missing.count(), source=warehouse.path("bronze"), target=path)

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.json_text import json_type, parse_json_as
+from coinstrata.functions.json_text import (
+    json_string,
+    json_type,
+    last_keys_win,
+    parse_json_as,
+    tag_strings,
+)
 from coinstrata.functions.market import SEGMENTS
 from coinstrata.functions.numbers import parse_number
 from coinstrata.operators.cleaning import NEEDED_COLUMNS, clean
@@ -72,12 +78,15 @@ def discover_attributes(responses: DataFrame) -> DataFrame:
 
     A new row here is the first sign that an attribute was added or changed its type.
     """
-    records = F.explode(parse_json_as(F.col("body"), "array<map<string, variant>>"))
+    records = F.explode(parse_json_as(tag_strings(F.col("body")), "array<map<string, string>>"))
     return (
         pages.one_response_per_page(responses)
         .select("fetched_at", records.alias("record"))
-        .select("fetched_at", F.explode("record").alias("attribute", "value"))
-        .groupBy("attribute", json_type(F.col("value")).alias("json_type"))
+        .select("fetched_at", F.explode(last_keys_win(F.col("record"))))
+        .groupBy(
+            json_string(F.col("key")).alias("attribute"),
+            json_type(F.col("value")).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("records"),
             F.min("fetched_at").alias("first_seen_at"),

@@ -17,6 +17,7 @@ FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy"},
     # By default Spark's JSON leaves null attributes out and cuts times to milliseconds.
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "text": {},
 }
 
 

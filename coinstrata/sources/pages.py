@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.json_text import count_json_objects, parse_json_as
+from coinstrata.functions.json_text import count_json_objects, last_keys_win, parse_json_as
 from coinstrata.functions.numbers import parse_number
 from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.schemas import RECORD_ATTRIBUTES, ddl
@@ -21,13 +21,16 @@ FETCH_KEY = ["fetched_at", "vs_currency"]
 PAGE_KEY = [*FETCH_KEY, "page"]
 HTTP_OK = 200
 
-# A record as it is landed: where it came from, its declared attributes as text, and the rest.
-LANDED_RECORD_COLUMNS = {
+RECORD_ORIGIN = {
     "request_id": "bigint",
     "item_index": "int",
     "fetched_at": "timestamp_ntz",
     "vs_currency": "string",
     "page": "int",
+}
+# A record as it is landed: where it came from, its declared attributes as text, and the rest.
+LANDED_RECORD_COLUMNS = {
+    **RECORD_ORIGIN,
     **dict.fromkeys(RECORD_ATTRIBUTES, "string"),
     "other_attributes": "map<string, string>",
 }
@@ -54,27 +57,33 @@ def failure_reason() -> Column:
 
 def choose_responses(pages: DataFrame) -> DataFrame:
     """One row per page, with ``request_id``, ``per_page`` and ``record_count`` of its last usable
-    response. All three are null for a page that never succeeded."""
+    response, which are null if it never succeeded, and with its number of ``responses``."""
+    return choose_graded(grade_responses(pages))
+
+
+def choose_graded(graded: DataFrame) -> DataFrame:
+    """``choose_responses`` for responses that have their ``record_count`` already."""
     usable_id = F.when(F.col("record_count").isNotNull(), F.col("request_id"))
-    return (
-        grade_responses(pages)
-        .groupBy(*PAGE_KEY)
-        .agg(
-            F.max(usable_id).alias("request_id"),
-            F.max_by("per_page", usable_id).alias("per_page"),
-            F.max_by("record_count", usable_id).alias("record_count"),
-        )
+    return graded.groupBy(*PAGE_KEY).agg(
+        F.max(usable_id).alias("request_id"),
+        F.max_by("per_page", usable_id).alias("per_page"),
+        F.max_by("record_count", usable_id).alias("record_count"),
+        F.count("*").alias("responses"),
     )
 
 
 def summarize_fetches(chosen: DataFrame) -> DataFrame:
-    """One row per fetch. It is ``landable`` if no page is missing and it holds any record."""
+    """One row per fetch. It is ``landable`` if no page is missing and it holds any record.
+
+    Its ``revision`` is its number of responses, which grows whenever a late one is recorded.
+    """
     return (
         chosen.groupBy(*FETCH_KEY)
         .agg(
             F.count_if(F.col("request_id").isNull()).alias("missing_pages"),
             F.sum("per_page").alias("records_asked"),
             F.sum("record_count").alias("records"),
+            F.sum("responses").alias("revision"),
         )
         .withColumn("landable", (F.col("missing_pages") == 0) & (F.col("records") > 0))
     )
@@ -93,29 +102,40 @@ def one_response_per_page(pages: DataFrame) -> DataFrame:
     return responses_of(pages, choose_responses(pages))
 
 
-def _one_row_per_record(responses: DataFrame, item_type: str, *columns: str | Column) -> DataFrame:
+def _one_row_per_record(responses: DataFrame, item_type: str) -> DataFrame:
     records = parse_json_as(F.col("body"), f"array<{item_type}>")
-    exploded = responses.select("request_id", *PAGE_KEY, F.posexplode(records).alias("at", "item"))
-    item_index = (F.col("at") + 1).alias("item_index")
-    return exploded.select("request_id", item_index, *PAGE_KEY, *columns)
+    exploded = responses.select("*", F.posexplode(records).alias("at", "item"))
+    return exploded.withColumn("item_index", F.col("at") + 1)
 
 
-def read_records(responses: DataFrame, attributes: Iterable[str] = RECORD_ATTRIBUTES) -> DataFrame:
+def read_records(
+    responses: DataFrame, attributes: Iterable[str] = RECORD_ATTRIBUTES, *kept: str
+) -> DataFrame:
     """One row per record of the given usable responses, with ``attributes`` as text.
 
     Text holds bare and quoted numbers alike, nested values as JSON, and whatever is unparseable.
     """
     fields = ", ".join(f"`{name}`: string" for name in attributes)
-    return _one_row_per_record(responses, f"struct<{fields}>", "item.*")
+    items = _one_row_per_record(responses, f"struct<{fields}>")
+    return items.select(*RECORD_ORIGIN, "item.*", *kept)
 
 
-def records_to_land(responses: DataFrame) -> DataFrame:
-    """Like ``read_records``, but attributes that nobody declared stay, in ``other_attributes``."""
+def _landed_columns(items: DataFrame, *kept: str) -> DataFrame:
     declared = [F.expr(f"item['{name}'] AS {name}") for name in RECORD_ATTRIBUTES]
     others = F.map_filter("item", lambda name, _: ~name.isin(*RECORD_ATTRIBUTES))
-    return _one_row_per_record(
-        responses, "map<string, string>", *declared, others.alias("other_attributes")
-    )
+    items = items.withColumn("item", last_keys_win(F.col("item")))
+    return items.select(*RECORD_ORIGIN, *declared, others.alias("other_attributes"), *kept)
+
+
+def records_to_land(responses: DataFrame, *kept: str) -> DataFrame:
+    """Like ``read_records``, but attributes that nobody declared stay, in ``other_attributes``."""
+    return _landed_columns(_one_row_per_record(responses, "map<string, string>"), *kept)
+
+
+def unpack_records(sent: DataFrame) -> DataFrame:
+    """The columns of ``records_to_land`` for rows that have their ``record`` as a JSON object."""
+    item = parse_json_as(F.col("record"), "map<string, string>")
+    return _landed_columns(sent.withColumn("item", item))
 
 
 def with_history_types(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from coinstrata.plans import bronze
-from coinstrata.plans.bronze import BronzeStore, bronze_ingest
+from coinstrata.plans.bronze import BronzeStore, bronze_ingest, ingest
 from coinstrata.plans.end_to_end import run_market
 from coinstrata.plans.gold import MART, SEGMENTS, SUMMARY, refresh_gold
 from coinstrata.plans.run_log import RunLog
@@ -46,14 +46,14 @@ def test_both_copies_keep_nested_unknown_and_unparseable_attributes(spark, wareh
     store.land(pages(spark, response(1, at(), [sent])))
     for entry in store.manifest().collect():
         (row,) = store.copies(entry.storage_format).read().collect()
-        assert (row.current_price, json.loads(row.roi)) == ("n/a", sent["roi"])
-        assert row.other_attributes == {"notice": '{"level":1}'}
         (file,) = Path(warehouse.path(entry.path)).glob("part-*")
         assert entry.size_kb == pytest.approx(file.stat().st_size / 1024, abs=0.005)
         if entry.is_primary:
             assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
+            assert (row.current_price, json.loads(row.roi)) == ("n/a", sent["roi"])
+            assert row.other_attributes == {"notice": '{"level":1}'}
         else:
-            assert json.loads(file.read_text())["symbol"] is None
+            assert json.loads(file.read_text())["record"] == json.loads(row.record) == sent
 
 
 def test_a_large_fetch_is_shared_among_tasks_and_a_small_one_is_one_file(spread_out, tmp_path):
@@ -66,11 +66,16 @@ def test_a_large_fetch_is_shared_among_tasks_and_a_small_one_is_one_file(spread_
     assert values(store.manifest(), "records_count") == [8, 24_000]
 
 
-def test_a_missing_json_copy_is_made_from_the_landed_parquet(spark, warehouse):
+def test_a_missing_copy_is_added_and_a_late_page_lands_a_new_revision(spark, warehouse):
+    first, late = response(1, at(), [record("a")]), response(2, at(), [record("b")], page=2)
     store = BronzeStore(warehouse)
-    store.land(pages(spark, response(1, at(), [record("first")])), "parquet")
-    store.land(pages(spark, response(2, at(), [record("retried")])), "both")
-    assert values(store.copies("json").read(), "id") == ["first"]
+    store.land(pages(spark, first), "parquet")
+    before = files_below(warehouse.root)
+    store.land(pages(spark, first), "both")
+    assert [json.loads(sent)["id"] for sent in values(store.sent_records(), "record")] == ["a"]
+    assert [ingest(warehouse, pages(spark, first, late)).records for _ in range(2)] == [2, 0]
+    assert values(store.sent_records(), "page") == [1, 2]
+    assert before.items() <= files_below(warehouse.root).items()
 
 
 def test_landed_snapshots_are_never_written_again(spark, warehouse):
@@ -80,7 +85,9 @@ def test_landed_snapshots_are_never_written_again(spark, warehouse):
     retry, later = response(2, at(), [record("b")] * 2), response(3, at(hours=1), [record("c")] * 3)
     store.land(pages(spark, first, retry, later))
     assert before.items() <= files_below(warehouse.root).items()
-    assert values(store.manifest(), "records_count") == [1, 1, 3, 3]
+    assert values(store.entries(), "records_count") == [1, 1, 2, 2, 3, 3]
+    assert values(store.manifest(), "records_count") == [2, 2, 3, 3]
+    assert values(store.newest(not_after=at())[0], "id") == ["b", "b"]
 
 
 def test_a_half_landed_snapshot_is_repaired(spark, warehouse):
