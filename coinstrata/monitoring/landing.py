@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.settings import DEFAULT_RUN_TIME
-from coinstrata.sources.raw_files import RAW_FORMATS, choose_latest, format_of
+from coinstrata.sources.raw_files import RAW_FORMATS, choose_latest, folder_date, format_of
 from coinstrata.sources.tables import read_table
 
-_DATE_FOLDER = r"(?:\A|/)((?!0000)\d{4}-\d\d-\d\d)/[^/]+\z"
-
 
 def next_files(files: DataFrame) -> DataFrame:
     """The file that each collector's silver stage should read next.
@@ -45,16 +43,15 @@ def plan_retention(
 
     A collector's newest folder is always kept, so that its silver stage has something to read.
     """
-    folder_date = F.col("folder_date")
-    newest = F.max(folder_date).over(Window.partitionBy("landing_root"))
-    expired = (F.col("age_days") > keep_days) & (folder_date < newest)
-    folder_name = F.regexp_extract("file_path", _DATE_FOLDER, 1)
+    day = F.col("folder_date")
+    newest = F.max(day).over(Window.partitionBy("landing_root"))
+    expired = (F.col("age_days") > keep_days) & (day < newest)
     return (
-        files.withColumn("folder_date", folder_name.try_cast("date"))
-        .groupBy("landing_root", folder_date)
+        files.withColumn("folder_date", folder_date())
+        .groupBy("landing_root", day)
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
-        .where(folder_date.isNotNull())
-        .withColumn("age_days", F.datediff(F.lit(run_date), folder_date))
+        .where(day.isNotNull())
+        .withColumn("age_days", F.datediff(F.lit(run_date), day))
         .withColumn("retention_action", F.when(expired, "archive").otherwise("keep"))
     )
 

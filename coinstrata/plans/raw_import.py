@@ -1,31 +1,36 @@
-"""Taking over the loose raw files that another collector has left, each holding one snapshot.
+"""Taking over the loose raw files that other collectors have left, each holding one fetch.
 
-A file is recorded as the answer for the only page of its fetch, so bronze and all later stages
-treat it like any other. The JSON and the Parquet file of a snapshot are two tries of that page, and
-one makes up for the other if that is damaged.
+``ImportedHistory`` gathers the files of any number of collectors into one raw history.
+``import_raw_files`` instead makes one collector's files fetches of our own, for bronze to land.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.functions.json_text import count_json_objects
+from coinstrata.operators.joins import broadcast_if_small, measured_lookup
+from coinstrata.operators.ordered import first_rows
 from coinstrata.plans.stages import StageClock, StageResult
-from coinstrata.runtime import materialize
+from coinstrata.runtime import as_table, measured, no_rows
 from coinstrata.settings import BASE_CURRENCY
+from coinstrata.sources import filesystem
+from coinstrata.sources.dated import DatedDataset
 from coinstrata.sources.listing import next_request_id, recorded_responses
 from coinstrata.sources.pages import FETCH_KEY, HTTP_OK
-from coinstrata.sources.raw_files import format_of, list_files
-from coinstrata.sources.tables import table_path
+from coinstrata.sources.raw_files import format_of, list_files, read_contents, typed_records
+from coinstrata.sources.tables import append_fetches, read_table, table_path
+from coinstrata.sources.warehouse import Table, Warehouse
+
+IMPORT_REPORT = Table("import_report", "Every raw file that was offered, and what became of it")
+FILE_PREFIX = "crypto_raw_"
+IMPORTED = "imported"
 
 # A file's name ends in the UTC time of its fetch, as in listing_20250306_090004.json.
-_STAMP = r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.(?:json|parquet)\z"
+_STAMP = r"((?!0000)\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.(?:json|parquet)\z"
+_FETCH = ["landing_root", "fetched_at"]
+_FILE = "landing_root string, fetched_at timestamp_ntz, file_path string"
+_REPORT = f"{_FILE}, outcome string, records int, load string"
 
 
 def _fetch_time(path: Column) -> Column:
@@ -33,47 +38,107 @@ def _fetch_time(path: Column) -> Column:
     return F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
-def _parquet_as_json(content: Column) -> Column:
-    """The rows of a small Parquet file as a JSON array; null if it is unreadable.
-
-    Spark's own reader needs one schema for all files, but each of these has types of its own.
-    """
-
-    def convert(data: bytes) -> str | None:
-        try:
-            text = json.dumps(pq.read_table(pa.BufferReader(data)).to_pylist(), default=str)
-        except (pa.ArrowException, OSError):
-            return None
-        # JSON has no NaN or infinity.
-        return json.dumps(json.loads(text, parse_constant=lambda _: None))
+def _history_rows(files: DataFrame, load: str) -> DataFrame:
+    described = files.select(
+        *_FETCH,
+        "file_path",
+        format_of(F.col("file_path")).alias("storage_format"),
+        F.col("fetched_at").cast("date").alias("snapshot_date"),
+        F.lit(load).alias("load"),
+        "records",
+    )
+    return typed_records(described)
 
-    @F.pandas_udf("string")
-    def convert_all(contents: pd.Series) -> pd.Series:
-        return contents.map(convert, na_action="ignore")
 
-    return convert_all(content)
+class ImportedHistory:
+    """The records of imported files in date folders, with one file for each collector and fetch.
 
+    An import writes its records first and then publishes the report. Only the loads that the report
+    names are read, so after a stop no file is imported twice. The source files are only read.
+    """
 
-def _as_responses(files: DataFrame, first_request_id: int) -> DataFrame:
-    content, is_json = F.col("content"), format_of(F.col("file_path")) == "json"
-    body = F.coalesce(
-        F.when(is_json, content.cast("string")), _parquet_as_json(F.when(~is_json, content))
-    )
-    return files.withColumn("body", body).select(
-        (F.monotonically_increasing_id() + first_request_id).alias("request_id"),
-        *FETCH_KEY,
-        F.lit(1).alias("page"),
-        F.coalesce(count_json_objects(F.col("body")), F.lit(0)).alias("per_page"),
-        F.col("modified_at").alias("received_at"),
-        F.lit(HTTP_OK).alias("http_status"),
-        "body",
-    )
+    def __init__(self, warehouse: Warehouse, file_prefix: str = FILE_PREFIX):
+        self._warehouse, self._file_prefix = warehouse, file_prefix
+        spark, path = warehouse.spark, warehouse.path("imported_history")
+        schema = _history_rows(no_rows(spark, f"{_FILE}, records array<string>"), "").schema
+        self._stored = DatedDataset(spark, path, schema, "snapshot_date", ("load",))
+
+    def report(self) -> DataFrame:
+        """Each file's ``outcome``: ``imported``, or else ``not_a_raw_file``, ``unreadable``,
+        ``no_records``, ``other_copy_preferred`` or ``fetch_already_imported``."""
+        if self._warehouse.has(IMPORT_REPORT):
+            return self._warehouse.read(IMPORT_REPORT)
+        return no_rows(self._warehouse.spark, _REPORT)
+
+    def records(self) -> DataFrame:
+        """All imported records: typed columns, and the whole ``record`` as JSON, junk included."""
+        loads = broadcast_if_small(self.report().select("load").distinct())
+        return self._stored.read().join(loads, "load", "left_semi").drop("load")
+
+    def add(self, files: DataFrame) -> StageResult:
+        """Import the best readable file of each new fetch: Parquet first, then the latest.
+
+        ``files`` has the columns that ``list_files`` gives a folder.
+        """
+        clock, load = StageClock("import_history"), filesystem.unique_token()
+        path = F.col("file_path")
+        name = F.substring_index(path, "/", -1)
+        is_named = F.regexp_replace(name, _STAMP, "") == self._file_prefix
+        before = self.report()
+        imported = before.where(F.col("outcome") == IMPORTED).select(*_FETCH, path.alias("taken"))
+        offered = files.withColumn("fetched_at", F.when(is_named, _fetch_time(path)))
+        offered = offered.join(broadcast_if_small(imported), _FETCH, "left")
+        is_open = F.col("fetched_at").isNotNull() & F.col("taken").isNull()
+
+        opened = as_table(read_contents(offered.where(is_open)))
+        judged = self._judge(opened).withColumn("load", F.lit(load))
+        chosen, found = measured_lookup(
+            judged.where(F.col("outcome") == IMPORTED).select(path, "records"),
+            files=F.count("*"),
+            records=F.sum("records"),
+        )
+        self._stored.write(_history_rows(opened.join(chosen, "file_path", "left_semi"), load))
+
+        reason = F.nvl2("taken", F.lit("fetch_already_imported"), F.lit("not_a_raw_file"))
+        closed = offered.where(~is_open).join(before, "file_path", "left_anti")
+        closed = closed.select(*_FETCH, path, reason.alias("outcome"))
+        report = before.join(opened, "file_path", "left_anti").unionByName(judged)
+        self._warehouse.publish(IMPORT_REPORT, report.unionByName(closed, allowMissingColumns=True))
+        records = found["records"] or 0
+        return clock.succeeded(records, target=self._stored.path, files=found["files"])
+
+    @staticmethod
+    def _judge(opened: DataFrame) -> DataFrame:
+        path, records = F.col("file_path"), F.col("records")
+        counted = opened.withColumn("records", F.array_size(records))
+        preferred = [F.desc(format_of(path) == "parquet"), F.desc("modified_at"), F.desc(path)]
+        best = first_rows(counted.where(records > 0), _FETCH, preferred, 1)
+        outcome = (
+            F.when(F.col("list_position") == 1, IMPORTED)
+            .when(records.isNull(), "unreadable")
+            .when(records == 0, "no_records")
+            .otherwise("other_copy_preferred")
+        )
+        judged = counted.join(best.select(path, "list_position"), "file_path", "left")
+        return judged.select(*_FETCH, path, outcome.alias("outcome"), records)
+
+
+def raw_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the best copy of every fetch among the loose raw files, and return the records."""
+    history = ImportedHistory(Warehouse.scratch(spark))
+    history.add(read_table(spark, data_dir, "raw_files"))
+    records, key = history.records(), [*_FETCH, "item_index"]
+    return records.select(*key, *records.drop(*key, "snapshot_date", "record").columns)
 
 
 def import_raw_files(
     spark: SparkSession, root: str, data_dir: str, vs_currency: str = BASE_CURRENCY
 ) -> StageResult:
-    """Record the raw files below ``root`` in ``api_pages``, unless their fetch is there already."""
+    """Record the raw files below ``root`` in ``api_pages``, unless their fetch is there already.
+
+    A file becomes the answer for the only page of its fetch. The JSON and the Parquet file of a
+    fetch are two tries of that page, so one makes up for the other if that is damaged.
+    """
     clock = StageClock("import_files")
     files = (
         list_files(spark, root)
@@ -82,8 +147,16 @@ def import_raw_files(
         .where(F.col("fetched_at").isNotNull())
     )
     known = recorded_responses(spark, data_dir).select(*FETCH_KEY).distinct()
-    new = files.join(known, FETCH_KEY, "left_anti")
-    responses = materialize(_as_responses(new, next_request_id(spark, data_dir)))
+    responses = read_contents(files.join(known, FETCH_KEY, "left_anti")).select(
+        (F.monotonically_increasing_id() + next_request_id(spark, data_dir)).alias("request_id"),
+        *FETCH_KEY,
+        F.lit(1).alias("page"),
+        F.coalesce(F.array_size("records"), F.lit(0)).alias("per_page"),
+        F.col("modified_at").alias("received_at"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.concat(F.lit("["), F.array_join("records", ","), F.lit("]")).alias("body"),
+    )
+    responses, found = measured(responses, files=F.count("*"))
     target = table_path(data_dir, "api_pages")
-    responses.write.parquet(target, mode="append")
-    return clock.succeeded(responses.count(), source=root, target=target)
+    append_fetches(responses, target)
+    return clock.succeeded(found["files"], source=root, target=target)

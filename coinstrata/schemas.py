@@ -133,6 +133,7 @@ INPUT_SCHEMAS = {
     "landed_files": (
         "file_path string, landing_root string, size_bytes bigint, modified_at timestamp_ntz"
     ),
+    "raw_files": "file_path string, landing_root string, modified_at timestamp_ntz, content binary",
     "run_log": (
         "run_id bigint, run_timestamp timestamp_ntz, stage string, status string, "
         "records_processed int, duration_seconds decimal(10,2), error_message string, "

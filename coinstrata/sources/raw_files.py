@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from coinstrata.schemas import RECORD_ATTRIBUTES
+from coinstrata.functions.json_text import parse_json_as
+from coinstrata.functions.numbers import parse_number
+from coinstrata.runtime import measured
+from coinstrata.schemas import NUMERIC_TEXT_COLUMNS, RECORD_ATTRIBUTES, ddl
 from coinstrata.sources import filesystem
 from coinstrata.sources.dated import FORMAT_OPTIONS
 from coinstrata.sources.pages import with_history_types
+from coinstrata.sources.sent_records import split_records
 
 RAW_FORMATS = ("json", "parquet")
 
+# The attributes of a record with every number as a double, and with ``times`` in place of ``roi``.
+TYPED_ATTRIBUTES = {
+    name: "double" if name in NUMERIC_TEXT_COLUMNS else data_type
+    for name, data_type in RECORD_ATTRIBUTES.items()
+    if name != "roi"
+} | {"roi_times": "double"}
+
+_DATE_FOLDER = r"(?:\A|/)((?!0000)\d{4}-\d\d-\d\d)/[^/]+\z"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class NoSnapshot(FileNotFoundError):
     """There is no raw snapshot to read."""
@@ -23,6 +41,11 @@ def format_of(path: Column) -> Column:
     return F.coalesce(*(F.when(path.endswith(f".{name}"), name) for name in RAW_FORMATS))
 
 
+def folder_date() -> Column:
+    """The date after which the folder of ``file_path`` is named; null for any other folder."""
+    return F.regexp_extract("file_path", _DATE_FOLDER, 1).try_cast("date")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The files below ``root``, with the columns of ``landed_files`` and their ``content``, which
     is read only if a query uses it."""
@@ -36,6 +59,32 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_contents(files: DataFrame) -> DataFrame:
+    """Replace each raw file's ``content`` by its ``records`` as JSON; null if it is malformed.
+
+    Every file is read on its own, so the types of one never affect the values of another.
+    """
+    return split_records(files, "content", format_of(F.col("file_path")))
+
+
+def typed_records(files: DataFrame) -> DataFrame:
+    """One row for each of the files' ``records``: its ``item_index``, its ``TYPED_ATTRIBUTES``,
+    null where they are absent or no number, and the ``record`` itself."""
+    record, kept = F.col("record"), files.drop("records").columns
+    texts = parse_json_as(record, ddl(dict.fromkeys(TYPED_ATTRIBUTES, "string")))
+    found = {name: F.col("texts")[name] for name in TYPED_ATTRIBUTES}
+    found["roi_times"] = F.col("times")
+    typed = (
+        (text if TYPED_ATTRIBUTES[name] == "string" else parse_number(text)).alias(name)
+        for name, text in found.items()
+    )
+    return (
+        files.select(*kept, F.posexplode("records").alias("at", "record"))
+        .withColumns({"texts": texts, "times": F.get_json_object(record, "$.roi.times")})
+        .select(*kept, (F.col("at") + 1).alias("item_index"), *typed, record)
+    )
+
+
 def choose_latest(files: DataFrame) -> DataFrame:
     """For each ``landing_root``, its newest Parquet file or, without any, its newest JSON file.
 
@@ -68,7 +117,7 @@ def latest_file(spark: SparkSession, root: str) -> str:
 def read_raw(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a raw file or folder by its suffix, which must be ``.parquet`` or ``.json``.
 
-    JSON may hold a record per line or one array per file, and malformed JSON fails the read.
+    A JSON file holds a record per line or one array, and malformed JSON fails the read.
     Without a ``schema``, its attributes are discovered in an extra pass: absent ones stay absent,
     unknown ones stay, and known ones get the types of the raw history.
     """
@@ -78,21 +127,42 @@ def read_raw(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     if not path.endswith(".json"):
         raise ValueError(f"raw files end in .json or .parquet, unlike {path}")
 
-    options = {
-        "mode": "FAILFAST",
-        "multiLine": _holds_arrays(spark, path),
-        **FORMAT_OPTIONS["json"],
-    }
+    options, paths = {"mode": "FAILFAST", **FORMAT_OPTIONS["json"]}, _files_by_layout(spark, path)
+    if len(paths) > 1:
+        options["basePath"] = path
+
+    def read(schema: str | StructType | None) -> list[DataFrame]:
+        return [
+            spark.read.load(files, "json", schema, multiLine=holds_array, **options)
+            for holds_array, files in paths.items()
+        ]
+
     if schema is not None:
-        return spark.read.load(path, "json", schema, **options)
-    fields = [
-        StructField(field.name, StringType()) if field.name in RECORD_ATTRIBUTES else field
-        for field in spark.read.load(path, "json", **options).schema
-    ]
-    return with_history_types(spark.read.load(path, "json", StructType(fields), **options))
-
-
-def _holds_arrays(spark: SparkSession, path: str) -> bool:
-    opening = F.regexp_substr("value", F.lit(r"\S")).alias("opening")
-    first = spark.read.text(path).select(opening).dropna().first()
-    return first is not None and first.opening == "["
+        return reduce(DataFrame.unionByName, read(schema))
+    types: dict[str, DataType] = {}
+    for field in (field for part in read(None) for field in part.schema):
+        disagree = types.get(field.name, field.dataType) != field.dataType
+        as_text = disagree or field.name in RECORD_ATTRIBUTES
+        types[field.name] = StringType() if as_text else field.dataType
+    discovered = StructType([StructField(*field) for field in types.items()])
+    return with_history_types(reduce(DataFrame.unionByName, read(discovered)))
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """What to read as one array per file (``True``) and as a record per line (``False``).
+
+    Each file's own first character decides. Only a mixed folder is listed file by file.
+    """
+    opening = F.regexp_substr("value", F.lit(r"[^\s\uFEFF]")).alias("opening")
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    at = F.monotonically_increasing_id().alias("at")
+    lines = lines.select("_metadata.file_path", opening, at).dropna()
+    files = lines.groupBy("file_path").agg((F.min_by("opening", "at") == "[").alias("array"))
+    files, found = measured(files, layouts=F.collect_set("array"))
+    if len(found["layouts"]) < 2:
+        return {any(found["layouts"]): [path]}
+    listed = files.groupBy("array").agg(F.collect_list("file_path")).collect()
+    return {
+        layout: [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
+        for layout, uris in listed
+    }

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from coinstrata.schemas import NUMERIC_TEXT_COLUMNS
-from tests.tables import at, record, response, snapshot, tick, write_table
+from tests.tables import at, raw_file, record, response, snapshot, tick, write_table
 
 # Ids that differ only in case or padding, and two that code points and UTF-16 order differently.
 ASSETS = ["alpha", "Alpha", "alpha ", "", "\uff5e", "\U0001f680", "x" * 101] + [
@@ -276,8 +276,17 @@ def _tracked_assets(chance):
     ]
 
 
+def _raw_files(chance):
+    contents = [[record("alpha"), record(None)], [record("alpha")], b""]
+    return [
+        raw_file(f"north/raw/{at(day):%Y-%m-%d/crypto_raw_%Y%m%d_%H%M%S}.{suffix}", content)
+        for day in range(0, 40, 4)
+        for suffix, content in zip(("json", "parquet"), chance.choices(contents, k=2))
+    ]
+
+
 def write_odd_market(folder, seed=1):
-    """Write all nine input tables, each shuffled and in two files."""
+    """Write all input tables, each shuffled and in two files."""
     chance = random.Random(seed)
     makers = {
         "market_snapshots": _snapshots,
@@ -289,6 +298,7 @@ def write_odd_market(folder, seed=1):
         "alert_rules": _alert_rules,
         "portfolio_trades": _trades,
         "tracked_assets": _tracked_assets,
+        "raw_files": _raw_files,
     }
     for name, make_rows in makers.items():
         rows = make_rows(chance)

@@ -1,5 +1,6 @@
 """Building small input tables. All assets, venues and users in the tests are made up."""
 
+import io
 import json
 import uuid
 from datetime import datetime, timedelta
@@ -76,6 +77,22 @@ def response(request_id, fetched_at, body, page=1, status=200, currency="usd", p
     }
 
 
+def raw_file(path, content, modified_at=START):
+    """One loose file. Records are stored as its suffix says, and text or bytes as they are."""
+    if isinstance(content, list) and path.endswith(".json"):
+        content = json.dumps(content, indent=2)
+    elif isinstance(content, list | pa.Table):
+        table = content if isinstance(content, pa.Table) else pa.Table.from_pylist(content)
+        pq.write_table(table, buffer := io.BytesIO(), row_group_size=2)
+        content = buffer.getvalue()
+    return {
+        "file_path": path,
+        "landing_root": path.partition("/")[0],
+        "modified_at": modified_at,
+        "content": content.encode() if isinstance(content, str) else content,
+    }
+
+
 def tick(tick_id, traded_at, price=10.0, quantity=1.0, asset="alpha", venue="north"):
     """One trade that arrives at once."""
     return {
