@@ -44,6 +44,7 @@ from coinstrata.analytics.portfolios import (
     portfolio_realized_gains,
     portfolio_value_at_risk,
 )
+from coinstrata.analytics.ranges import history_range_report
 from coinstrata.analytics.series import (
     daily_asset_bars,
     daily_top_movers,
@@ -71,10 +72,11 @@ from coinstrata.monitoring.runs import (
     stage_reliability,
 )
 from coinstrata.plans.backfill import history_backfill
-from coinstrata.plans.bronze import bronze_ingest
+from coinstrata.plans.bronze import bronze_ingest, raw_json_as_sent
 from coinstrata.plans.catch_up import scheduled_runs_resume
-from coinstrata.plans.database_load import staging_database_load
+from coinstrata.plans.database_load import gold_database_publish, staging_database_load
 from coinstrata.plans.end_to_end import market_end_to_end
+from coinstrata.plans.file_archive import raw_file_archive
 from coinstrata.plans.gold import (
     analytics_mart,
     gold_refresh,
@@ -85,6 +87,7 @@ from coinstrata.plans.gold import (
 from coinstrata.plans.mart_layout import mart_clustered_layout
 from coinstrata.plans.quarantine import staging_quarantine
 from coinstrata.plans.raw_archive import bronze_json_roundtrip, bronze_parquet_roundtrip
+from coinstrata.plans.raw_import import raw_file_import
 from coinstrata.plans.run_log import recent_activity, refused_stage_reports, run_log_append
 from coinstrata.plans.silver import (
     conform_declared_types,
@@ -101,6 +104,8 @@ from coinstrata.quality.constraints import (
     check_type_bounds,
     numeric_coercion,
 )
+from coinstrata.quality.copies import raw_copy_reconciliation
+from coinstrata.quality.lineage import record_lineage
 from coinstrata.quality.listing import (
     failed_page_report,
     layer_validation,
@@ -132,6 +137,9 @@ AREAS: dict[str, tuple[Query, ...]] = {
         bronze_ingest,
         bronze_json_roundtrip,
         bronze_parquet_roundtrip,
+        raw_json_as_sent,
+        raw_file_import,
+        raw_file_archive,
         silver_refresh,
         silver_transform,
         conform_declared_types,
@@ -144,6 +152,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
         segment_analysis,
         market_summary_view,
         gold_refresh,
+        gold_database_publish,
         table_status,
         mart_clustered_layout,
         run_log_append,
@@ -167,6 +176,8 @@ AREAS: dict[str, tuple[Query, ...]] = {
         check_field_consistency,
         check_lost_attributes,
         snapshot_scorecard,
+        record_lineage,
+        raw_copy_reconciliation,
     ),
     "Monitoring": (
         latest_raw_file,
@@ -183,6 +194,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
         mart_history,
         segment_history,
         summary_history,
+        history_range_report,
         segment_digest,
         top_assets,
         top_dominance,

@@ -11,46 +11,65 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinstrata.analytics.ranges import report_range
 from coinstrata.catalog import AREAS, QUERIES
 from coinstrata.functions.times import as_utc, time_literal, utc_now
 from coinstrata.operators.cleaning import clean
 from coinstrata.operators.gold import PER_SNAPSHOT, build_mart
 from coinstrata.plans import end_to_end, gold
-from coinstrata.plans.backfill import backfill_history
+from coinstrata.plans.backfill import backfill_history, read_cleaned_history
 from coinstrata.plans.bronze import FORMAT_CHOICES, BronzeStore, ingest
 from coinstrata.plans.catch_up import CatchUp
-from coinstrata.plans.database_load import load_database
+from coinstrata.plans.database_load import load_database, publish_gold
+from coinstrata.plans.file_archive import CATALOGUE, KEEP_DAYS, FileArchive, write_files
 from coinstrata.plans.mart_layout import MART_HISTORY, store_mart_history
 from coinstrata.plans.quarantine import JUDGED, define_quarantine_views, load_with_quarantine
 from coinstrata.plans.raw_archive import archive_history
 from coinstrata.plans.raw_history import extend_history
-from coinstrata.plans.raw_import import import_raw_files
+from coinstrata.plans.raw_import import IMPORT_REPORT, ImportedHistory, import_raw_files
 from coinstrata.plans.run_log import RunLog, publish_activity_view
 from coinstrata.plans.silver import STAGING, newest_in_history, refresh_staging
 from coinstrata.plans.stages import StageResult, run_in_order
 from coinstrata.plans.upsert import LATEST_ROWS, upsert_staging
 from coinstrata.quality.scorecard import check_snapshot
-from coinstrata.runtime import build_session
+from coinstrata.runtime import build_session, no_rows
 from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.settings import BASE_CURRENCY, DEFAULT_RULES, MarketRules
 from coinstrata.sources import filesystem, pages
 from coinstrata.sources.database import Database
 from coinstrata.sources.listing import record_fetch
-from coinstrata.sources.raw_files import RAW_FORMATS, latest_file, read_raw
-from coinstrata.sources.tables import read_if_present, read_snapshots, read_table, table_path
+from coinstrata.sources.raw_files import RAW_FORMATS, latest_file, list_files, read_raw
+from coinstrata.sources.tables import (
+    Inputs,
+    read_if_present,
+    read_snapshots,
+    read_table,
+    table_path,
+)
 from coinstrata.sources.warehouse import Warehouse
-from coinstrata.streaming.alerts import ALERTS, AlertStream
+from coinstrata.streaming.alerts import AlertStream
 from coinstrata.streaming.layers import BronzeStream, GoldStream, StagingStream
+from coinstrata.streaming.runner import StreamJob
 from coinstrata.streaming.signals import OutageStream, SpreadStream
 from coinstrata.streaming.ticks import CandleStream, FeedGapStream, VolumeSpikeStream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
+_TABLES = (
+    STAGING,
+    gold.MART,
+    gold.SEGMENTS,
+    MART_HISTORY,
+    LATEST_ROWS,
+    JUDGED,
+    IMPORT_REPORT,
+    CATALOGUE,
+)
 _STREAMS = {
     job.name: job
     for job in (
@@ -83,6 +102,11 @@ _OPTIONS = {
     "--since": dict(type=_time, help="do not read the fetches before this time"),
     "--first-month": dict(help="yyyy-MM (default: the earliest)"),
     "--last-month": dict(help="yyyy-MM (default: the latest)"),
+    "--first-date": dict(type=date.fromisoformat, help="yyyy-MM-dd (default: the earliest)"),
+    "--last-date": dict(type=date.fromisoformat, help="yyyy-MM-dd (default: the latest)"),
+    "--cleaned": dict(help="read the cleaned history that 'backfill' stored in this warehouse"),
+    "--keep-days": dict(type=int, default=KEEP_DAYS, help="archive date folders older than this"),
+    "--target": dict(required=True, help="folder below which the files get their paths back"),
     "--redo": dict(action="store_true", help="also replace months that are finished"),
     "--copies": dict(choices=FORMAT_CHOICES, default="both", help="formats to land"),
     "--format": dict(choices=RAW_FORMATS, default="json"),
@@ -99,6 +123,7 @@ _OPTIONS = {
     "statement": dict(help="Spark SQL over the published tables and views"),
     "stream": dict(choices=_STREAMS),
 }
+_DATE_RANGE = ("--first-date", "--last-date")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -192,6 +217,27 @@ def _import_files(warehouse: Warehouse, args: Arguments) -> StageResult:
     return import_raw_files(warehouse.spark, args.root, args.data, args.currency)
 
 
+@_job("import-history", "root")
+def _import_history(warehouse: Warehouse, args: Arguments) -> StageResult:
+    """Add a collector's raw files to the imported history; 'import_report' lists their outcomes."""
+    return ImportedHistory(warehouse).add(list_files(warehouse.spark, args.root))
+
+
+@_job("archive-files", "--data", "--keep-days")
+def _archive_files(warehouse: Warehouse, args: Arguments) -> StageResult:
+    """Copy the new rows of raw_files, and pack the old date folders into monthly archives."""
+    archive = FileArchive(warehouse)
+    archive.take_copy(read_table(warehouse.spark, args.data, "raw_files"))
+    return archive.pack(args.run_time.date(), args.keep_days)
+
+
+@_command("restore-files", "--warehouse", "--target", *_DATE_RANGE)
+def _restore_files(spark: SparkSession, args: Arguments) -> None:
+    """Write the archived files of a range of dates back to their paths, and print their number."""
+    restored = FileArchive(_warehouse(spark, args)).restore(args.first_date, args.last_date)
+    print(write_files(restored, args.target))
+
+
 @_job("history", "--data", "--currency")
 def _history(warehouse: Warehouse, args: Arguments) -> StageResult:
     """Append the landed snapshots to the raw history that the reports read."""
@@ -260,13 +306,23 @@ def _mart_history(warehouse: Warehouse, args: Arguments) -> StageResult:
     return store_mart_history(warehouse, build_mart(cleaned, PER_SNAPSHOT, args.rules))
 
 
-@_job("database-load", "--table")
-def _database_load(warehouse: Warehouse, args: Arguments) -> StageResult:
-    """Copy staging into the database that COINSTRATA_JDBC_URL names."""
+def _database() -> Database:
     database = Database.from_environment()
     if database is None:
         raise ValueError("COINSTRATA_JDBC_URL is not set")
-    return load_database(database, warehouse.read(STAGING), args.table)
+    return database
+
+
+@_job("database-load", "--table")
+def _database_load(warehouse: Warehouse, args: Arguments) -> StageResult:
+    """Copy staging into the database that COINSTRATA_JDBC_URL names."""
+    return load_database(_database(), warehouse.read(STAGING), args.table)
+
+
+@_job("database-publish")
+def _database_publish(warehouse: Warehouse, args: Arguments) -> StageResult:
+    """Replace mart, segments and summary in the database that COINSTRATA_JDBC_URL names."""
+    return publish_gold(_database(), warehouse)
 
 
 @_command("archive", "--data", "--warehouse", "--format")
@@ -282,18 +338,26 @@ def _append_reports(spark: SparkSession, args: Arguments) -> None:
     RunLog(_warehouse(spark, args)).append_reports(reports, args.run_time or utc_now())
 
 
+def _stream_job(
+    name: str, warehouse: Warehouse, data_dir: str | None = None, rules: MarketRules = DEFAULT_RULES
+) -> StreamJob:
+    """The job of a stream. Without a ``data_dir`` it only serves to read what is stored."""
+    spark, job_type = warehouse.spark, _STREAMS[name]
+    if job_type is AlertStream and data_dir is None:
+        return AlertStream(warehouse, no_rows(spark, INPUT_SCHEMAS["alert_rules"]))
+    if job_type is AlertStream:
+        return AlertStream(warehouse, read_table(spark, data_dir, "alert_rules"))
+    if job_type in (StagingStream, GoldStream):
+        return job_type(warehouse, rules=rules)
+    return job_type(warehouse)
+
+
 @_command(
     "stream", "stream", "--data", "--warehouse", "--interval", "--rules", "--output", "--rows"
 )
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a stream over the files of its input table from where it stopped, and show its result."""
-    warehouse, job_type = _warehouse(spark, args), _STREAMS[args.stream]
-    if job_type is AlertStream:
-        job = AlertStream(warehouse, read_table(spark, args.data, "alert_rules"))
-    elif job_type in (StagingStream, GoldStream):
-        job = job_type(warehouse, rules=args.rules)
-    else:
-        job = job_type(warehouse)
+    job = _stream_job(args.stream, _warehouse(spark, args), args.data, args.rules)
     _deliver(job.run_on_files(args.data, args.interval), args)
 
 
@@ -305,11 +369,13 @@ def _status(spark: SparkSession, args: Arguments) -> None:
 
 @_command("sql", "statement", "--warehouse", "--output", "--rows")
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run a SQL statement on what the warehouse has published."""
+    """Run a SQL statement on what the warehouse has published, and on the views stream_NAME."""
     warehouse = _warehouse(spark, args)
-    for table in (STAGING, gold.MART, gold.SEGMENTS, MART_HISTORY, LATEST_ROWS, JUDGED, ALERTS):
-        if warehouse.has(table):
-            warehouse.attach(table)
+    for table in filter(warehouse.has, _TABLES):
+        warehouse.attach(table)
+    for name in _STREAMS:
+        if filesystem.exists(spark, warehouse.path("streams", name)):
+            _stream_job(name, warehouse).result().createOrReplaceTempView(f"stream_{name}")
     if warehouse.has(STAGING):
         gold.publish_summary_view(warehouse)
     if warehouse.has(JUDGED):
@@ -320,10 +386,19 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-@_command("query", "query", "--data", "--output", "--rows")
+@_command("range-report", "--warehouse", *_DATE_RANGE, "--rules", "--output", "--rows")
+def _range_report(spark: SparkSession, args: Arguments) -> None:
+    """Show how each asset fared over a range of dates, from the history that 'backfill' stored."""
+    stored = read_cleaned_history(_warehouse(spark, args))
+    _deliver(report_range(stored, args.first_date, args.last_date, args.rules), args)
+
+
+@_command("query", "query", "--data", *_DATE_RANGE, "--cleaned", "--output", "--rows")
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on the input tables."""
-    _deliver(QUERIES[args.query](spark, args.data), args)
+    """Run a named query on the input tables, optionally on the fetches of some dates only."""
+    stored = read_cleaned_history(Warehouse(spark, args.cleaned)) if args.cleaned else None
+    inputs = Inputs(args.data, args.first_date, args.last_date, stored)
+    _deliver(QUERIES[args.query](spark, inputs), args)
 
 
 def _list_queries() -> None:

@@ -1,14 +1,17 @@
 """Every named query against its SQL, and the properties that all their plans must have."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from coinstrata.catalog import QUERIES
 from coinstrata.portable_sql import has_statement
 from coinstrata.sources.raw_files import NoSnapshot
-from tests.comparing import assert_same_table, physical_plan, run_sql
+from tests.comparing import assert_same_table, run_sql
 
 STATED_IN_SQL = [name for name in QUERIES if has_statement(name)]
 CASES = [
@@ -18,8 +21,41 @@ CASES = [
 ]
 
 
+def plan_text(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def plans_of(spark):
+    """Gather the plans of everything that a case writes or checkpoints on the way to its result.
+
+    Spark hands a thread's properties on to the threads and streams that it starts.
+    """
+    plans, context = defaultdict(list), spark.sparkContext
+
+    def recording(action, rows_of):
+        def record(owner, *args, **kwargs):
+            plans[context.getLocalProperty("case")].append(plan_text(rows_of(owner)))
+            return action(owner, *args, **kwargs)
+
+        return record
+
+    @contextmanager
+    def gather(case):
+        context.setLocalProperty("case", case)
+        yield plans[case]
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", recording(frames.checkpoint, lambda rows: rows))
+        for name in ("parquet", "save"):
+            write = recording(getattr(DataFrameWriter, name), lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, name, write)
+        yield gather
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark, spread_out, sample_dir, odd_dir, empty_dir):
+def outcomes(request, plans_of, spark, spread_out, sample_dir, odd_dir, empty_dir):
     """The selected cases, run in a few threads because one small query leaves most cores idle."""
     inputs = {
         "sample": (spark, sample_dir),
@@ -28,8 +64,9 @@ def outcomes(request, spark, spread_out, sample_dir, odd_dir, empty_dir):
     }
 
     def run(tables, name):
-        result = QUERIES[name](*inputs[tables])
-        return result, result.toArrow()
+        with plans_of(f"{tables}:{name}") as plans:
+            result = QUERIES[name](*inputs[tables])
+        return [*plans, plan_text(result)], result.toArrow()
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -39,8 +76,8 @@ def outcomes(request, spark, spread_out, sample_dir, odd_dir, empty_dir):
 
 @pytest.mark.parametrize("tables, name", CASES)
 def test_query_matches_its_sql(request, outcomes, tables, name):
-    result, rows = outcomes[request.node].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    plans, rows = outcomes[request.node].result()
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
     assert_same_table(rows, run_sql(name, request.getfixturevalue(f"{tables}_dir")))
 
 
@@ -52,3 +89,9 @@ def test_a_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
 def test_silver_refresh_refuses_an_empty_history(spark, empty_dir):
     with pytest.raises(NoSnapshot):
         QUERIES["silver_refresh"](spark, empty_dir)
+
+
+def test_the_plan_check_sees_the_steps_inside_a_stream(spark, odd_dir, plans_of):
+    with plans_of("candles") as plans:
+        QUERIES["stream_tick_candles"](spark, odd_dir)
+    assert "period_start" in "".join(plans)
