@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from coinstrata.llm.corpus import or_empty
 
-# A kernel sees about this much text at a time, or one longer text.
+# A kernel sees this much text at a time, and the rest of the last text.
 SLICE_BYTES = 4 * 1024**2
 
 MAX_SHARED_BYTES = 256 * 1024**2
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _Pickled:
     """Unpickles as the value itself. A broadcast alone would not carry the value's classes."""
@@ -44,12 +46,20 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
     start = 0
     while start < len(values):
         passed = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, passed + max_bytes, side="right")))
+        stop = int(np.searchsorted(ends, passed + max_bytes)) + 1
         yield values[start:stop]
         start = stop
 
 
 def _readable(text: Column | str) -> Column:
+    """Prepare a text column for the way to Python.
+
+    Unless the session sets a size for Arrow batches, it gets that of a slice. Spark's own is many
+    times as large, and the buffers for it stay allocated outside the heap, on both sides.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, SLICE_BYTES)
     return F.make_valid_utf8(or_empty(text))
 
 
@@ -62,6 +72,7 @@ def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], result
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result)(_readable(text))
 
@@ -74,6 +85,7 @@ def summarize_texts(
     """The rows that ``kernel`` makes of each task's texts, which it gets as ``map_texts`` does."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernel(texts for batch in batches for texts in slices(batch.column(0)))
+        yield from kernel(texts for batch in batches for texts in slices(batch.column(0)))
+        pa.default_memory_pool().release_unused()
 
     return documents.select(_readable("text").alias("text")).mapInArrow(run, schema)

@@ -41,7 +41,7 @@ def test_empty_rows_sum_to_zero(rows):
     assert row_sums(np.array(sum(rows, []), int), offsets).tolist() == list(map(sum, rows))
 
 
-def test_slices_are_bounded_but_never_cut_a_text():
+def test_slices_end_with_the_text_that_fills_them():
     found = tasks.slices(pa.array(["ab", "", "cd", "far too long", "e"]), max_bytes=4)
     assert [part.to_pylist() for part in found] == [["ab", "", "cd"], ["far too long"], ["e"]]
 
