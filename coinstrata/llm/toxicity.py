@@ -88,6 +88,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return materialize(words.groupBy("word").count().dropna())
 
 
+def _log_likelihood(count: Column, texts: int) -> Column:
+    """How likely it is that just these of the texts have a stem, at the rate that fits best."""
+    parts = (count, texts - count)
+    return sum(F.when(part > 0, part * F.ln(part / max(1, texts))).otherwise(0.0) for part in parts)
+
+
 def _telling_stems(toxic: DataFrame, clean_counts: DataFrame, n_clean: int) -> DataFrame:
     """The stems that point to toxicity, with the log-likelihood ratio as their ``evidence``."""
     n_toxic = toxic.count()
@@ -98,11 +104,12 @@ def _telling_stems(toxic: DataFrame, clean_counts: DataFrame, n_clean: int) -> D
     totals = F.count("toxic").alias("toxic"), F.sum("count").alias("clean")
     counts = both.groupBy("stem").agg(*totals)
 
-    toxic_count, clean_count = F.col("toxic"), F.coalesce("clean", F.lit(0))
-    rate = (toxic_count + clean_count) / max(1, n_toxic + n_clean)
-    evidence = sum(
-        F.when(count > 0, count * F.ln(count / (rate * max(1, total)))).otherwise(0.0)
-        for count, total in ((toxic_count, n_toxic), (clean_count, n_clean))
+    toxic_count = F.col("toxic")
+    clean_count = F.least(F.coalesce("clean", F.lit(0)), F.lit(n_clean))
+    evidence = (
+        _log_likelihood(toxic_count, n_toxic)
+        + _log_likelihood(clean_count, n_clean)
+        - _log_likelihood(toxic_count + clean_count, n_toxic + n_clean)
     )
     is_lifted = toxic_count * n_clean >= _MIN_LIFT * clean_count * n_toxic
     return counts.where((toxic_count > 0) & is_lifted).select("stem", evidence.alias("evidence"))

@@ -103,6 +103,13 @@ def test_only_the_insulting_sentences_of_toxic_documents_are_labelled_toxic(spar
     assert len(toxic) >= 20 and all("idiot" in sentence for sentence in toxic)
 
 
+def test_a_handful_of_labelled_documents_is_enough(spark):
+    rows = [(key, insulting(key, "idiot") if key < 8 else prose(key, 25)) for key in range(40)]
+    labels = spark.range(2, 32).selectExpr("id AS doc_id", "int(id < 8) AS toxic")
+    kept = drop_toxic(documents(spark, rows), labels)
+    assert values(kept, "doc_id") == list(range(8, 40))
+
+
 def test_the_sample_is_bounded_and_copes_with_odd_labels(spark):
     given = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(20)])
     rows = [(0, 0), (0, 1), (1, None), (None, 1), (99, 1), *((key, 0) for key in range(2, 20))]
