@@ -76,17 +76,23 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None) ->
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
-def digest_round_trips(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, and the SHA-256 of its ids and of their text."""
-    codec = Codec(documents.sparkSession, tokenizer_path)
-    return documents.select("doc_id", codec.round_trip("text").alias("trip")).select(
-        "doc_id",
-        (F.octet_length("trip.packed_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("trip.packed_ids", 256).alias("ids_sha256"),
-        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+def round_trip_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Every row with its ``packed_ids``, ``n_tokens``, and the SHA-256 of the ids and of the text
+    that they decode to: ``ids_sha256`` and ``decoded_sha256``. Columns of these names are replaced.
+    """
+    trip = Codec(documents.sparkSession, tokenizer_path).round_trip("text")
+    ids, decoded = F.col("packed_ids.packed_ids"), F.col("packed_ids.decoded")
+    return documents.withColumn("packed_ids", trip).withColumns(
+        {
+            "packed_ids": ids,
+            "n_tokens": (F.octet_length(ids) / 4).cast("bigint"),
+            "ids_sha256": F.sha2(ids, 256),
+            "decoded_sha256": F.sha2(decoded, 256),
+        }
     )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests by which two runs can be compared."""
-    return digest_round_trips(read_documents(spark, data_dir))
+    encoded = round_trip_documents(read_documents(spark, data_dir))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

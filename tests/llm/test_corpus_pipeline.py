@@ -38,7 +38,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         stage(spark, docs, data_dir).write.parquet(str(tmp_path / name))
         docs, left = spark.read.parquet(str(tmp_path / name)), left - set(removed)
         assert values(docs, "doc_id") == sorted(left)
-    assert docs.columns == [*columns, "token_ids", "n_tokens"]
+    assert docs.columns == [*columns, "packed_ids", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert dict(values(docs, "doc_id", "text")) == CLEAN
 
 

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from coinstrata.llm.bpe import BytePairModel
-from coinstrata.llm.encoding import Codec, bpe_round_trip, digest_round_trips, encode_documents
+from coinstrata.llm.encoding import Codec, bpe_round_trip, encode_documents, round_trip_documents
 from coinstrata.llm.pretokens import DEFAULT_TOKENIZER, PreTokenizer, byte_alphabet, read_tokenizer
 from coinstrata.llm.token_counts import LengthLookup, count_tokens, document_token_counts
 from tests.comparing import physical_plan
@@ -144,7 +144,7 @@ def test_the_cache_holds_only_misses_and_stays_bounded():
 
 def test_no_text_or_pretoken_is_shuffled(spark, sample_dir):
     stored = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    for operator in (count_tokens, digest_round_trips, encode_documents):
+    for operator in (count_tokens, round_trip_documents, encode_documents):
         plan = physical_plan(operator(stored))
         assert "Exchange" not in plan
         assert plan.count(") ArrowEvalPython") == 1
@@ -152,5 +152,5 @@ def test_no_text_or_pretoken_is_shuffled(spark, sample_dir):
 
 def test_no_documents(spark):
     assert count_tokens(documents(spark, [])).isEmpty()
-    assert digest_round_trips(documents(spark, [])).isEmpty()
-    assert values(digest_round_trips(documents(spark, [(None, None)])), "n_tokens") == [0]
+    assert round_trip_documents(documents(spark, [])).isEmpty()
+    assert values(round_trip_documents(documents(spark, [(None, None)])), "n_tokens") == [0]
