@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata.llm.corpus import read_corpus, read_documents
 from coinstrata.llm.decontamination import drop_leaks
-from coinstrata.llm.encoding import encode_documents
+from coinstrata.llm.encoding import round_trip_documents
 from coinstrata.llm.near_duplicates import drop_near_duplicates
 from coinstrata.llm.toxicity import drop_toxic
 from coinstrata.runtime import as_table, build_session
@@ -36,15 +36,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's BPE token ids and their number."""
-    return encode_documents(docs)
+    """Add each document's packed BPE token ids, with digests of them and of their decoded text."""
+    return round_trip_documents(docs)
 
 
 STAGES = [
     ("toxicity", remove_toxic),
     ("simhash_near_dedup", remove_near_duplicates),
     ("benchmark_decontamination", remove_benchmark_leaks),
-    ("bpe_encoding", tokenize),
+    ("bpe_encoding_and_decoding", tokenize),
 ]
 
 
