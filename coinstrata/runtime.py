@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from coinstrata.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # These cut the fixed cost of every query by about a third and change no plan.
 LOW_OVERHEAD_SETTINGS = {
@@ -39,11 +40,17 @@ SESSION_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session suited to these jobs. Any other session works as well."""
+    """Start a session suited to these jobs. Any other session works as well.
+
+    A local one shuffles into one partition per core, unless it is given another number.
+    """
     builder = SparkSession.builder.appName("coinstrata")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
