@@ -131,6 +131,8 @@ def record_fetch(
     if requests_per_minute <= 0:
         raise ValueError("requests_per_minute must be positive")
 
+    # Spark refuses a source's name if the active session is another one that knows it.
+    spark.sparkContext._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(MarketListing)
     responses = spark.read.format(MarketListing.name()).load(
         url_template=page_url_template(address),

@@ -165,6 +165,13 @@ def test_a_fetch_records_every_page_and_its_failures(spark, tmp_path):
     assert values(fetch(), "request_id") == list(range(1, 9))
 
 
+def test_two_sessions_can_both_fetch(spark, tmp_path):
+    for session in (spark, spark.newSession()):
+        spark.createDataFrame([(1,)])
+        fetch = record_fetch(session, tmp_path, f"{tmp_path.as_uri()}/{{page}}", at())
+    assert values(fetch, "request_id") == [1, 2]
+
+
 def test_a_base_address_gets_the_standard_request():
     template = page_url_template("https://listing.invalid/v3/")
     url = urlsplit(template.format(vs_currency="eur", page=2, per_page=100))
