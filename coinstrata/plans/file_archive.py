@@ -10,6 +10,7 @@ read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from datetime import date, timedelta
 from pathlib import PurePosixPath
@@ -149,19 +150,31 @@ class FileArchive:
 def write_files(files: DataFrame, target: str) -> int:
     """Write each ``content`` to its ``file_path`` below ``target``, and return how many there were.
 
-    The tasks write through Arrow's file systems, so ``target`` must be one that they all reach.
+    A file that is there already is never replaced; if it differs, that is an error. The tasks write
+    through Arrow's file systems, so ``target`` must be one that they all reach.
     """
     target = absolute(files.sparkSession, target)
 
+    def write_one(storage: fs.FileSystem, path: PurePosixPath, content: bytes) -> None:
+        if ".." in path.parts:
+            raise ValueError(f"{path} would lie outside {target}")
+        if storage.get_file_info(str(path)).is_file:
+            with storage.open_input_file(str(path)) as existing:
+                if existing.read() != content:
+                    raise FileExistsError(f"{path} is there already, with other content")
+            return
+        # A lost task leaves no half file under the real name.
+        draft = str(path.with_name(f".{uuid.uuid4().hex}"))
+        storage.create_dir(str(path.parent))
+        with storage.open_output_stream(draft) as stream:
+            stream.write(content)
+        storage.move(draft, str(path))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(target)
         for batch in batches:
             for file in batch.to_pylist():
-                if ".." in (path := PurePosixPath(f"{root}/{file['file_path']}")).parts:
-                    raise ValueError(f"{file['file_path']} would lie outside {target}")
-                storage.create_dir(str(path.parent))
-                with storage.open_output_stream(str(path), compression=None) as stream:
-                    stream.write(file["content"])
+                write_one(storage, PurePosixPath(f"{root}/{file['file_path']}"), file["content"])
             yield batch.select(["file_path"])
 
     return files.select("file_path", "content").mapInArrow(write, "file_path string").count()

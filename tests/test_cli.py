@@ -10,7 +10,7 @@ import pytest
 from coinstrata.catalog import QUERIES
 from coinstrata.cli import main
 from coinstrata.sources.database import Database
-from tests.tables import at, record, snapshot, write_table
+from tests.tables import at, raw_file, record, snapshot, write_table
 
 
 @pytest.fixture
@@ -67,11 +67,14 @@ def test_each_stage_runs_alone_and_fails_without_its_input(run, folders, tmp_pat
     ]
 
 
-def test_a_whole_run_signals_its_outcome(run, folders):
+def test_a_whole_run_signals_its_outcome(spark, run, folders, monkeypatch):
     data, warehouse = folders
     code, results = run("run", *data, *warehouse)
     assert (code, [result["stage"] for result in results]) == (0, ["bronze", "silver", "gold"])
     assert run("run", *data, *warehouse, "--currency", "eur")[0] == 1
+    monkeypatch.setenv("COINSTRATA_JDBC_URL", Database.embedded(spark).url)
+    _, (result,) = run("database-publish", *warehouse)
+    assert result["rows_published"] == {"mart": 1, "segments": 2, "market_summary": 1}
 
 
 def test_the_check_fails_on_a_broken_constraint(run, tmp_path):
@@ -95,6 +98,28 @@ def test_a_loose_file_can_go_through_staging_into_a_database(spark, run, tmp_pat
     assert (code, result["records"]) == (0, 1)
 
 
+def test_archived_files_can_be_restored_and_imported(run, tmp_path):
+    files = [
+        raw_file(f"north/raw/{at(day):%Y-%m-%d/crypto_raw_%Y%m%d_%H%M%S}.json", [record("a")] * 3)
+        for day in range(3)
+    ]
+    data = ("--data", write_table(tmp_path / "data", "raw_files", files))
+    warehouse, back = ("--warehouse", tmp_path / "warehouse"), tmp_path / "back"
+    assert run("archive-files", *data, *warehouse)[1][0]["records"] == 2
+    assert run("restore-files", *warehouse, "--target", back, "--last-date", at().date())[0] == 0
+    assert run("import-history", back, *warehouse)[1][0]["records"] == 3
+
+
+def test_a_stream_and_the_stored_history_can_be_queried(run, tmp_path):
+    data = ("--data", write_table(tmp_path, "market_snapshots", snapshot(at(), record("a"))))
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    run("backfill", *data, *warehouse)
+    run("stream", "staging", *data, *warehouse)
+    for words in (("range-report",), ("sql", "SELECT * FROM stream_staging")):
+        run(*words, *warehouse, "--output", tmp_path / words[0])
+        assert pq.read_table(tmp_path / words[0])["id"].to_pylist() == ["a"]
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -202,6 +202,9 @@ def test_a_file_is_kept_unless_its_archived_copy_is_intact(spark, warehouse, mon
         archive.restore()
 
 
-def test_no_file_is_restored_outside_the_target(spark, tmp_path):
-    with pytest.raises(Exception, match="outside"):
-        write_files(frame(spark, "raw_files", [raw_file("../x", b"")]), str(tmp_path / "back"))
+@pytest.mark.parametrize("path, problem", [("../x", "outside"), ("there", "other content")])
+def test_restoring_never_leaves_the_target_or_replaces_a_file(spark, tmp_path, path, problem):
+    (tmp_path / "there").write_text("newer")
+    with pytest.raises(Exception, match=problem):
+        write_files(frame(spark, "raw_files", [raw_file(path, b"")]), str(tmp_path))
+    assert (tmp_path / "there").read_text() == "newer"

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -259,3 +260,12 @@ def test_silence_on_all_venues_is_reported_once_even_across_a_stop(warehouse, de
     deliver(job, [])
     found = values(job.result(), "venue", "silent_since")
     assert found == [("north", at()), ("south", at(minutes=5))]
+
+
+def test_with_an_interval_a_signal_stream_reports_before_each_pause(warehouse, tmp_path):
+    data_dir = write_table(tmp_path, "exchange_ticks", [tick(1, at()), tick(2, at(1))])
+    job, clock = OutageStream(warehouse), mock.Mock(**{"sleep.side_effect": Stopped})
+    with mock.patch.object(signals, "time", clock), pytest.raises(Stopped):
+        job.run_on_files(data_dir, "10 minutes")
+    assert 500 < clock.sleep.call_args.args[0] < 600
+    assert values(job.result(), "silent_since") == [at()]
