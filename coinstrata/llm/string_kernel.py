@@ -192,13 +192,13 @@ def fit_machine(
     kernel: SubsequenceKernel = SubsequenceKernel(),
     landmarks: int = 768,
     cost: float = 4.0,
-    rounds: int = 4,
-    negatives_per_round: int = 1000,
+    refits: int = 4,
+    negatives_per_fit: int = 1000,
 ) -> WordMachine:
     """Tell two tables of ``word`` and ``count`` apart. Without positives, every word is negative.
 
     The most frequent positives are also learned with a character inserted, which moves weight to
-    subsequences with gaps. Negatives far outnumber positives and most are easy, so each round adds
+    subsequences with gaps. Negatives far outnumber positives and most are easy, so each refit adds
     those that the machine rates highest to the training set, and the hardest to the landmarks.
     """
     if not len(positives):
@@ -210,19 +210,19 @@ def fit_machine(
     costs = cost * np.log2(1 + np.concatenate([table["count"].to_numpy() for table in tables]))
     margins = np.repeat([1.0, _INSERTION_MARGIN, CLEARLY_NEGATIVE], list(map(len, tables)))
 
-    chosen = np.arange(len(words))[: (margins > 0).sum() + negatives_per_round]
-    marks_per_round = (landmarks - len(marks)) // rounds
+    chosen = np.arange(len(words))[: (margins > 0).sum() + negatives_per_fit]
+    marks_per_fit = (landmarks - len(marks)) // refits
 
     def fit() -> WordMachine:
         known = words.take(chosen), margins[chosen], costs[chosen]
         return fit_on_landmarks(kernel, words.take(marks), *known)
 
     machine = fit()
-    for _ in range(rounds):
+    for _ in range(refits):
         decisions = machine.decide(words)
         hard = np.flatnonzero((margins < 0) & (decisions > CLEARLY_NEGATIVE))
         hard = hard[np.argsort(-decisions[hard], kind="stable")]
-        chosen = np.append(chosen, hard[~np.isin(hard, chosen)][:negatives_per_round])
-        marks = np.append(marks, hard[~np.isin(hard, marks)][:marks_per_round])
+        chosen = np.append(chosen, hard[~np.isin(hard, chosen)][:negatives_per_fit])
+        marks = np.append(marks, hard[~np.isin(hard, marks)][:marks_per_fit])
         machine = fit()
     return machine
