@@ -24,6 +24,10 @@ _MIN_UPDATES = 128
 _SCORED_AT_ONCE = 8192
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
+# In logits scaled like this, the series of exp(logit / 64) has the leading coefficient 1.
+_CUBE_ROOT_OF_6 = math.cbrt(6)
+_LOGIT_SCALE = 1 / (64 * _CUBE_ROOT_OF_6)
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -50,22 +54,21 @@ class Shape:
         ]
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """Replace each column by the numerators of its softmax, and return their sums.
+def _numerators(scaled: np.ndarray) -> np.ndarray:
+    """The numerators of each column's softmax, given its logits times ``_LOGIT_SCALE``.
 
-    A short series and six squarings are several times faster than ``np.exp`` where that is not
-    vectorised. The result is positive, so each column is a distribution whatever the rounding.
+    A cubic and six squarings are several times faster than ``np.exp`` where that is not vectorised.
+    The result is positive, so each column is a distribution whatever the rounding.
     """
-    logits -= logits.max(axis=0)
-    small = np.maximum(logits, -64) * (1 / 64)
-    np.multiply(small, 1 / 6, out=logits)
-    for coefficient in (0.5, 1.0):
-        logits += coefficient
-        logits *= small
-    logits += 1
+    if scaled.max() > 12 * _LOGIT_SCALE or scaled.min() < -64 * _LOGIT_SCALE:
+        scaled = np.maximum(scaled - scaled.max(axis=0), -64 * _LOGIT_SCALE)
+    powers = scaled + _CUBE_ROOT_OF_6**2 / 2
+    for coefficient in (_CUBE_ROOT_OF_6, 1):
+        powers *= scaled
+        powers += coefficient
     for _ in range(6):
-        logits *= logits
-    return logits.sum(axis=0)
+        powers *= powers
+    return powers
 
 
 class Network:
@@ -101,18 +104,20 @@ class Network:
         befores = np.ones((steps, units + 1, lanes), state.dtype)
         continues = (inputs != END).astype(state.dtype)
         embedded = self.embeddings.take(inputs, axis=0)
-        for step, before in enumerate(befores):
-            np.multiply(state, continues[step], out=before[:units])
-            gates, recurrent = self.from_input @ embedded[step].T, self.from_state @ before
+        # NumPy would convert a Python number anew in every step.
+        one, half = np.array(1, state.dtype), np.array(0.5, state.dtype)
+        for step, (before, gates) in enumerate(zip(befores, self.from_input @ embedded.mT)):
+            carried = np.multiply(state, continues[step], out=before[:units])
+            recurrent = self.from_state @ before
             both, candidate, echo = gates[: 2 * units], gates[2 * units :], recurrent[2 * units :]
             both += recurrent[: 2 * units]
             np.tanh(both, out=both)
-            both += 1
-            both *= 0.5
+            both += one
+            both *= half
             update, reset = both[:units], both[units:]
             candidate += reset * echo
             np.tanh(candidate, out=candidate)
-            change = before[:units] - candidate
+            change = carried - candidate
             np.add(candidate, update * change, out=state)
             outputs[step, :, :units] = state.T
             if tape is not None:
@@ -120,22 +125,28 @@ class Network:
         return outputs.reshape(-1, units + 1)
 
     def _predict(self, outputs: np.ndarray, targets: np.ndarray):
-        """Both softmaxes, for rows sorted by class so that each class is one matrix product."""
+        """Both softmaxes, for rows sorted by class so that each class is one matrix product.
+
+        A softmax comes as its numerators, the flat places of the targets in them, and their sums.
+        """
         classes, members = np.divmod(targets, self.shape.members)
         order = np.argsort(classes, kind="stable")
         outputs = outputs.take(order, axis=0)
         spans = enumerate(pairwise(to_offsets(np.bincount(classes)).tolist()))
         spans = [(number, slice(*span)) for number, span in spans if span[0] < span[1]]
         of_member = np.empty((self.shape.members, len(order)), outputs.dtype)
+        to_class, to_member = _LOGIT_SCALE * self.to_class, _LOGIT_SCALE * self.to_member
         for number, span in spans:
-            np.matmul(self.to_member[number], outputs[span].T, out=of_member[:, span])
-        factors = (self.to_class @ outputs.T, classes[order]), (of_member, members[order])
-        return order, outputs, spans, [(*factor, _exponentiate(factor[0])) for factor in factors]
+            np.matmul(to_member[number], outputs[span].T, out=of_member[:, span])
+        rows = np.stack([classes[order], members[order]]).astype(np.intp)
+        cells = rows * len(order) + np.arange(len(order))
+        factors = zip(map(_numerators, (to_class @ outputs.T, of_member)), cells)
+        return order, outputs, spans, [(odds, chosen, odds.sum(axis=0)) for odds, chosen in factors]
 
     def _log_probabilities(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         order, _, _, factors = self._predict(outputs, targets)
-        columns, logs = np.arange(len(order)), np.empty(len(order))
-        of_class, of_member = (odds[chosen, columns] / total for odds, chosen, total in factors)
+        of_class, of_member = (odds.take(chosen) / total for odds, chosen, total in factors)
+        logs = np.empty(len(order))
         logs[order] = np.log(of_class.astype(float) * of_member)
         return logs
 
@@ -147,7 +158,7 @@ class Network:
         order, outputs, spans, factors = self._predict(outputs, targets.ravel())
         for odds, chosen, total in factors:
             odds *= 1 / total
-            odds[chosen, np.arange(len(order))] -= 1
+            odds.ravel()[chosen] -= 1
         class_errors, member_errors = (odds for odds, _, _ in factors)
 
         slope.to_class[:] = class_errors @ outputs
@@ -166,15 +177,17 @@ class Network:
             by_gates = np.empty_like(gates)
             by_update, by_reset, by_candidate = by_gates.reshape(3, units, -1)
             by_state += by_output[step].T
-            renewed = by_state * (1 - update)
-            np.multiply(renewed, 1 - candidate * candidate, out=by_candidate)
-            np.multiply(renewed * change, 2 * update, out=by_update)
-            np.multiply(by_candidate * echo, 2 * reset * (1 - reset), out=by_reset)
+            kept = by_state * update
+            renewed = by_state - kept
+            np.subtract(renewed, renewed * candidate * candidate, out=by_candidate)
+            by_echo = by_candidate * reset
+            np.multiply(renewed * change, update + update, out=by_update)
+            np.multiply((by_candidate - by_echo) * echo, reset + reset, out=by_reset)
             slope.from_input += by_gates @ embedded
             by_embedded[:, step] = self.from_input.T @ by_gates
-            by_candidate *= reset
+            by_candidate[:] = by_echo
             slope.from_state += by_gates @ before.T
-            by_state = (by_state * update + self.from_state[:, :units].T @ by_gates) * continues
+            by_state = (kept + self.from_state[:, :units].T @ by_gates) * continues
         symbols = inputs.ravel().astype(np.intp)
         for unit, values in enumerate(by_embedded.reshape(units, -1)):
             slope.embeddings[:, unit] = np.bincount(symbols, values, self.shape.symbols)

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from coinstrata.llm.arrays import from_bytes, row_sums, scramble, string_bytes, to_lists, to_structs
 from coinstrata.llm.corpus import fold, read_documents
 from coinstrata.llm.gru import END, Network, Shape
-from coinstrata.llm.tasks import map_texts, share, slices, summarize_texts
+from coinstrata.llm.tasks import map_texts, share, summarize_texts
 from coinstrata.llm.words import WHITE_SPACE, split_words
-from coinstrata.operators.skew import join_salted
+from coinstrata.operators.skew import join_salted, large_groups
 from coinstrata.runtime import as_table
 
 SMOOTHING = 0.1
@@ -37,8 +37,8 @@ BROADCAST_WORDS = 500_000
 
 _MAX_BROADCAST_WORD_BYTES = 64
 _GROUP_SHARE = 4
-_ROUND_GROWTH = 8
-_SCORED_BYTES = 32 * 1024**2
+_WAVE_GROWTH = 8
+_UNPACKED_BYTES = 16 * 1024**2
 # No word is empty, so the empty string stands for a text's end among the counts.
 _END_WORD = ""
 _ENCODED = (
@@ -128,32 +128,36 @@ def _list_words(
     return _Vocabulary(shape, words, listed["count"].to_numpy(), len(own), masses.clip(SMOOTHING))
 
 
-def _unpack(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = string_bytes(encoded)
-    return data.copy().view("<u2"), offsets // 2
+def _unpacked(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Symbols and their offsets, for enough texts at a time to keep the network's lanes full."""
+    for batch in batches:
+        parts, size = [batch], batch.nbytes
+        while size < _UNPACKED_BYTES and (more := next(batches, None)) is not None:
+            parts.append(more)
+            size += more.nbytes
+        data, offsets = string_bytes(pa.concat_arrays(parts))
+        yield data.view("<u2"), offsets // 2
 
 
 def _train_shard(
     batches: Iterator[pa.RecordBatch], shape: Shape, weights: np.ndarray, rate: float
 ) -> Iterator[pa.RecordBatch]:
     network, tokens = Network(shape, weights.copy()), 0
-    for batch in batches:
-        for encoded in slices(batch["symbols"]):
-            symbols, _ = _unpack(encoded)
-            tokens += len(symbols)
-            network.train(symbols, rate * len(symbols) / tokens)
+    for symbols, _ in _unpacked(batch["symbols"] for batch in batches):
+        tokens += len(symbols)
+        network.train(symbols, rate * len(symbols) / tokens)
     if tokens:
         yield pa.record_batch({"tokens": [tokens], "weights": [network.weights]})
 
 
 def _train(encoded: DataFrame, network: Network, shards: int, rate: float) -> Network:
-    """One pass over all rows, in rounds of 1, 7, 56 ... shards whose results are averaged.
+    """One pass over all rows, in waves of 1, 7, 56 ... shards whose results are averaged.
 
-    The first rounds settle what the units stand for, so that later copies stay close together.
+    The first waves settle what the units stand for, so that later copies stay close together.
     """
     shard, done = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"), 0
     while done < shards:
-        until = min(shards, max(1, done * _ROUND_GROWTH))
+        until = min(shards, max(1, done * _WAVE_GROWTH))
         rows = encoded.where(shard.between(done, until - 1)).select("doc_id", "symbols")
         rows = rows.repartitionById(until - done, shard - done)
         train = partial(_train_shard, shape=network.shape, weights=network.weights, rate=rate)
@@ -173,17 +177,20 @@ def _log_likelihood(network: Network, symbols: str) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Network(shape, weights)
-        for batch in batches:
-            for encoded in slices(batch, _SCORED_BYTES):
-                yield pa.array(own.log_likelihoods(*_unpack(encoded)) / math.log(10))
+        for symbols, offsets in _unpacked(batches):
+            yield pa.array(own.log_likelihoods(symbols, offsets) / math.log(10))
 
     return F.arrow_udf(run, "double")(symbols)
 
 
 def _unlisted_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     """For each ``row`` with unlisted words: how many are known, and their summed log counts."""
-    words = encoded.select("row", F.explode("unlisted").alias("word"))
-    counted = join_salted(words, counts.select("word", "count"), ["word"], "left")
+    words = encoded.select("row", "held_out", F.explode("unlisted").alias("word"))
+    # Any other word that is frequent enough to crowd a task is listed.
+    is_long = F.octet_length("word") > _MAX_BROADCAST_WORD_BYTES
+    can_crowd = large_groups(words.where(F.col("held_out") | is_long), ["word"]) is not None
+    lookup = counts.select("word", "count"), ["word"], "left"
+    counted = join_salted(words, *lookup) if can_crowd else words.join(*lookup)
     log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
     return counted.groupBy("row").agg(
         F.count("count").alias("more_known"), F.sum(log_count).alias("more_logs")
