@@ -59,6 +59,13 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _join_ids(documents, ids, "left_anti")
 
 
+def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` and hash of ``text`` are not those of an ``unwanted`` row."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    listed = broadcast_if_small(unwanted.select(key.alias("listed")).distinct())
+    return documents.join(listed, key == listed["listed"], "left_anti")
+
+
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in ``ids``. Texts move only if that list is large."""
     return _join_ids(documents, ids, "left_semi")

@@ -14,17 +14,27 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.llm.arrays import HashTable, ranges, run_offsets, scramble, to_lists, to_structs
-from coinstrata.llm.corpus import read_corpus, read_documents, without_ids
+from coinstrata.llm.arrays import (
+    HashTable,
+    ranges,
+    run_offsets,
+    scramble,
+    to_lists,
+    to_offsets,
+    to_structs,
+)
+from coinstrata.llm.corpus import read_corpus, read_documents, without_rows
 from coinstrata.llm.tasks import map_texts, share, summarize_texts
 from coinstrata.llm.words import NOT_ALPHANUMERIC, Words, fold_text, split_words
 
 # Items are broadcast in shards of about this size, and each shard searches the whole corpus.
 SHARD_BYTES = 8 * 1024**2
 
+# A task unfolds about this many meetings of a passage's seed with an item at a time.
+_MEETINGS_AT_ONCE = 500_000
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _LEAKS = (
     "array<struct<item_id bigint, alignment_score bigint, similarity double,"
@@ -100,7 +110,7 @@ def _ngrams(codes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 class _ItemIndex:
-    """Items as arrays of word codes, and for each n-gram its first place in each item."""
+    """Items as arrays of word codes, and item by item the first place of each n-gram."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         words = _split(items["text"].combine_chunks())
@@ -109,9 +119,9 @@ class _ItemIndex:
         self.codes, self.offsets = words.codes(self.vocabulary), words.offsets
         places, keys = _ngrams(self.codes, self.offsets, rules.seed_words)
         keys, ngrams = np.unique(keys, return_inverse=True)
-        self.table = HashTable(keys)
+        self.table, self.n_ngrams = HashTable(keys), len(keys)
         in_item = words.text_of(places)
-        _, firsts = np.unique(ngrams * len(items) + in_item, return_index=True)
+        _, firsts = np.unique(in_item * len(keys) + ngrams, return_index=True)
         postings = np.stack([ngrams, in_item, places - self.offsets[in_item]])
         self.postings = postings[:, firsts].astype(np.int32)
 
@@ -132,27 +142,38 @@ class _ItemIndex:
         is_seed[rarer[items[earlier] == items[later]]] = True
         self.postings = self.postings[:, is_seed]
 
+    def meetings(self, words: Words, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The join on seeds: each seed's place, an item that has it, and where that would start.
+
+        It comes a few whole items at a time, since many items and many texts may share a phrase.
+        """
+        places, keys = _ngrams(codes, words.offsets, self.rules.seed_words)
+        found = self.table.find(keys)
+        places, found = places[found >= 0], found[found >= 0]
+        places, hits = places[np.argsort(found)], np.bincount(found, minlength=self.n_ngrams)
+        starts, met = to_offsets(hits), self.postings[:, hits[self.postings[0]] > 0]
+        item_starts = run_offsets(met[1])[:-1]
+        blocks = to_offsets(hits[met[0]])[item_starts] // _MEETINGS_AT_ONCE
+        for ngrams, items, within in np.hsplit(met, item_starts[run_offsets(blocks)[1:-1]]):
+            sizes = hits[ngrams]
+            seeds = places[ranges(starts[ngrams], sizes)]
+            yield seeds, np.repeat(items, sizes), seeds - np.repeat(within, sizes)
+
     def _candidates(self, words: Words, codes: np.ndarray) -> Iterator[tuple]:
         """Text, item and range of words for every group of at least two seeds."""
-        places, keys = _ngrams(codes, words.offsets, self.rules.seed_words)
-        ngrams = self.table.find(keys).astype(np.int32)
-        places, ngrams = places[ngrams >= 0], ngrams[ngrams >= 0]
-        starts = np.searchsorted(self.postings[0], ngrams)
-        sizes = np.searchsorted(self.postings[0], ngrams, side="right") - starts
-        _, items, within = self.postings[:, ranges(starts, sizes)]
-        places = np.repeat(places, sizes)
-        texts, origins = words.text_of(places), places - within
-        order = np.lexsort((origins, items, texts))
-        texts, items, origins = texts[order], items[order], origins[order]
-        stretches = np.cumsum(np.diff(origins, prepend=0) > self.rules.max_shift)
-        offsets = run_offsets(texts, items, stretches)
-        several = np.diff(offsets) > 1
-        firsts, lasts = offsets[:-1][several], offsets[1:][several] - 1
-        texts, items = texts[firsts], items[firsts]
-        lengths = np.diff(self.offsets)[items]
-        begins = np.maximum(origins[firsts] - lengths, words.offsets[texts])
-        ends = np.minimum(origins[lasts] + 2 * lengths, words.offsets[texts + 1])
-        return zip(texts.tolist(), items.tolist(), begins.tolist(), ends.tolist())
+        for places, items, origins in self.meetings(words, codes):
+            texts = words.text_of(places)
+            order = np.lexsort((origins, items, texts))
+            texts, items, origins = texts[order], items[order], origins[order]
+            stretches = np.cumsum(np.diff(origins, prepend=0) > self.rules.max_shift)
+            offsets = run_offsets(texts, items, stretches)
+            several = np.diff(offsets) > 1
+            firsts, lasts = offsets[:-1][several], offsets[1:][several] - 1
+            texts, items = texts[firsts], items[firsts]
+            lengths = np.diff(self.offsets)[items]
+            begins = np.maximum(origins[firsts] - lengths, words.offsets[texts])
+            ends = np.minimum(origins[lasts] + 2 * lengths, words.offsets[texts + 1])
+            yield from zip(texts.tolist(), items.tolist(), begins.tolist(), ends.tolist())
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the best copy of every item that it has a copy of."""
@@ -168,8 +189,8 @@ class _ItemIndex:
             if score >= needed and score > best.get((text, item), (0,))[0]:
                 best[text, item] = score, begin + first, begin + last
 
-        rows = np.array([key + found for key, found in best.items()], np.int64).reshape(-1, 5)
-        in_text, items, scores, firsts, lasts = rows.T
+        rows = np.array(sorted(key + found for key, found in best.items()), np.int64)
+        in_text, items, scores, firsts, lasts = rows.reshape(-1, 5).T
         leaks = to_structs(
             item_id=self.item_ids.take(items),
             alignment_score=scores,
@@ -196,12 +217,24 @@ def _word_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return counts[1:] / counts.sum()
 
 
-def _search_shard(documents: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
+def _search_shard(documents: DataFrame, items: pa.Table, rules: LeakRules) -> Column:
     index = _ItemIndex(items, rules)
     index.keep_rare(_word_frequencies(documents, index.vocabulary))
     seeds = share(documents.sparkSession, index)
-    leaks = map_texts("text", lambda texts: seeds.value.search(texts), _LEAKS)
-    return documents.select("doc_id", F.inline(leaks))
+    return map_texts("text", lambda texts: seeds.value.search(texts), _LEAKS)
+
+
+def _searches(
+    documents: DataFrame, items: DataFrame, rules: LeakRules, shard_bytes: int
+) -> Iterator[Column]:
+    """For each shard of the items, the array of a document's copies of them."""
+    text = F.make_valid_utf8("text").alias("text")
+    items = items.select(F.col("item_id").cast("bigint"), text).dropna(subset="text").distinct()
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    shards = math.ceil(size / shard_bytes)
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+    for number in range(shards):
+        yield _search_shard(documents, items.where(shard == number).toArrow(), rules)
 
 
 def find_leaks(
@@ -217,18 +250,26 @@ def find_leaks(
     are runs of letters and digits, whatever their case. Null texts match nothing, a repeated item
     counts once, a repeated document each time, and other columns are ignored.
     """
-    text = F.make_valid_utf8("text").alias("text")
-    items = items.select(F.col("item_id").cast("bigint"), text).dropna(subset="text").distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    shards = math.ceil(size / shard_bytes)
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    tables = (items.where(shard == number).toArrow() for number in range(shards))
-    return reduce(DataFrame.union, (_search_shard(documents, table, rules) for table in tables))
+    searches = _searches(documents, items, rules, shard_bytes)
+    found = (documents.select("doc_id", F.inline(leaks)) for leaks in searches)
+    return reduce(DataFrame.union, found)
+
 
+def drop_leaks(
+    documents: DataFrame,
+    items: DataFrame,
+    rules: LeakRules = LeakRules(),
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """The rows that hold no copy of an item, with all their columns.
 
-def drop_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents that hold no copy of an item, with all their columns."""
-    return without_ids(documents, find_leaks(documents, items, rules).select("doc_id").distinct())
+    Each row is judged by its own text, also where ids are null or shared. With one shard of items
+    this is a plain filter, which moves no text however many rows go.
+    """
+    first, *others = _searches(documents, items, rules, shard_bytes)
+    kept = documents.where(F.size(first) == 0)
+    leaking = [documents.where(F.size(leaks) > 0) for leaks in others]
+    return without_rows(kept, reduce(DataFrame.union, leaking)) if leaking else kept
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from coinstrata.llm import decontamination
+from coinstrata.llm.corpus import read_corpus
 from coinstrata.llm.decontamination import (
     LeakRules,
     benchmark_leaks,
@@ -15,6 +18,7 @@ from coinstrata.llm.decontamination import (
     find_leaks,
     smith_waterman,
 )
+from tests.comparing import physical_plan
 from tests.llm.texts import documents, odd_rows, prose
 from tests.tables import values
 
@@ -105,6 +109,37 @@ def test_odd_documents_and_items(spark):
     assert (kept.columns, kept.count()) == (given.columns, given.count() - 2)
 
 
+@pytest.mark.parametrize("shard_bytes", [10**6, 150])
+def test_a_clean_row_stays_even_if_it_shares_its_id_with_a_leak(spark, shard_bytes):
+    first, second, clean = prose(-1, 30), prose(-2, 30), prose(3, 30)
+    rows = [(None, first), (None, clean), (7, second), (7, clean), (7, clean)]
+    tests = items(spark, enumerate([first, second]))
+    kept = drop_leaks(documents(spark, rows), tests, shard_bytes=shard_bytes)
+    assert values(kept, "doc_id", "text") == [(None, clean), (7, clean), (7, clean)]
+
+
+def test_dropping_leaks_moves_no_text(spark, sample_dir):
+    tables = (read_corpus(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    assert "Exchange" not in physical_plan(drop_leaks(*tables))
+
+
+def test_a_phrase_of_all_items_and_all_texts_is_joined_in_bounded_blocks(monkeypatch):
+    tests = [f"which of these is true {prose(-number, 30)}" for number in range(1, 41)]
+    texts = pa.array([*tests[::-1], *["which of these is true"] * 60])
+    index = decontamination._ItemIndex(pa.table({"item_id": range(40), "text": tests}), LeakRules())
+    at_once = index.search(texts).to_pylist()
+    assert [[leak["item_id"] for leak in leaks] for leaks in at_once] == [
+        *([number] for number in reversed(range(40))),
+        *[[]] * 60,
+    ]
+
+    monkeypatch.setattr(decontamination, "_MEETINGS_AT_ONCE", 1000)
+    split = decontamination._split(texts)
+    sizes = [len(places) for places, _, _ in index.meetings(split, split.codes(index.vocabulary))]
+    assert max(sizes) < 1500 and sum(sizes) > 16_000
+    assert index.search(texts).to_pylist() == at_once
+
+
 def test_every_verbatim_copy_in_the_sample_corpus(spark, sample_dir):
     def spaced(table, key):
         rows = values(spark.read.parquet(f"{sample_dir}/{table}.parquet"), key, "text")
