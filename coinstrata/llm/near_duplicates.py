@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.llm.arrays import ranges, run_offsets, string_bytes
-from coinstrata.llm.corpus import read_documents, with_ids, without_ids
+from coinstrata.llm.corpus import or_empty, read_documents, with_ids, without_ids
 from coinstrata.llm.fingerprints import to_hex
 from coinstrata.llm.tasks import map_texts
 from coinstrata.llm.words import WHITE_SPACE, split_words
@@ -200,7 +200,10 @@ def group_fingerprints(
     max_distance: int = MAX_DISTANCE,
     max_cell_variants: int = MAX_CELL_VARIANTS,
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``, the least id that links lead to."""
+    """``doc_id``, ``fingerprint`` and ``component_id``, the least id that links lead to.
+
+    ``root``, the least fingerprint that they lead to, tells groups apart even where ids do not.
+    """
     fingerprints = materialize(fingerprints.select("doc_id", "fingerprint"))
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     links = link_fingerprints(distinct, max_distance, max_cell_variants)
@@ -209,15 +212,15 @@ def group_fingerprints(
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = join_salted(rooted, names, ["root"]).select("fingerprint", "component_id")
+    named = join_salted(rooted.drop("least"), names, ["root"])
     grouped = join_salted(fingerprints, named, ["fingerprint"])
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    return grouped.select("doc_id", "fingerprint", "component_id", "root")
 
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``fingerprint`` and ``component_id``, its group's least id.
+    """For every row: ``doc_id``, ``fingerprint``, and its group's ``component_id`` and ``root``.
 
     Null and blank texts have the fingerprint 0 and so form one group. Repeated rows each get a
     row, a null id names a group only if it has no other, and further columns are ignored.
@@ -226,25 +229,35 @@ def near_duplicate_groups(
     return group_fingerprints(documents.select("doc_id", fingerprint), max_distance)
 
 
+def _one_of_each_group(rows: DataFrame, fingerprint: Column, leaders: DataFrame) -> DataFrame:
+    """Choose among ``rows`` that share ids, by fingerprinting them again."""
+    whole = rows.select("doc_id", fingerprint.alias("fingerprint"), F.struct("*").alias("row"))
+    least_text = F.min_by("row", or_empty("row.text")).alias("row")
+    copies = whole.groupBy(F.struct("fingerprint", "doc_id").alias("key")).agg(least_text)
+    chosen = leaders.groupBy("root").agg(F.min(F.struct("fingerprint", "doc_id")).alias("key"))
+    return copies.join(chosen, "key", "left_semi").select("row.*")
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns.
+    """Keep exactly one row of each group, that with the least id, with all its columns.
 
-    Of rows that repeat the id and the text of a kept document, one stays.
+    A null id comes last. Between rows with one id the least fingerprint decides, then the text.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
-    ids = groups.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = groups.groupBy("doc_id").agg(F.bool_or(leads).alias("leads"), F.count("*").alias("rows"))
     exceptions = materialize(ids.where(~F.col("leads") | (F.col("rows") > 1)))
     kept = without_ids(documents, exceptions)
-    repeated = exceptions.where("leads")
-    if repeated.isEmpty():
+    shared = exceptions.where("leads")
+    if shared.isEmpty():
         return kept
-    return kept.union(with_ids(documents, repeated).dropDuplicates(["doc_id", "text"]))
+    rivals, fingerprint = with_ids(documents, shared), shingle_fingerprint("text", shingle_words)
+    return kept.union(_one_of_each_group(rivals, fingerprint, groups.where(leads)))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its shingle fingerprint and the group of its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
-    return groups.withColumn("fingerprint", to_hex("fingerprint"))
+    return groups.select("doc_id", to_hex("fingerprint").alias("fingerprint"), "component_id")

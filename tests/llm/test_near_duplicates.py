@@ -96,5 +96,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert values(kept, "doc_id") == [None, 3, 8]
 
 
+def test_one_row_of_each_group_stays_where_ids_are_null_or_shared(spread_out):
+    first, second, third, fourth = (prose(seed, 3000) for seed in range(1, 5))
+    rows = [(1, first), (2, first), (2, second), (2, second.upper()), (2, third)]
+    rows += [(None, first), *[(None, fourth)] * 50]
+    kept = drop_near_duplicates(documents(spread_out, rows))
+    expected = [(None, fourth), (1, first), (2, second.upper()), (2, third)]
+    assert values(kept, "doc_id", "text") == expected
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
