@@ -163,14 +163,19 @@ def near_pairs(
 
 
 def neighbourhoods(
-    fingerprints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS, tile_size: int = TILE_SIZE
+    fingerprints: DataFrame,
+    radius: int = RADIUS,
+    blocks: int = BLOCKS,
+    tile_size: int = TILE_SIZE,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """What lies within ``radius`` bits of each row's ``fingerprint``, without listing any pair.
 
-    Returns ``doc_id``, ``n_near``, the number of other rows there, and ``first_near_id``, the least
-    id there, its own included. Copies are searched once. Both are null for a null fingerprint.
+    Every row keeps its ``doc_id``, ``fingerprint`` and ``carried`` columns. It gains ``n_near``,
+    the number of other rows there, and ``first_near_id``, the least id there, its own included.
+    Both are null for a null fingerprint. Copies are searched once.
     """
-    rows = fingerprints.select("doc_id", "fingerprint")
+    rows = fingerprints.select("doc_id", "fingerprint", *carried)
     totals = F.count("*").alias("rows"), F.min("doc_id").alias("least")
     classes = materialize(rows.dropna(subset="fingerprint").groupBy("fingerprint").agg(*totals))
     others = _near_lists(classes, radius, blocks, tile_size).select(
@@ -180,4 +185,4 @@ def neighbourhoods(
     )
     around = classes.unionByName(others).groupBy("fingerprint")
     around = around.agg((F.sum("rows") - 1).alias("n_near"), F.min("least").alias("first_near_id"))
-    return join_salted(rows, around, ["fingerprint"], "left").drop("fingerprint")
+    return join_salted(rows, around, ["fingerprint"], "left")
