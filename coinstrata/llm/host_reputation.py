@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.llm.corpus import ascii_lower, or_empty, read_corpus
+from coinstrata.llm.suffixes import COMMON_SUFFIXES, with_domains
 from coinstrata.operators.skew import join_salted
 from coinstrata.runtime import materialize
 
@@ -39,12 +40,6 @@ RULES = (
     Rule("block", "com", "/de/"),
 )
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-LONG_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
-    "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "ne.jp", "net.au", "org.au", "org.uk",
-)
-
 # A prior is worth this many pages: at least, where no siblings can be compared, and at most.
 _MIN_STRENGTH, _DEFAULT_STRENGTH, _MAX_STRENGTH = 2.0, 10.0, 1000.0
 _LEVELS = ("suffix", "domain", "site")
@@ -59,24 +54,6 @@ def split_url(url: Column | str) -> tuple[Column, Column]:
     return ascii_lower(host).alias("host"), path.alias("path")
 
 
-def _lineage(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
-    """Add ``site`` (the host without user, port and final dot), its ``domain`` and ``suffix``."""
-    site = F.col("site")
-    is_address = site.rlike(r"^(\[.*\]|[0-9.]+)$")
-    is_long = F.substring_index(site, ".", -2).isin(list(long_suffixes))
-
-    def last_labels(count: int) -> Column:
-        longer = F.when(is_long, F.substring_index(site, ".", -count - 1))
-        return longer.otherwise(F.substring_index(site, ".", -count))
-
-    return hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")).withColumns(
-        {
-            "domain": F.when(is_address, site).otherwise(last_labels(2)),
-            "suffix": F.when(is_address, "").otherwise(last_labels(1)),
-        }
-    )
-
-
 def _prior_strength(children: DataFrame, parent: Sequence[str]) -> float:
     """The beta-binomial's concentration, by the method of moments over all groups of siblings."""
     n, bad = F.col("n_labelled").cast("double"), F.col("n_bad").cast("double")
@@ -111,7 +88,7 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
 def host_reputations(
     outcomes: DataFrame,
     confidence: float = CONFIDENCE,
-    long_suffixes: Sequence[str] = LONG_SUFFIXES,
+    suffixes: Sequence[str] = COMMON_SUFFIXES,
 ) -> DataFrame:
     """One row for each ``host`` of the pages in ``outcomes``, whose ``bad`` is null if unlabelled.
 
@@ -119,7 +96,7 @@ def host_reputations(
     share of bad pages, and ``bad_share_low`` the posterior's lower bound.
     """
     labels = F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
-    hosts = materialize(_lineage(outcomes.groupBy("host").agg(*labels), long_suffixes))
+    hosts = materialize(with_domains(outcomes.groupBy("host").agg(*labels), suffixes))
     totals = [F.sum(name).alias(name) for name in ("n_labelled", "n_bad")]
     n_labelled, n_bad = (total or 0 for total in hosts.agg(*totals).first())
 
@@ -164,6 +141,7 @@ def judge_urls(
     rules: Sequence[Rule] = RULES,
     max_bad_share: float = MAX_BAD_SHARE,
     confidence: float = CONFIDENCE,
+    suffixes: Sequence[str] = COMMON_SUFFIXES,
 ) -> DataFrame:
     """Allow or block every row of ``pages`` (``page_id``, ``url`` and the nullable label ``bad``).
 
@@ -173,7 +151,7 @@ def judge_urls(
     often as they occur, and other columns are ignored.
     """
     rows = materialize(pages.select("page_id", *split_url("url"), "bad"))
-    judged = join_salted(rows.drop("bad"), host_reputations(rows, confidence), ["host"])
+    judged = join_salted(rows.drop("bad"), host_reputations(rows, confidence, suffixes), ["host"])
     by_reputation = F.when(F.col("bad_share_low") > max_bad_share, "block").otherwise("allow")
     return judged.withColumn("rule", _longest_rule(rules)).select(
         "page_id",

@@ -11,6 +11,7 @@ from coinstrata.llm.host_reputation import (
     label_pages,
     url_verdicts,
 )
+from coinstrata.llm.suffixes import read_suffixes, with_domains
 from tests.comparing import assert_same_table
 from tests.llm.texts import documents, run_sql
 from tests.tables import values
@@ -88,6 +89,26 @@ def test_evidence_and_relatives_decide(spread_out):
     }
 
 
+def test_a_suffix_list_with_wildcards_exceptions_and_international_names(spark, tmp_path):
+    listed = tmp_path / "suffixes.dat"
+    rules = "// comment\n\nus\nak.us\nk12.ak.us  remark\n*.ck\n!www.ck\n公司.cn\n"
+    listed.write_text(rules, encoding="utf-8")
+    expected = [
+        ("", "", ""),
+        ("a.b.ak.us", "b.ak.us", "ak.us"),
+        ("a.b.c.ck", "b.c.ck", "c.ck"),
+        ("a.b.k12.ak.us", "b.k12.ak.us", "k12.ak.us"),
+        ("a.b.unlisted", "b.unlisted", "unlisted"),
+        ("a.b.xn--55qx5d.cn", "b.xn--55qx5d.cn", "xn--55qx5d.cn"),
+        ("a.b.公司.cn", "b.公司.cn", "公司.cn"),
+        ("a.www.ck", "www.ck", "ck"),
+        ("ak.us", "ak.us", "ak.us"),
+    ]
+    hosts = spark.createDataFrame([row[:1] for row in expected], "host string")
+    found = with_domains(hosts, read_suffixes(str(listed)))
+    assert values(found, "host", "domain", "suffix") == expected
+
+
 def test_the_prior_is_recovered_and_shrinking_beats_raw_shares(spark):
     chance = np.random.default_rng(0)
     shares = chance.beta(2, 8, 1500)
