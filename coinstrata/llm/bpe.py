@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coinstrata.llm.arrays import HashTable, owners, run_offsets, string_bytes, to_lists
+from coinstrata.llm.arrays import HashTable, owners, run_offsets, string_bytes, to_lists, to_offsets
 from coinstrata.llm.pretokens import byte_alphabet
 
 _NONE = -1
@@ -180,7 +180,10 @@ class BytePairModel:
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each row of ids, special tokens included.
 
-        A file without a decoder joins its tokens by spaces, as the library does.
+        As in the library, unknown ids are skipped, and without a decoder spaces join the tokens.
         """
+        is_known = (ids >= 0) & (ids < self._size)
+        if not is_known.all():
+            ids, offsets = ids[is_known], to_offsets(is_known)[offsets]
         joined = pc.binary_join(to_lists(self._texts.take(ids), offsets), self._joint)
         return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())

@@ -41,14 +41,14 @@ class Codec:
         return map_texts(text, lambda texts: to_lists(*_encode(texts, *shared.value)), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
-        """The text for an array of ids of the vocabulary; empty for null."""
+        """The text for an array of ids; empty for null. Null and unknown ids are skipped."""
         shared = self._shared
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             _, model = shared.value
             for rows in batches:
                 offsets = to_offsets(rows.value_lengths().fill_null(0).to_numpy())
-                yield model.decode(rows.flatten().to_numpy(), offsets)
+                yield model.decode(rows.flatten().fill_null(-1).to_numpy(), offsets)
 
         return F.arrow_udf(run, "string")(ids)
 

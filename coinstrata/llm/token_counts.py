@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from coinstrata.llm.arrays import HashTable, ranges, row_sums, scramble, string_bytes
 from coinstrata.llm.bpe import BytePairModel
 from coinstrata.llm.corpus import or_empty, read_documents
+from coinstrata.llm.pieces import PieceModel
 from coinstrata.llm.pretokens import PreTokenizer, read_tokenizer
 from coinstrata.llm.tasks import map_texts, share, summarize_texts
 
@@ -40,7 +41,7 @@ def _hashes(words: pa.Array) -> np.ndarray:
 class LengthLookup:
     """The number of tokens of pre-tokens: from the table, else from the cache, else by encoding."""
 
-    def __init__(self, model: BytePairModel, frequent: pa.Array, cache_entries: int):
+    def __init__(self, model: BytePairModel | PieceModel, frequent: pa.Array, cache_entries: int):
         keys, firsts = np.unique(_hashes(frequent), return_index=True)
         self._model = model
         self._table, self._words = HashTable(keys), frequent.take(firsts)
@@ -85,7 +86,7 @@ def _most_frequent(counts: Iterable[pa.Table], entries: int) -> pa.Table:
 
 
 def _frequent_pretokens(
-    documents: DataFrame, splitter: PreTokenizer, entries: int, sample_documents: int
+    documents: DataFrame, splitter: PreTokenizer | PieceModel, entries: int, sample_documents: int
 ) -> pa.Array:
     def count(texts: pa.Array) -> pa.Table:
         words, occurrences, _ = splitter.split(texts)
@@ -111,14 +112,18 @@ def count_tokens(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
 
+    The tokenizer is a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``.
     The table is filled from about ``sample_documents`` documents. That sample and the sizes of the
     two tiers decide only which tier answers, never a count. A null text counts as empty, repeated
     rows each get a row, and other columns are ignored.
     """
-    tokenizer = read_tokenizer(tokenizer_path)
-    splitter = PreTokenizer(tokenizer)
+    if tokenizer_path and tokenizer_path.endswith(".model"):
+        splitter = model = PieceModel(tokenizer_path)
+    else:
+        tokenizer = read_tokenizer(tokenizer_path)
+        splitter, model = PreTokenizer(tokenizer), BytePairModel(tokenizer)
     frequent = _frequent_pretokens(documents, splitter, table_entries, sample_documents)
-    lookup = LengthLookup(BytePairModel(tokenizer), frequent, cache_entries)
+    lookup = LengthLookup(model, frequent, cache_entries)
     shared = share(documents.sparkSession, (splitter, lookup))
 
     def count(texts: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from coinstrata.llm.bpe import BytePairModel
@@ -108,6 +109,14 @@ def test_odd_texts_there_and_back(spark, path):
     assert values(found, "doc_id", "token_ids", "n_tokens", "decoded") == expected
 
 
+def test_null_and_unknown_ids_are_skipped_in_decoding(spark):
+    rows = [(0, [320, None, 10**6, -1, 321]), (1, None), (2, [10**6]), (3, [322])]
+    given = spark.createDataFrame(rows, "row int, ids array<int>")
+    found = given.withColumn("text", Codec(spark).decode("ids"))
+    expected = Tokenizer.from_file(path_of()).decode_batch([[320, 10**6, 321], [], [10**6], [322]])
+    assert values(found, "row", "text") == list(enumerate(expected))
+
+
 def test_digests_and_counts_of_the_sample_corpus(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")
     texts, library = table["text"].to_pylist(), Tokenizer.from_file(path_of())
@@ -134,6 +143,16 @@ def test_counts_do_not_depend_on_the_tiers(spark, tiers):
     ]
 
 
+def test_counts_for_a_sentencepiece_model(spark, sample_dir):
+    chance, path = random.Random(0), path_of("piece_bpe_32k.model")
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    texts += [text for _, text in odd_rows()] + [" " * length for length in range(40)]
+    texts += ["".join(chance.choices([*"  ▁ae1.\né", "<s>"], k=12)) for _ in range(2000)]
+    ids = SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])
+    found = count_tokens(documents(spark, enumerate(texts)), path, table_entries=500)
+    assert values(found, "doc_id", "n_tokens") == list(enumerate(map(len, ids)))
+
+
 def test_the_cache_holds_only_misses_and_stays_bounded():
     lookup = LengthLookup(BytePairModel(read_tokenizer()), pa.array(["the"]), cache_entries=2)
     lookup.lengths(pa.array(["the", "kalomi", "x" * 500]))
