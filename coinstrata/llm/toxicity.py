@@ -199,9 +199,14 @@ def fit_sentences(
     return fit_machine(positives, negatives.filter(pc.invert(is_witness)))
 
 
-def fit_documents(documents: DataFrame, labels: DataFrame) -> WordMachine:
-    """Fit the machine to the sentences of a bounded sample of the labelled documents."""
-    return fit_sentences(label_sentences(sample_labelled(documents, labels)))
+def fit_documents(
+    documents: DataFrame,
+    labels: DataFrame,
+    max_toxic: int = MAX_TOXIC_DOCUMENTS,
+    max_clean: int = MAX_CLEAN_DOCUMENTS,
+) -> WordMachine:
+    """Fit the machine to the sentences of at most ``max_toxic`` and ``max_clean`` documents."""
+    return fit_sentences(label_sentences(sample_labelled(documents, labels, max_toxic, max_clean)))
 
 
 def toxicity(spark: SparkSession, machine: WordMachine, text: Column | str = "text") -> Column:

@@ -126,10 +126,20 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     scored = toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
     counts = Counter(values(scored.join(in_english, "doc_id"), "in_english", "toxic", "predicted"))
     assert counts[True, 0, 1] + counts[False, 0, 1] == 0
-    # In this corpus only English documents show their label in their words.
+    # This corpus has too few labels to learn the insults of its other languages.
     assert counts[True, 1, 1] >= 0.9 * (counts[True, 1, 1] + counts[True, 1, 0]) > 0
 
 
+def test_with_more_labels_the_insults_of_every_language_are_learned(spark, larger_dir):
+    labels = spark.read.parquet(f"{larger_dir}/labels.parquet")
+    languages = spark.read.parquet(f"{larger_dir}/documents.parquet").select("doc_id", "lang")
+    scored = toxicity_scores(spark, larger_dir).where("held_out").join(labels, "doc_id")
+    found = values(scored.join(languages, "doc_id"), "lang", "toxic", "predicted")
+    for language in ("de", "en", "es", "fr"):
+        assert np.mean([flag for own, toxic, flag in found if toxic and own == language]) >= 0.8
+    assert np.mean([flag for _, toxic, flag in found if not toxic]) <= 0.03
+
+
 @pytest.mark.parametrize(
     "rows, labels", [([], []), (odd_rows(), []), (odd_rows(), [(3, 1), (4, 1)])]
 )
