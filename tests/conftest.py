@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from coinstrata.catalog import QUERIES
 from coinstrata.operators.skew import GROUP_LIMIT_SETTING
 from coinstrata.runtime import LOW_OVERHEAD_SETTINGS
 from coinstrata.schemas import INPUT_SCHEMAS
 from coinstrata.sources.warehouse import Warehouse
 from tests.odd_market import write_odd_market
-from tests.tables import write_table
+from tests.tables import values, write_table
 
 
 @pytest.fixture(scope="session")
@@ -82,6 +83,21 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def report(spark, tmp_path_factory):
+    """Run a named query on the rows of one table and of any others given by name, and return some
+    or all of its columns."""
+
+    def run(name, rows, *columns, table="market_snapshots", **other_tables):
+        folder = tmp_path_factory.mktemp("tables")
+        for own_name, own_rows in {table: rows, **other_tables}.items():
+            write_table(folder, own_name, own_rows)
+        found = QUERIES[name](spark, str(folder))
+        return values(found, *(columns or found.columns))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse."""

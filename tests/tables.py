@@ -63,6 +63,22 @@ def snapshot(fetched_at, *records):
     return [{"fetched_at": fetched_at, **attributes} for attributes in records]
 
 
+def day(number):
+    """A date relative to the start of the test market."""
+    return at(number).date()
+
+
+def daily(**prices_by_asset):
+    """One snapshot a day. An asset is left out where its price is ``None``."""
+    return [
+        row
+        for asset, prices in prices_by_asset.items()
+        for number, price in enumerate(prices)
+        if price is not None
+        for row in snapshot(at(number), record(asset, price=price))
+    ]
+
+
 def response(request_id, fetched_at, body, page=1, status=200, currency="usd", per_page=2):
     """One recorded answer. A list is sent as JSON, and anything else as it is."""
     return {

@@ -1,38 +1,11 @@
 """History reports on cases worked out by hand, each with its ties, nulls and borders."""
 
 from datetime import datetime
+from statistics import stdev
 
-import pytest
 from pytest import approx
 
-from coinstrata.catalog import QUERIES
-from tests.tables import at, record, snapshot, values, write_table
-
-
-def day(number):
-    return at(number).date()
-
-
-def daily(**prices_by_asset):
-    """One snapshot a day. An asset is left out where its price is ``None``."""
-    return [
-        row
-        for asset, prices in prices_by_asset.items()
-        for number, price in enumerate(prices)
-        if price is not None
-        for row in snapshot(at(number), record(asset, price=price))
-    ]
-
-
-@pytest.fixture
-def report(spark, tmp_path):
-    """Run a named query on the rows of one table, and return some or all of its columns."""
-
-    def run(name, rows, *columns, table="market_snapshots"):
-        found = QUERIES[name](spark, write_table(tmp_path, table, rows))
-        return values(found, *(columns or found.columns))
-
-    return run
+from tests.tables import at, daily, day, record, snapshot
 
 
 def test_the_earliest_of_two_equal_falls_counts_from_the_latest_peak(report):
@@ -209,3 +182,88 @@ def test_each_range_sees_only_its_own_rows(report):
         ("all", 4, 2, 62.5, "small_cap", 50),
         ("last_7_days", 2, 1, 100, "mid_cap", 0),
     ]
+
+
+def test_all_values_of_a_deduplicated_quote_come_from_one_row(report):
+    records = [record("a", 1, None, 99), record("a", 2, 5, None), record("a", 3, 5, 7)]
+    rows = snapshot(at(), *records, record("A", 4, None, 1), record(None))
+    shown = ("id", "current_price", "market_cap", "market_cap_rank", "copies")
+    assert report("dedup_quotes", rows, *shown) == [("A", None, 1, 4, 1), ("a", 5, 7, 3, 3)]
+
+
+def test_a_bar_closes_with_its_last_priced_row_even_if_that_has_no_cap(report):
+    rows = snapshot(at(), record("a", price=1), record("a", price=6))
+    rows += snapshot(at(hours=1), record("a", price=9))
+    rows += snapshot(at(hours=2), record("a", None, 4, None))
+    rows += snapshot(at(hours=3), record("a", price=0), record(None))
+    assert report("daily_asset_bars", rows) == [("a", day(0), 3, 6, 9, 4, 4, None, None, 999)]
+
+
+def test_a_rolling_week_counts_calendar_days_and_needs_two_returns(report):
+    found = report("rolling_volatility", daily(a=[4, 8, 4, None, None, None, None, 6, 6]))
+    assert [row[1] for row in found] == [day(number) for number in (0, 1, 2, 7, 8)]
+    assert found[1][2:] == (6, 6, 1, 1, None, None)
+    assert found[3][2:] == approx((6, 5.5, 2, 2, stdev([1, -0.5]), stdev([1, -0.5])))
+    assert found[4][2:] == approx((16 / 3, 5.6, 2, 3, stdev([-0.5, 0]), stdev([1, -0.5, 0])))
+
+
+def test_smoothing_steps_from_quote_to_quote_however_far_apart(report):
+    rows = daily(a=[100, 0, None, 451], b=[1000, 649])
+    assert report("smoothed_trend_signals", rows) == [
+        ("a", at(0), 100, 100, 100, "flat"),
+        ("a", at(3), 451, approx(154), approx(126), "up"),
+        ("b", at(0), 1000, 1000, 1000, "flat"),
+        ("b", at(1), 649, approx(946), approx(974), "down"),
+    ]
+
+
+def test_an_asset_counts_once_in_each_of_its_cleaned_categories(report):
+    lists = {"a": [" Gaming", "gaming", "lending"], "b": ["GAMING", None], "c": ["", " "]}
+    tracked = [{"asset_id": asset, "categories": names} for asset, names in lists.items()]
+    rows = daily(a=[1, 2], b=[1, 1], c=[2, 1], d=[1, 1], e=[1, 3])
+    assert report("category_performance", rows, tracked_assets=tracked) == [
+        (day(1), "gaming", 2, 1, 0.5, 0.5),
+        (day(1), "lending", 1, 1, 1, 1),
+        (day(1), "uncategorized", 3, 1, 0.5, 0),
+    ]
+
+
+def test_a_transition_belongs_to_the_month_in_which_it_ends(report):
+    ranks = {0: 10, 1: 10, 2: 10, 4: 11, 9: None}
+    rows = [row for days, rank in ranks.items() for row in snapshot(at(days), record("a", rank))]
+    assert report("segment_transitions", rows * 2) == [
+        ("2025-01", "large_cap", "large_cap", 2, 1, approx(2 / 3)),
+        ("2025-01", "large_cap", "mid_cap", 1, 1, approx(1 / 3)),
+        ("2025-02", "mid_cap", "unranked", 1, 1, 1),
+    ]
+
+
+def test_a_snapshot_of_unranked_rows_has_an_empty_digest(report):
+    falling = record("a", 51, price_change_percentage_24h="-0.001")
+    rows = snapshot(at(0), falling, falling, record("b", 10)) + snapshot(at(1), record("a", 999))
+    digest = (
+        '[{"name":"large_cap","count":1,"sentiment":"neutral"},'
+        '{"name":"small_cap","count":2,"sentiment":"bearish"}]'
+    )
+    assert report("segment_digest", rows) == [(at(0), 2, 3, digest), (at(1), 0, 0, "[]")]
+
+
+def test_repeated_rows_take_places_in_the_top_lists_and_null_ids_come_last(report):
+    listed = [(None, 1, 10), ("a", 1, None), ("Z", 1, 10), ("Z", 1, 10), ("b", 50, 70)]
+    records = [record(asset, rank, cap=cap) for asset, rank, cap in listed]
+    rows = snapshot(at(), *records, record("c", 51, cap=200))
+    places = report("top_assets", rows, "list_position", "id")
+    assert places == list(enumerate(["Z", "Z", "a", None, "b"], 1))
+    shares = report("top_dominance", rows, "list_position", "id", "dominance")
+    assert shares == [(1, "Z", 3.33), (2, "Z", 3.33), (3, None, 3.33), (4, "b", 23.33)]
+
+
+def test_subtotals_count_an_asset_once_across_the_cells_that_they_sum(report):
+    on_borders = {"price_change_percentage_24h": "10", "total_volume": "500"}
+    ranged = record("a", high_24h="12", low_24h="9", **on_borders)
+    found = report("trend_liquidity_rollup", snapshot(at(), ranged, record("a"), record(None)))
+    cells = {row[1:4]: row[4:] for row in found}
+    assert len(cells) == 14
+    assert cells["large_cap", "moderate_gain", "medium_liquidity"] == (1, 1, approx(30))
+    assert cells["all", "strong_loss", "low_liquidity"] == (2, 1, None)
+    assert cells["all", "all", "all"] == (3, 1, approx(30))
