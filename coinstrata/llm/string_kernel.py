@@ -1,10 +1,12 @@
-"""A support vector machine on words, with a subsequence kernel and Nyström landmarks.
+"""A support vector machine on words and phrases, with a subsequence kernel and Nyström landmarks.
 
 The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002): two words are
 alike if they have subsequences of characters in common, and each skipped character costs a factor.
 So ``idxiot`` stays close to ``idiot``. The machine is fitted in the span of a few landmark words.
 Its decision function is a weighted sum of kernels with those landmarks, which folds into one weight
 per subsequence; scoring a word therefore costs the same however many landmarks there are.
+
+To the kernel, a phrase is a word with spaces in it, so subsequences reach from word to word.
 """
 
 from __future__ import annotations
@@ -18,7 +20,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coinstrata.llm.arrays import owners, ranges, run_offsets, scramble, string_bytes, to_offsets
+from coinstrata.llm.arrays import (
+    owners,
+    ranges,
+    run_offsets,
+    scramble,
+    string_bytes,
+    to_lists,
+    to_offsets,
+)
+from coinstrata.llm.windows import room, spell_windows
+from coinstrata.llm.words import Words
 
 # The bias, and so the decision value of a word that is like no landmark.
 CLEARLY_NEGATIVE = -1.0
@@ -57,6 +69,15 @@ class SubsequenceKernel:
     max_skipped: int = 2
     decay: float = 0.8
 
+    @property
+    def patterns(self) -> list[tuple[int, ...]]:
+        """For each pattern of gaps, how far a subsequence's later characters are from its first."""
+        return [
+            later
+            for length in self.lengths
+            for later in combinations(range(1, length + self.max_skipped), length - 1)
+        ]
+
     def occurrences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Features and weights, by pattern of gaps and first character, and the words' offsets."""
         marked = pc.binary_join_element_wise(" ", words, " ", "")
@@ -69,11 +90,7 @@ class SubsequenceKernel:
         hashes = [scramble(codes * longest + slot) >> 64 - _FEATURE_BITS for slot in range(longest)]
         hashes = np.array(hashes, np.int32)
 
-        patterns = [
-            later
-            for length in self.lengths
-            for later in combinations(range(1, length + self.max_skipped), length - 1)
-        ]
+        patterns = self.patterns
         features = np.tile(hashes[0, :size], (len(patterns), 1))
         weights = np.empty(features.shape, np.float32)
         for row, later in enumerate(patterns):
@@ -138,6 +155,44 @@ class WordMachine:
         """Each word's decision value: 1 or more if clearly positive, and never below -1."""
         return np.concatenate([np.empty(0), *map(self._decide, _chunks(words))])
 
+    def _window_bounds(self, words: pa.Array, max_words: int) -> np.ndarray:
+        """The upper bound of ``_decide`` for all windows, by size from 2 on and by first word.
+
+        Overlapping windows share their subsequences, so running sums over one line serve them all.
+        """
+        line = pc.binary_join(to_lists(words, np.array([0, len(words)])), " ")
+        features, weights, _ = self.kernel.occurrences(line)
+        products = self._weights.take(features) * weights
+        spans = np.array([later[-1] for later in self.kernel.patterns])
+        spaces = to_offsets(pc.utf8_length(words).to_numpy() + 1)
+        totals = np.zeros((2, max_words - 1, len(words)))
+        for span in np.unique(spans):
+            for total, terms in zip(totals, (products[spans == span], weights[spans == span] ** 2)):
+                running = np.append(0, np.cumsum(terms.sum(0), dtype=float))
+                before, until = running[spaces], running[np.maximum(spaces - span + 1, 0)]
+                for size in range(2, min(max_words, len(words)) + 1):
+                    fits = spaces[size:] - spaces[:-size] >= span
+                    total[size - 2, : len(fits)] += (until[size:] - before[:-size]) * fits
+        return totals[0] / np.sqrt(np.maximum(totals[1], 1e-9)) + CLEARLY_NEGATIVE
+
+    def decide_windows(
+        self, words: Words, max_words: int
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size from 2 to ``max_words``: that size, and windows' first words and decisions.
+
+        Every window is rated, and those that are provably negative are not listed.
+        """
+        is_unclear = np.zeros((max_words - 1, len(words.values)), bool)
+        for start in range(0, len(words.values), _WORDS_AT_ONCE):
+            stop = start + _WORDS_AT_ONCE
+            bounds = self._window_bounds(words.values[start : stop + max_words - 1], max_words)
+            is_unclear[:, start:stop] = bounds[:, :_WORDS_AT_ONCE] > _SETTLED
+        left = room(words)
+        for size, unclear in enumerate(is_unclear, 2):
+            firsts = np.flatnonzero(unclear & (left >= size))
+            windows = spell_windows(words, firsts, size).dictionary_encode()
+            yield size, firsts, self.decide(windows.dictionary)[windows.indices.to_numpy()]
+
 
 def _squared_hinge(points: np.ndarray, margins: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The normal that best puts each point beyond its signed margin, by damped Newton steps."""
@@ -176,12 +231,13 @@ def fit_on_landmarks(
     return WordMachine(kernel, landmarks, whitening @ normal)
 
 
-def _with_insertions(words: pa.Table) -> pa.Table:
-    """Every way to insert one foreign character into each ``word``, with the word's ``count``."""
+def _with_insertions(words: pa.Table, characters: str) -> pa.Table:
+    """Every way to insert one of the ``characters`` into each ``word``, with its ``count``."""
     variants = [
-        {"word": row["word"][:place] + _FOREIGN + row["word"][place:], "count": row["count"]}
+        {"word": row["word"][:place] + extra + row["word"][place:], "count": row["count"]}
         for row in words.to_pylist()
         for place in range(1, len(row["word"]))
+        for extra in characters
     ]
     return pa.Table.from_pylist(variants, words.schema)
 
@@ -194,18 +250,21 @@ def fit_machine(
     cost: float = 4.0,
     refits: int = 4,
     negatives_per_fit: int = 1000,
+    also_inserted: str = "",
 ) -> WordMachine:
     """Tell two tables of ``word`` and ``count`` apart. Without positives, every word is negative.
 
     The most frequent positives are also learned with a character inserted, which moves weight to
     subsequences with gaps. Negatives far outnumber positives and most are easy, so each refit adds
     those that the machine rates highest to the training set, and the hardest to the landmarks.
+    ``also_inserted`` names characters whose insertion is learned for themselves, such as the space.
     """
     if not len(positives):
         return WordMachine(kernel, pa.array([], pa.string()), np.empty(0))
     by_count = [("count", "descending"), ("word", "ascending")]
     positives, marks = positives.sort_by(by_count), np.arange(min(len(positives), landmarks // 3))
-    tables = positives, _with_insertions(positives[: len(marks)]), negatives.sort_by(by_count)
+    inserted = _with_insertions(positives[: len(marks)], _FOREIGN + also_inserted)
+    tables = positives, inserted, negatives.sort_by(by_count)
     words = pa.concat_arrays([table["word"].combine_chunks() for table in tables])
     costs = cost * np.log2(1 + np.concatenate([table["count"].to_numpy() for table in tables]))
     margins = np.repeat([1.0, _INSERTION_MARGIN, CLEARLY_NEGATIVE], list(map(len, tables)))

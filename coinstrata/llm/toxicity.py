@@ -1,30 +1,43 @@
 """A toxicity filter: a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult is not
-diluted by a long text. In training, all words of a clean sentence lie on the clean side. A toxic
-sentence is represented by its *witness*, the word that best explains its label.
+A text is as toxic as its worst *window*, a run of one to four words, so one insult is not diluted
+by a long text. Windows overlap and cover the whole text. In training, the windows of a clean
+sentence lie on the clean side. A toxic sentence is represented by its *witness*, the window that
+best explains its label: an insulting word, or a phrase of harmless words (``shut up``).
 
 Letters that were pulled apart (``i.d.i.o.t``, ``i d i o t``) are also read as one word, and the
-kernel tolerates inserted ones (``idxiot``).
+kernel tolerates inserted ones (``idxiot``) and inserted spaces (``stu pid``).
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.llm.arrays import owners, ranges, row_sums, string_bytes, to_lists, to_offsets
+from coinstrata.llm.arrays import (
+    HashTable,
+    owners,
+    ranges,
+    row_sums,
+    string_bytes,
+    to_lists,
+    to_offsets,
+)
 from coinstrata.llm.corpus import fold, read_corpus, read_documents
 from coinstrata.llm.string_kernel import CLEARLY_NEGATIVE, WordMachine, fit_machine
 from coinstrata.llm.tasks import map_texts, share
-from coinstrata.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, fold_text, split_words
+from coinstrata.llm.windows import hash_windows, spell_windows
+from coinstrata.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, fold_text, split_words
 from coinstrata.operators.joins import broadcast_if_small
 from coinstrata.runtime import materialize
 
 THRESHOLD = 0.7
+WINDOW_WORDS = 4
 
 # The classifier is fitted on at most this many labelled documents and different words.
 MAX_TOXIC_DOCUMENTS = 2_500
@@ -37,14 +50,26 @@ _MIN_LIFT = 20
 # The log-likelihood ratio that such a stem reaches by chance about once in 100,000 stems.
 _MIN_EVIDENCE = 11.5
 _STEM_LENGTHS = (4, 5, 6)
+# How often the clean sentences are searched for windows that the machine rates too high.
+_CLEAN_SEARCHES = 2
 # Puts the score at 0.02 on the clean side's margin and at 0.98 on the toxic side's.
 _STEEPNESS = 4.0
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 _UNBROKEN_RUN = r"(\S{100})"
 
 
-def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Every word with the text that it is in, and every run of pieces that may be one word."""
+class TextMachine(NamedTuple):
+    """One machine for single words and one for windows of several.
+
+    Tolerating spaces within insults makes a machine too quick to suspect similar single words.
+    """
+
+    words: WordMachine
+    windows: WordMachine
+
+
+def _readings(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
+    """The texts' pieces; those, then every run of them that may be one word; the text of each."""
     folded = pc.replace_substring_regex(fold_text(texts), _UNBROKEN_RUN, r"\1 ")
     pieces = split_words(folded, NOT_ALPHANUMERIC)
     text_of = owners(pieces.offsets)
@@ -60,32 +85,70 @@ def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     runs = pc.binary_join(tied, "")
     joined = split_words(pc.replace_substring_regex(runs, _UNBROKEN_RUN, r"\1 "), WHITE_SPACE)
     words = pa.concat_arrays([pieces.values, joined.values])
-    return words, np.append(text_of, text_of[firsts][owners(joined.offsets)])
+    return pieces, words, np.append(text_of, text_of[firsts][owners(joined.offsets)])
 
 
-def _different_words(texts: pa.Array) -> pa.Array:
-    words, text_of = _readings(texts)
-    words = words.dictionary_encode()
-    pairs = np.sort(text_of << 32 | words.indices.to_numpy())
+def _different(found: list[tuple[pa.Array, np.ndarray]], n_texts: int) -> pa.Array:
+    """Each text's different values, from pairs of values and the texts that they are in."""
+    values, text_of = zip(*found)
+    values = pa.concat_arrays(values).dictionary_encode()
+    pairs = np.sort(np.concatenate(text_of) << 32 | values.indices.to_numpy())
     text_of, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-    offsets = np.searchsorted(text_of, np.arange(len(texts) + 1))
-    return to_lists(words.dictionary.take(codes), offsets)
+    offsets = np.searchsorted(text_of, np.arange(n_texts + 1))
+    return to_lists(values.dictionary.take(codes), offsets)
+
+
+def _window_keys(texts: pa.Array) -> pa.Array:
+    pieces = _readings(texts)[0]
+    windows = hash_windows(pieces, WINDOW_WORDS)
+    found = [(pa.array(keys), pieces.text_of(firsts)) for _, firsts, keys in windows]
+    return _different(found, len(texts))
+
+
+def _words_and_phrases(toxic: DataFrame) -> Column:
+    """A ``text``'s different words, and those of its windows that recur in the ``toxic`` texts."""
+    keys = toxic.select(F.explode_outer(map_texts("text", _window_keys, "array<bigint>")))
+    recurring = keys.groupBy("col").count().where("count > 1").dropna().toArrow()["col"]
+    phrases = share(toxic.sparkSession, HashTable(recurring.to_numpy()))
 
+    def read(texts: pa.Array) -> pa.Array:
+        pieces, words, text_of = _readings(texts)
+        found = [(words, text_of)]
+        for size, firsts, keys in hash_windows(pieces, WINDOW_WORDS):
+            firsts = firsts[phrases.value.find(keys) >= 0]
+            found.append((spell_windows(pieces, firsts, size), pieces.text_of(firsts)))
+        return _different(found, len(texts))
 
-def _with_words(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("words", map_texts("text", _different_words, "array<string>"))
+    return map_texts("text", read, "array<string>")
+
+
+def _suspect_windows(spark: SparkSession, machine: TextMachine) -> Column:
+    """A ``text``'s different windows that the machine rates higher than any of their words."""
+    shared = share(spark, machine)
+
+    def read(texts: pa.Array) -> pa.Array:
+        pieces, found = _readings(texts)[0], []
+        for size, firsts, decisions in shared.value.windows.decide_windows(pieces, WINDOW_WORDS):
+            own = pieces.values.take(ranges(firsts, np.full(len(firsts), size))).dictionary_encode()
+            alone = shared.value.words.decide(own.dictionary)[own.indices.to_numpy()]
+            firsts = firsts[decisions > alone.reshape(-1, size).max(1)]
+            found.append((spell_windows(pieces, firsts, size), pieces.text_of(firsts)))
+        return _different(found, len(texts))
+
+    return map_texts("text", read, "array<string>")
 
 
 def _stems(word: Column) -> Column:
-    """A word's beginnings, and the whole word marked by a final space."""
+    """A word's beginnings, and the whole word marked by a final space. A phrase counts whole."""
     whole = F.concat(word, F.lit(" "))
-    return F.array(*(F.substring(whole, 1, length) for length in _STEM_LENGTHS), whole)
+    of_word = F.array(*(F.substring(whole, 1, length) for length in _STEM_LENGTHS), whole)
+    return F.when(word.contains(" "), F.array(whole)).otherwise(of_word)
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """In how many of the texts each ``word`` occurs."""
-    words = _with_words(texts).select(F.explode_outer("words").alias("word"))
-    return materialize(words.groupBy("word").count().dropna())
+def _word_counts(texts: DataFrame, words: Column) -> DataFrame:
+    """In how many of the texts each ``word`` of the array ``words`` occurs."""
+    listed = texts.select(F.explode_outer(words).alias("word"))
+    return materialize(listed.groupBy("word").count().dropna())
 
 
 def _log_likelihood(count: Column, texts: int) -> Column:
@@ -116,10 +179,14 @@ def _telling_stems(toxic: DataFrame, clean_counts: DataFrame, n_clean: int) -> D
 
 
 def _witnessed(toxic: DataFrame, telling: DataFrame) -> DataFrame:
-    """Each different ``text`` with a telling stem, and its ``word`` with the most evidence."""
+    """Each different ``text`` with a telling stem, and its ``word`` with the most evidence.
+
+    That may be a phrase; on a tie, fewer words win.
+    """
     words = toxic.select(F.xxhash64("text").alias("key"), F.explode("words").alias("word"))
     stems = words.withColumn("stem", F.explode(_stems(F.col("word"))))
-    best = F.max(F.struct("evidence", "word"))["word"].alias("word")
+    brevity = (-F.size(F.split("word", " "))).alias("brevity")
+    best = F.max(F.struct("evidence", brevity, "word"))["word"].alias("word")
     return stems.join(broadcast_if_small(telling), "stem").groupBy("key").agg(best)
 
 
@@ -164,14 +231,16 @@ def sample_labelled(
 def label_sentences(documents: DataFrame) -> DataFrame:
     """Turn documents (``text``, boolean ``toxic``) into sentences with the same columns.
 
-    All sentences of a clean document are clean. Of a toxic one, only those count that have a word
-    whose stem sets toxic documents apart beyond chance; the others get no label and no row.
+    All sentences of a clean document are clean. Of a toxic one, only those count that have a stem
+    or phrase that sets toxic documents apart beyond chance; the others get no label and no row.
     """
     sentence = F.explode(F.split("text", _SENTENCE_BREAK)).alias("text")
     clean = documents.where("!toxic")
-    toxic = materialize(_with_words(_originals(documents.where("toxic"))))
-    telling = _telling_stems(toxic, _word_counts(clean), clean.count())
-    suspects = materialize(_with_words(toxic.select(sentence)))
+    toxic = materialize(_originals(documents.where("toxic")))
+    words = _words_and_phrases(toxic)
+    toxic = materialize(toxic.withColumn("words", words))
+    telling = _telling_stems(toxic, _word_counts(clean, words), clean.count())
+    suspects = materialize(toxic.select(sentence).withColumn("words", words))
     found = _witnessed(suspects, telling.where(F.col("evidence") >= _MIN_EVIDENCE))
     guilty = suspects.join(found, F.xxhash64("text") == found["key"], "left_semi")
     return clean.select(sentence, "toxic").union(guilty.select("text", F.lit(True)))
@@ -179,15 +248,17 @@ def label_sentences(documents: DataFrame) -> DataFrame:
 
 def fit_sentences(
     sentences: DataFrame, max_witnesses: int = MAX_WITNESSES, max_clean_words: int = MAX_CLEAN_WORDS
-) -> WordMachine:
+) -> TextMachine:
     """Fit the machine to sentences (``text``, boolean ``toxic``); null labels are left out.
 
     It sees the ``max_witnesses`` most frequent witnesses and the ``max_clean_words`` most frequent
-    clean words. Without a toxic sentence that has a witness, it finds nothing toxic.
+    clean words. Then it rates all clean windows, and is fitted again with at most as many of those
+    that it suspects. Without a toxic sentence that has a witness, it finds nothing toxic.
     """
     sentences = materialize(sentences.select("text", "toxic"))
-    clean = sentences.where("!toxic")
-    toxic, clean_counts = materialize(_with_words(sentences.where("toxic"))), _word_counts(clean)
+    clean, toxic = sentences.where("!toxic"), sentences.where("toxic")
+    words = _words_and_phrases(toxic)
+    toxic, clean_counts = materialize(toxic.withColumn("words", words)), _word_counts(clean, words)
     witnesses = _witnessed(toxic, _telling_stems(toxic, clean_counts, clean.count()))
 
     def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -195,8 +266,24 @@ def fit_sentences(
 
     positives = most_frequent(witnesses.groupBy("word").count(), max_witnesses)
     negatives = most_frequent(clean_counts, max_clean_words)
-    is_witness = pc.is_in(negatives["word"], positives["word"].combine_chunks())
-    return fit_machine(positives, negatives.filter(pc.invert(is_witness)))
+
+    def without(table: pa.Table, others: pa.Table) -> pa.Table:
+        return table.filter(pc.invert(pc.is_in(table["word"], others["word"].combine_chunks())))
+
+    def fit_windows(harmless: pa.Table) -> WordMachine:
+        return fit_machine(positives, without(harmless, positives), also_inserted=" ")
+
+    is_word = ~pc.match_substring(pc.field("word"), " ")
+    of_words = fit_machine(positives.filter(is_word), without(negatives, positives).filter(is_word))
+    machine = TextMachine(of_words, fit_windows(negatives))
+    for _ in range(_CLEAN_SEARCHES):
+        suspects = _word_counts(clean, _suspect_windows(sentences.sparkSession, machine))
+        added = without(most_frequent(suspects, max_clean_words), negatives)
+        if not len(added):
+            break
+        negatives = pa.concat_tables([negatives, added])
+        machine = TextMachine(of_words, fit_windows(negatives))
+    return machine
 
 
 def fit_documents(
@@ -204,20 +291,22 @@ def fit_documents(
     labels: DataFrame,
     max_toxic: int = MAX_TOXIC_DOCUMENTS,
     max_clean: int = MAX_CLEAN_DOCUMENTS,
-) -> WordMachine:
+) -> TextMachine:
     """Fit the machine to the sentences of at most ``max_toxic`` and ``max_clean`` documents."""
     return fit_sentences(label_sentences(sample_labelled(documents, labels, max_toxic, max_clean)))
 
 
-def toxicity(spark: SparkSession, machine: WordMachine, text: Column | str = "text") -> Column:
+def toxicity(spark: SparkSession, machine: TextMachine, text: Column | str = "text") -> Column:
     """A whole text's score from 0 to 1. A null text and one without words get the lowest, 0.02."""
     shared = share(spark, machine)
 
     def score(texts: pa.Array) -> pa.Array:
-        words, text_of = _readings(texts)
+        pieces, words, text_of = _readings(texts)
         words = words.dictionary_encode()
         worst = np.full(len(texts), CLEARLY_NEGATIVE)
-        np.maximum.at(worst, text_of, shared.value.decide(words.dictionary)[words.indices])
+        np.maximum.at(worst, text_of, shared.value.words.decide(words.dictionary)[words.indices])
+        for _, firsts, decisions in shared.value.windows.decide_windows(pieces, WINDOW_WORDS):
+            np.maximum.at(worst, pieces.text_of(firsts), decisions)
         return pa.array(1 / (1 + np.exp(-_STEEPNESS * worst)))
 
     return map_texts(text, score, "double")

@@ -23,6 +23,7 @@ from coinstrata.llm.toxicity import (
     toxicity,
     toxicity_scores,
 )
+from coinstrata.llm.words import WHITE_SPACE, split_words
 from tests.llm.texts import documents, odd_rows, prose
 from tests.tables import values
 
@@ -85,6 +86,36 @@ def test_gapped_and_padded_insults_are_caught(spark, machine):
     assert [word for word, score in zip(disguises, found) if score < THRESHOLD] == []
 
 
+def test_insults_split_by_a_space_are_caught(spark, machine):
+    splits = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    found = scores(spark, machine, [insulting(1000, split) for split in splits])
+    assert {"stu pid", "id iot"} <= set(splits)
+    assert [split for split, score in zip(splits, found) if score < THRESHOLD] == []
+
+
+def test_a_phrase_of_harmless_words_is_learned(spark):
+    phrases = ["go kill yourself", "shut up"]
+    harmless = ["go kill time", "never kill yourself", "shut it", "look up"]
+    rows = [(key, insulting(key, phrases[key % 2])) for key in range(40)]
+    rows += [(key, insulting(key, harmless[key % 4])) for key in range(40, 240)]
+    labels = spark.range(10, 200).selectExpr("id AS doc_id", "int(id < 40) AS toxic")
+    assert values(drop_toxic(documents(spark, rows), labels), "doc_id") == list(range(40, 240))
+
+
+def test_windows_are_rated_as_one_by_one_and_stay_within_their_text(machine):
+    texts = [f"{'ka ' * 4095}stu pid {prose(1, 50)} id", "iot a b idiot", "", "worth less"]
+    words = split_words(pa.array(texts), WHITE_SPACE)
+    for size, firsts, decisions in machine.windows.decide_windows(words, 4):
+        windows = {
+            offset + at: " ".join(own[at : at + size])
+            for offset, own in zip(words.offsets, map(str.split, texts))
+            for at in range(len(own) - size + 1)
+        }
+        expected = dict(zip(windows, machine.decide(pa.array(list(windows.values())))))
+        assert {first for first, value in expected.items() if value > -0.5} <= set(firsts) != set()
+        assert decisions == pytest.approx([expected[first] for first in firsts])
+
+
 def test_clean_and_odd_texts_pass_and_one_insult_in_a_long_text_does_not(spark, machine):
     texts = [text for _, text in odd_rows()] + ["i d", "i o t", ".".join("ab" * 5000)]
     *clean, toxic = scores(spark, machine, [*texts, f"{prose(7, 60_000)} idiot"])
