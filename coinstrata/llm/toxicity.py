@@ -233,9 +233,10 @@ def label_sentences(documents: DataFrame) -> DataFrame:
 
     All sentences of a clean document are clean. Of a toxic one, only those count that have a stem
     or phrase that sets toxic documents apart beyond chance; the others get no label and no row.
+    Near copies count once on either side, so one much-copied text cannot outvote the rest.
     """
     sentence = F.explode(F.split("text", _SENTENCE_BREAK)).alias("text")
-    clean = documents.where("!toxic")
+    clean = materialize(_originals(documents.where("!toxic")))
     toxic = materialize(_originals(documents.where("toxic")))
     words = _words_and_phrases(toxic)
     toxic = materialize(toxic.withColumn("words", words))
@@ -243,7 +244,8 @@ def label_sentences(documents: DataFrame) -> DataFrame:
     suspects = materialize(toxic.select(sentence).withColumn("words", words))
     found = _witnessed(suspects, telling.where(F.col("evidence") >= _MIN_EVIDENCE))
     guilty = suspects.join(found, F.xxhash64("text") == found["key"], "left_semi")
-    return clean.select(sentence, "toxic").union(guilty.select("text", F.lit(True)))
+    innocent = clean.select(sentence, F.lit(False).alias("toxic"))
+    return innocent.union(guilty.select("text", F.lit(True)))
 
 
 def fit_sentences(

@@ -111,7 +111,7 @@ def test_windows_are_rated_as_one_by_one_and_stay_within_their_text(machine):
             for offset, own in zip(words.offsets, map(str.split, texts))
             for at in range(len(own) - size + 1)
         }
-        expected = dict(zip(windows, machine.decide(pa.array(list(windows.values())))))
+        expected = dict(zip(windows, machine.windows.decide(pa.array(list(windows.values())))))
         assert {first for first, value in expected.items() if value > -0.5} <= set(firsts) != set()
         assert decisions == pytest.approx([expected[first] for first in firsts])
 
@@ -134,6 +134,15 @@ def test_only_the_insulting_sentences_of_toxic_documents_are_labelled_toxic(spar
     assert len(toxic) >= 20 and all("idiot" in sentence for sentence in toxic)
 
 
+def test_clean_near_copies_do_not_veto_an_insult_that_they_quote(spark):
+    rows = [(insulting(seed, "idiot", 30), True) for seed in range(20)]
+    rows += [(prose(seed, 60), False) for seed in range(100, 300)]
+    rows += [(f"{insulting(500, 'idiot', 50)} {number}", False) for number in range(40)]
+    sentences = label_sentences(spark.createDataFrame(rows, "text string, toxic boolean"))
+    toxic = values(sentences.where("toxic"), "text")
+    assert len(toxic) == 20 and all("idiot" in sentence for sentence in toxic)
+
+
 def test_a_handful_of_labelled_documents_is_enough(spark):
     rows = [(key, insulting(key, "idiot") if key < 8 else prose(key, 25)) for key in range(40)]
     labels = spark.range(2, 32).selectExpr("id AS doc_id", "int(id < 8) AS toxic")
