@@ -3,6 +3,8 @@
 Word n-grams that are rare in the corpus serve as seeds, which join passages to items. Where two
 seeds of an item lie at about the distance that they have in it, Smith-Waterman alignment scores the
 passage against the item, word by word. The join happens in the tasks that read the texts.
+
+Items too short for that are looked up whole. In scripts without spaces, each character is a word.
 """
 
 from __future__ import annotations
@@ -11,9 +13,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,7 @@ SHARD_BYTES = 8 * 1024**2
 # A task unfolds about this many meetings of a passage's seed with an item at a time.
 _MEETINGS_AT_ONCE = 500_000
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)"
 _LEAKS = (
     "array<struct<item_id bigint, alignment_score bigint, similarity double,"
     " first_word bigint, last_word bigint>>"
@@ -60,13 +65,13 @@ class LeakRules:
     min_similarity: float = 0.4
     # ... or the score of this many words in a row.
     enough_words: int = 13
-    # Less than the score of this many words in a row is chance; shorter items match nothing.
+    # Less than the score of this many words in a row is chance; shorter items must match whole.
     min_words: int = 6
 
     def needed_score(self, item_words: int) -> float:
         """The least alignment score of a copy of an item of this length."""
         share = self.min_similarity * item_words
-        return _MATCH * max(self.min_words, min(share, self.enough_words))
+        return _MATCH * min(item_words, max(self.min_words, min(share, self.enough_words)))
 
 
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -94,7 +99,8 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 def _split(texts: pa.Array) -> Words:
-    return split_words(fold_text(texts), NOT_ALPHANUMERIC)
+    spaced = pc.replace_substring_regex(fold_text(texts), _UNSPACED, r" \1 ")
+    return split_words(spaced, NOT_ALPHANUMERIC)
 
 
 def _ngrams(codes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +130,17 @@ class _ItemIndex:
         _, firsts = np.unique(in_item * len(keys) + ngrams, return_index=True)
         postings = np.stack([ngrams, in_item, places - self.offsets[in_item]])
         self.postings = postings[:, firsts].astype(np.int32)
+        lengths = np.unique(np.diff(self.offsets)).tolist()
+        self.short = {n: self._whole_items(n) for n in lengths if 0 < n < rules.min_words}
+
+    def _whole_items(self, length: int) -> tuple[HashTable, np.ndarray, np.ndarray]:
+        """The hashes of the items of this length, and each hash's items with their offsets."""
+        items = np.flatnonzero(np.diff(self.offsets) == length)
+        lengths = np.full(len(items), length)
+        codes = self.codes[ranges(self.offsets[items], lengths)]
+        _, keys = _ngrams(codes, to_offsets(lengths), length)
+        different, counts = np.unique(keys, return_counts=True)
+        return HashTable(different), items[np.argsort(keys)], to_offsets(counts)
 
     def keep_rare(self, frequencies: np.ndarray) -> None:
         """Keep only the seeds, given the share of the corpus that each word of the items has.
@@ -175,12 +192,25 @@ class _ItemIndex:
             ends = np.minimum(origins[lasts] + 2 * lengths, words.offsets[texts + 1])
             yield from zip(texts.tolist(), items.tolist(), begins.tolist(), ends.tolist())
 
+    def _whole_copies(self, words: Words, codes: np.ndarray) -> Iterator[tuple]:
+        """Text, item and range of words for each text's first verbatim copy of each short item."""
+        for length, (table, items, offsets) in self.short.items():
+            places, keys = _ngrams(codes, words.offsets, length)
+            found = table.find(keys)
+            places, found = places[found >= 0], found[found >= 0]
+            texts = words.text_of(places)
+            _, firsts = np.unique(texts * len(offsets) + found, return_index=True)
+            for text, entry, place in np.stack([texts, found, places], 1)[firsts].tolist():
+                for item in items[offsets[entry] : offsets[entry + 1]].tolist():
+                    yield text, item, place, place + length
+
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the best copy of every item that it has a copy of."""
         words = _split(texts)
         codes = words.codes(self.vocabulary)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, begin, end in self._candidates(words, codes):
+        candidates = chain(self._whole_copies(words, codes), self._candidates(words, codes))
+        for text, item, begin, end in candidates:
             wanted = self.codes[self.offsets[item] : self.offsets[item + 1]]
             passage, needed = codes[begin:end], self.rules.needed_score(len(wanted))
             if _MATCH * np.isin(wanted, passage).sum() < needed:
@@ -247,8 +277,10 @@ def find_leaks(
 
     Beside the two ids stand the best copy's ``alignment_score``, its ``similarity`` (1 if verbatim)
     and its ``first_word`` and ``last_word``, counted from 0; the earliest copy wins a tie. Words
-    are runs of letters and digits, whatever their case. Null texts match nothing, a repeated item
-    counts once, a repeated document each time, and other columns are ignored.
+    are runs of letters and digits, whatever their case, or single characters of a script without
+    spaces. An item of fewer than ``min_words`` words is found wherever it stands whole, however
+    common it is. Null texts match nothing, a repeated item counts once, a repeated document each
+    time, and other columns are ignored.
     """
     searches = _searches(documents, items, rules, shard_bytes)
     found = (documents.select("doc_id", F.inline(leaks)) for leaks in searches)

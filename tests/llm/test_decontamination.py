@@ -100,13 +100,39 @@ def test_odd_documents_and_items(spark):
     shown = ("doc_id", "item_id", "similarity", "first_word", "last_word")
     found = values(find_leaks(given, tests), *shown)
     assert found == [
+        (4, 4, 1, 0, 1),
+        (5, 4, 1, 0, 1),
         (100, None, 1, 50_000, 50_010),
         (100, 1, 1, 50_000, 50_010),
         (101, None, 1, 0, 10),
         (101, 1, 1, 0, 10),
     ]
     kept = drop_leaks(given, tests)
-    assert (kept.columns, kept.count()) == (given.columns, given.count() - 2)
+    assert (kept.columns, kept.count()) == (given.columns, given.count() - 4)
+
+
+def test_short_items_are_found_only_whole(spark):
+    tests = items(spark, enumerate(["Quaxel?", "Who founded old Zorbu town?", "quaxel", "?"]))
+    texts = [
+        "so who founded old zorbu town, who founded old zorbu town",
+        "who founded the old zorbu town",
+        "a quaxel, no quaxels",
+        "who founded old",
+        "zorbu town",
+    ]
+    given = documents(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")
+    shown = ("doc_id", "item_id", "similarity", "first_word", "last_word")
+    found = values(find_leaks(given, tests), *shown)
+    assert found == [(0, 1, 1, 1, 5), (2, 0, 1, 1, 1), (2, 2, 1, 1, 1)]
+    assert values(drop_leaks(given, tests), "doc_id") == [1, 3, 4]
+
+
+def test_copies_are_found_in_scripts_without_spaces(spark):
+    tests = ["哪一条河流穿过这座古老的城市", "この古い町を流れる川はどれですか"]
+    texts = [f"请问{tests[0]}呢", "哪一条大河穿过那座古老的城市", f"さて{tests[1]}と", "这座城市很大"]
+    found = find_leaks(documents(spark, enumerate(texts)), items(spark, enumerate(tests)))
+    assert values(found, "doc_id", "item_id") == [(0, 0), (1, 0), (2, 1)]
+    assert values(found.where("similarity = 1"), "doc_id") == [0, 2]
 
 
 @pytest.mark.parametrize("shard_bytes", [10**6, 150])
