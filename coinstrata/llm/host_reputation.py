@@ -169,8 +169,9 @@ def judge_urls(
 def label_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``bad``: whether the page's document is toxic or of low quality.
 
-    Pages and documents share no id, but a page's title is the opening of its document. A page stays
-    unlabelled if no labelled document opens that way, or if those that do disagree.
+    Pages and documents share no id, but a page's title is the opening of its document. A page takes
+    the majority label of the documents that open that way. It stays unlabelled if none of them has
+    a label, or if exactly as many are bad as good.
     """
 
     def key(opening: Column) -> Column:
@@ -180,12 +181,13 @@ def label_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> Da
     is_bad = ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
     openings = documents.select("doc_id", key(F.substring("text", 1, _TITLE_LENGTH)))
     outcomes = openings.join(labels.select("doc_id", is_bad), "doc_id").groupBy("opening")
-    agreed = outcomes.agg(F.when(F.min("bad") == F.max("bad"), F.min("bad")).alias("bad"))
+    lead = 2 * F.count_if("bad") - F.count("bad")
+    majority = outcomes.agg(F.when(lead != 0, lead > 0).alias("bad"))
     title = key(F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1))
     # Pages without a title get keys of their own, so that they do not meet in one task.
     opening = F.coalesce(title, F.xxhash64("page_id")).alias("opening")
     titled = materialize(pages.select("page_id", "url", opening))
-    return join_salted(titled, agreed, ["opening"], "left").select("page_id", "url", "bad")
+    return join_salted(titled, majority, ["opening"], "left").select("page_id", "url", "bad")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

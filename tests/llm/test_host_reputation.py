@@ -145,5 +145,18 @@ def test_pages_take_the_label_of_the_document_that_they_show(spark):
     assert [bad for _, bad in values(found, "page_id", "bad")] == [False, True, *[None] * 4]
 
 
+def test_one_dissenting_label_does_not_unlabel_a_group_of_copies(spark):
+    texts = ["Mostly good"] * 13 + ["Mostly bad"] * 13
+    toxic = [1, *[0] * 12, 0, 1, 1, *[None] * 10]
+    labels = [(doc_id, 1, flag) for doc_id, flag in enumerate(toxic)]
+    rows = [(0, "", "<title>Mostly good</title>"), (1, "", "<title>Mostly bad</title>")]
+    found = label_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string"),
+        documents(spark, enumerate(texts)),
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),
+    )
+    assert values(found, "page_id", "bad") == [(0, False), (1, True)]
+
+
 def test_no_pages(spark):
     assert judge_urls(pages(spark, {}), rules=[]).isEmpty()
