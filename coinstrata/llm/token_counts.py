@@ -2,7 +2,7 @@
 
 A text's count is the sum of the encoded lengths of its pre-tokens. A broadcast hash table knows the
 lengths of the frequent ones. Any other is looked up in its worker's cache, and encoded if it is not
-there. No pre-token is ever shuffled.
+there. To find the frequent ones, only a bounded summary from each task is shuffled.
 """
 
 from __future__ import annotations
@@ -25,11 +25,9 @@ from coinstrata.llm.tasks import map_texts, share, summarize_texts
 TOKEN_LIMIT = 2048
 TABLE_ENTRIES = 200_000
 CACHE_ENTRIES = 400_000
-SAMPLE_DOCUMENTS = 10_000
 
 # Longer pre-tokens are encoded every time, which bounds both tiers in bytes.
 _MAX_KEY_BYTES = 48
-_SAMPLE_TASKS = 8
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -86,7 +84,7 @@ def _most_frequent(counts: Iterable[pa.Table], entries: int) -> pa.Table:
 
 
 def _frequent_pretokens(
-    documents: DataFrame, splitter: PreTokenizer | PieceModel, entries: int, sample_documents: int
+    documents: DataFrame, splitter: PreTokenizer | PieceModel, entries: int
 ) -> pa.Array:
     def count(texts: pa.Array) -> pa.Table:
         words, occurrences, _ = splitter.split(texts)
@@ -96,10 +94,10 @@ def _frequent_pretokens(
     def summarize(texts: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         yield from _most_frequent(map(count, texts), entries).to_batches()
 
-    share_of_rows = min(1.0, sample_documents / max(1, documents.count()))
-    sample = documents.select("text").sample(share_of_rows, seed=0).repartition(_SAMPLE_TASKS)
-    summaries = summarize_texts(sample, summarize, "word string, count bigint").toArrow()
-    return _most_frequent([summaries], entries)["word"].combine_chunks()
+    summaries = summarize_texts(documents, summarize, "word string, count bigint")
+    totals = summaries.groupBy("word").agg(F.sum("count").alias("count"))
+    frequent = totals.orderBy(F.desc("count"), "word").limit(entries)
+    return frequent.toArrow()["word"].combine_chunks()
 
 
 def count_tokens(
@@ -108,21 +106,24 @@ def count_tokens(
     token_limit: int = TOKEN_LIMIT,
     table_entries: int = TABLE_ENTRIES,
     cache_entries: int = CACHE_ENTRIES,
-    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_documents: int | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
 
     The tokenizer is a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``.
-    The table is filled from about ``sample_documents`` documents. That sample and the sizes of the
-    two tiers decide only which tier answers, never a count. A null text counts as empty, repeated
-    rows each get a row, and other columns are ignored.
+    The table is filled from all documents, unless ``sample_documents`` asks for about that many.
+    That and the sizes of the two tiers decide only which tier answers, never a count. A null text
+    counts as empty, repeated rows each get a row, and other columns are ignored.
     """
     if tokenizer_path and tokenizer_path.endswith(".model"):
         splitter = model = PieceModel(tokenizer_path)
     else:
         tokenizer = read_tokenizer(tokenizer_path)
         splitter, model = PreTokenizer(tokenizer), BytePairModel(tokenizer)
-    frequent = _frequent_pretokens(documents, splitter, table_entries, sample_documents)
+    texts = documents.select("text")
+    if sample_documents is not None:
+        texts = texts.sample(min(1.0, sample_documents / max(1, texts.count())), seed=0)
+    frequent = _frequent_pretokens(texts, splitter, table_entries)
     lookup = LengthLookup(model, frequent, cache_entries)
     shared = share(documents.sparkSession, (splitter, lookup))
 

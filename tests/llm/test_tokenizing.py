@@ -4,7 +4,7 @@ import hashlib
 import json
 import os
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from coinstrata.llm import token_counts
 from coinstrata.llm.bpe import BytePairModel
 from coinstrata.llm.encoding import Codec, bpe_round_trip, encode_documents, round_trip_documents
 from coinstrata.llm.pretokens import DEFAULT_TOKENIZER, PreTokenizer, byte_alphabet, read_tokenizer
@@ -143,6 +144,20 @@ def test_counts_do_not_depend_on_the_tiers(spark, tiers):
     ]
 
 
+def test_the_table_is_filled_from_all_documents(spark, monkeypatch):
+    tables = []
+
+    def lookup(model, frequent, cache_entries):
+        tables.append(frequent.to_pylist())
+        return LengthLookup(model, frequent, cache_entries)
+
+    monkeypatch.setattr(token_counts, "LengthLookup", lookup)
+    monkeypatch.setattr(token_counts, "share", lambda *_: None)
+    words = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    count_tokens(documents(spark, enumerate([*words, *["often"] * 3])))
+    assert tables == [["often", *words]]
+
+
 def test_counts_for_a_sentencepiece_model(spark, sample_dir):
     chance, path = random.Random(0), path_of("piece_bpe_32k.model")
     texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
