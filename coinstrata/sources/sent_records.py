@@ -23,6 +23,13 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 # The task code below travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds about this much content and as much of its records, and the rest of the last file.
+BATCH_BYTES = 4 * 1024**2
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# As Python objects, rows take many times the memory that they take in Arrow.
+_ROWS_AS_OBJECTS = 1000
+
 _SPACE = " \t\r\n"
 _SEPARATOR = re.compile(r"[ \t\r\n]*+(?:,[ \t\r\n]*+(?=\{)|\Z)")
 _LINE_BREAK = re.compile(r"[\r\n][ \t\r\n]*")
@@ -83,7 +90,7 @@ def _split_json(data: bytes) -> list[str]:
 
 def _split_parquet(data: bytes) -> list[str]:
     table = pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False)
-    return list(map(_spell, table.to_pylist()))
+    return [_spell(row) for rows in table.to_batches(_ROWS_AS_OBJECTS) for row in rows.to_pylist()]
 
 
 def _split(data: bytes, storage_format: str) -> list[str] | None:
@@ -93,18 +100,38 @@ def _split(data: bytes, storage_format: str) -> list[str] | None:
         return None
 
 
+def _split_batch(batch: pa.RecordBatch, content: str) -> Iterator[pa.RecordBatch]:
+    """Split one file at a time, and pass the records on as soon as they fill a batch.
+
+    It is their size that counts, since a small Parquet file may unpack into a great many.
+    """
+    found, size = [], 0
+    for end, (data, storage_format) in enumerate(zip(batch[content], batch["_format"]), 1):
+        records = pa.array([_split(data.as_py(), storage_format.as_py())], pa.list_(pa.string()))
+        found.append(records)
+        size += records.nbytes
+        if size >= BATCH_BYTES or end == len(batch):
+            done = batch[end - len(found) : end].append_column("records", pa.concat_arrays(found))
+            found, size = [], 0
+            yield done.drop_columns([content, "_format"])
+
+
 def split_records(rows: DataFrame, content: str, storage_format: Column) -> DataFrame:
     """Replace the column ``content`` by ``records``, an array that is null if it is not readable.
 
     JSON is UTF-8, and one array of objects or one object per line. Of a repeated key, the last
     value takes the place of the first. Everything else stays as it was sent, numbers included.
+
+    Unless the session sets a size for Arrow batches, it gets ``BATCH_BYTES``. Spark's own is many
+    times as large, and every Python worker would hold that much content at once.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = map(_split, batch[content].to_pylist(), batch["_format"].to_pylist())
-            records = pa.array(found, pa.list_(pa.string()))
-            yield batch.append_column("records", records).drop_columns([content, "_format"])
+            yield from _split_batch(batch, content)
 
     added = StructField("records", ArrayType(StringType()))
     schema = StructType([*rows.drop(content).schema, added])

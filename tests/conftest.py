@@ -48,6 +48,25 @@ def spread_out(spark):
     return session
 
 
+@pytest.fixture
+def small_workers(spark, monkeypatch):
+    """A new session whose Python tasks fail if they get or return over 8 MiB in one batch."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 8 * 1024**2:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    def map_checked(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: checked(function(checked(batches))), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_checked)
+    return spark.newSession()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The input tables at scale 0.01."""

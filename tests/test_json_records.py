@@ -54,6 +54,27 @@ def test_every_landed_record_comes_back_as_sent(spark, any_dir):
         assert list(exactly(text).items()) == list(sent[request_id][item_index - 1].items())
 
 
+def test_a_large_fetch_passes_through_python_in_small_batches(small_workers, tmp_path):
+    sent = {
+        page: [{"id": f"{page}/{place}", "name": "x" * 100_000} for place in range(1 + page % 5)]
+        for page in range(1, 61)
+    }
+    responses = [response(page, at(), records, page=page) for page, records in sent.items()]
+    found = raw_json_as_sent(small_workers, write_table(tmp_path, "api_pages", responses))
+    assert values(found, "request_id", "item_index", "record_json") == [
+        (page, item_index, json.dumps(attributes))
+        for page, records in sent.items()
+        for item_index, attributes in enumerate(records, 1)
+    ]
+
+
+def test_a_session_keeps_its_own_batch_size(spark, data_dir):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "1024")
+    assert raw_json_as_sent(session, data_dir).count() == 3
+    assert session.conf.get(setting) == "1024"
+
+
 def test_the_last_value_of_a_key_reaches_the_mart(spark, data_dir):
     listed = source_market_pages(spark, data_dir).where("item_index = 1")
     assert values(listed, "id", "current_price", "roi_times") == [("a", 2, 3)]
