@@ -18,7 +18,14 @@ from coinstrata.sources import filesystem
 from coinstrata.sources.dated import DatedDataset
 from coinstrata.sources.listing import next_request_id, recorded_responses
 from coinstrata.sources.pages import FETCH_KEY, HTTP_OK
-from coinstrata.sources.raw_files import format_of, list_files, read_contents, typed_records
+from coinstrata.sources.raw_files import (
+    format_of,
+    list_files,
+    one_row_per_file,
+    one_row_per_record,
+    read_contents,
+    typed_records,
+)
 from coinstrata.sources.tables import append_fetches, read_table, table_path
 from coinstrata.sources.warehouse import Table, Warehouse
 
@@ -38,14 +45,15 @@ def _fetch_time(path: Column) -> Column:
     return F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
-def _history_rows(files: DataFrame, load: str) -> DataFrame:
-    described = files.select(
+def _history_rows(records: DataFrame, load: str) -> DataFrame:
+    described = records.select(
         *_FETCH,
         "file_path",
         format_of(F.col("file_path")).alias("storage_format"),
         F.col("fetched_at").cast("date").alias("snapshot_date"),
         F.lit(load).alias("load"),
-        "records",
+        "item_index",
+        "record",
     )
     return typed_records(described)
 
@@ -60,7 +68,7 @@ class ImportedHistory:
     def __init__(self, warehouse: Warehouse, file_prefix: str = FILE_PREFIX):
         self._warehouse, self._file_prefix = warehouse, file_prefix
         spark, path = warehouse.spark, warehouse.path("imported_history")
-        schema = _history_rows(no_rows(spark, f"{_FILE}, records array<string>"), "").schema
+        schema = _history_rows(no_rows(spark, f"{_FILE}, item_index int, record string"), "").schema
         self._stored = DatedDataset(spark, path, schema, "snapshot_date", ("load",))
 
     def report(self) -> DataFrame:
@@ -90,14 +98,15 @@ class ImportedHistory:
         offered = offered.join(broadcast_if_small(imported), _FETCH, "left")
         is_open = F.col("fetched_at").isNotNull() & F.col("taken").isNull()
 
-        opened = as_table(read_contents(offered.where(is_open)))
+        contents = as_table(one_row_per_record(read_contents(offered.where(is_open))))
+        opened = one_row_per_file(contents)
         judged = self._judge(opened).withColumn("load", F.lit(load))
         chosen, found = measured_lookup(
             judged.where(F.col("outcome") == IMPORTED).select(path, "records"),
             files=F.count("*"),
             records=F.sum("records"),
         )
-        self._stored.write(_history_rows(opened.join(chosen, "file_path", "left_semi"), load))
+        self._stored.write(_history_rows(contents.join(chosen, "file_path", "left_semi"), load))
 
         reason = F.nvl2("taken", F.lit("fetch_already_imported"), F.lit("not_a_raw_file"))
         closed = offered.where(~is_open).join(before, "file_path", "left_anti")
@@ -110,16 +119,15 @@ class ImportedHistory:
     @staticmethod
     def _judge(opened: DataFrame) -> DataFrame:
         path, records = F.col("file_path"), F.col("records")
-        counted = opened.withColumn("records", F.array_size(records))
         preferred = [F.desc(format_of(path) == "parquet"), F.desc("modified_at"), F.desc(path)]
-        best = first_rows(counted.where(records > 0), _FETCH, preferred, 1)
+        best = first_rows(opened.where(records > 0), _FETCH, preferred, 1)
         outcome = (
             F.when(F.col("list_position") == 1, IMPORTED)
             .when(records.isNull(), "unreadable")
             .when(records == 0, "no_records")
             .otherwise("other_copy_preferred")
         )
-        judged = counted.join(best.select(path, "list_position"), "file_path", "left")
+        judged = opened.join(best.select(path, "list_position"), "file_path", "left")
         return judged.select(*_FETCH, path, outcome.alias("outcome"), records)
 
 

@@ -11,6 +11,8 @@ from coinstrata.sources.raw_files import (
     RAW_FORMATS,
     TYPED_ATTRIBUTES,
     format_of,
+    one_row_per_file,
+    one_row_per_record,
     read_contents,
     typed_records,
 )
@@ -40,7 +42,7 @@ def reconcile_copies(files: DataFrame) -> DataFrame:
     ).dropna(subset="side")
     paired = broadcast_if_small(named.groupBy("file_stem").count().where("count = 2"))
     opened = read_contents(named.join(paired, "file_stem", "left_semi"))
-    opened = as_table(opened.select("file_stem", "side", "records"))
+    opened = as_table(one_row_per_record(opened.select("file_stem", "side", "records")))
 
     is_side = {side: F.col("side") == side for side in RAW_FORMATS}
     left, right = (typed_records(opened.where(is_side[side])).alias(side) for side in is_side)
@@ -57,7 +59,7 @@ def reconcile_copies(files: DataFrame) -> DataFrame:
         .toDF("file_stem", "differing_records", "differing_columns")
     )
 
-    size = F.nullif(F.array_size("records"), F.lit(0)).cast("bigint")
+    size = F.nullif(F.col("records"), F.lit(0)).cast("bigint")
     counts = (F.max(F.when(is_side[side], size)).alias(f"{side}_records") for side in is_side)
     outcome = (
         F.when(F.col("differing_records").isNull(), "unreadable")
@@ -65,8 +67,8 @@ def reconcile_copies(files: DataFrame) -> DataFrame:
         .when(F.col("differing_records") > 0, "values_differ")
         .otherwise("equal")
     )
-    pairs = opened.groupBy("file_stem").agg(*counts).join(differences, "file_stem", "left")
-    return pairs.withColumn("outcome", outcome)
+    pairs = one_row_per_file(opened).groupBy("file_stem").agg(*counts)
+    return pairs.join(differences, "file_stem", "left").withColumn("outcome", outcome)
 
 
 def raw_copy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

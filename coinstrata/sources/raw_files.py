@@ -67,10 +67,30 @@ def read_contents(files: DataFrame) -> DataFrame:
     return split_records(files, "content", format_of(F.col("file_path")))
 
 
-def typed_records(files: DataFrame) -> DataFrame:
-    """One row for each of the files' ``records``: its ``item_index``, its ``TYPED_ATTRIBUTES``,
+def one_row_per_record(files: DataFrame) -> DataFrame:
+    """Give each ``record`` a row with its ``item_index``, and replace ``records`` by their number.
+
+    A file that is malformed or empty keeps one row, without a record. This is the form to store:
+    Spark reads thousands of Parquet rows at once, and as many whole files do not fit in memory.
+    """
+    kept, items = files.drop("records").columns, F.col("records").alias("items")
+    return (
+        files.select(*kept, F.array_size("records").alias("records"), items)
+        .select(*kept, "records", F.posexplode_outer("items").alias("at", "record"))
+        .select(*kept, "records", (F.col("at") + 1).alias("item_index"), "record")
+    )
+
+
+def one_row_per_file(records: DataFrame) -> DataFrame:
+    """The files behind the rows of ``one_row_per_record``, each with its number of ``records``."""
+    item_index = F.col("item_index")
+    return records.where(item_index.isNull() | (item_index == 1)).drop("item_index", "record")
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """For each record of ``one_row_per_record``: its ``item_index``, its ``TYPED_ATTRIBUTES``,
     null where they are absent or no number, and the ``record`` itself."""
-    record, kept = F.col("record"), files.drop("records").columns
+    record, kept = F.col("record"), records.drop("records", "item_index", "record").columns
     texts = parse_json_as(record, ddl(dict.fromkeys(TYPED_ATTRIBUTES, "string")))
     found = {name: F.col("texts")[name] for name in TYPED_ATTRIBUTES}
     found["roi_times"] = F.col("times")
@@ -79,9 +99,9 @@ def typed_records(files: DataFrame) -> DataFrame:
         for name, text in found.items()
     )
     return (
-        files.select(*kept, F.posexplode("records").alias("at", "record"))
+        records.where(F.col("item_index").isNotNull())
         .withColumns({"texts": texts, "times": F.get_json_object(record, "$.roi.times")})
-        .select(*kept, (F.col("at") + 1).alias("item_index"), *typed, record)
+        .select(*kept, "item_index", *typed, record)
     )
 
 

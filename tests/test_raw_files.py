@@ -17,11 +17,12 @@ import pytest
 from coinstrata.plans.file_archive import DamagedArchive, FileArchive, raw_file_archive, write_files
 from coinstrata.plans.raw_import import ImportedHistory, raw_file_import
 from coinstrata.quality.copies import raw_copy_reconciliation, reconcile_copies
+from coinstrata.runtime import as_table
 from coinstrata.sources.raw_files import TYPED_ATTRIBUTES, list_files
 from coinstrata.sources.warehouse import Warehouse
 from tests.comparing import physical_plan
 from tests.faults import Stopped, files_below, stop_at
-from tests.tables import frame, raw_file, table_rows, values
+from tests.tables import frame, raw_file, table_rows, values, write_table
 
 NUMBER = re.compile(r"[ \t\r\n]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*")
 
@@ -131,6 +132,39 @@ def test_copies_are_compared_by_value_and_position(spark):
     ]
 
 
+def test_small_files_with_large_records_leave_python_in_small_batches(small_workers, tmp_path):
+    files = []
+    for stem in "abcdefgh":
+        records = [{"id": stem, "name": "x" * 100_000}] * 20
+        files += [raw_file(f"{stem}.json", records[:1]), raw_file(f"{stem}.parquet", records)]
+    found = raw_copy_reconciliation(small_workers, write_table(tmp_path, "raw_files", files))
+    assert values(found, *found.columns) == [
+        (stem, 1, 20, 0, "", "count_differs") for stem in "abcdefgh"
+    ]
+
+
+@pytest.mark.parametrize(
+    "query, column, expected",
+    [
+        (raw_copy_reconciliation, "differing_records", [1]),
+        (raw_file_import, "item_index", list(range(1, 2501))),
+    ],
+)
+def test_no_stored_row_grows_with_its_file(spark, tmp_path, monkeypatch, query, column, expected):
+    stored = []
+
+    def watched(rows):
+        stored.append(as_table(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(f"{query.__module__}.as_table", watched)
+    records = [{"id": str(number)} for number in range(2500)]
+    changed = [*records[:-1], {}]
+    files = [raw_file(named(1, "json"), changed), raw_file(named(1, "parquet"), records)]
+    assert values(query(spark, write_table(tmp_path, "raw_files", files)), column) == expected
+    assert max(len(str(row)) for table in stored for row in table.collect()) < 1000
+
+
 def test_the_sample_copies_differ_where_plain_python_finds_it(spark, sample_dir):
     def differ(left, right):
         both = isinstance(left, float) and isinstance(right, float)
