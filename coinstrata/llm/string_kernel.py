Rate a recurring word once in the windows of toxicity_scores

Symptom: toxicity_scores took 888 CPU seconds per GB on 0.51 GB of documents, most of them in the Python workers.
Evidence: The scoring stage alone took 348 task seconds. A profile put most of that in the window search, which hashed and looked up every subsequence of every occurrence of a word, and rated exactly even windows that could not raise their text's score.
Fix: A window's bound is now put together from one sum per different word, the subsequences that cross its spaces and a table of lengths. Only windows whose bound can beat their text's worst word are rated exactly. The model and the windows covered stay as they were.
Effect: at 0.6 GB of input CPU 985 -> 602 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 165 -> 165 MB; at 6 GB of input CPU 5992 -> 2817 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 128 -> 57 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 462 -> 355 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -37,10 +38,13 @@ CLEARLY_NEGATIVE = -1.0
 
 # Up to this decision value, a cheap upper bound stands in for the exact one.
 _SETTLED = -0.5
+# Far more than rounding can put such a bound below the exact value.
+_ROUNDING = 1e-3
 # The margin that a positive word must keep when a character is inserted into it.
 _INSERTION_MARGIN = 0.5
 _FEATURE_BITS = 22
 _WORDS_AT_ONCE = 4096
+_SPACES_AT_ONCE = 16384
 _NEWTON_STEPS = 25
 # Stands for any inserted character. No landmark has it, so it can never count for or against.
 _FOREIGN = "\0"
@@ -54,10 +58,23 @@ class _Vectors(NamedTuple):
     values: np.ndarray
 
 
-def _chunks(words: pa.Array, size: int = _WORDS_AT_ONCE) -> Iterator[pa.Array]:
+def _chunks[A: (pa.Array, np.ndarray)](words: A, size: int = _WORDS_AT_ONCE) -> Iterator[A]:
     return (words[start : start + size] for start in range(0, len(words), size))
 
 
+def _code_points(words: pa.Array, padding: int = 0) -> np.ndarray:
+    """The characters of the words, each word between two spaces, and then ``padding`` spaces."""
+    marked = pc.binary_join_element_wise(" ", words, " ", "")
+    text = string_bytes(marked)[0].tobytes().decode() + " " * padding
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _features(hashes: np.ndarray, later: tuple[int, ...], starts: int) -> np.ndarray:
+    """The features of a pattern of gaps that begin at each of the first ``starts`` characters."""
+    parts = (hashes[slot, place : place + starts] for slot, place in enumerate((0, *later)))
+    return reduce(np.bitwise_xor, parts)
+
+
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Counts common subsequences of these ``lengths`` that skip at most ``max_skipped`` characters.
@@ -78,26 +95,43 @@ class SubsequenceKernel:
             for later in combinations(range(1, length + self.max_skipped), length - 1)
         ]
 
+    @property
+    def reach(self) -> int:
+        """How far a subsequence's last character can be from its first."""
+        return max(self.lengths) + self.max_skipped - 1
+
+    def weight(self, later: tuple[int, ...]) -> np.float32:
+        """What a subsequence with this pattern of gaps counts."""
+        return np.float32(self.decay ** (later[-1] - len(later)))
+
+    def least_lengths(self, most_characters: int) -> np.ndarray:
+        """How long a word's vector is at least, by its number of characters from 0 on."""
+        spans = np.array([later[-1] for later in self.patterns])
+        weights = np.array([self.weight(later) for later in self.patterns])
+        counts = np.maximum(np.arange(most_characters + 1)[:, None] - spans, 0)
+        return np.sqrt(np.maximum(counts @ weights**2, 1e-9))
+
+    def hashes(self, codes: np.ndarray) -> np.ndarray:
+        """The characters' hashes for each slot of a subsequence. Each letter is hashed once."""
+        slots, counts = max(self.lengths), np.bincount(codes.ravel())
+        alphabet, table = np.flatnonzero(counts), np.zeros((slots, len(counts)), np.int32)
+        for slot in range(slots):
+            table[slot, alphabet] = scramble(alphabet * slots + slot) >> 64 - _FEATURE_BITS
+        return table.take(codes, axis=1)
+
     def occurrences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Features and weights, by pattern of gaps and first character, and the words' offsets."""
-        marked = pc.binary_join_element_wise(" ", words, " ", "")
-        text = string_bytes(marked)[0].tobytes().decode()
-        offsets, size = to_offsets(pc.utf8_length(marked).to_numpy()), len(text)
-        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size)
-        longest = max(self.lengths)
-        padded = text.ljust(size + longest + self.max_skipped)
-        codes = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-        hashes = [scramble(codes * longest + slot) >> 64 - _FEATURE_BITS for slot in range(longest)]
-        hashes = np.array(hashes, np.int32)
+        offsets = to_offsets(pc.utf8_length(words).to_numpy() + 2)
+        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
+        fits = (room > np.arange(self.reach + 1)[:, None]).astype(np.float32)
+        hashes = self.hashes(_code_points(words, self.reach))
 
         patterns = self.patterns
-        features = np.tile(hashes[0, :size], (len(patterns), 1))
+        features = np.empty((len(patterns), len(room)), np.int32)
         weights = np.empty(features.shape, np.float32)
         for row, later in enumerate(patterns):
-            for slot, place in enumerate(later, 1):
-                features[row] ^= hashes[slot, place : place + size]
-            weights[row] = room > later[-1]
-            weights[row] *= self.decay ** (later[-1] - len(later))
+            features[row] = _features(hashes, later, len(room))
+            weights[row] = fits[later[-1]] * self.weight(later)
         return features, weights, offsets
 
     def vectors(self, words: pa.Array) -> _Vectors:
@@ -155,38 +189,84 @@ class WordMachine:
         """Each word's decision value: 1 or more if clearly positive, and never below -1."""
         return np.concatenate([np.empty(0), *map(self._decide, _chunks(words))])
 
-    def _window_bounds(self, words: pa.Array, max_words: int) -> np.ndarray:
-        """The upper bound of ``_decide`` for all windows, by size from 2 on and by first word.
+    def _products_within(self, words: pa.Array) -> np.ndarray:
+        """The summed products of each word's own subsequences. A recurring word is looked up once.
 
-        Overlapping windows share their subsequences, so running sums over one line serve them all.
+        Words of one length go together, since a pattern of gaps fits into them equally often.
         """
+        kernel, encoded = self.kernel, words.dictionary_encode()
+        lengths = pc.utf8_length(encoded.dictionary).to_numpy() + 2
+        products = np.zeros(len(lengths))
+        for length in np.unique(lengths):
+            for chunk in _chunks(np.flatnonzero(lengths == length)):
+                codes = _code_points(encoded.dictionary.take(chunk)).reshape(-1, length)
+                hashes = kernel.hashes(codes.T)
+                for later in kernel.patterns:
+                    features = _features(hashes, later, max(length - later[-1], 0))
+                    products[chunk] += self._weights.take(features).sum(0) * kernel.weight(later)
+        return products[encoded.indices.to_numpy()]
+
+    def _products_across(self, words: pa.Array, widths: np.ndarray) -> np.ndarray:
+        """The products of the subsequences that begin in a word and end beyond the space after it.
+
+        Row ``n`` has each word's sum of those that end at most ``n`` characters after that space.
+        """
+        reach = self.kernel.reach
         line = pc.binary_join(to_lists(words, np.array([0, len(words)])), " ")
-        features, weights, _ = self.kernel.occurrences(line)
-        products = self._weights.take(features) * weights
-        spans = np.array([later[-1] for later in self.kernel.patterns])
-        spaces = to_offsets(pc.utf8_length(words).to_numpy() + 1)
-        totals = np.zeros((2, max_words - 1, len(words)))
-        for span in np.unique(spans):
-            for total, terms in zip(totals, (products[spans == span], weights[spans == span] ** 2)):
-                running = np.append(0, np.cumsum(terms.sum(0), dtype=float))
-                before, until = running[spaces], running[np.maximum(spaces - span + 1, 0)]
-                for size in range(2, min(max_words, len(words)) + 1):
-                    fits = spaces[size:] - spaces[:-size] >= span
-                    total[size - 2, : len(fits)] += (until[size:] - before[:-size]) * fits
-        return totals[0] / np.sqrt(np.maximum(totals[1], 1e-9)) + CLEARLY_NEGATIVE
+        around_spaces = np.cumsum(widths) + np.arange(1 - reach, reach)[:, None]
+        hashes = self.kernel.hashes(_code_points(line, reach).take(around_spaces))
+        in_word = (np.arange(reach - 1, 0, -1)[:, None] <= widths).astype(np.float32)
+        products = np.zeros((reach, len(words)), np.float32)
+        for later in self.kernel.patterns:
+            span = later[-1]
+            terms = self._weights.take(_features(hashes[:, reach - span :], later, span - 1))
+            terms *= self.kernel.weight(later)
+            terms *= in_word[reach - span :]
+            products[1:span] += terms
+        for row in range(1, reach):
+            products[row] += products[row - 1]
+        return products
+
+    def _window_bounds(self, words: pa.Array, within: np.ndarray, max_words: int) -> np.ndarray:
+        """The upper bound of ``_decide`` for all windows, by size from 2 on and by first word.
+
+        A window's subsequences lie ``within`` one of its words or reach across one of its spaces.
+        """
+        kernel, widths = self.kernel, pc.utf8_length(words).to_numpy() + 1
+        across, spaces = self._products_across(words, widths), to_offsets(widths)
+        least_lengths = kernel.least_lengths(max_words * widths.max() + 1)
+        bounds, sums = np.zeros((max_words - 1, len(words))), within
+        for size in range(2, min(max_words, len(words)) + 1):
+            # A window is its first word and then a window of the size before, ``rest`` wide.
+            count = len(words) - size + 1
+            rest = spaces[size:] - spaces[1 : count + 1]
+            into_rest = across[np.minimum(rest, kernel.reach - 1), np.arange(count)]
+            sums = within[:count] + into_rest + sums[1:]
+            bounds[size - 2, :count] = sums / least_lengths[widths[:count] + rest + 1]
+        return bounds + CLEARLY_NEGATIVE
+
+    def _unclear_windows(self, words: Words, max_words: int, floors: np.ndarray) -> np.ndarray:
+        """By size from 2 on and by first word, whether a window's bound beats its text's floor."""
+        to_beat = np.repeat(np.maximum(floors - _ROUNDING, _SETTLED), np.diff(words.offsets))
+        within = self._products_within(words.values)
+        is_unclear = np.zeros((max_words - 1, len(words.values)), bool)
+        for start in range(0, len(words.values), _SPACES_AT_ONCE):
+            stop = start + _SPACES_AT_ONCE
+            covered = slice(start, stop + max_words - 1)
+            bounds = self._window_bounds(words.values[covered], within[covered], max_words)
+            is_unclear[:, start:stop] = bounds[:, :_SPACES_AT_ONCE] > to_beat[start:stop]
+        return is_unclear
 
     def decide_windows(
-        self, words: Words, max_words: int
+        self, words: Words, max_words: int, floors: np.ndarray | None = None
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each size from 2 to ``max_words``: that size, and windows' first words and decisions.
 
-        Every window is rated, and those that are provably negative are not listed.
+        Every window is rated. Those that are provably negative are not listed, nor are those that
+        provably stay below their text's value in ``floors``.
         """
-        is_unclear = np.zeros((max_words - 1, len(words.values)), bool)
-        for start in range(0, len(words.values), _WORDS_AT_ONCE):
-            stop = start + _WORDS_AT_ONCE
-            bounds = self._window_bounds(words.values[start : stop + max_words - 1], max_words)
-            is_unclear[:, start:stop] = bounds[:, :_WORDS_AT_ONCE] > _SETTLED
+        floors = np.full(len(words.offsets) - 1, _SETTLED) if floors is None else floors
+        is_unclear = self._unclear_windows(words, max_words, floors)
         left = room(words)
         for size, unclear in enumerate(is_unclear, 2):
             firsts = np.flatnonzero(unclear & (left >= size))

@@ -307,7 +307,8 @@ def toxicity(spark: SparkSession, machine: TextMachine, text: Column | str = "te
         words = words.dictionary_encode()
         worst = np.full(len(texts), CLEARLY_NEGATIVE)
         np.maximum.at(worst, text_of, shared.value.words.decide(words.dictionary)[words.indices])
-        for _, firsts, decisions in shared.value.windows.decide_windows(pieces, WINDOW_WORDS):
+        windows = shared.value.windows.decide_windows(pieces, WINDOW_WORDS, floors=worst)
+        for _, firsts, decisions in windows:
             np.maximum.at(worst, pieces.text_of(firsts), decisions)
         return pa.array(1 / (1 + np.exp(-_STEEPNESS * worst)))
 

@@ -7,12 +7,14 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from coinstrata.llm import string_kernel
 from coinstrata.llm.string_kernel import SubsequenceKernel, WordMachine
 from coinstrata.llm.toxicity import (
     THRESHOLD,
@@ -116,6 +118,60 @@ def test_windows_are_rated_as_one_by_one_and_stay_within_their_text(machine):
         assert decisions == pytest.approx([expected[first] for first in firsts])
 
 
+def small_machine(kernel=SubsequenceKernel()):
+    return WordMachine(kernel, pa.array(["ab a b", "b é ab", "a日 aa"]), np.array([1.5, 1.0, -0.5]))
+
+
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel((2, 5), 3, 0.5)])
+def test_subsequences_reach_over_short_words_but_not_out_of_their_window(kernel, monkeypatch):
+    monkeypatch.setattr(string_kernel, "_SPACES_AT_ONCE", 64)
+    chance, machine = random.Random(0), small_machine(kernel)
+    own = ["".join(chance.choices("aabbé日𝐀", k=chance.randint(1, 6))) for _ in range(513)]
+    words = split_words(pa.array([" ".join(own)]), WHITE_SPACE)
+    for size, firsts, _ in machine.decide_windows(words, 4):
+        windows = [" ".join(own[at : at + size]) for at in range(len(own) - size + 1)]
+        features, weights, offsets = kernel.occurrences(pa.array(windows))
+        products = np.add.reduceat((machine._weights[features] * weights).sum(0), offsets[:-1])
+        squares = np.add.reduceat((weights**2).sum(0), offsets[:-1])
+        assert 0 < len(firsts) < len(windows)
+        assert firsts.tolist() == np.flatnonzero(products / np.sqrt(squares) > 0.5).tolist()
+
+
+def test_the_subsequences_of_a_recurring_word_are_looked_up_once():
+    def lookups(word):
+        machine = small_machine()
+        machine._weights = weights = mock.MagicMock(wraps=machine._weights)
+        weights.__getitem__.side_effect = weights.take
+        list(machine.decide_windows(split_words(pa.array([f"{word} " * 2000]), WHITE_SPACE), 4))
+        return sum(call.args[0].size for call in weights.take.call_args_list)
+
+    assert 0 < lookups("incomprehensibilities") < 1.1 * lookups("short")
+
+
+def test_windows_that_cannot_beat_their_floor_are_not_listed(machine):
+    words = split_words(pa.array(["you stu pid fool", "", "you stu pid fool"]), WHITE_SPACE)
+    listed = list(machine.windows.decide_windows(words, 4))
+    best = max(decisions.max(initial=-1) for *_, decisions in listed)
+    listed = list(machine.windows.decide_windows(words, 4, np.array([best + 1, -1, best])))
+    assert {text for _, firsts, _ in listed for text in words.text_of(firsts)} == {2}
+    assert max(decisions.max(initial=-1) for *_, decisions in listed) == best
+
+
+def test_a_score_is_that_of_the_worst_word_or_window_on_odd_rows_too(spark, machine):
+    def plain_score(text):
+        own = (text or "").split()
+        runs = [own[at : at + size] for size in (2, 3, 4) for at in range(len(own) - size + 1)]
+        of_words = machine.words.decide(pa.array(own, pa.string()))
+        of_runs = machine.windows.decide(pa.array(map(" ".join, runs), pa.string()))
+        return 1 / (1 + math.exp(-4 * max([-1, *of_words, *of_runs[of_runs > -0.5]])))
+
+    texts = [None, "", " ", "a", "idiot", "an idiot", "so stu pid", "idiots worth less", "日本 語"]
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts]
+    scored = documents(spark, rows).withColumn("score", toxicity(spark, machine)).collect()
+    assert Counter((row.doc_id, row.text) for row in scored) == Counter(rows)
+    assert [row.score for row in scored] == pytest.approx([plain_score(row.text) for row in scored])
+
+
 def test_clean_and_odd_texts_pass_and_one_insult_in_a_long_text_does_not(spark, machine):
     texts = [text for _, text in odd_rows()] + ["i d", "i o t", ".".join("ab" * 5000)]
     *clean, toxic = scores(spark, machine, [*texts, f"{prose(7, 60_000)} idiot"])
