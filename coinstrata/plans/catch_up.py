Stop rescanning the backlog for bookkeeping in scheduled_runs_resume

Symptom: scheduled_runs_resume read 1,304,416 rows to take 153,051 records through its four stages.
Evidence: The event log shows one full scan of silver only to count each run's rows, another only to publish the newest run, as Spark pushes no filter on a time without zone into Parquet, and two scans of the responses for the same list of open runs.
Fix: The open runs are found once. Silver logs bronze's counts when it wrote as many rows as it was handed, and counts its stored output otherwise. Stage outputs carry a run_date column by which publishing skips other days; outputs without it are still read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1024 -> 634 s, shuffle 0.98 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.78 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3654 -> 2857 s, shuffle 5.85 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 20.39 -> 16.88 GB, longest task 104 -> 90 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 857 -> 756 s, shuffle 0.98 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.77 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.times import day_start, hours, time_literal, utc_now
@@ -32,7 +32,7 @@ from coinstrata.plans.gold import (
 )
 from coinstrata.plans.silver import STAGING
 from coinstrata.plans.stages import FAILED, SKIPPED, SUCCESS, StageClock, StageResult
-from coinstrata.runtime import no_rows, side_by_side
+from coinstrata.runtime import materialize, no_rows, side_by_side
 from coinstrata.settings import BASE_CURRENCY, DEFAULT_RULES, DEFAULT_RUN_TIME, MarketRules
 from coinstrata.sources import filesystem
 from coinstrata.sources.pages import with_history_types
@@ -45,6 +45,8 @@ _LOG_SCHEMA = (
     "error_message string"
 )
 _RUN = ["fetched_at", "revision"]
+# Stored with each output, since Spark skips Parquet data by a date but not by a time without zone.
+_RUN_DATE = "run_date"
 _CURRENT_TABLES = {"silver": STAGING, "mart": MART, "segments": SEGMENTS}
 
 # About a terabyte of full pages. A stop repeats at most one stage of one such pass.
@@ -92,9 +94,10 @@ class CatchUp:
         A run that fails is an entry in the log, not an error. The result counts all entries.
         """
         clock = StageClock("catch_up")
+        open_runs = materialize(self._open_runs(responses))
         # Without new fetches, one empty pass finishes the stages that a stop left open.
-        for in_pass in _passes(self._open_runs(responses), per_pass) or [F.lit(False)]:
-            self.land(responses.where(in_pass))
+        for in_pass in _passes(open_runs, per_pass) or [F.lit(False)]:
+            self.land(responses.where(in_pass), open_runs.where(in_pass))
             self.clean()
             self.build_marts()
             self.build_segments()
@@ -102,10 +105,13 @@ class CatchUp:
         entries = dict(self.log().groupBy("status").count().collect())
         return clock.succeeded(sum(entries.values()), target=self._log_path, entries=entries)
 
-    def land(self, responses: DataFrame) -> None:
-        """Bronze: land the new and the grown fetches. An incomplete or empty one fails."""
+    def land(self, responses: DataFrame, open_runs: DataFrame | None = None) -> None:
+        """Bronze: land the new and the grown fetches. An incomplete or empty one fails.
+
+        Those fetches are looked for in ``responses``, unless they are given as ``open_runs``.
+        """
         clock = StageClock("bronze")
-        open_runs = lookup_if_any(self._open_runs(responses))
+        open_runs = lookup_if_any(self._open_runs(responses) if open_runs is None else open_runs)
         if open_runs is None:
             return
         own = responses.where(self._in_currency)
@@ -130,7 +136,7 @@ class CatchUp:
             return stored.groupBy("fetched_at").agg(F.count("*").alias("records"), _no_error())
 
         date_folder = F.regexp_replace("target", "/[^/]*$", "")
-        self._advance("silver", "bronze", date_folder, build, judge)
+        self._advance("silver", "bronze", date_folder, build, judge, keeps_records=True)
 
     def build_marts(self) -> None:
         """Mart: a run fails if an id is null or repeated among its mart rows."""
@@ -179,7 +185,7 @@ class CatchUp:
             current = self._warehouse.location(_CURRENT_TABLES[stage])
             if current is None or not filesystem.exists(self._spark, f"{current}/{origin}"):
                 output = self._spark.read.parquet(self._warehouse.path(target))
-                publishers[stage](snapshot_at(output, fetched_at).drop("fetched_at"))
+                publishers[stage](_rows_of_run(output, fetched_at))
                 current = self._warehouse.location(_CURRENT_TABLES[stage])
                 filesystem.touch(self._spark, f"{current}/{origin}")
 
@@ -201,15 +207,25 @@ class CatchUp:
         # A folder may also hold a run that a stop kept from being logged there.
         def logged_in(source: str) -> DataFrame:
             own_runs = runs.where(F.col("source") == source)
-            return self._spark.read.parquet(source).join(own_runs, "fetched_at", "left_semi")
+            staging = self._spark.read.parquet(source).drop(_RUN_DATE)
+            return staging.join(own_runs, "fetched_at", "left_semi")
 
         return reduce(DataFrame.unionByName, map(logged_in, sources))
 
-    def _advance(self, stage: str, after: str, source: Column, build: Build, judge: Judge) -> None:
+    def _advance(
+        self,
+        stage: str,
+        after: str,
+        source: Column,
+        build: Build,
+        judge: Judge,
+        keeps_records: bool = False,
+    ) -> None:
         """Run ``stage`` for the runs that have an entry for ``after`` but none for ``stage``.
 
         ``build`` makes the output from the ready runs and the folders that hold their input.
-        ``judge`` reads the stored output and gives each run's ``records`` and ``error``.
+        ``judge`` reads the stored output and gives each run's ``records`` and ``error``. A stage
+        that ``keeps_records`` needs that only if it has not written as many as it was handed.
         """
         clock = StageClock(stage)
         before = self.log().where(F.col("stage") == after)
@@ -217,18 +233,29 @@ class CatchUp:
         runs = waiting.select(
             *_RUN,
             "target",
+            "records_processed",
             (F.col("status") == SUCCESS).alias("ready"),
             F.concat(F.lit(self._warehouse.path("")), source).alias("source"),
         )
-        runs, found = measured_lookup(runs, runs=F.count("*"), sources=F.collect_set("source"))
+        runs, found = measured_lookup(
+            runs,
+            runs=F.count("*"),
+            sources=F.collect_set("source"),
+            records=F.sum("records_processed"),
+        )
         if not found["runs"]:
             return
         target = f"runs/{stage}/load-{filesystem.unique_token()}"
         outcomes = no_rows(self._spark, "fetched_at timestamp_ntz, records bigint, error string")
         if found["sources"]:
-            output = build(runs.where("ready"), found["sources"])
+            output, written = build(runs.where("ready"), found["sources"]), Observation()
+            dated = output.withColumn(_RUN_DATE, F.col("fetched_at").cast("date"))
             location = self._warehouse.path(target)
-            output.write.parquet(location)
+            dated.observe(written, F.count("*").alias("records")).write.parquet(location)
+            if keeps_records and written.get["records"] == found["records"]:
+                records = F.col("records_processed").alias("records")
+                self._append(runs.select("*", records, _no_error()), clock, F.lit(target))
+                return
             outcomes = judge(self._spark.read.schema(output.schema).parquet(location))
         self._append(runs.join(outcomes, "fetched_at", "left"), clock, F.lit(target))
 
@@ -267,6 +294,13 @@ def _passes(open_runs: DataFrame, per_pass: int) -> list[Column]:
     ]
 
 
+def _rows_of_run(output: DataFrame, fetched_at: datetime) -> DataFrame:
+    """One run's part of a stored output. If that has dates, the data of other days is skipped."""
+    if _RUN_DATE in output.columns:
+        output = output.where(F.col(_RUN_DATE) == time_literal(fetched_at).cast("date"))
+    return snapshot_at(output, fetched_at).drop("fetched_at", _RUN_DATE)
+
+
 def _no_error() -> Column:
     return F.lit(None).cast("string").alias("error")
 
