Read the archive of bronze_json_roundtrip once instead of twice

Symptom: bronze_json_roundtrip read 1,736,355 rows to store and return 578,785.
Evidence: To tell JSON Lines from arrays by each file's first character, the reader scanned the whole archive as text (578,785 rows, 508 MB), sorted and aggregated it, and then read it again as JSON.
Fix: The executors now read only the first JSON value of each file. Only a file whose first value does not settle the layout, for example because it is malformed, is still read as text.
Effect: at 1 GB of input CPU 384 -> 447 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 5.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1799 -> 1646 s, shuffle 10.87 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 63.45 -> 33.12 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 445 -> 344 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 5.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -171,18 +171,42 @@ def read_raw(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def _files_by_layout(spark: SparkSession, path: str) -> dict[bool, list[str]]:
     """What to read as one array per file (``True``) and as a record per line (``False``).
 
-    Each file's own first character decides. Only a mixed folder is listed file by file.
+    Each file's own beginning decides. Only a mixed folder is listed file by file.
     """
-    opening = F.regexp_substr("value", F.lit(r"[^\s\uFEFF]")).alias("opening")
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    at = F.monotonically_increasing_id().alias("at")
-    lines = lines.select("_metadata.file_path", opening, at).dropna()
-    files = lines.groupBy("file_path").agg((F.min_by("opening", "at") == "[").alias("array"))
-    files, found = measured(files, layouts=F.collect_set("array"))
+    layouts, is_unclear = F.collect_set("array"), F.col("array").isNull()
+    unclear = F.collect_list(F.when(is_unclear, F.col("file_path")))
+    files, found = measured(_by_first_value(spark, path), layouts=layouts, unclear=unclear)
+    if found["unclear"]:
+        others = _by_first_character(spark, _as_patterns(found["unclear"]))
+        files, found = measured(files.where(~is_unclear).unionByName(others), layouts=layouts)
     if len(found["layouts"]) < 2:
         return {any(found["layouts"]): [path]}
     listed = files.groupBy("array").agg(F.collect_list("file_path")).collect()
-    return {
-        layout: [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
-        for layout, uris in listed
-    }
+    return {layout: _as_patterns(uris) for layout, uris in listed}
+
+
+def _by_first_value(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each file that is not blank holds an ``array``, going by its first JSON value.
+
+    Spark reads no further than that value. The answer is null unless it is an object or an array
+    with an element, and also if it is malformed, repeats a key or is too large for a variant.
+    """
+    firsts = spark.read.load(path, "json", multiLine=True, singleVariantColumn="value")
+    is_object = F.col("value").try_cast("map<string, variant>").isNotNull()
+    is_array = F.try_variant_get("value", "$[0]", "variant").isNotNull()
+    array = F.when(is_object, False).when(is_array, True)
+    return firsts.select("_metadata.file_path", array.alias("array"))
+
+
+def _by_first_character(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Like ``_by_first_value`` for any text, at the price of reading the files line by line."""
+    opening = F.regexp_substr("value", F.lit(r"[^\s\uFEFF]")).alias("opening")
+    lines = spark.read.text(paths).where("_metadata.file_block_start = 0")
+    at = F.monotonically_increasing_id().alias("at")
+    lines = lines.select("_metadata.file_path", opening, at).dropna()
+    return lines.groupBy("file_path").agg((F.min_by("opening", "at") == "[").alias("array"))
+
+
+def _as_patterns(uris: list[str]) -> list[str]:
+    """The glob patterns that match just these files."""
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]

@@ -1,5 +1,6 @@
 """No record is lost or altered, whatever JSON is sent. The odd JSON is made up for the tests."""
 
+import gzip
 import json
 from decimal import Decimal
 
@@ -128,6 +129,46 @@ def test_a_folder_of_mixed_layouts_gives_all_its_rows(spark, tmp_path, schema, n
     assert values(read_raw(spark, folder, schema), "id") == list("abcdefg")
 
 
+def test_the_layout_of_json_lines_is_found_without_reading_them_all(spark, tmp_path):
+    def bytes_read():
+        storages = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(storage.getBytesRead() for storage in storages)
+
+    size = (tmp_path / "long.json").write_text(f"{json.dumps(record('a'))}\n" * 50_000)
+    before = bytes_read()
+    rows = read_raw(spark, tmp_path / "long.json", "id string")
+    assert 0 < bytes_read() - before < size / 10
+    assert rows.count() == 50_000
+
+
+@pytest.mark.parametrize("layouts", [["lines"], ["arrays"], ["lines", "arrays"]])
+def test_files_with_odd_beginnings_give_all_their_rows(spark, tmp_path, layouts):
+    folder = tmp_path / "odd files.json"
+    folder.mkdir()
+    firsts = ['{"id": null}', "{}", '{"id": null, "x": 1, "x": 2}', '{"x": [NaN]}']
+    texts = {
+        "lines": [f'{first}\n{{"id": "a"}}\n{{"id": "a"}}\n' for first in firsts],
+        "arrays": [f'[\n{first},\n{{"id": "a"}},\n{{"id": "a"}}\n]' for first in firsts],
+    }
+    for layout in layouts:
+        (folder / f"no {layout}.json").write_text({"lines": "", "arrays": "[\n]"}[layout])
+        for number, text in enumerate(texts[layout]):
+            (folder / f"{layout} {number}%.json").write_text(f"\n \n{text}")
+            (folder / f"{layout} {number} marked.json").write_text(text, "utf-8-sig")
+            (folder / f"{layout} {number}.json.gz").write_bytes(gzip.compress(text.encode()))
+    (folder / "blank.json").write_text(" \n")
+    files = 3 * len(firsts) * len(layouts)
+    assert values(read_raw(spark, folder, "id string"), "id") == [None] * files + ["a"] * 2 * files
+
+
+@pytest.mark.parametrize("text", ['{"id": \n', '{"id": "a"}\n{"id": \n', '[{"id": "a"},\n', "7\n"])
+def test_malformed_json_fails_the_read(spark, tmp_path, text):
+    (tmp_path / "cut.json").write_text(text)
+    rows = read_raw(spark, tmp_path / "cut.json", "id string")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        rows.collect()
+
+
 def test_each_record_is_traced_to_its_first_obstacle(spark):
     listed = [
         record("fine", 1, ath="1,000", atl="", high_24h=None),
