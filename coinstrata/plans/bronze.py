Regroup responses once for both bronze copies in scheduled_runs_resume

Symptom: scheduled_runs_resume scanned the bodies of all recorded responses three times and shuffled 97 MB.
Evidence: The JSON and the Parquet write each ran the same scan, joins and 48 MB shuffle. That scan covers the whole table even when only a few fetches are new.
Fix: When both copies are due, the regrouped responses are computed once into shared storage and both writes read them from there. A single copy is written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1024 -> 634 s, shuffle 0.98 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.78 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3654 -> 2857 s, shuffle 5.85 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 20.39 -> 16.88 GB, longest task 104 -> 90 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 857 -> 756 s, shuffle 0.98 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.77 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -130,6 +130,9 @@ class BronzeStore:
         )
         if formats := [name for name in formats if dates[name]]:
             grouped = _regrouped(responses, chosen.join(pending, FETCH_KEY))
+            if len(formats) > 1:
+                # Otherwise each format's job would scan all bodies and shuffle the chosen ones.
+                grouped = materialize(grouped)
             side_by_side(
                 self._spark, lambda name: self._write(name, grouped.where(lacks[name])), formats
             )

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,9 +16,9 @@ from coinstrata.plans.silver import STAGING, refresh_staging
 from coinstrata.schemas import STAGING_COLUMNS
 from coinstrata.sources.raw_files import NoSnapshot
 from coinstrata.sources.warehouse import KeyViolation, Warehouse
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 from tests.faults import Stopped, files_below, stop_at
-from tests.tables import at, frame, record, response, snapshot, values
+from tests.tables import at, frame, record, response, snapshot, values, write_table
 
 
 def pages(spark, *responses):
@@ -56,6 +57,22 @@ def test_both_copies_keep_nested_unknown_and_unparseable_attributes(spark, wareh
             assert json.loads(file.read_text())["record"] == json.loads(row.record) == sent
 
 
+def test_both_copies_share_one_scan_and_shuffle_of_the_bodies(spread_out, tmp_path):
+    odd = [response(1, at(0), [record(None), {}, {}]), response(2, at(0), [], 2)]
+    large = [response(10 + page, at(1), [record("a")] * 3000, page) for page in range(1, 9)]
+    data_dir = write_table(tmp_path, "api_pages", [*odd, *large, response(3, at(2), None)])
+    with mock.patch.object(
+        BronzeStore, "_write", autospec=True, side_effect=BronzeStore._write
+    ) as write:
+        manifest = bronze_ingest(spread_out, data_dir)
+    assert values(manifest, "records_count") == [3, 3, 24_000, 24_000]
+    assert write.call_count == 2
+    for (_, _, responses), _ in write.call_args_list:
+        assert responses.inputFiles() == [] and "Exchange" not in physical_plan(responses)
+        tasks = responses.where("request_id > 10").selectExpr("spark_partition_id() AS task")
+        assert len(set(values(tasks, "task"))) > 1
+
+
 def test_a_large_fetch_is_shared_among_tasks_and_a_small_one_is_one_file(spread_out, tmp_path):
     small = [response(page, at(0), [record("a")], 10**page) for page in range(1, 9)]
     large = [response(10 + page, at(1), [record("a")] * 3000, page) for page in range(1, 9)]
